@@ -1,0 +1,136 @@
+"""Resampling a tally of binned training rows, and the predictions of trees grown on it."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from panelworks.kernels.arrays import column, table
+from panelworks.kernels.draws import deal
+
+# Trees are grown side by side until they cover about this many cells, which still fit the cache.
+_BATCH_CELLS = 50_000
+
+
+class TreeShape(NamedTuple):
+    """How trees are grown. ``n_classes`` is 0 for regression."""
+
+    n_trees: int
+    max_depth: int
+    n_bins: int
+    n_features: int
+    features_per_split: int
+    n_classes: int
+
+
+def refit(rows: pa.Table, replicates: range, shape: TreeShape, seed: int) -> pa.Table:
+    """For each replicate: resample the tally, fit on the sample, and predict every test cell.
+
+    A tally row stands for ``n_rows`` training rows of one ``cell`` with the given mean ``outcome``
+    and ``variance``. Rows with ``n_rows`` 0 name the test cells.
+    """
+    rows = rows.sort_by([("cell", "ascending"), ("outcome", "ascending")])
+    cell, *tally = (column(rows, name) for name in ("cell", "n_rows", "outcome", "variance"))
+    is_test = tally[0] == 0
+    test_cells, cell, tally = cell[is_test], cell[~is_test], [part[~is_test] for part in tally]
+    pieces = []
+    for replicate in replicates:
+        generator = np.random.default_rng([seed, replicate])
+        (counts,), (outcome,) = _resample(generator, *tally, times=1)
+        drawn = counts > 0
+        sample = counts[drawn], outcome[drawn], tally[2][drawn] * (1 - 1 / counts[drawn])
+        predicted = _fit_and_predict(generator, cell[drawn], sample, test_cells, shape)
+        pieces.append((np.full(len(test_cells), replicate, np.int32), test_cells, predicted))
+    return table("replicate_no cell prediction", pieces)
+
+
+def _resample(generator, counts, outcome, variance, times: int):
+    """Bootstrap samples of the rows behind a tally: how many of each, and their mean outcome."""
+    drawn = deal(generator, [counts.sum()] * times, counts)
+    if not variance.any():
+        return drawn, np.broadcast_to(outcome, drawn.shape)
+    return drawn, generator.normal(outcome, np.sqrt(variance / np.maximum(drawn, 1)))
+
+
+def _fit_and_predict(generator, cell, sample, test_cells, shape: TreeShape) -> np.ndarray:
+    cells, place = np.unique(cell, return_inverse=True)
+    powers = shape.n_bins ** np.arange(shape.n_features)[:, None]
+    bins, test_bins = ((ids // powers % shape.n_bins).astype(np.int16) for ids in (cells, test_cells))
+    # The last class needs no sums of its own: it is what the others leave.
+    in_class = [sample[1] == code for code in range(shape.n_classes - 1)]
+    batch, total = max(1, _BATCH_CELLS // len(cells)), 0
+    for first in range(0, shape.n_trees, batch):
+        bags = [sample[0]], [sample[1]]
+        if shape.n_trees > 1:
+            bags = _resample(generator, *sample, times=min(batch, shape.n_trees - first))
+        sums = [
+            [np.bincount(place, count * amount) for amount in (1.0, *(in_class or [outcome]))]
+            for count, outcome in zip(*bags)
+        ]
+        total += _leaf_means(generator, bins, np.stack(sums, axis=1), test_bins, shape)
+    means = total / shape.n_trees
+    if not shape.n_classes:
+        return means[0]
+    return np.vstack([means, 1 - means.sum(axis=0)]).round(12).argmax(axis=0).astype(float)
+
+
+def _leaf_means(generator, bins, sums, test_bins, shape: TreeShape) -> np.ndarray:
+    """Grow trees level by level; return each test cell's leaf means, summed over the trees.
+
+    ``sums[0, tree, cell]`` counts a tree's rows in a cell, and the others add up their outcomes.
+    """
+    n_trees, n_test = sums.shape[1], test_bins.shape[1]
+    totals, occupied = sums.sum(axis=2), np.flatnonzero(sums[0] > 0)
+    node, cell = np.divmod(occupied, sums.shape[2])
+    bins, sums = bins.take(cell, axis=1), sums.reshape(len(sums), -1).take(occupied, axis=1)
+    test_node, test_cell = np.divmod(np.arange(n_trees * n_test), n_test)
+    result = np.zeros((len(sums) - 1, n_test))
+
+    def settle(nodes: np.ndarray, cells: np.ndarray) -> None:
+        for row, mean in zip(result, totals[1:] / totals[0]):
+            row += np.bincount(cells, mean[nodes], n_test)
+
+    for depth in range(1, shape.max_depth + 1):
+        splits, feature, cut, left = _best_splits(generator, node, bins, sums, totals, shape)
+        if not splits.all():
+            growing, passing = np.flatnonzero(splits[node]), splits[test_node]
+            settle(test_node[~passing], test_cell[~passing])
+            node, bins, sums = node[growing], bins.take(growing, 1), sums.take(growing, 1)
+            test_node, test_cell = test_node[passing], test_cell[passing]
+        if not len(test_node):
+            break
+        route = 2 * (np.cumsum(splits) - 1), feature, cut
+        test_node = _descend(test_node, test_bins, test_cell, *route)
+        if depth < shape.max_depth:
+            node = _descend(node, bins, np.arange(len(node)), *route)
+        totals = np.stack([left, totals - left], axis=2)[:, splits].reshape(len(totals), -1)
+    settle(test_node, test_cell)
+    return result
+
+
+def _descend(node, bins, place, left_child, feature, cut) -> np.ndarray:
+    return left_child[node] + (bins.take((feature * bins.shape[1])[node] + place) > cut[node])
+
+
+def _best_splits(generator, node, bins, sums, totals, shape: TreeShape):
+    """Per node: whether a split lowers impurity, its feature and last left bin, and the left sums.
+
+    The fall in squared error and in Gini impurity is the same expression in the outcome sums.
+    """
+    n_nodes, base = totals.shape[1], node * shape.n_bins
+    left = np.empty((len(sums), n_nodes, shape.n_features, shape.n_bins))
+    for feature, values in enumerate(bins):
+        slot = base + values
+        for histogram, amounts in zip(left, sums):
+            counted = np.bincount(slot, amounts, n_nodes * shape.n_bins).reshape(n_nodes, -1)
+            np.cumsum(counted, axis=1, out=histogram[:, feature])
+    whole = totals[:, :, None, None]
+    excess, pairs = left[1:] - left[0] * (whole[1:] / whole[0]), left[0] * (whole[0] - left[0])
+    gain = ((excess**2).sum(axis=0) + excess.sum(axis=0) ** 2) / np.where(pairs > 0, pairs, np.inf)
+    if shape.features_per_split < shape.n_features:
+        lots = generator.random((n_nodes, shape.n_features)).argsort(axis=1)
+        gain[lots >= shape.features_per_split] = 0
+    feature, cut = np.divmod(gain.reshape(n_nodes, -1).argmax(axis=1), shape.n_bins)
+    nodes = np.arange(n_nodes)
+    splits = gain[nodes, feature, cut] > 1e-20
+    return splits, feature, cut.astype(np.int16), left[:, nodes, feature, cut]

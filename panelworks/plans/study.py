@@ -1,0 +1,76 @@
+"""The stages that most jobs start from."""
+
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelworks.operators.cleaning import clean_panel
+from panelworks.operators.features import build_features
+from panelworks.operators.matrix import AreaMatrix, build_matrix
+from panelworks.operators.pca import PrincipalAxes, fit_pca
+from panelworks.operators.selection import PANEL_COLUMNS, temporal_split
+from panelworks.rules import NOTEBOOK, Rules
+from panelworks.sources.tables import Tables
+from panelworks.workspace import materialize
+
+# Areas are clustered by k-means on this many principal components.
+N_COMPONENTS = 3
+
+
+@dataclass(frozen=True)
+class Study:
+    """An extract under one set of rules. Each stage is computed once, when first asked for."""
+
+    observations: DataFrame
+    memberships: DataFrame
+    rules: Rules = NOTEBOOK
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, rules: Rules = NOTEBOOK) -> Self:
+        tables = Tables(spark, data_dir)
+        return cls(tables.read("observations"), tables.read("memberships"), rules)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.observations.sparkSession
+
+    def outlier_variants(self) -> dict[str, Self]:
+        """This study, with outliers ``removed``, and its twin in which they are ``kept``."""
+        return {"removed": self, "kept": replace(self, rules=replace(self.rules, fence_factor=None))}
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        cleaned = clean_panel(self.observations, self.memberships, self.rules)
+        return materialize(cleaned.select(*PANEL_COLUMNS))
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return materialize(build_features(self.panel, self.rules))
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The training and the test rows of ``features``."""
+        return temporal_split(self.features)
+
+    @cached_property
+    def matrix(self) -> AreaMatrix:
+        return build_matrix(self.panel, self.rules.precision)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Each ``geo`` with its standardised history as ``vector``."""
+        return materialize(self.matrix.profiles)
+
+    @property
+    def n_years(self) -> int:
+        return len(self.matrix.years)
+
+    @cached_property
+    def axes(self) -> PrincipalAxes:
+        return fit_pca(self.profiles, self.n_years, N_COMPONENTS)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """Each ``geo`` with its principal component scores as ``vector``."""
+        return materialize(self.profiles.withColumn("vector", self.axes.project()))
