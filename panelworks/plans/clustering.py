@@ -10,7 +10,7 @@ from panelworks.functions.numeric import snap
 from panelworks.operators import kmeans, silhouette, validity
 from panelworks.operators.geography import with_country
 from panelworks.operators.skew import union_all
-from panelworks.plans.study import N_COMPONENTS, Study
+from panelworks.study import N_COMPONENTS, Study
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import Tables
 from panelworks.workspace import concurrently, materialize, size_of, small_table

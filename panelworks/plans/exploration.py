@@ -14,7 +14,7 @@ from panelworks.operators.features import (
     build_features,
     derived_columns,
 )
-from panelworks.plans.study import Study
+from panelworks.study import Study
 from panelworks.rules import NOTEBOOK
 from panelworks.sources.outputs import Outputs
 from panelworks.workspace import materialize

@@ -25,7 +25,7 @@ from panelworks.operators.features import LABEL, MODEL_FEATURES, ROW_KEY, SERIES
 from panelworks.operators.resampling import smote
 from panelworks.operators.selection import PANEL_COLUMNS, temporal_split
 from panelworks.operators.skew import union_all
-from panelworks.plans.study import Study
+from panelworks.study import Study
 from panelworks.rules import SCRIPT
 from panelworks.sources.outputs import Outputs
 from panelworks.workspace import concurrently, materialize, small_table

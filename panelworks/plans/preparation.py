@@ -11,7 +11,7 @@ from panelworks.operators.matrix import mean_cells, pivot_years
 from panelworks.operators.ordering import preview
 from panelworks.operators.selection import PANEL_COLUMNS
 from panelworks.operators.skew import union_all
-from panelworks.plans.study import Study
+from panelworks.study import Study
 from panelworks.rules import NOTEBOOK, SCRIPT
 from panelworks.sources import extracts
 from panelworks.sources.outputs import Outputs

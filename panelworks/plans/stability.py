@@ -17,7 +17,7 @@ from panelworks.models.evaluation import BOOTSTRAP_REPLICATES, DECOMPOSITION_REP
 from panelworks.operators.features import ROW_KEY, TARGET
 from panelworks.operators.resampling import draw_rows, drawn_rows
 from panelworks.operators.skew import union_all
-from panelworks.plans.study import Study
+from panelworks.study import Study
 from panelworks.sources.outputs import Outputs
 from panelworks.workspace import concurrently
 

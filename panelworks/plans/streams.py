@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.operators.features import LABEL, MODEL_FEATURES, ROW_KEY, TARGET
 from panelworks.plans.forests import load_forests, save_forests
-from panelworks.plans.study import Study
+from panelworks.study import Study
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import NEEDED_COLUMNS, Tables
 from panelworks.streaming.inbox import backfill
