@@ -126,7 +126,7 @@ def _extract_lines(chance: random.Random) -> list[tuple]:
     files = [usual, reordered, [HEADER], ['"broken,header', "a,b"]]
     numbered = [(file_id, *entry) for file_id, x in enumerate(files) for entry in enumerate(x, 1)]
     numbered += [(9, 2, line()), (9, 3, "")]
-    return [(line_id, *entry) for line_id, entry in enumerate(numbered)]
+    return [(line_id, *entry) for line_id, entry in enumerate(numbered, 1)]
 
 
 def _revisions(chance: random.Random) -> list[tuple]:
