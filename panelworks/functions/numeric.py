@@ -78,3 +78,7 @@ class Precision:
     def ratio(self, numerator: Column, denominator: Column) -> Column:
         """The reported quotient of two amounts in units; null for a zero denominator."""
         return self.from_units(F.try_divide(numerator * self.scale, denominator))
+
+
+UNROUNDED = Precision(decimals=None)
+ONE_DECIMAL = Precision(decimals=1)

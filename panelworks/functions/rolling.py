@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from panelworks.functions.numeric import Precision
+from panelworks.functions.numeric import UNROUNDED, Precision
 
 
 def next_value(value: Column, series: WindowSpec) -> Column:
@@ -27,7 +27,7 @@ def rolling_std(value: Column, series: WindowSpec, length: int) -> Column:
 
 
 def fractional_change(
-    value: Column, series: WindowSpec, steps: int, precision: Precision = Precision(None)
+    value: Column, series: WindowSpec, steps: int, precision: Precision = UNROUNDED
 ) -> Column:
     """The change since ``steps`` rows back, as a fraction; 0 if that value is absent or 0."""
     base = previous_value(value, series, steps)

@@ -1,38 +1,49 @@
-"""What one tile of points says about their neighbours and their clusters.
+"""What one tile of points says about their neighbours.
 
 A tile is one block of points, the residents, and some of the points that visit it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from panelworks.kernels.arrays import column, matrix, table
 
-_STRIP_ROWS = 512
+# Distances are computed this many at a time, so that they stay in the cache.
+_STRIP_CELLS = 500_000
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All squared distances by one matrix product. Equal points are at exactly 0."""
-    centre = right.mean(axis=0)
-    a, b = left - centre, right - centre
-    norms = (a * a).sum(axis=1, keepdims=True)
-    squares = a @ (-2 * b.T)
-    squares += norms
-    squares += (b * b).sum(axis=1)
-    # The product loses digits for points far closer to each other than to the centre.
-    rows, columns = np.nonzero(squares <= 1e-4 * norms)
-    squares[rows, columns] = ((left[rows] - right[columns]) ** 2).sum(axis=1)
-    return squares
+def _measurer(targets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points to their squared distances to all targets, by one matrix product."""
+    centre = targets.mean(axis=0)
+    b = targets - centre
+    factors = np.vstack([-2 * b.T, np.ones(len(b)), (b * b).sum(axis=1)])
+
+    def measure(points: np.ndarray) -> np.ndarray:
+        a = points - centre
+        norms = (a * a).sum(axis=1, keepdims=True)
+        squares = np.hstack([a, norms, np.ones_like(norms)]) @ factors
+        # The product loses digits for points far closer to each other than to the centre.
+        rows, columns = np.divmod(np.flatnonzero(squares <= 1e-4 * norms), len(targets))
+        squares[rows, columns] = ((points[rows] - targets[columns]) ** 2).sum(axis=1)
+        return squares
+
+    return measure
+
+
+def mutual_squares(points: np.ndarray) -> np.ndarray:
+    """The squared distances within one block. Equal points are at exactly 0."""
+    return _measurer(points)(points)
 
 
 def strips(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """A few visitors at a time, with their squared distances to all residents."""
     targets = matrix(residents, "vector")
-    for start in range(0, visitors.num_rows, _STRIP_ROWS):
-        strip = visitors.slice(start, _STRIP_ROWS)
-        yield strip, squared_distances(matrix(strip, "vector"), targets)
+    measure, height = _measurer(targets), max(1, _STRIP_CELLS // len(targets))
+    for start in range(0, visitors.num_rows, height):
+        strip = visitors.slice(start, height)
+        yield strip, measure(matrix(strip, "vector"))
 
 
 def with_local_reach(block: pa.Table, k: int) -> pa.Table:
@@ -59,32 +70,3 @@ def nearest_residents(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Tab
         visit = column(strip, "point")[rows], column(strip, "stretch")[rows]
         pieces.append((*visit, ids[found], weights[found], distance[near]))
     return table("point stretch neighbour weight distance", pieces)
-
-
-def cluster_distances(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The residents' part in each visitor's mean distance to their clusters, as two bounds.
-
-    A resident stands for ``weight`` points whose mean squared distance from it is ``scatter``.
-    Their mean distance from a visitor at distance d lies between d and sqrt(d^2 + scatter). Of the
-    other clusters that lie wholly in this block, only the nearest can matter and is reported.
-    """
-    residents = residents.sort_by("cluster_id")
-    clusters, starts = np.unique(column(residents, "cluster_id"), return_index=True)
-    weight, scatter = column(residents, "weight"), column(residents, "scatter")
-    sizes = column(residents, "cluster_size")[starts]
-    is_whole = np.add.reduceat(weight, starts) == sizes
-    pieces = []
-    for strip, squares in strips(visitors, residents):
-        is_own = column(strip, "cluster_id")[:, None] == clusters
-        others = np.maximum(sizes - is_own, 1)
-        low = high = np.add.reduceat(np.sqrt(squares) * weight, starts, axis=1) / others
-        if scatter.any():
-            high = np.add.reduceat(np.sqrt(squares + scatter) * weight, starts, axis=1) / others
-        is_rival = is_whole & ~is_own
-        wanted = ~is_rival
-        for bound in (low, high):
-            wanted[np.arange(len(bound)), np.where(is_rival, bound, np.inf).argmin(axis=1)] = True
-        rows, places = np.nonzero(wanted)
-        pair = column(strip, "point")[rows], clusters[places]
-        pieces.append((*pair, is_own[wanted], low[wanted], high[wanted]))
-    return table("point other_id is_own low high", pieces)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from panelworks.kernels.arrays import column, lists, matrix
-from panelworks.kernels.distances import squared_distances, strips
+from panelworks.kernels.distances import mutual_squares, strips
 
 
 def _roots(parent: np.ndarray) -> np.ndarray:
@@ -31,8 +31,7 @@ def with_patches(block: pa.Table, radii: np.ndarray) -> pa.Table:
     leaves few nodes for ``touching_patches`` to link.
     """
     block = block.sort_by("point")
-    points, vectors = column(block, "point"), matrix(block, "vector")
-    squares = squared_distances(vectors, vectors)
+    points, squares = column(block, "point"), mutual_squares(matrix(block, "vector"))
     patches = [
         np.where(core, points[_roots(((squares <= radius**2) & core).argmax(axis=1))], -1)
         for radius, core in zip(radii, matrix(block, "is_core").T)

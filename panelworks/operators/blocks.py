@@ -23,21 +23,24 @@ from panelworks.workspace import materialize, size_of
 # Boxes are drawn on this many leading principal axes. Projecting never lengthens a distance, so a
 # box that is out of reach there holds no neighbour.
 _AXES = 4
+_POSITION, _LOW, _HIGH = ([f"{name}_{n}" for n in range(_AXES)] for name in ("at", "low", "high"))
 _CURVE_BITS = 15
 
 # Boxes are nested this many to a parent, and a task takes the visitors from this many blocks.
 FAN_OUT = 16
 
-# Covers the noise that is cleared from projected positions.
+# Covers the rounding errors of projected positions.
 _BOX_MARGIN = 1e-8
 
+TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class PointBlocks:
     """Distinct points in blocks.
 
-    ``points`` has ``point`` (from 0), ``block``, ``weight``, ``vector`` and the projected
-    ``position``. ``box_levels`` has the bounding boxes, from the widest level down to the blocks.
+    ``points`` has ``point`` (from 0), ``block``, ``weight``, ``vector`` and its projected
+    position. ``box_levels`` has the bounding boxes, from the widest level down to the blocks.
     """
 
     points: DataFrame
@@ -65,9 +68,9 @@ class PointBlocks:
                 attach(routed.withColumn("host", children), boxes, ["host"])
                 .withColumn("stretch", _gap_to_box() / (F.col("reach") + _BOX_MARGIN))
                 .where(F.col("stretch") <= max_stretch)
-                .drop("low", "high")
+                .drop(*_LOW, *_HIGH)
             )
-        return routed.withColumn("lane", F.floor(F.col("block") / FAN_OUT)).drop("position")
+        return routed.withColumn("lane", F.floor(F.col("block") / FAN_OUT)).drop(*_POSITION)
 
 
 def distinct_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,20 +84,20 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
     n_points = size_of(points).rows
     n_blocks = math.ceil(n_points / settings.BLOCK_POINTS.get(rows.sparkSession))
     if n_blocks > 1:
-        points = materialize(points.withColumn("position", _position(points, dimensions)))
+        points = materialize(points.withColumns(dict(zip(_POSITION, _project(points, dimensions)))))
         points = points.withColumn("curve", _curve(points))
     else:
-        points = points.withColumns({"position": F.lit([0.0] * _AXES), "curve": F.lit(0)})
+        points = points.withColumns(dict.fromkeys([*_POSITION, "curve"], F.lit(0.0)))
 
     point = F.col("rank") - 1
     block = F.floor(point / math.ceil(n_points / n_blocks if n_blocks else 1))
     points = materialize(
         with_rank(points, [], ["curve", "vector"], "rank").select(
-            point.alias("point"), block.alias("block"), "weight", "vector", "position"
+            point.alias("point"), block.alias("block"), "weight", "vector", *_POSITION
         )
     )
     levels = []
-    boxes = points.selectExpr("block AS host", "position AS low", "position AS high")
+    boxes = points.select("block", *_POSITION, *_POSITION).toDF("host", *_LOW, *_HIGH)
     while n_blocks > 1:
         levels.insert(0, materialize(_enclose(boxes)))
         boxes = levels[0].withColumn("host", F.floor(F.col("host") / FAN_OUT))
@@ -102,30 +105,28 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
     return PointBlocks(points, levels)
 
 
-def meet(
-    visits: DataFrame,
-    residents: DataFrame,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Run ``kernel(visitors, residents)`` for every ``host`` block and ``lane`` that has visits."""
-    tile = [*by, "host", "lane"]
-    hosts = residents.join(visits.select(*tile).distinct(), [*by, "host"])
+def meet(visits: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+    """Run the kernel for every ``host`` block of residents and each ``lane`` that visits it."""
+    hosts = residents.join(visits.select("host", "lane").distinct(), "host")
+    return on_tiles(visits, hosts, kernel, schema)
+
+
+def on_tiles(visits: DataFrame, hosts: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+    """Run ``kernel(visitors, residents)`` on the rows of each ``host`` and ``lane``."""
     # Both sides stem from one table; fresh aliases keep their columns apart.
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (visits, hosts))
+    left, right = (side.toDF(*side.columns).groupBy("host", "lane") for side in (visits, hosts))
     return left.cogroup(right).applyInArrow(kernel, schema)
 
 
-def _position(points: DataFrame, dimensions: int) -> Column:
+def _project(points: DataFrame, dimensions: int) -> list[Column]:
     if dimensions > _AXES:
-        return fit_pca(points, dimensions, _AXES).project()
-    return F.concat("vector", F.array_repeat(F.lit(0.0), _AXES - dimensions))
+        return fit_pca(points, dimensions, _AXES).scores()
+    return [F.col("vector")[axis] if axis < dimensions else F.lit(0.0) for axis in range(_AXES)]
 
 
 def _curve(points: DataFrame) -> Column:
     """A point's place on a Z-order curve through the cube that holds nearly all points."""
-    axes = [F.col("position")[axis] for axis in range(_AXES)]
+    axes = [F.col(name) for name in _POSITION]
     spans = points.agg(*[F.percentile_approx(axis, [0.001, 0.999]) for axis in axes]).first()
     last = 2**_CURVE_BITS - 1
     step = (max(high - low for low, high in spans) or 1.0) / last
@@ -140,15 +141,11 @@ def _curve(points: DataFrame) -> Column:
 
 def _enclose(boxes: DataFrame) -> DataFrame:
     return boxes.groupBy("host").agg(
-        F.array(*[F.min(F.col("low")[axis]) for axis in range(_AXES)]).alias("low"),
-        F.array(*[F.max(F.col("high")[axis]) for axis in range(_AXES)]).alias("high"),
+        *[F.min(name).alias(name) for name in _LOW], *[F.max(name).alias(name) for name in _HIGH]
     )
 
 
 def _gap_to_box() -> Column:
-    position, low, high = F.col("position"), F.col("low"), F.col("high")
-    gaps = [
-        F.greatest(low[axis] - position[axis], position[axis] - high[axis], F.lit(0.0))
-        for axis in range(_AXES)
-    ]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    sides = zip(_POSITION, _LOW, _HIGH)
+    squares = [f"pow(greatest({low} - {at}, {at} - {high}, 0), 2)" for at, low, high in sides]
+    return F.sqrt(F.expr(" + ".join(squares)))

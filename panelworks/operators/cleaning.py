@@ -2,68 +2,69 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import finite
 from panelworks.operators.expansion import expand_panel
 from panelworks.operators.outliers import remove_outliers
-from panelworks.operators.skew import attach
+from panelworks.operators.skew import Groups, Step, attach, split_heavy
 from panelworks.rules import NOTEBOOK, Rules
 
 
-def impute_mean(
-    rows: DataFrame, columns: Sequence[str], mean_from: DataFrame | None = None
-) -> DataFrame:
-    """Fill each column's gaps with the mean of its real values, here or in ``mean_from``.
+def mean_imputer(source: DataFrame, columns: Sequence[str]) -> Step:
+    """A step that fills each column's gaps with the mean of its real values in ``source``.
 
     A column without any real value keeps its gaps.
     """
-    source = rows if mean_from is None else mean_from
     means = source.agg(*[F.avg(finite(name)).alias(name) for name in columns]).first()
-    return rows.withColumns({name: F.coalesce(finite(name), F.lit(means[name])) for name in columns})
+    filled = {name: F.coalesce(finite(name), F.lit(means[name])) for name in columns}
+    return lambda rows: rows.withColumns(filled)
 
 
 def clean_values(
-    panel: DataFrame, rules: Rules = NOTEBOOK, mean_from: DataFrame | None = None
-) -> DataFrame:
+    panel: DataFrame | Groups, rules: Rules = NOTEBOOK, mean_from: DataFrame | None = None
+) -> Groups:
     """Impute or drop missing values, round, and remove each area's outliers, in that order.
 
-    Adds ``imputed``, which marks the filled rows.
+    Adds ``imputed``, which marks the rows filled with the mean of ``mean_from``, or of the panel.
     """
-    panel = panel.withColumn("imputed", F.col("obs_value").isNull())
+    areas = split_heavy(panel, ["geo"])
+    areas = areas.map(lambda rows: rows.withColumn("imputed", F.isnull("obs_value")))
     if rules.impute_missing:
-        panel = impute_mean(panel, ["obs_value"], mean_from)
-    panel = panel.dropna(subset="obs_value").withColumn(
-        "obs_value", rules.precision.round("obs_value")
-    )
+        source = areas.rows if mean_from is None else mean_from
+        areas = areas.map(mean_imputer(source, ["obs_value"]))
+    rounded = rules.precision.round("obs_value")
+    areas = areas.map(lambda rows: rows.dropna(subset="obs_value").withColumn("obs_value", rounded))
     if rules.fence_factor is None:
-        return panel
-    return remove_outliers(panel, ["geo"], "obs_value", rules.fence_factor, rules.precision)
+        return areas
+    return remove_outliers(areas, ["geo"], "obs_value", rules.fence_factor, rules.precision)
 
 
-def clean_panel(
-    observations: DataFrame, memberships: DataFrame, rules: Rules = NOTEBOOK
-) -> DataFrame:
+def clean_panel(observations: DataFrame, memberships: DataFrame, rules: Rules = NOTEBOOK) -> Groups:
     """Expand and clean an extract. The imputed mean is that of the whole extract, in all units."""
-    expanded = expand_panel(observations, memberships, rules).drop("src_order", "is_copy")
-    return clean_values(expanded, rules, mean_from=observations)
+    return clean_values(expand_panel(observations, memberships, rules), rules, observations)
 
 
-def coverage_filter(panel: DataFrame, min_years: int, min_value: float | None = None) -> DataFrame:
+def coverage_filter(
+    panel: DataFrame | Groups, min_years: int, min_value: float | None = None
+) -> Groups:
     """Keep the areas that have a value in at least ``min_years`` years, counted as ``n_years``.
 
     Values below ``min_value`` are dropped first and do not count.
     """
-    value = F.col("obs_value")
+    value, areas = F.col("obs_value"), split_heavy(panel, ["geo"])
     if min_value is not None:
-        panel = panel.where(value.isNull() | (value >= min_value))
-    covered = (
-        panel.where(value.isNotNull())
-        .groupBy("geo")
-        .agg(F.count_distinct("time_period").alias("n_years"))
-        .where(F.col("n_years") >= min_years)
+        areas = areas.map(lambda rows: rows.where(value.isNull() | (value >= min_value)))
+    years = F.collect_set(F.when(value.isNotNull(), F.col("time_period")))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("n_years", F.size(years.over(Window.partitionBy("geo"))))
+
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        return attach(rows, rows.groupBy("geo").agg(F.size(years).alias("n_years")), ["geo"])
+
+    n_years = F.col("n_years").cast("long")
+    return areas.map(by_window, by_lookup).map(
+        lambda rows: rows.where(n_years >= min_years).withColumn("n_years", n_years)
     )
-    # An area without any value has no row in ``covered`` but meets a minimum of 0.
-    joined = attach(panel, covered, ["geo"], "inner" if min_years > 0 else "left")
-    return joined.fillna({"n_years": 0})

@@ -1,11 +1,13 @@
 """Filling an area's absent years with the figures of the aggregates it belongs to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import finite, snap
 from panelworks.operators.selection import drop_metadata, exclude, select_measure
-from panelworks.operators.skew import attach
+from panelworks.operators.skew import Groups, attach, split_heavy
 from panelworks.rules import NOTEBOOK, Rules
 from panelworks.workspace import materialize
 
@@ -53,14 +55,31 @@ def without_observed_years(copies: DataFrame, own: DataFrame) -> DataFrame:
     )
 
 
-def prefer_observed(candidates: DataFrame) -> DataFrame:
+def prefer_observed(
+    candidates: DataFrame, order: Sequence[str] = ("time_period", "row_id")
+) -> Groups:
     """Discard a copy where the member has its own row for the year, even one without a value.
 
-    Copies from overlapping aggregates all stay.
+    Copies from overlapping aggregates all stay. This is where ordinary areas are shuffled and put
+    in ``order``, once: the fences, the features and the matrix all reuse that layout.
     """
-    candidates = materialize(candidates)
-    own = candidates.where(~F.col("is_copy"))
-    return own.unionByName(without_observed_years(candidates.where("is_copy"), own))
+    is_own = ~F.col("is_copy")
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        observed = F.bool_or(is_own).over(Window.partitionBy("geo", "time_period"))
+        return (
+            rows.repartition("geo")
+            .sortWithinPartitions("geo", *order)
+            .withColumn("_stays", is_own | ~observed)
+            .where("_stays")
+            .drop("_stays")
+        )
+
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        own = rows.where(is_own)
+        return own.unionByName(materialize(without_observed_years(rows.where(~is_own), own)))
+
+    return split_heavy(candidates, ["geo"]).map(by_window, by_lookup)
 
 
 def panel_candidates(
@@ -74,7 +93,7 @@ def panel_candidates(
 
 def expand_panel(
     observations: DataFrame, memberships: DataFrame, rules: Rules = NOTEBOOK
-) -> DataFrame:
+) -> Groups:
     """From raw observations to a panel in which aggregates fill their members' absent years."""
     return prefer_observed(panel_candidates(observations, memberships, rules))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions import direction, rolling
 from panelworks.operators.ordering import Windows, in_order
+from panelworks.operators.skew import Groups
 from panelworks.rules import NOTEBOOK, Rules
 
 ROW_KEY = ("geo", "row_id")
@@ -39,7 +40,7 @@ def derived_columns(rules: Rules = NOTEBOOK) -> list[str]:
 
 
 def build_features(
-    panel: DataFrame, rules: Rules = NOTEBOOK, order: Sequence[str] = SERIES_ORDER
+    panel: DataFrame | Groups, rules: Rules = NOTEBOOK, order: Sequence[str] = SERIES_ORDER
 ) -> DataFrame:
     """Derive the modelling table from a clean panel, whose own columns stay.
 

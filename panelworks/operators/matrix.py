@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions import vectors
 from panelworks.functions.numeric import TOLERANCE, Precision, snap
+from panelworks.operators.skew import Groups, split_heavy
 from panelworks.workspace import materialize
 
 # A matrix has a column for each period, so their number must stay moderate.
@@ -50,7 +51,7 @@ class AreaMatrix:
     def cells(self, *carry: str) -> DataFrame:
         """The long form, one row per area and year, with the area's columns ``carry``."""
         cell = F.arrays_zip(
-            F.lit(self.years).cast("array<int>").alias("time_period"),
+            year_array(self.years).alias("time_period"),
             F.col("filled").alias("cell_value"),
             F.transform("observed", lambda value: value.isNull()).alias("imputed"),
             F.col("vector").alias("z_score"),
@@ -63,38 +64,29 @@ class AreaMatrix:
         return self.rows.select("geo", *years, *carry)
 
 
-def build_matrix(panel: DataFrame, precision: Precision) -> AreaMatrix:
+def build_matrix(panel: DataFrame | Groups, precision: Precision) -> AreaMatrix:
     """Average repeated years, fill gaps with the area's mean and standardise every year."""
-    cell = F.struct("time_period", "cell_value")
-    series = materialize(
-        mean_cells(panel, precision)
-        .groupBy("geo")
-        .agg(
-            F.collect_list(cell).alias("cells"),
-            precision.from_units(F.avg(precision.to_units("cell_value"))).alias("area_mean"),
-        )
-    )
+    by_year = F.map_from_entries(F.collect_list(F.struct("time_period", "cell_value")))
+    area_mean = precision.from_units(F.avg(precision.to_units("cell_value")))
+
+    def to_series(rows: DataFrame) -> DataFrame:
+        areas = mean_cells(rows, precision).groupBy("geo")
+        return areas.agg(by_year.alias("by_year"), area_mean.alias("area_mean"))
+
+    series = materialize(split_heavy(panel, ["geo"]).map(to_series).rows)
     years = _years(series)
-    rows = (
-        series.withColumn("by_year", F.map_from_entries("cells"))
-        .withColumn(
-            "observed",
-            F.transform(
-                F.lit(years).cast("array<int>"), lambda year: F.try_element_at("by_year", year)
-            ),
-        )
-        .select(
-            "geo",
-            "observed",
-            F.transform("observed", lambda value: F.coalesce(value, "area_mean")).alias("filled"),
-        )
-    )
-    rows = materialize(rows)
+    observed = F.transform(year_array(years), lambda year: F.try_element_at("by_year", year))
+    filled = F.transform("observed", lambda value: F.coalesce(value, "area_mean"))
+    rows = series.withColumn("observed", observed).select("geo", "observed", filled.alias("filled"))
     return AreaMatrix(rows.withColumn("vector", standardized(rows, "filled")), years)
 
 
+def year_array(years: Sequence[int]) -> Column:
+    return vectors.literal(years).cast("array<int>")
+
+
 def _years(series: DataFrame) -> list[int]:
-    years = series.select(F.explode("cells.time_period")).distinct().take(MAX_PERIODS + 1)
+    years = series.select(F.explode(F.map_keys("by_year"))).distinct().take(MAX_PERIODS + 1)
     if len(years) > MAX_PERIODS:
         raise ValueError(f"the panel has more than {MAX_PERIODS} periods")
     return sorted(year for (year,) in years)

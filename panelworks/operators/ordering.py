@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelworks.operators.skew import join_heavy, sample_rate, split_heavy, task_rows, union_all
-from panelworks.workspace import materialize, size_of
+from panelworks.operators.skew import Groups, join_heavy, sample_rate, split_heavy
+from panelworks.workspace import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
+# Slices are hashed to tasks, so several small ones to a task spread more evenly than one large.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -28,7 +31,7 @@ class Windows:
     def look_around(
         self, rows: DataFrame, columns: WindowColumns, before: int = 0, after: int = 0
     ) -> DataFrame:
-        """Add window columns that reach at most ``before`` rows back and ``after`` rows ahead."""
+        """Add new columns whose windows reach at most ``before`` rows back, ``after`` ahead."""
         return rows.withColumns(columns(Window.partitionBy(*self.group).orderBy(*self.order)))
 
     def accumulate(
@@ -51,30 +54,15 @@ class _SlicedWindows(Windows):
         return Windows([*self.group, "_slice"], self.order)
 
     def look_around(self, rows, columns, before=0, after=0):
-        rows = materialize(rows)
-        parts = [rows.withColumn("_borrowed", F.lit(False))]
-        if before:
-            parts.append(self._lend(rows, before, [F.desc(name) for name in self.order]))
-        if after:
-            parts.append(self._lend(rows, after, [F.asc(name) for name in self.order]))
-        padded = self._within_slice.look_around(union_all(parts), columns)
-        return padded.where(~F.col("_borrowed")).drop("_borrowed")
-
-    def _lend(self, rows: DataFrame, reach: int, edge_first: list[Column]) -> DataFrame:
-        """Copy the rows at one edge of each slice into the slices whose windows reach them.
-
-        That can be more than the adjacent slice, when that one has fewer than ``reach`` rows.
-        """
-        in_slice = Window.partitionBy(*self.group, "_slice").orderBy(*edge_first)
-        edges = rows.withColumn("_depth", F.row_number().over(in_slice))
-        edges = edges.where(F.col("_depth") <= reach).drop("_depth")
-        in_group = Window.partitionBy(*self.group).orderBy(*edge_first)
-        reached = F.array(*[F.lag("_slice", step + 1).over(in_group) for step in range(reach)])
-        return (
-            edges.withColumn("_slice", F.array_except(F.array_compact(reached), F.array("_slice")))
-            .withColumn("_slice", F.explode("_slice"))
-            .withColumn("_borrowed", F.lit(True))
-        )
+        # Only rows near the ends of a slice miss some of their window. They are done again among
+        # the few rows around all the seams of their group.
+        placed = self._within_slice.accumulate(rows, F.lit(1), "_place", "_slice_size")
+        local = materialize(self._within_slice.look_around(placed, columns))
+        rows_before, rows_after = F.col("_place") - 1, F.col("_slice_size") - F.col("_place")
+        is_complete = (rows_before >= before) & (rows_after >= after)
+        seams = local.where(F.least(rows_before, rows_after) < before + after)
+        mended = super().look_around(seams.select(*placed.columns), columns).where(~is_complete)
+        return local.where(is_complete).unionByName(mended).drop("_place", "_slice_size")
 
     def accumulate(self, rows, amount, name, total=None):
         slice_keys = self._within_slice.group
@@ -91,7 +79,7 @@ class _SlicedWindows(Windows):
 
 
 def in_order(
-    rows: DataFrame,
+    rows: DataFrame | Groups,
     group: Sequence[str],
     order: Sequence[str],
     compute: Callable[[DataFrame, Windows], DataFrame],
@@ -104,13 +92,14 @@ def in_order(
     if not group:
         whole = rows.withColumn("_whole", F.lit(True))
         return in_order(whole, ["_whole"], order, compute).drop("_whole")
-    rows = materialize(rows)
-    light, heavy = split_heavy(rows, group)
-    result = compute(light, Windows(group, order))
-    if heavy is None:
-        return result
-    sliced = _with_slices(heavy, group, order, task_rows(rows), size_of(rows).rows)
-    return result.unionByName(compute(sliced, _SlicedWindows(group, order)).drop("_slice"))
+    groups = split_heavy(rows, group)
+
+    def compute_in_slices(heavy: DataFrame) -> DataFrame:
+        slice_rows = math.ceil(groups.task_rows / _SLICES_PER_TASK)
+        sliced = _with_slices(heavy, group, order, slice_rows, groups.n_rows)
+        return compute(sliced, _SlicedWindows(group, order)).drop("_slice")
+
+    return groups.map(lambda light: compute(light, Windows(group, order)), compute_in_slices).rows
 
 
 def with_running_total(

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.numeric import TOLERANCE, Precision, snap
+from panelworks.functions.numeric import TOLERANCE, UNROUNDED, Precision, snap
 from panelworks.operators.quantiles import QUARTILES, with_quantiles
-from panelworks.operators.skew import attach
+from panelworks.operators.skew import Groups, attach, split_heavy
 
 FENCE_FACTOR = 1.5
 FENCE_COLUMNS = ("q1", "q3", "lower_fence", "upper_fence")
@@ -27,36 +27,35 @@ def _side(value: Column) -> Column:
 
 
 def with_fences(
-    rows: DataFrame,
+    rows: DataFrame | Groups,
     group: Sequence[str],
     value: str,
     factor: float = FENCE_FACTOR,
-    precision: Precision = Precision(None),
-) -> DataFrame:
+    precision: Precision = UNROUNDED,
+) -> Groups:
     """Add the group's quartiles and fences, and the row's ``side``: -1 below, 1 above, else 0.
 
     A value on a fence is inside. For rounded values, ``precision`` makes that comparison exact.
     """
-    units = precision.to_units(value)
-    fences = _fences(factor)
-    return (
-        with_quantiles(rows, group, units, QUARTILES)
-        .withColumns(fences)
-        .withColumn("side", _side(units))
-        .withColumns({name: F.col(name) / precision.scale for name in (*QUARTILES, *fences)})
+    units, fences = precision.to_units(value), _fences(factor)
+    side = _side(units)
+    rescaled = {name: F.col(name) / precision.scale for name in (*QUARTILES, *fences)}
+    return with_quantiles(split_heavy(rows, group), units, QUARTILES).map(
+        lambda part: part.withColumns(fences).withColumns({"side": side} | rescaled)
     )
 
 
 def remove_outliers(
-    rows: DataFrame,
+    rows: DataFrame | Groups,
     group: Sequence[str],
     value: str,
     factor: float = FENCE_FACTOR,
-    precision: Precision = Precision(None),
-) -> DataFrame:
+    precision: Precision = UNROUNDED,
+) -> Groups:
     """Keep the rows inside their group's fences. Rows without a value or a group go too."""
-    fenced = with_fences(rows.dropna(subset=[*group, value]), group, value, factor, precision)
-    return fenced.where(F.col("side") == 0).select(*rows.columns)
+    return with_fences(rows, group, value, factor, precision).map(
+        lambda fenced: fenced.where("side = 0").dropna(subset=list(group)).select(*rows.columns)
+    )
 
 
 def summarize_fences(fenced: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -26,13 +26,16 @@ class PrincipalAxes:
     variances: np.ndarray
     total_variance: float
 
-    def project(self, vector: str = "vector") -> Column:
-        """The array of a point's component scores."""
-        scores = [
-            vectors.dot(vector, vectors.literal(axis)) - float(axis @ self.mean)
+    def scores(self) -> list[Column]:
+        """The score of a row's ``vector`` on each component."""
+        return [
+            vectors.dot("vector", vectors.literal(axis)) - float(axis @ self.mean)
             for axis in self.loadings
         ]
-        return F.transform(F.array(*scores), lambda score: snap(score))
+
+    def project(self) -> Column:
+        """The scores as one vector, cleared of noise around 0."""
+        return F.transform(F.array(*self.scores()), lambda score: snap(score))
 
     def share(self, variance: float) -> float | None:
         """A variance as a share of that of all components, not only the leading ones."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import as_column
 from panelworks.operators.ordering import with_running_total
-from panelworks.operators.skew import join_heavy, split_heavy
+from panelworks.operators.skew import Groups, join_heavy
 from panelworks.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -40,25 +40,27 @@ def _interpolate(probability: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def with_quantiles(
-    rows: DataFrame, group: Sequence[str], value: Column | str, quantiles: dict[str, float]
-) -> DataFrame:
+def with_quantiles(groups: Groups, value: Column | str, quantiles: dict[str, float]) -> Groups:
     """Add the named quantiles of its group to every row.
 
     Ordinary groups need one shuffle and no join. The rows of heavy groups stay where they are and
     get their quantiles by broadcast.
     """
-    light, heavy = split_heavy(materialize(rows), group)
+    keys = groups.keys
     found = F.percentile(as_column(value) + 0.0, list(quantiles.values()))
-    result = (
-        light.withColumn("_quantiles", found.over(Window.partitionBy(*group)))
-        .withColumns({name: F.col("_quantiles")[place] for place, name in enumerate(quantiles)})
-        .drop("_quantiles")
-    )
-    if heavy is None:
-        return result
-    of_heavy = group_quantiles(heavy, group, value, quantiles)
-    return result.unionByName(join_heavy(heavy, of_heavy, group, "left"))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_quantiles", found.over(Window.partitionBy(*keys)))
+            .withColumns({name: F.col("_quantiles")[place] for place, name in enumerate(quantiles)})
+            .drop("_quantiles")
+        )
+
+    def by_counting(rows: DataFrame) -> DataFrame:
+        of_groups = materialize(group_quantiles(rows, keys, value, quantiles))
+        return join_heavy(rows, of_groups, keys, "left")
+
+    return groups.map(by_window, by_counting)
 
 
 def interval_bounds(level: float = 0.95) -> dict[str, float]:

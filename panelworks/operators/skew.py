@@ -4,8 +4,10 @@ One area, file or model may hold a third of a table. The helpers here find such
 them over many tasks. No row is ever left out: a sample only decides which way a group travels.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from panelworks.workspace import materialize, size_of
 # Rows sampled for every task's worth of rows when looking for heavy groups.
 SAMPLES_PER_TASK = 64
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name, repeats included."""
@@ -60,12 +64,48 @@ def join_heavy(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*aliases.values())
 
 
-def split_heavy(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of the other groups if there are any."""
-    heavy = heavy_groups(stored, keys)
-    if heavy is None:
-        return stored, None
-    return join_heavy(stored, heavy, keys, "anti"), join_heavy(stored, heavy, keys, "semi")
+@dataclass(frozen=True)
+class Groups:
+    """A table split by the size of its groups, so that a chain of steps decides this only once.
+
+    ``light`` has the groups that fit one task: all windows and aggregates on them can share one
+    shuffle. ``heavy`` has the others, if there are any. The table had ``n_rows`` when it was split.
+    """
+
+    keys: list[str]
+    light: DataFrame
+    heavy: DataFrame | None
+    task_rows: int
+    n_rows: int
+
+    def map(self, step: Step, heavy_step: Step | None = None) -> Self:
+        """Apply a step that treats each group by itself; to heavy groups perhaps another way."""
+        heavy = None if self.heavy is None else (heavy_step or step)(self.heavy)
+        return replace(self, light=step(self.light), heavy=heavy)
+
+    def select(self, *columns: str) -> Self:
+        return self.map(lambda rows: rows.select(*columns))
+
+    @property
+    def columns(self) -> list[str]:
+        return self.light.columns
+
+    @property
+    def rows(self) -> DataFrame:
+        """The whole table again."""
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
+
+
+def split_heavy(rows: DataFrame | Groups, keys: Sequence[str]) -> Groups:
+    """Set apart the groups that are too large for one task, unless that has been done."""
+    if isinstance(rows, Groups):
+        return rows if rows.keys == list(keys) else split_heavy(rows.rows, keys)
+    stored = materialize(rows)
+    groups = Groups(list(keys), stored, None, task_rows(stored), size_of(stored).rows)
+    if (heavy := heavy_groups(stored, keys)) is None:
+        return groups
+    light, rest = (join_heavy(stored, heavy, keys, how) for how in ("anti", "semi"))
+    return replace(groups, light=light, heavy=materialize(rest))
 
 
 def attach(

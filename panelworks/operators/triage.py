@@ -28,7 +28,7 @@ def triage_outliers(
       mean becomes the ``resolved_value``;
     - ``drop`` if there is nothing to impute from.
     """
-    fenced = materialize(with_fences(changes, ["geo"], "obs_value"))
+    fenced = materialize(with_fences(changes, ["geo"], "obs_value").rows)
     years = materialize(_area_years(fenced))
     evidence = _adjacent_years(years).where("has_outlier")
     evidence = evidence.join(_peer_years(years, memberships), ["geo", "time_period"], "left")

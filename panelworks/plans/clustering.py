@@ -1,6 +1,5 @@
 """Grouping areas by their cost history: principal components, k-means and given zones."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from panelworks.functions.numeric import snap
 from panelworks.operators import kmeans, silhouette, validity
 from panelworks.operators.geography import with_country
+from panelworks.operators.matrix import year_array
 from panelworks.operators.skew import union_all
-from panelworks.study import N_COMPONENTS, Study
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import Tables
+from panelworks.study import N_COMPONENTS, Study
 from panelworks.workspace import concurrently, materialize, size_of, small_table
 
 CLUSTERS_CSV = "clustering_results"
@@ -97,7 +97,7 @@ def cluster_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     wide, _ = export_clusters(study, Outputs(spark, out_dir))
     years = study.matrix.years
     cells = F.arrays_zip(
-        F.lit(years).cast("array<int>").alias("time_period"),
+        year_array(years).alias("time_period"),
         F.array(*map(str, years)).cast("array<double>").alias("cell_value"),
     )
     return wide.select("geo", F.inline(cells), "cluster")
@@ -117,7 +117,7 @@ def outlier_effect_clustering(
 
     def cluster(variant: str, study: Study) -> tuple[tuple, DataFrame]:
         sweep = kmeans.sweep_k(study.scores, N_COMPONENTS)
-        sizes = size_of(study.panel).rows, size_of(study.scores).rows
+        sizes = study.panel.rows.count(), size_of(study.scores).rows
         share = study.axes.share(study.axes.variances.sum())
         clusters = sweep.clustered.select(F.lit(variant).alias("variant"), "geo", "cluster")
         return (variant, *sizes, share, *sweep.summary().values()), clusters
@@ -150,9 +150,7 @@ def zone_silhouette_approx(
 ) -> DataFrame:
     """Estimate each zone's mean silhouette in about linear time, to within ``max_error``."""
     points = _zoned_scores(spark, data_dir)
-    means = silhouette.mean_silhouette(
-        points, "macro_zone", N_COMPONENTS, per_cluster=True, max_error=max_error
-    )
+    means = silhouette.silhouette_by_cluster(points, "macro_zone", N_COMPONENTS, max_error)
     return means.toDF("macro_zone", "n_geos", "mean_silhouette")
 
 

@@ -14,9 +14,9 @@ from panelworks.operators.features import (
     build_features,
     derived_columns,
 )
-from panelworks.study import Study
 from panelworks.rules import NOTEBOOK
 from panelworks.sources.outputs import Outputs
+from panelworks.study import Study
 from panelworks.workspace import materialize
 
 
@@ -61,7 +61,8 @@ def box_stats(
 ) -> DataFrame:
     """Give each area's box-plot figures, and write the rows beyond the whiskers as a table."""
     values = _features(spark, data_dir).select("row_id", "geo", "time_period", feature)
-    fenced = materialize(outliers.with_fences(values, ["geo"], feature, precision=NOTEBOOK.precision))
+    areas = outliers.with_fences(values, ["geo"], feature, precision=NOTEBOOK.precision)
+    fenced = materialize(areas.rows)
     beyond = fenced.where(F.col("side") != 0).select(*values.columns, "side")
     Outputs(spark, out_dir).table("beyond_whiskers", beyond)
     return outliers.box_stats(fenced, ["geo"], feature)

@@ -10,12 +10,12 @@ from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET, build_f
 from panelworks.operators.matrix import mean_cells, pivot_years
 from panelworks.operators.ordering import preview
 from panelworks.operators.selection import PANEL_COLUMNS
-from panelworks.operators.skew import union_all
-from panelworks.study import Study
+from panelworks.operators.skew import Groups, union_all
 from panelworks.rules import NOTEBOOK, SCRIPT
 from panelworks.sources import extracts
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import EXTRACT_COLUMNS, Tables
+from panelworks.study import Study
 from panelworks.workspace import materialize
 
 FEATURES_CSV = "dataset_for_models"
@@ -32,6 +32,10 @@ def _raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return tables.read("observations"), tables.read("memberships")
 
 
+def _expanded(spark: SparkSession, data_dir: str) -> Groups:
+    return expansion.expand_panel(*_raw_inputs(spark, data_dir))
+
+
 def _parse_deliveries(
     spark: SparkSession, data_dir: str, files_dir: str | None, outputs: Outputs
 ) -> DataFrame:
@@ -60,48 +64,46 @@ def read_extract_files(
 
 def ingest_and_expand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Select the yearly cost changes and fill each area's absent years from its aggregates."""
-    expanded = expansion.expand_panel(*_raw_inputs(spark, data_dir))
-    return Outputs(spark, out_dir).table("expanded_panel", expanded.select(*expansion.EXPANDED_COLUMNS))
+    expanded = _expanded(spark, data_dir).select(*expansion.EXPANDED_COLUMNS)
+    return Outputs(spark, out_dir).table("expanded_panel", expanded.rows)
 
 
 def fill_from_first_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill absent years from the narrowest aggregate only, so overlaps add no repeated years."""
-    return expansion.keep_closest_copy(expansion.expand_panel(*_raw_inputs(spark, data_dir)))
+    return _expanded(spark, data_dir).map(expansion.keep_closest_copy).rows
 
 
 def coverage_filter(
     spark: SparkSession, data_dir: str, min_years: int = 10, min_value: float | None = None
 ) -> DataFrame:
     """Drop the areas whose expanded series has values in too few years to analyse."""
-    expanded = expansion.expand_panel(*_raw_inputs(spark, data_dir))
-    covered = cleaning.coverage_filter(expanded, min_years, min_value)
-    return covered.select(*PANEL_COLUMNS, "n_years")
+    covered = cleaning.coverage_filter(_expanded(spark, data_dir), min_years, min_value)
+    return covered.rows.select(*PANEL_COLUMNS, "n_years")
 
 
 def clean_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the default panel: gaps imputed, values rounded, each area's outliers removed."""
-    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir), NOTEBOOK)
+    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir), NOTEBOOK).rows
     return Outputs(spark, out_dir).table("clean_panel", panel.select(*PANEL_COLUMNS, "imputed"))
 
 
 def clean_panel_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel under the script rules: one unit, no missing values, nothing rounded."""
-    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir), SCRIPT)
+    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir), SCRIPT).rows
     return panel.select(*PANEL_COLUMNS, "source_geo")
 
 
 def sorted_panel_preview(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """Show the first rows of the default panel, by area and year."""
-    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir)).select(*PANEL_COLUMNS)
-    return preview(panel, ["geo", "time_period", "row_id"], n_rows)
+    return preview(Study.open(spark, data_dir).panel.rows, ["geo", "time_period", "row_id"], n_rows)
 
 
 def pivot_by_year(
     spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
 ) -> DataFrame:
     """Show the default panel as areas by years, with its gaps left empty."""
-    panel = cleaning.clean_panel(*_raw_inputs(spark, data_dir))
-    return pivot_years(mean_cells(panel, NOTEBOOK.precision), years)
+    panel = Study.open(spark, data_dir).panel
+    return panel.map(lambda rows: pivot_years(mean_cells(rows, NOTEBOOK.precision), years)).rows
 
 
 def scaled_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

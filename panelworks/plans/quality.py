@@ -38,8 +38,8 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summarize(scope: str) -> DataFrame:
         fenced = outliers.with_fences(values, [scope], "obs_value")
-        summary = outliers.summarize_fences(fenced, [scope]).withColumnRenamed(scope, "geo")
-        return summary.select(F.lit(scope).alias("scope"), "*")
+        summary = fenced.map(lambda rows: outliers.summarize_fences(rows, [scope])).rows
+        return summary.withColumnRenamed(scope, "geo").select(F.lit(scope).alias("scope"), "*")
 
     return union_all(concurrently(spark, lambda: summarize("geo"), lambda: summarize("all")))
 
@@ -47,7 +47,7 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the years in which outlying cost changes pile up, and the area hit hardest in each."""
     changes = reported_changes(_observations(spark, data_dir)).drop("row_id")
-    return outliers.outliers_by_year(outliers.with_fences(changes, ["geo"], "obs_value"))
+    return outliers.outliers_by_year(outliers.with_fences(changes, ["geo"], "obs_value").rows)
 
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:

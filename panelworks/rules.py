@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from panelworks.functions.numeric import Precision
+from panelworks.functions.numeric import ONE_DECIMAL, UNROUNDED, Precision
 
 # Countries left out of the study.
 EXCLUDED_AREAS = ("UA", "TR", "ME", "RS", "RO")
@@ -47,7 +47,7 @@ class Rules:
     excluded_areas: tuple[str, ...] = EXCLUDED_AREAS
     impute_missing: bool = True
     fence_factor: float | None = 1.5
-    precision: Precision = Precision(decimals=1)
+    precision: Precision = ONE_DECIMAL
     label_threshold: float = 15
     zero_base_variation: float = 100.0
     zero_base_by_sign: bool = True
@@ -63,7 +63,7 @@ NOTEBOOK = Rules()
 SCRIPT = Rules(
     unit=YEARLY_CHANGE_UNIT,
     impute_missing=False,
-    precision=Precision(decimals=None),
+    precision=UNROUNDED,
     label_threshold=20,
     zero_base_variation=0.0,
     zero_base_by_sign=False,

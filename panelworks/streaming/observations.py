@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from panelworks.functions import rolling, vectors
 from panelworks.functions.numeric import snap
-from panelworks.operators.expansion import EXPANDED_COLUMNS, panel_candidates, without_observed_years
+from panelworks.operators.expansion import (
+    EXPANDED_COLUMNS,
+    panel_candidates,
+    without_observed_years,
+)
 from panelworks.operators.selection import reported_changes
 from panelworks.operators.skew import attach
 from panelworks.rules import NOTEBOOK, Rules

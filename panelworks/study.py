@@ -11,6 +11,7 @@ from panelworks.operators.features import build_features
 from panelworks.operators.matrix import AreaMatrix, build_matrix
 from panelworks.operators.pca import PrincipalAxes, fit_pca
 from panelworks.operators.selection import PANEL_COLUMNS, temporal_split
+from panelworks.operators.skew import Groups
 from panelworks.rules import NOTEBOOK, Rules
 from panelworks.sources.tables import Tables
 from panelworks.workspace import materialize
@@ -41,9 +42,8 @@ class Study:
         return {"removed": self, "kept": replace(self, rules=replace(self.rules, fence_factor=None))}
 
     @cached_property
-    def panel(self) -> DataFrame:
-        cleaned = clean_panel(self.observations, self.memberships, self.rules)
-        return materialize(cleaned.select(*PANEL_COLUMNS))
+    def panel(self) -> Groups:
+        return clean_panel(self.observations, self.memberships, self.rules).select(*PANEL_COLUMNS)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -95,8 +95,8 @@ def test_silhouettes_are_exact_for_large_small_and_single_clusters(cramped, poin
 def test_estimated_silhouette_is_refined_until_it_is_close_enough(spark):
     points = np.random.default_rng(2).standard_t(3, size=(2500, 2))
     labels = (points[:, 0] > 0.3).astype(int)
-    rows = table_of(spark, points, labels)
-    estimate = silhouette.mean_silhouette(rows, "label", 2, max_error=0.001).first().silhouette
+    rows = table_of(spark, points, labels).selectExpr("vector", "array(label) AS clusters")
+    estimate = silhouette.mean_silhouettes(rows, 2, max_error=0.001).first().silhouette
     exact = brute_force.silhouettes(brute_force.distances(points), labels).mean()
     assert 0 < abs(estimate - exact) <= 0.001
 

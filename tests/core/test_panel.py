@@ -25,13 +25,13 @@ def test_an_own_row_blocks_copies_even_without_a_value(spark):
     rows = panel_of(spark, A=[1], B=[2], x=[None])
     members = [("A", "x", 1), ("A", "y", 1), ("B", "x", 2), ("B", "y", 2), ("B", "z", 2)]
     candidates = expansion.copy_to_members(rows, small_table(spark, members * 2, MEMBERSHIPS))
-    expanded = expansion.prefer_observed(candidates)
+    expanded = expansion.prefer_observed(candidates).rows
     assert rows_of(expanded, "geo", "obs_value") == [("x", None), ("y", 1), ("y", 2), ("z", 2)]
 
 
 def test_outlier_filter_drops_missing_values_too(spark):
     rows = panel_of(spark, x=[1, 2, 3, 4, 5, 100, None], on_fence=[1, 2, 3, 4, 5, 8.5])
-    kept = outliers.remove_outliers(rows, ["geo"], "obs_value")
+    kept = outliers.remove_outliers(rows, ["geo"], "obs_value").rows
     assert rows_of(kept.groupBy("geo").count()) == [("on_fence", 6), ("x", 5)]
 
 
@@ -82,7 +82,7 @@ def test_matrix_averages_repeats_and_fills_gaps_with_the_area_mean(spark):
 
 def test_values_below_the_lowest_allowed_do_not_count_as_coverage(spark):
     panel = panel_of(spark, thin=[1, -1, -2], covered=[1, -1, 2, None])
-    covered = cleaning.coverage_filter(panel, min_years=2, min_value=0)
+    covered = cleaning.coverage_filter(panel, min_years=2, min_value=0).rows
     assert rows_of(covered, "geo", "obs_value") == [("covered", x) for x in (None, 1, 2)]
 
 

@@ -1,6 +1,5 @@
 """A group with a third of all rows gives the same results, and never sits in one task."""
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -21,9 +20,9 @@ def skewed(cramped):
 
 
 def test_only_the_heavy_groups_are_split_off(skewed):
-    light, heavy = skew.split_heavy(skewed, ["g"])
-    assert rows_of(heavy.groupBy("g").count()) == [(None, N_ROWS / 3), ("hot", N_ROWS / 3)]
-    assert light.count() == N_ROWS / 3
+    groups = skew.split_heavy(skewed, ["g"])
+    assert rows_of(groups.heavy.groupBy("g").count()) == [(None, N_ROWS / 3), ("hot", N_ROWS / 3)]
+    assert groups.light.count() == N_ROWS / 3
 
 
 def test_no_window_spans_much_more_than_a_task_may_hold(skewed):
