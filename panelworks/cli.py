@@ -1,4 +1,4 @@
-"""Run a job from the command line: ``python -m panelworks feature_table DATA_DIR --out OUT_DIR``."""
+"""Run a job from the command line: ``python -m panelworks JOB DATA_DIR --out OUT_DIR``."""
 
 import argparse
 import importlib

@@ -55,7 +55,7 @@ def _resample(generator, counts, outcome, variance, times: int):
 def _fit_and_predict(generator, cell, sample, test_cells, shape: TreeShape) -> np.ndarray:
     cells, place = np.unique(cell, return_inverse=True)
     powers = shape.n_bins ** np.arange(shape.n_features)[:, None]
-    bins, test_bins = ((ids // powers % shape.n_bins).astype(np.int16) for ids in (cells, test_cells))
+    bins, test_bins = (np.int16(ids // powers % shape.n_bins) for ids in (cells, test_cells))
     # The last class needs no sums of its own: it is what the others leave.
     in_class = [sample[1] == code for code in range(shape.n_classes - 1)]
     batch, total = max(1, _BATCH_CELLS // len(cells)), 0

@@ -65,14 +65,14 @@ class ModelSpec:
         """The further columns that scoring with a classifier adds."""
         return [f"prob_{name}" for name in self.classes]
 
-    def outcome(self) -> Column:
-        """The target as a number: itself, or its class's place in ``classes``."""
+    def encode(self, column: str) -> Column:
+        """A target or prediction as a number: itself, or its class's place in ``classes``."""
         if not self.classes:
-            return F.col(self.target).cast("double")
-        return (F.array_position(F.lit(list(self.classes)), F.col(self.target)) - 1).cast("double")
+            return F.col(column).cast("double")
+        return (F.array_position(F.lit(list(self.classes)), F.col(column)) - 1).cast("double")
 
     def decode(self, outcome: Column) -> Column:
-        """The inverse of ``outcome``."""
+        """The inverse of ``encode``."""
         return F.lit(list(self.classes))[outcome.cast("int")] if self.classes else outcome
 
 
@@ -84,10 +84,15 @@ DIRECTION_FOREST = ModelSpec(LABEL, LABELS, n_trees=100, max_depth=5)
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted tree or forest. Without training rows ``fitted`` is None and no row is scored."""
+    """A fitted tree or forest. Without training rows ``fitted`` is None and no row is scored.
+
+    A regressor's predictions are held within ``target_range``, that of its training rows. MLlib
+    can leave it on a tiny training set, where a tree's sample may be empty.
+    """
 
     spec: ModelSpec
     fitted: PredictionModel | None
+    target_range: tuple[float, ...] = ()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction and, for a classifier, the probability of each class."""
@@ -99,7 +104,9 @@ class Model:
             return rows.where(F.lit(False)).withColumns(blanks)
         scored = self.fitted.transform(_assemble(rows, spec))
         if not spec.classes:
-            return scored.select(*rows.columns, F.col("prediction").alias(spec.prediction))
+            lowest, highest = map(F.lit, self.target_range)
+            held = F.least(F.greatest("prediction", lowest), highest)
+            return scored.select(*rows.columns, held.alias(spec.prediction))
         shares = F.col("_shares")
         likeliest = F.array_position(shares, F.array_max(shares)) - 1
         return scored.withColumn("_shares", vector_to_array("probability")).select(
@@ -124,7 +131,11 @@ class Model:
         """Store the model with its feature and class order."""
         if self.fitted is not None:
             self.fitted.write().overwrite().save(f"{folder}/mllib")
-        description = {"spec": asdict(self.spec), "is_fitted": self.fitted is not None}
+        description = {
+            "spec": asdict(self.spec),
+            "is_fitted": self.fitted is not None,
+            "target_range": self.target_range,
+        }
         files.write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
     @classmethod
@@ -133,7 +144,8 @@ class Model:
         saved = description["spec"]
         spec = ModelSpec(**saved | {name: tuple(saved[name]) for name in ("classes", "features")})
         _, model_type = _mllib_types(spec)
-        return cls(spec, model_type.load(f"{folder}/mllib") if description["is_fitted"] else None)
+        fitted = model_type.load(f"{folder}/mllib") if description["is_fitted"] else None
+        return cls(spec, fitted, tuple(description["target_range"]))
 
 
 def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
@@ -147,10 +159,12 @@ def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
     arranged = train.repartition(n_tasks, *train.columns).sortWithinPartitions(*train.columns)
     # Declaring the classes keeps a place for one that the training rows lack.
     declared = {"ml_attr": {"type": "nominal", "vals": list(spec.classes)}} if spec.classes else {}
-    data = _assemble(arranged, spec).select(
-        "features", spec.outcome().alias("label", metadata=declared), *([weight] if weight else [])
-    )
-    return Model(spec, _estimator(spec, weight).fit(materialize(data)))
+    label = spec.encode(spec.target).alias("label", metadata=declared)
+    data = _assemble(arranged, spec).select("features", label, *([weight] if weight else []))
+    fitted = _estimator(spec, weight).fit(materialize(data))
+    if spec.classes:
+        return Model(spec, fitted)
+    return Model(spec, fitted, tuple(train.agg(F.min(spec.target), F.max(spec.target)).first()))
 
 
 def _assemble(rows: DataFrame, spec: ModelSpec) -> DataFrame:

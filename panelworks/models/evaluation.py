@@ -76,7 +76,8 @@ def bootstrap_scores(
 def score_histogram(spec: ModelSpec, scores: DataFrame, bins: int = 20) -> DataFrame:
     """The histogram of ``bootstrap_scores``."""
     score = score_name(spec)
-    return histogram(materialize(scores.withColumn("metric", F.lit(score))), score, ["metric"], bins)
+    named = materialize(scores.withColumn("metric", F.lit(score)))
+    return histogram(named, score, ["metric"], bins)
 
 
 def bias_variance(
@@ -94,4 +95,5 @@ def bias_variance(
         parts = squared_error_decomposition(predictions, (), ["case"], "n_rows", "actual_variance")
         rest = F.col("loss") - F.col("bias_sq") - F.col("pred_variance")
         parts = parts.withColumn("noise", snap(rest, 1e-6 * F.col("loss")))
-    return parts.dropna(subset="n_cases").drop("n_predictions").withColumnRenamed("n_cases", "n_test")
+    parts = parts.drop("n_predictions").withColumnRenamed("n_cases", "n_test")
+    return parts.dropna(subset="n_test")

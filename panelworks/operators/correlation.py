@@ -1,10 +1,11 @@
 """Correlation between the series of different areas."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks import settings
 from panelworks.functions import vectors
+from panelworks.kernels.series import correlate_pairs
 from panelworks.operators.matrix import AreaMatrix
 from panelworks.operators.neighbours import with_neighbours
 from panelworks.operators.ordering import with_rank
@@ -47,13 +48,9 @@ def correlate_fellow_members(matrix: AreaMatrix, memberships: DataFrame) -> Data
     pairs = _fellow_members(attach(members, series.select("geo"), ["geo"], "semi"))
     for end in ("a", "b"):
         pairs = attach(pairs, series.toDF(f"geo_{end}", end), [f"geo_{end}"])
-    shared = F.filter(F.arrays_zip("a", "b"), lambda year: (year["a"] + year["b"]).isNotNull())
-    return pairs.withColumn("shared", shared).select(
-        "geo_a",
-        "geo_b",
-        F.size("shared").cast("long").alias("n_years"),
-        _array_correlation(F.col("shared")).alias("correlation"),
-    )
+    return pairs.mapInArrow(
+        correlate_pairs, "geo_a string, geo_b string, n_years long, correlation double"
+    ).withColumn("correlation", as_correlation(F.col("correlation")))
 
 
 def _fellow_members(members: DataFrame) -> DataFrame:
@@ -75,20 +72,3 @@ def _fellow_members(members: DataFrame) -> DataFrame:
         .repartition(settings.parallelism(spark), "geo_a", "geo_b")
         .distinct()
     )
-
-
-def _array_correlation(pairs: Column) -> Column:
-    """Pearson's r of an array of ``(a, b)``. Measuring from the first pair keeps the sums small,
-    and makes them exactly 0 for a constant series."""
-    names = ("a", "b", "aa", "bb", "ab")
-
-    def add(sums: Column, pair: Column) -> Column:
-        a, b = (pair[end] - pairs[0][end] for end in ("a", "b"))
-        terms = (a, b, a * a, b * b, a * b)
-        return F.struct(*[(sums[name] + term).alias(name) for name, term in zip(names, terms)])
-
-    def finish(sums: Column) -> Column:
-        aa, bb, ab = (F.size(pairs) * sums[x + y] - sums[x] * sums[y] for x, y in names[2:])
-        return as_correlation(F.try_divide(ab, F.sqrt(aa * bb)))
-
-    return F.aggregate(pairs, F.struct(*[F.lit(0.0).alias(name) for name in names]), add, finish)

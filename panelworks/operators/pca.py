@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions import vectors
 from panelworks.functions.numeric import TOLERANCE, snap
+from panelworks.workspace import materialize, size_of
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ class PrincipalAxes:
 def fit_pca(points: DataFrame, dimensions: int, n_components: int) -> PrincipalAxes:
     """Fit on the column ``vector``. Each component's largest loading is made positive."""
     loadings, variances = np.zeros((n_components, dimensions)), np.zeros(n_components)
+    points = materialize(points)
     data = points.select(array_to_vector("vector").alias("features"))
-    if data.isEmpty():
+    if not size_of(points).rows:
         return PrincipalAxes(0, np.zeros(dimensions), loadings, variances, 0.0)
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
     n_points, mean, spread = data.select(summary).first()[0]

@@ -83,7 +83,7 @@ def audit_series(observations: DataFrame, key: Sequence[str] = SERIES_KEY) -> Da
             _sum_where(F.col("obs_value").isNull(), "count").alias("missing"),
         )
     )
-    step = year.cast("long") - F.lag(year).over(Window.partitionBy(*key).orderBy(year))
+    step = year.cast("long") - F.lag(year).over(Window.partitionBy(*reversed(key)).orderBy(year))
     return (
         years.withColumn("gap", F.coalesce(step - 1, F.lit(0)))
         .groupBy(*key)

@@ -28,7 +28,8 @@ def group_quantiles(
         .agg(F.count("*").alias("_count"))
     )
     ranked = with_running_total(counts, group, ["_value"], F.col("_count"), "_through", "_size")
-    return ranked.groupBy(*group).agg(*[_interpolate(p).alias(name) for name, p in quantiles.items()])
+    found = [_interpolate(probability).alias(name) for name, probability in quantiles.items()]
+    return ranked.groupBy(*group).agg(*found)
 
 
 def _interpolate(probability: float) -> Column:

@@ -26,6 +26,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give costly per-row work a task for every core, if the scan has too few splits for that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def task_rows(stored: DataFrame) -> int:
     """The number of rows of one group that a single task may be given.
 

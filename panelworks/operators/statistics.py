@@ -62,27 +62,19 @@ def as_correlation(value: Column) -> Column:
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``correlation`` of every ordered pair of columns, and the ``n_rows`` behind it."""
-    names = {
-        pair: f"pair_{place}"
-        for place, pair in enumerate(combinations_with_replacement(sorted(columns), 2))
-    }
-    measured = rows.agg(
-        *[
-            F.struct(F.regr_count(*pair).alias("n_rows"), pearson(*pair).alias("correlation")).alias(
-                name
-            )
-            for pair, name in names.items()
-        ]
+    # One narrow row per pair keeps the aggregate small enough for generated code.
+    pairs = list(combinations_with_replacement(columns, 2))
+    stacked = ", ".join(f"{no}, double(`{a}`), double(`{b}`)" for no, (a, b) in enumerate(pairs))
+    measured = (
+        rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)")
+        .groupBy("pair_no")
+        .agg(F.regr_count("a", "b").alias("n_rows"), pearson("a", "b").alias("correlation"))
     )
-    entries = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.col(names[min(a, b), max(a, b)]).alias("pair"),
-        )
-        for a, b in product(columns, repeat=2)
-    ]
-    return measured.select(F.inline(F.array(*entries))).select("feature_a", "feature_b", "pair.*")
+    both_ways = {(no, *ends) for no, pair in enumerate(pairs) for ends in (pair, pair[::-1])}
+    names = small_table(
+        rows.sparkSession, sorted(both_ways), "pair_no int, feature_a string, feature_b string"
+    )
+    return names.join(measured, "pair_no", "left").drop("pair_no").fillna({"n_rows": 0})
 
 
 def select_uncorrelated(rows: DataFrame, columns: Sequence[str], limit: float = 0.8) -> DataFrame:
@@ -101,7 +93,9 @@ def select_uncorrelated(rows: DataFrame, columns: Sequence[str], limit: float =
     return small_table(rows.sparkSession, decisions, schema)
 
 
-def threshold_sensitivity(features: DataFrame, thresholds: Sequence[int], rules: Rules) -> DataFrame:
+def threshold_sensitivity(
+    features: DataFrame, thresholds: Sequence[int], rules: Rules
+) -> DataFrame:
     """The size of each direction class at other thresholds, and how many of its rows are new."""
     counts = (
         features.withColumn("threshold", F.explode(F.lit(list(thresholds))))
@@ -130,7 +124,7 @@ def threshold_sensitivity(features: DataFrame, thresholds: Sequence[int], rules:
 
 
 def rule_confidence(rows: DataFrame, condition: Column, outcome: Column) -> DataFrame:
-    """How often ``outcome`` holds where ``condition`` does, and in general: per area and overall."""
+    """How often ``outcome`` holds where ``condition`` does, and in general, per area and in all."""
     overall = F.grouping("geo") == 1
     return (
         rows.groupBy("geo")

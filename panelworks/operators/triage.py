@@ -91,7 +91,8 @@ def _area_years(fenced: DataFrame) -> DataFrame:
 def _adjacent_years(years: DataFrame) -> DataFrame:
     """What the calendar years on either side say. A window holds one row per year."""
     series = Window.partitionBy("geo").orderBy("time_period")
-    sides, around = [series.rangeBetween(step, step) for step in (-1, 1)], series.rangeBetween(-1, 1)
+    sides = [series.rangeBetween(step, step) for step in (-1, 1)]
+    around = series.rangeBetween(-1, 1)
     return years.select(
         "geo",
         "time_period",

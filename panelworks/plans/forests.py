@@ -52,7 +52,8 @@ def export_classification(study: Study, model: Model, outputs: Outputs) -> tuple
     """Write rounded class probabilities for the test rows; give the rows and the test metrics."""
     scored = materialize(model.score(study.split()[1]))
     figures = evaluate(model.spec, scored)
-    outputs.report("classification_metrics", figures | {"classes": class_report(model.spec, scored)})
+    classes = class_report(model.spec, scored)
+    outputs.report("classification_metrics", figures | {"classes": classes})
     shares = [round_half_even(name).alias(name) for name in model.spec.probabilities]
     return outputs.csv(CLASSIFICATION_CSV, scored.select(*PANEL_COLUMNS, LABEL, *shares)), figures
 
@@ -213,6 +214,10 @@ def _test_figures(spec: ModelSpec, train: DataFrame, test: DataFrame) -> dict:
     return evaluate(spec, fit(spec, train).score(test))
 
 
+def _errors(figures: dict) -> tuple:
+    return figures["rmse"], figures["mae"], figures["r2"]
+
+
 def tune_forest(
     spark: SparkSession,
     data_dir: str,
@@ -237,9 +242,9 @@ def tune_forest(
     settings = small_table(
         spark,
         [
-            (spec.n_trees, spec.max_depth, n_fit, x["n_rows"], baseline, x["rmse"], x["mae"], x["r2"])
-            for spec, x in zip(grid, results)
-            if x["n_rows"]
+            (spec.n_trees, spec.max_depth, n_fit, figures["n_rows"], baseline, *_errors(figures))
+            for spec, figures in zip(grid, results)
+            if figures["n_rows"]
         ],
         "n_trees int, max_depth int, n_fit long, n_holdout long, baseline_rmse double, "
         "rmse double, mae double, r2 double",
@@ -265,10 +270,8 @@ def outlier_effect_models(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = dict(zip(specs, concurrently(spark, *steps)))
         setup = train.count(), test.count(), baseline_score(REGRESSION_FOREST, train, test)
         return [
-            (variant, name, *setup)
-            + tuple(figures[regressor][metric] for metric in ("rmse", "mae", "r2"))
-            + (figures[classifier]["weighted_f1"],)
-            for name, (regressor, classifier) in models.items()
+            (variant, name, *setup, *_errors(figures[for_cost]), figures[for_label]["weighted_f1"])
+            for name, (for_cost, for_label) in models.items()
         ]
 
     variants = Study.open(spark, data_dir).outlier_variants()

@@ -108,7 +108,8 @@ def pivot_by_year(
 
 def scaled_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete the area-by-year grid with each area's mean and standardise every year."""
-    return Outputs(spark, out_dir).table("scaled_matrix", Study.open(spark, data_dir).matrix.cells())
+    matrix = Study.open(spark, data_dir).matrix
+    return Outputs(spark, out_dir).table("scaled_matrix", matrix.cells())
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

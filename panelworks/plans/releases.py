@@ -102,8 +102,10 @@ def observation_versions(
 def features_as_of(spark: SparkSession, data_dir: str, time: str = "2025-10-01") -> DataFrame:
     """Rebuild the modelling table, under the script rules, from the data as it stood at a time."""
     tables = Tables(spark, data_dir)
-    observations, feed = (select_measure(tables.read(x), SCRIPT) for x in ("observations", "revisions"))
-    history = revisions.version_history(observations, feed)
+    history = revisions.version_history(
+        select_measure(tables.read("observations"), SCRIPT),
+        select_measure(tables.read("revisions"), SCRIPT),
+    )
     vintage = revisions.as_of(history, datetime.fromisoformat(time))
     return revisions.keyed_features(vintage, tables.read("memberships"), SCRIPT)
 

@@ -10,8 +10,8 @@ from importlib import resources
 
 def names() -> list[str]:
     """The results that have a definition."""
-    entries = resources.files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    files = [entry.name for entry in resources.files(__name__).iterdir()]
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
 def definition(name: str) -> str:

@@ -19,7 +19,7 @@ from panelworks.workspace import concurrently, materialize
 
 
 class ExtractLoader(StreamJob):
-    """Types the lines of CSV files, each of which arrives whole, and keeps a ledger of the files."""
+    """Types the lines of CSV files, each of which arrives whole, and keeps a ledger of them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -39,7 +39,8 @@ class Study:
 
     def outlier_variants(self) -> dict[str, Self]:
         """This study, with outliers ``removed``, and its twin in which they are ``kept``."""
-        return {"removed": self, "kept": replace(self, rules=replace(self.rules, fence_factor=None))}
+        unfenced = replace(self.rules, fence_factor=None)
+        return {"removed": self, "kept": replace(self, rules=unfenced)}
 
     @cached_property
     def panel(self) -> Groups:

@@ -24,7 +24,7 @@ HOT_AREA = "XH"
 
 # Codes that a careless CSV round trip, trim or case fold would change.
 ODD_AREAS = ["it", "IT ", " IT", 'A"B', "C,D", "E\nF", "G\\", "", "Ωx", "😀", "ｚ", "*", "#1"]
-PLAIN_AREAS = ["IT", "DE", "RO"] + [f"{country}{n:02d}" for country in ("QA", "QB", "QC") for n in range(9)]
+PLAIN_AREAS = ["IT", "DE", "RO"] + [f"Q{letter}{n:02d}" for letter in "ABC" for n in range(9)]
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 HEADER = "DATAFLOW,LAST UPDATE,freq,indic_bt,cpa2_1,s_adj,unit,geo,TIME_PERIOD,OBS_VALUE,OBS_FLAG"
@@ -73,10 +73,12 @@ def _observations(chance: random.Random) -> list[tuple]:
     for place, geo in enumerate([*PLAIN_AREAS, *ODD_AREAS, "NARROW", "WIDE"]):
         level = value = 7 * (place % 3)
         for year in YEARS:
-            value = round(level + 0.6 * (value - level) + chance.gauss(0, 1), chance.choice([1, 1, 2]))
+            value = level + 0.6 * (value - level) + chance.gauss(0, 1)
+            value = round(value, chance.choice([1, 1, 2]))
             odd = chance.choice([*NOT_NUMBERS, 0.0, -0.0, 0.25, 0.35, 80.0, -60.0])
             for _ in range(chance.choices([0, 1, 2], [2, 17, 1])[0]):
-                figures.append(("COST", "P", "PCH_SM", geo, year, odd if chance.random() < 0.08 else value))
+                reported = odd if chance.random() < 0.08 else value
+                figures.append(("COST", "P", "PCH_SM", geo, year, reported))
     for geo, values in {
         "ZEROS": [2, 0, 0, 0, 0, 0, 0, -2, 1, 1.15, 0, 3, 2, 2.3, 2.76, 0],
         "FLAT": [1.1] * 6,
@@ -99,9 +101,10 @@ def _observations(chance: random.Random) -> list[tuple]:
         ("COST", "P", "PCH_SM", "FR", 2010 - 64, 7.0),
     ]
     row_ids = chance.sample(range(-500, 10_000), len(figures))
+    updates = [chance.choice(["2025", "", None]) for _ in figures]
     return [
-        (row_id, "FLOW", chance.choice(["2025", "", None]), "A", indicator, product, "NSA", *rest, None, None)
-        for row_id, (indicator, product, *rest) in zip(row_ids, figures)
+        (row_id, "FLOW", update, "A", indicator, product, "NSA", *rest, None, None)
+        for row_id, update, (indicator, product, *rest) in zip(row_ids, updates, figures)
     ]
 
 
@@ -110,18 +113,20 @@ def _extract_lines(chance: random.Random) -> list[tuple]:
         return f"FLOW,2025,A,COST,P,NSA,PCH_SM,{geo},{period},{value},{flag}"
 
     # Deliberately broken lines among good ones.
-    values = [":", "NaN", "nan", "1e2", "1E-2", "+.5", "5.", "1e999", " 1", '"1,5"', "1d", "٣", "-", '""']
+    values = [":", "NaN", "nan", "1e2", "1E-2", "+.5", "5."]
+    values += ["1e999", " 1", '"1,5"', "1d", "٣", "-", '""']
     periods = ["2010-Q1", "201", "02010", "", "２０１０", '"2011"', "2010 "]
-    flags = ['"a,""b"""', '"open', 'in"side', '"a"b', '""""', "x,y", "\r", '"' + 'ab""' * 20_000 + '"']
+    flags = ['"a,""b"""', '"open', 'in"side', '"a"b', '""""', "x,y", "\r"]
+    flags += ['"' + 'ab""' * 20_000 + '"']
     usual = [
         HEADER,
-        *[line(geo, year, round(chance.gauss(3, 2), 1)) for geo in ("IT", "WIDE") for year in YEARS],
+        *[line(geo, at, round(chance.gauss(3, 2), 1)) for geo in ("IT", "WIDE") for at in YEARS],
         *[line(value=value) for value in values],
         *[line(period=period) for period in periods],
         *[line(flag=flag) + "\r" for flag in flags],
-        *("", "\r", "﻿", " ", HEADER, "﻿" + line(), "," * 30_000, line(), line()),
+        *("", "\r", "\ufeff", " ", HEADER, "\ufeff" + line(), "," * 30_000, line(), line()),
     ]
-    reordered = ['﻿Geo,"time period",OBS_VALUE,geo,INDIC_BT,extra\r']
+    reordered = ['\ufeffGeo,"time period",OBS_VALUE,geo,INDIC_BT,extra\r']
     reordered += [f"IT,{year},{year % 7},ignored,COST,x\r" for year in YEARS]
     files = [usual, reordered, [HEADER], ['"broken,header', "a,b"]]
     numbered = [(file_id, *entry) for file_id, x in enumerate(files) for entry in enumerate(x, 1)]
@@ -134,19 +139,23 @@ def _revisions(chance: random.Random) -> list[tuple]:
     for revision_id in chance.sample(range(1000), 400):
         published = datetime(2025, 4, 1, 23) + timedelta(days=12 * chance.randrange(30))
         received = published + timedelta(hours=chance.choice([0, 1, 24, 24.001, 2000]))
-        geo, year = chance.choice(["IT", "QA00", "NARROW", "WIDE", "TW0", "NEW", None]), chance.choice(YEARS)
+        geo = chance.choice(["IT", "QA00", "NARROW", "WIDE", "TW0", "NEW", None])
+        year = chance.choice(YEARS)
         key = (HOT_AREA, 2020) if chance.random() < 0.35 else (geo, year)
         kind = chance.choices(["set", "withdraw", "SET", None], [12, 6, 1, 1])[0]
-        value = chance.choice(NOT_NUMBERS) if chance.random() < 0.1 else round(chance.gauss(2, 2), 1)
+        is_odd = chance.random() < 0.1
+        value = chance.choice(NOT_NUMBERS) if is_odd else round(chance.gauss(2, 2), 1)
         times = (None if chance.random() < 0.03 else published), received
-        rows.append((revision_id, *times, kind, "COST", "P", "PCH_SM", *key, value, chance.choice(["p", None])))
+        flag = chance.choice(["p", None])
+        rows.append((revision_id, *times, kind, "COST", "P", "PCH_SM", *key, value, flag))
     return rows + chance.sample(rows, 30)
 
 
 def _runs(chance: random.Random) -> list[tuple]:
     sizes = {("big", 0): 300} | {(model, no): 25 for model in ("big", "Small") for no in (1, 2, 3)}
+    geos, years = ["IT", "it", HOT_AREA, None], [2017, 2018, 2021, None]
     return [
-        (case_id, *run, chance.choice(["IT", "it", HOT_AREA, None]), chance.choice([2017, 2018, 2021, None]))
+        (case_id, *run, chance.choice(geos), chance.choice(years))
         for run, size in sizes.items()
         for case_id in range(size)
     ]
@@ -160,16 +169,17 @@ def _cost_backtests(chance: random.Random) -> list[tuple]:
         (*run, maybe(1.5), maybe(run[0] % 7), maybe(round(run[0] % 7 + chance.gauss(0, 1) ** 3, 1)))
         for run in _runs(chance)
     ]
-    rows += [(case, model, 9, "IT", 2017, 0.1, 0.1, 0.3) for model in ("b", "a") for case in range(3)]
-    rows += [(1, "single", 4, "IT", 2017, 1.0, 2.0, 3.0), (1, "unusable", 1, "IT", 2017, None, 2.0, None)]
+    rows += [(case, model, 9, "IT", 2017, 0.1, 0.1, 0.3) for model in "ba" for case in range(3)]
+    rows += [(1, "single", 4, "IT", 2017, 1.0, 2.0, 3.0)]
+    rows += [(1, "unusable", 1, "IT", 2017, None, 2.0, None)]
     return rows + rows[::40]
 
 
 def _direction_backtests(chance: random.Random) -> list[tuple]:
     calls = [*LABELS, "Stabile", "*", None]
-    rows = [
-        (*run, chance.choices([LABELS[run[0] % 3], None], [19, 1])[0], chance.choices(calls, [8, 0, 8, 1, 1, 1])[0])
-        for run in _runs(chance)
-    ]
+    rows = []
+    for run in _runs(chance):
+        truth = chance.choices([LABELS[run[0] % 3], None], [19, 1])
+        rows.append((*run, *truth, *chance.choices(calls, [8, 0, 8, 1, 1, 1])))
     rows += [(1, model, 9, "IT", 2017, "stabile", "stabile") for model in ("b", "a")]
     return rows + rows[::40]

@@ -64,8 +64,8 @@ def test_hand_worked_pruning_path_and_its_saved_best_tree(spark, tmp_path):
         figures = [(float(x), float(y), "stabile") for x, y in enumerate(targets)]
         return small_table(spark, figures, "x double, target_cost double, label_variation string")
 
-    holdout = rows(2, 1, 10, 12)
-    pruning = prune(grow_tree(replace(REGRESSION_TREE, features=("x",)), rows(1, 2, 10, 12)), holdout)
+    train, holdout = rows(1, 2, 10, 12), rows(2, 1, 10, 12)
+    pruning = prune(grow_tree(replace(REGRESSION_TREE, features=("x",)), train), holdout)
     assert rows_of(pruning.steps, "alpha", "n_leaves", "is_best") == [
         (0, 4, False),
         (0.125, 3, True),

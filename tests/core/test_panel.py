@@ -62,7 +62,7 @@ def test_any_entity_table_can_be_studied_under_its_own_rules(spark):
     rows = small_table(spark, readings, "meter int, day long, kwh double, reading_no long")
     panel = selection.as_panel(rows, "meter", "day", "kwh", tie_break="reading_no")
     features = build_features(panel, replace(SCRIPT, label_threshold=5, mean_windows=(2,)))
-    labels, means = zip(*[row[1:] for row in rows_of(features, "row_id", "label_variation", "rolling_mean_2")])
+    _, labels, means = zip(*rows_of(features, "row_id", "label_variation", "rolling_mean_2"))
     assert labels == ("aumento", "stabile", "diminuzione")
     assert means == pytest.approx((10.6, 10.65, 9.85))
 

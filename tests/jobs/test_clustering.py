@@ -204,7 +204,8 @@ def searched_grid(apart: np.ndarray) -> pd.DataFrame:
     grid = pd.DataFrame(rows, columns=["eps", "min_samples", "n_clusters", "n_noise", "silhouette"])
     near_best = grid.silhouette >= grid.silhouette.max() - 1e-9
     fallback = (grid.eps == 7.5) & (grid.min_samples == 8)
-    return grid.assign(is_chosen=grid.index == (near_best if near_best.any() else fallback).idxmax())
+    chosen = (near_best if near_best.any() else fallback).idxmax()
+    return grid.assign(is_chosen=grid.index == chosen)
 
 
 @runs(density.dbscan_grid)

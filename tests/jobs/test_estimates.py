@@ -60,5 +60,6 @@ def test_every_outlier_gets_one_decision(run):
     assert len(rows) == rows.row_id.nunique() == summary[summary.scope == "geo"].n_outliers.sum()
     kept, imputed = rows[rows.decision == "keep"], rows[rows.decision == "impute"]
     assert kept.resolved_value.equals(kept.obs_value)
-    assert imputed.resolved_value.between(imputed.lower_fence - 1e-9, imputed.upper_fence + 1e-9).all()
+    fences = imputed.lower_fence - 1e-9, imputed.upper_fence + 1e-9
+    assert imputed.resolved_value.between(*fences).all()
     assert rows.resolved_value.isna().equals(rows.decision == "drop")
