@@ -12,7 +12,7 @@ from panelworks.operators.skew import Groups, split_heavy
 from panelworks.workspace import materialize
 
 # A matrix has a column for each period, so their number must stay moderate.
-MAX_PERIODS = 10_000
+MAX_PERIODS = 1_000
 
 
 def mean_cells(panel: DataFrame, precision: Precision) -> DataFrame:

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions import vectors
 from panelworks.functions.numeric import TOLERANCE, snap
-from panelworks.workspace import materialize, size_of
+from panelworks.kernels.moments import partial_products
 
 
 @dataclass(frozen=True)
@@ -44,19 +41,23 @@ class PrincipalAxes:
 
 
 def fit_pca(points: DataFrame, dimensions: int, n_components: int) -> PrincipalAxes:
-    """Fit on the column ``vector``. Each component's largest loading is made positive."""
+    """Fit on the roughly centred column ``vector``. A component's largest loading is positive.
+
+    One pass sums up the covariance matrix, whose size depends on the dimensions alone. MLlib's
+    ``PCA`` takes three, and fails to converge once two fits have started at the same moment.
+    """
+    partial = points.select("vector").mapInArrow(partial_products, "entry long, product double")
+    products = np.zeros((dimensions + 1, dimensions + 1))
+    for entry, product in partial.groupBy("entry").sum("product").collect():
+        products.flat[entry] = product
+    n_points, sums = int(products[0, 0]), products[0, 1:]
+    mean = sums / max(n_points, 1)
+    covariance = (products[1:, 1:] - np.outer(sums, mean)) / max(n_points - 1, 1)
+
     loadings, variances = np.zeros((n_components, dimensions)), np.zeros(n_components)
-    points = materialize(points)
-    data = points.select(array_to_vector("vector").alias("features"))
-    if not size_of(points).rows:
-        return PrincipalAxes(0, np.zeros(dimensions), loadings, variances, 0.0)
-    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
-    n_points, mean, spread = data.select(summary).first()[0]
-    total = float(spread.toArray().sum())
-    if total > 0:
-        model = PCA(k=min(n_components, dimensions), inputCol="features").fit(data)
-        for place, axis in enumerate(model.pc.toArray().T):
-            if (variance := model.explainedVariance[place] * total) > TOLERANCE:
-                largest = np.argmax(np.abs(axis) >= np.abs(axis).max() - TOLERANCE)
-                loadings[place], variances[place] = axis * np.sign(axis[largest]), variance
-    return PrincipalAxes(n_points, mean.toArray(), loadings, variances, total)
+    eigenvalues, eigenvectors = np.linalg.eigh(covariance)
+    for place, variance, axis in zip(range(n_components), eigenvalues[::-1], eigenvectors.T[::-1]):
+        if variance > TOLERANCE:
+            largest = np.argmax(np.abs(axis) >= np.abs(axis).max() - TOLERANCE)
+            loadings[place], variances[place] = axis * np.sign(axis[largest]), variance
+    return PrincipalAxes(n_points, mean, loadings, variances, float(covariance.trace()))
