@@ -11,7 +11,7 @@ import pyarrow as pa
 from panelworks.kernels.arrays import column, matrix, table
 
 # Distances are computed this many at a time, so that they stay in the cache.
-_STRIP_CELLS = 500_000
+_STRIP_CELLS = 200_000
 
 
 def _measurer(targets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

@@ -1,0 +1,42 @@
+"""Cutting features into bins. A tree tells two rows apart only by their bins."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelworks.functions import vectors
+from panelworks.operators.quantiles import group_quantiles
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The typical values of each feature. A value's bin is that of the nearest, lower on ties.
+
+    MLlib puts its thresholds halfway between the values it sees. A tree fitted on typical values
+    therefore sends the original values the same way.
+    """
+
+    typical: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> Self:
+        """At most ``max_bins`` bins per feature, of about equally many rows."""
+        levels = {f"level_{place}": (place + 0.5) / max_bins for place in range(max_bins)}
+        values = rows.select(F.posexplode(F.array(*features).cast("array<double>")))
+        found = dict.fromkeys(range(len(features)), [0.0])
+        for place, *quantiles in group_quantiles(values, ["pos"], "col", levels).collect():
+            found[place] = sorted(set(quantiles))
+        return cls(dict(zip(features, found.values())))
+
+    def bin_of(self, feature: str) -> Column:
+        """The bin of a row's value, from 0."""
+        edges = [(lower + upper) / 2 for lower, upper in pairwise(self.typical[feature])]
+        cases = "".join(f"WHEN `{feature}` <= {at!r}D THEN {no} " for no, at in enumerate(edges))
+        return F.expr(f"CASE {cases}ELSE {len(edges)} END") if edges else F.lit(0)
+
+    def typical_value(self, feature: str) -> Column:
+        return vectors.literal(self.typical[feature])[self.bin_of(feature)]

@@ -2,10 +2,9 @@
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.ml import Estimator
 from pyspark.ml.base import PredictionModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -24,7 +23,9 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks import settings
 from panelworks.functions.direction import LABELS
+from panelworks.models.binning import Binning
 from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
 from panelworks.rules import SEED
 from panelworks.sources import files
@@ -151,20 +152,57 @@ class Model:
 def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
     """Fit on the rows of ``train`` that have a target, optionally weighted by a column."""
     train = materialize(train.dropna(subset=spec.target))
-    n_rows = size_of(train).rows
-    if not n_rows:
+    if not size_of(train).rows:
         return Model(spec, None)
+    data = train.select(
+        *spec.features,
+        spec.encode(spec.target).alias("label"),
+        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
+        # Lets many rows with equal features go to different tasks.
+        F.xxhash64(*train.columns).alias("identity"),
+    )
+    n_rows = size_of(train).rows
+    if spec.n_trees == 1 and n_rows > settings.TALLY_ROWS.get(train.sparkSession):
+        cells = materialize(_condense(spec, data))
+        # With this many bins MLlib looks at every cell when it lists the thresholds.
+        n_cells = size_of(cells).rows
+        unsampled = replace(spec, max_bins=max(spec.max_bins, math.isqrt(n_cells) + 1))
+        fitted = _fit_with_mllib(unsampled, cells, n_cells)
+    else:
+        fitted = _fit_with_mllib(spec, data, n_rows)
+    if spec.classes:
+        return Model(spec, fitted)
+    return Model(spec, fitted, tuple(train.agg(F.min(spec.target), F.max(spec.target)).first()))
+
+
+def _condense(spec: ModelSpec, data: DataFrame) -> DataFrame:
+    """One weighted row per combination of bins and, for a classifier, class.
+
+    A single tree finds the same splits and leaves on these, in one pass over the training rows
+    instead of one for every level.
+    """
+    binning, weight = Binning.fit(data, spec.features, spec.max_bins), F.col("weight")
+    cell = [binning.typical_value(name).alias(name) for name in spec.features]
+    if spec.classes:
+        return data.groupBy(*cell, "label").agg(F.sum(weight).alias("weight"))
+    mean = F.sum(weight * F.col("label")) / F.sum(weight)
+    return data.groupBy(*cell).agg(mean.alias("label"), F.sum(weight).alias("weight"))
+
+
+def _fit_with_mllib(spec: ModelSpec, data: DataFrame, n_rows: int) -> PredictionModel:
     # MLlib draws its samples by position, so a layout fixed by the content makes a fit repeatable.
     n_tasks = max(min(math.ceil(n_rows / 4_000), 8), math.ceil(n_rows / 250_000))
-    arranged = train.repartition(n_tasks, *train.columns).sortWithinPartitions(*train.columns)
+    arranged = data.repartition(n_tasks, *data.columns).sortWithinPartitions(*data.columns)
     # Declaring the classes keeps a place for one that the training rows lack.
     declared = {"ml_attr": {"type": "nominal", "vals": list(spec.classes)}} if spec.classes else {}
-    label = spec.encode(spec.target).alias("label", metadata=declared)
-    data = _assemble(arranged, spec).select("features", label, *([weight] if weight else []))
-    fitted = _estimator(spec, weight).fit(materialize(data))
-    if spec.classes:
-        return Model(spec, fitted)
-    return Model(spec, fitted, tuple(train.agg(F.min(spec.target), F.max(spec.target)).first()))
+    label = F.col("label").alias("label", metadata=declared)
+    examples = materialize(_assemble(arranged, spec).select("features", label, "weight"))
+
+    params = {"maxDepth": spec.max_depth, "maxBins": spec.max_bins, "seed": spec.seed}
+    if spec.n_trees > 1:
+        params |= {"numTrees": spec.n_trees, "featureSubsetStrategy": str(spec.features_per_split)}
+    estimator_type, _ = _mllib_types(spec)
+    return estimator_type(weightCol="weight", **params).fit(examples)
 
 
 def _assemble(rows: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -180,13 +218,3 @@ def _mllib_types(spec: ModelSpec) -> tuple[type, type]:
     if spec.n_trees > 1:
         return RandomForestRegressor, RandomForestRegressionModel
     return DecisionTreeRegressor, DecisionTreeRegressionModel
-
-
-def _estimator(spec: ModelSpec, weight: str | None) -> Estimator:
-    params = {"maxDepth": spec.max_depth, "maxBins": spec.max_bins, "seed": spec.seed}
-    if spec.n_trees > 1:
-        params |= {"numTrees": spec.n_trees, "featureSubsetStrategy": str(spec.features_per_split)}
-    if weight:
-        params["weightCol"] = weight
-    estimator_type, _ = _mllib_types(spec)
-    return estimator_type(**params)

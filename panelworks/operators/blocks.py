@@ -106,13 +106,8 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
 
 
 def meet(visits: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
-    """Run the kernel for every ``host`` block of residents and each ``lane`` that visits it."""
+    """Run ``kernel(visitors, residents)`` for each ``host`` block and ``lane`` that visits it."""
     hosts = residents.join(visits.select("host", "lane").distinct(), "host")
-    return on_tiles(visits, hosts, kernel, schema)
-
-
-def on_tiles(visits: DataFrame, hosts: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
-    """Run ``kernel(visitors, residents)`` on the rows of each ``host`` and ``lane``."""
     # Both sides stem from one table; fresh aliases keep their columns apart.
     left, right = (side.toDF(*side.columns).groupBy("host", "lane") for side in (visits, hosts))
     return left.cogroup(right).applyInArrow(kernel, schema)

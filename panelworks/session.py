@@ -11,6 +11,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints report their size through the listener bus, which must not drop events.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A study compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.

@@ -28,7 +28,8 @@ BLOCK_POINTS = Setting("spark.panelworks.blockPoints", 1024)
 # Grid cells in the summary from which k-means takes its starting centres.
 SUMMARY_CELLS = Setting("spark.panelworks.summaryCells", 2048)
 
-# Rows in the tally of binned training data on which resampled models are refitted.
+# Rows in the tally of binned training data on which resampled models are refitted. A single tree
+# is fitted on such a tally too, once it has more training rows than this.
 TALLY_ROWS = Setting("spark.panelworks.tallyRows", 262_144)
 
 

@@ -95,6 +95,17 @@ def test_refitted_trees_learn_a_planted_rule_exactly(spark, spec):
     assert (parts.n_test, parts.loss, parts.pred_variance) == (200, 0, 0)
 
 
+def test_a_tree_fitted_on_condensed_rows_gives_the_mean_of_the_rows_in_each_leaf(spark):
+    limited = spark.newSession()
+    limited.conf.set(settings.TALLY_ROWS.key, 100)
+    train = planted(limited, 1000, seed=1, noise=1).withColumn("x", F.round("target_cost", 1))
+    spec = replace(REGRESSION_TREE, features=("x", "c"), max_bins=6)
+    leaves = rows_of(fit(spec, train).score(train).groupBy("pred_cost").avg("target_cost"))
+    predictions, means = zip(*leaves)
+    assert len(leaves) == 6 * 5
+    assert predictions == pytest.approx(means)
+
+
 @pytest.mark.parametrize("tally_rows", [700, 0], ids=["pooled_targets", "mllib"])
 def test_all_ways_of_refitting_agree(spark, tally_rows):
     limited = spark.newSession()
