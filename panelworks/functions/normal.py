@@ -53,10 +53,17 @@ def normal_density(z: Column) -> Column:
     return F.exp(z * z / -2) / math.sqrt(2 * math.pi)
 
 
-def normal_quantile(probability: Column) -> Column:
-    """The inverse of the normal distribution function, accurate to about 1e-16."""
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+def tail_depth(probability: Column) -> Column:
+    """How far out in either tail a probability lies."""
+    return F.sqrt(-F.log(F.least(probability, 1 - probability)))
+
+
+def normal_quantile(probability: Column, depth: Column | None = None) -> Column:
+    """The inverse of the normal distribution function, accurate to about 1e-16.
+
+    The probability's ``tail_depth`` is used thirty times. Over many rows, pass it as a column.
+    """
+    offset, depth = probability - 0.5, tail_depth(probability) if depth is None else depth
     return (
         F.when(F.abs(offset) <= 0.425, offset * _rational(0.425**2 - offset * offset, _CENTRE))
         .when(depth <= 5, F.signum(offset) * _rational(depth - 1.6, _TAIL))

@@ -59,7 +59,8 @@ def nearest_residents(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Tab
     residents = residents.sort_by("point")
     ids, weights = column(residents, "point"), column(residents, "weight")
     targets, k = matrix(residents, "vector"), min(k, residents.num_rows)
-    pieces = []
+    no_ids, no_reals = ids[:0], np.empty(0)
+    pieces = [(no_ids, no_reals, no_ids, no_ids, no_reals)]
     for strip, squares in strips(visitors.sort_by("point"), residents):
         reach = column(strip, "reach")
         hopeful = np.flatnonzero(squares.min(axis=1) <= reach**2)

@@ -72,6 +72,20 @@ class PointBlocks:
             )
         return routed.withColumn("lane", F.floor(F.col("block") / FAN_OUT)).drop(*_POSITION)
 
+    def meet(
+        self, visits: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str
+    ) -> DataFrame:
+        """Run ``kernel(visitors, residents)`` for each block and each ``lane`` that visits it."""
+        hosts = residents.withColumnRenamed("block", "host")
+        if len(self.box_levels) > 1:
+            hosts = hosts.join(visits.select("host", "lane").distinct(), "host")
+        else:
+            # So few blocks make just one lane.
+            hosts = hosts.withColumn("lane", F.lit(0).cast("long"))
+        # Both sides stem from one table; fresh aliases keep their columns apart.
+        left, right = (side.toDF(*side.columns).groupBy("host", "lane") for side in (visits, hosts))
+        return left.cogroup(right).applyInArrow(kernel, schema)
+
 
 def distinct_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``vector`` with its number of rows as ``weight``."""
@@ -105,14 +119,6 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
     return PointBlocks(points, levels)
 
 
-def meet(visits: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
-    """Run ``kernel(visitors, residents)`` for each ``host`` block and ``lane`` that visits it."""
-    hosts = residents.join(visits.select("host", "lane").distinct(), "host")
-    # Both sides stem from one table; fresh aliases keep their columns apart.
-    left, right = (side.toDF(*side.columns).groupBy("host", "lane") for side in (visits, hosts))
-    return left.cogroup(right).applyInArrow(kernel, schema)
-
-
 def _project(points: DataFrame, dimensions: int) -> list[Column]:
     if dimensions > _AXES:
         return fit_pca(points, dimensions, _AXES).scores()
