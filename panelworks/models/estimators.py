@@ -131,7 +131,7 @@ class Model:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature and class order."""
         if self.fitted is not None:
-            self.fitted.write().overwrite().save(f"{folder}/mllib")
+            self.fitted.write().overwrite().save(files.claim(spark, f"{folder}/mllib"))
         description = {
             "spec": asdict(self.spec),
             "is_fitted": self.fitted is not None,

@@ -117,13 +117,27 @@ def split_heavy(rows: DataFrame | Groups, keys: Sequence[str]) -> Groups:
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``lookup`` to ``rows``, in which a key may be very frequent.
+    """Join ``lookup`` to ``rows`` when a key may be very frequent on either side.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are
-    dealt over several lanes and only that key's lookup rows are repeated for them. ``how`` is
-    ``inner``, ``left``, ``semi`` or ``anti``.
+    dealt over several lanes and only that key's lookup rows are repeated for them. For a key with
+    very many lookup rows, such as an aggregate with a third of all members, the two sides swap
+    roles. ``how`` is ``inner``, ``left`` or ``semi``.
     """
     keys = list(keys)
+    matches = split_heavy(lookup, keys)
+    if matches.heavy is None:
+        return _join_to_lookup(rows, matches.light, keys, how)
+    rows = materialize(rows)
+    wide_keys = materialize(matches.heavy.select(*keys).dropna().distinct())
+    narrow, wide = (join_heavy(rows, wide_keys, keys, part) for part in ("anti", "semi"))
+    many = matches.heavy.repartition(settings.parallelism(rows.sparkSession))
+    return _join_to_lookup(narrow, matches.light, keys, how).unionByName(
+        wide if how == "semi" else _join_to_lookup(many, wide, keys, "inner")
+    )
+
+
+def _join_to_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     lookup = materialize(lookup)
     if size_of(lookup).bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)

@@ -11,6 +11,7 @@ split AS (
 headers AS (
     SELECT file_id, record AS header_record, [replace(lower(field), ' ', '_') FOR field IN fields] AS names
     FROM split WHERE line_no = 1
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY file_id)
 ),
 judged AS (
     SELECT *,
@@ -23,7 +24,7 @@ judged AS (
                 WHEN value_text NOT IN (':', 'NaN') AND NOT coalesce(isfinite(number), false) THEN 'bad_value'
                 ELSE 'ok' END AS status
     FROM split LEFT JOIN headers USING (file_id)
-    WHERE record <> '' AND record IS DISTINCT FROM header_record
+    WHERE line_no <> 1 AND record <> '' AND record IS DISTINCT FROM header_record
 )
 SELECT line_id, file_id, status,
        CASE WHEN status = 'ok' THEN fields[list_position(names, 'dataflow')] END AS dataflow,

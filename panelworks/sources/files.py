@@ -44,6 +44,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark a path as an output that a rerun may replace. Anything else found there is refused."""
+    folder, _, name = path.rpartition("/")
+    marker = f"{folder}/.{name}.output"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
+        write_text(spark, marker, "")
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     file_system, destination = _locate(spark, target)

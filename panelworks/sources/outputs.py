@@ -27,7 +27,7 @@ _CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\x00"}
 
 
 class Outputs:
-    """Named results under one folder. Writing a name again replaces that result only.
+    """Named results under one folder. Writing a name again replaces that result, and nothing else.
 
     Without a folder, a new one is taken in the session's shared folder.
     """
@@ -42,13 +42,13 @@ class Outputs:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return its stored rows."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self._claim(name), mode="overwrite")
         self.record(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a folder of CSV parts, each with a header, and return the rows read back."""
-        rows.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        rows.write.options(**CSV_OPTIONS).csv(self._claim(name), mode="overwrite")
         self.record(name)
         return self.read_csv(name, rows.schema)
 
@@ -58,7 +58,7 @@ class Outputs:
 
     def report(self, name: str, figures: Any) -> None:
         """Write a few figures as ``<name>.json`` and to the application's log."""
-        files.write_text(self.spark, self.path(f"{name}.json"), json.dumps(figures, indent=2))
+        files.write_text(self.spark, self._claim(f"{name}.json"), json.dumps(figures, indent=2))
         logger.info("%s: %s", name, figures)
         self.record(f"{name}.json")
 
@@ -70,7 +70,10 @@ class Outputs:
     def write_log(self) -> None:
         """Write ``run_log.jsonl``: one line for each result so far, with its time."""
         lines = "".join(json.dumps(entry) + "\n" for entry in self._written)
-        files.write_text(self.spark, self.path("run_log.jsonl"), lines)
+        files.write_text(self.spark, self._claim("run_log.jsonl"), lines)
+
+    def _claim(self, name: str) -> str:
+        return files.claim(self.spark, self.path(name))
 
 
 class OutputVersions:

@@ -1,5 +1,6 @@
 """Streams of deliveries: folders of Parquet files that are moved into an inbox once complete."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ def backfill(
     Rows that agree in ``together`` arrive in one delivery. The job resumes from its checkpoint for
     each of them. Run again after a stop, this makes only the deliveries that are still missing.
     """
-    spark, inbox, staging = job.spark, f"{job.folder}/inbox", f"{job.folder}/staging"
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    staging = f"{job.folder}/staging-{uuid.uuid4().hex[:8]}"
     delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.parquet(staging, "overwrite", "delivery")
+    rows.withColumn("delivery", delivery).write.parquet(staging, partitionBy="delivery")
     names = [name for name in files.list_names(spark, staging) if name.startswith("delivery=")]
     if not names:
         # An empty delivery still gives the job's tables their columns.

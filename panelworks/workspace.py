@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,7 @@ class Size(NamedTuple):
 
 
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_applied_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _setup_lock = threading.Lock()
 
 
@@ -34,13 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+        if configured and _applied_folders.get(context) != configured:
+            context.setCheckpointDir(configured)
+            _applied_folders[context] = configured
+        elif context.getCheckpointDir() is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelworks-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="panelworks-"))
         return context.getCheckpointDir()
 
 

@@ -130,7 +130,9 @@ def _extract_lines(chance: random.Random) -> list[tuple]:
     reordered += [f"IT,{year},{year % 7},ignored,COST,x\r" for year in YEARS]
     files = [usual, reordered, [HEADER], ['"broken,header', "a,b"]]
     numbered = [(file_id, *entry) for file_id, x in enumerate(files) for entry in enumerate(x, 1)]
+    # One file has lost its first line, and another has it stored three times.
     numbered += [(9, 2, line()), (9, 3, "")]
+    numbered += [(10, 1, HEADER), (10, 1, HEADER), (10, 1, "other,header"), (10, 2, line())]
     return [(line_id, *entry) for line_id, entry in enumerate(numbered, 1)]
 
 

@@ -53,6 +53,15 @@ def test_csv_round_trip_replaces_an_earlier_result(spark, tmp_path):
     assert rows_of(outputs.csv("rows", rows)) == rows_of(rows)
 
 
+def test_a_folder_that_is_not_an_earlier_output_is_left_alone(spark, tmp_path):
+    foreign = tmp_path / "rows" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).table("rows", spark.range(1))
+    assert foreign.exists()
+
+
 def test_an_unfinished_version_is_never_current_and_is_taken_over(spark, tmp_path):
     versions = OutputVersions(spark, str(tmp_path))
     first = versions.begin()
