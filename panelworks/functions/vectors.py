@@ -41,6 +41,18 @@ def scatter(vector: str, dimensions: int) -> Column:
     return sum(F.var_pop(F.col(vector)[axis]) for axis in range(dimensions))
 
 
+def pooled(vector: str, dimensions: int, weight: str) -> list[Column]:
+    """Aggregates that merge weighted vectors into one: its weight, place and ``scatter``."""
+    axes, total_weight = [F.col(vector)[axis] for axis in range(dimensions)], F.sum(weight)
+    means = [F.sum(F.col(weight) * axis) / total_weight for axis in axes]
+    mean_square = F.sum(F.col(weight) * sum(axis * axis for axis in axes)) / total_weight
+    return [
+        total_weight.alias(weight),
+        F.array(*means).alias(vector),
+        F.greatest(mean_square - sum(mean * mean for mean in means), F.lit(0.0)).alias("scatter"),
+    ]
+
+
 def grid_cell(vector: str, dimensions: int, width: Column | float) -> Column:
     """The cube of side ``width`` that holds the vector. Width 0 keeps distinct vectors apart."""
     steps = [F.rint(F.col(vector)[axis] / width) for axis in range(dimensions)]

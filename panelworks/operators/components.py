@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelworks import settings
 from panelworks.kernels import links
 from panelworks.operators.skew import attach
-from panelworks.workspace import materialize, size_of
+from panelworks.workspace import materialize, materialize_as_table, size_of
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task finishes. A node whose only edge is a loop is left out.
     """
     merges = []
-    edges = _simplify(edges)
+    edges = materialize(_simplify(edges))
     while size_of(edges).rows > settings.TASK_ROWS.get(edges.sparkSession):
         merges.append(_choose_parents(edges, step=len(merges)))
         for end in ("a", "b"):
             parents = merges[-1].withColumnRenamed("node", end)
             edges = attach(edges, parents, [end]).withColumn(end, F.col("parent")).drop("parent")
-        edges = _simplify(edges)
+        edges = materialize_as_table(_simplify(edges))
 
     components = edges.groupBy(F.lit(True)).applyInArrow(
         links.components, "node long, component long"
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:

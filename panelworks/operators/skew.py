@@ -35,8 +35,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def task_rows(stored: DataFrame) -> int:
     """The number of rows of one group that a single task may be given.
 
-    It grows with the table, so that there are never more than about two heavy groups, or slices
-    of them, for each task of a shuffle. That bounds every list of them that is broadcast.
+    It grows with the table, so that there are never more than about two heavy groups for each task
+    of a shuffle. That bounds every broadcast list of them, or of the slices they are cut into.
     """
     spark = stored.sparkSession
     fair_share = size_of(stored).rows // (2 * settings.parallelism(spark))

@@ -51,7 +51,7 @@ def _parse_deliveries(
 def read_extract_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Type and judge every data line of the deliveries, from their table or from ``files_dir``.
+    """Type and check every data line of the deliveries, from their table or from ``files_dir``.
 
     Writes the good lines as the table ``observations`` and the bad ones as ``quarantine``.
     """

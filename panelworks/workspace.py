@@ -61,11 +61,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _sizes:
         return rows
     shared_folder(rows.sparkSession)
+    return _store_and_measure(rows, lambda observed: observed.checkpoint())
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for results that feed back into a loop.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies. After a dozen passes
+    of a loop that number has millions of digits and planning stalls. A table has its true size.
+    """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "table")
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _store_and_measure(rows, write)
+
+
+def _store_and_measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     width = " + ".join(_width_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
-    stored = rows.observe(
-        observation, F.expr("count(1) AS n_rows"), F.expr(f"sum({width}) AS n_bytes")
-    ).checkpoint()
+    stored = store(
+        rows.observe(observation, F.expr("count(1) AS n_rows"), F.expr(f"sum({width}) AS n_bytes"))
+    )
     measured = observation.get
     _sizes[stored] = Size(measured["n_rows"], measured["n_bytes"] or 0)
     return stored

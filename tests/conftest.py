@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        # Makes any accidental Cartesian product an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -84,6 +84,12 @@ def test_components_of_a_long_chain_and_a_star(cramped):
     assert list(groups.values()) == [[-6, -5], list(range(151)), list(range(900, 1001))]
 
 
+def test_components_that_all_contract_in_one_step(cramped):
+    pairs = cramped.range(60).selectExpr("id AS a", "id + 100 AS b")
+    components = dict(rows_of(connected_components(pairs)))
+    assert all(components[n] == components[n + 100] in (n, n + 100) for n in range(60))
+
+
 def test_silhouettes_are_exact_for_large_small_and_single_clusters(cramped, points):
     places = np.arange(len(points))
     labels = np.where(places < 150, points[:, 0] > 2, places // 3)

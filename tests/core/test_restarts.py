@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelworks.plans.releases import ObservationStore
+from panelworks.plans.releases import FeatureStore, ObservationStore
 from panelworks.sources.tables import SCHEMAS, Tables
 from panelworks.streaming.inbox import backfill, read_inbox
 from panelworks.streaming.observations import TrendTracker
@@ -62,3 +62,16 @@ def test_a_late_older_figure_does_not_undo_a_withdrawal(spark, tmp_path):
 
     store.merge(revision(spark, 3, 20, "set"))
     assert rows_of(store.current(), "obs_value", "revision_id") == [(1.5, 3)]
+
+
+def test_a_refresh_repairs_features_that_a_stop_left_behind(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    store = FeatureStore(spark, str(tmp_path), tables.read("memberships"))
+    release = tables.read("revisions")
+    store.load(tables.read("observations"))
+    store.observations.merge(release)
+
+    store.load(tables.read("observations"))
+    store.refresh(release)
+    expected = run_definition("refresh_features", awkward_dir)
+    assert_same_rows(store.features.read().toArrow(), expected)

@@ -9,6 +9,7 @@ from panelworks.operators.features import MODEL_FEATURES
 from panelworks.plans import forests, stability, streams, studies, trees
 from tests import brute_force
 from tests.brute_force import rmse, weighted_f1
+from tests.compare import assert_same_rows
 from tests.runs import AWKWARD, EMPTY, runs
 
 KEY = ["geo", "row_id"]
@@ -139,6 +140,12 @@ def test_scoring_with_saved_forests(run):
     np.testing.assert_allclose(rows[PROBABILITIES].sum(axis=1), 1)
 
 
+@runs(streams.stream_score)
+def test_batch_scoring_agrees_with_the_stream_on_the_same_models(run, spark):
+    scored = forests.batch_score(spark, run.data_dir, models_dir=str(run.out_dir / "models"))
+    assert_same_rows(scored.select(run.table.column_names).toArrow(), run.table)
+
+
 @runs(forests.next_year_forecast)
 def test_forecasts_start_from_each_last_row(run):
     features = run.expected("feature_table_script").sort_values(["time_period", "row_id"])
