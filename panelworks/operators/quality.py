@@ -11,7 +11,8 @@ from panelworks.workspace import small_table
 # What identifies a series in the extract.
 SERIES_KEY = ("indic_bt", "cpa2_1", "unit", "geo")
 
-# Sketches of 2 ** 14 buckets estimate a distinct count with a standard error of 0.8%.
+# A sketch keeps the 2 ** 14 smallest hashes. Its estimate has a standard error of 0.8%, and does
+# not depend on the order, the partitioning or the repeats of the rows.
 _SKETCH_BITS = 14
 
 
@@ -112,7 +113,7 @@ def estimate_year_coverage(observations: DataFrame) -> DataFrame:
     def distinct_estimate(columns: Sequence[str]) -> Column:
         # The hash skips nulls, so the flags keep (null, x) apart from (x, null).
         identity = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
-        return F.hll_sketch_estimate(F.hll_sketch_agg(identity, _SKETCH_BITS))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(identity, _SKETCH_BITS))
 
     return (
         observations.where(F.col("geo").isNotNull() & F.col("time_period").isNotNull())

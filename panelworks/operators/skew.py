@@ -28,7 +28,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give costly per-row work a task for every core, if the scan has too few splits for that."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = settings.cores(scan.sparkSession)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 

@@ -44,7 +44,8 @@ def stream_latest_values(
 ) -> DataFrame:
     """Keep each observation's latest published state, despite late and repeated messages."""
     job = LatestValues(spark, Outputs(spark, out_dir).folder)
-    return backfill(job, Tables(spark, data_dir).read("revisions"), together=["revision_id"])
+    feed = Tables(spark, data_dir).read("revisions").drop("remark")
+    return backfill(job, feed, together=["revision_id"])
 
 
 def stream_release_audit(
@@ -52,7 +53,8 @@ def stream_release_audit(
 ) -> DataFrame:
     """Count the withdrawn, empty and late revisions of each publication day."""
     job = ReleaseAudit(spark, Outputs(spark, out_dir).folder)
-    return backfill(job, Tables(spark, data_dir).read("revisions"), together=["revision_id"])
+    feed = Tables(spark, data_dir).read("revisions").drop("remark")
+    return backfill(job, feed, together=["revision_id"])
 
 
 def stream_score(

@@ -33,7 +33,11 @@ SUMMARY_CELLS = Setting("spark.panelworks.summaryCells", 2048)
 TALLY_ROWS = Setting("spark.panelworks.tallyRows", 262_144)
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that run at once. Work that copies its input per task is cut to this."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session is meant to keep busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))

@@ -54,6 +54,7 @@ SCHEMAS = {
         "time_period": "int",
         "obs_value": "double",
         "obs_flag": "string",
+        "remark": "string",
     },
     "memberships": {"agg_code": "string", "member_geo": "string", "src_order": "int"},
     "country_codes": {"alpha2": "string", "alpha3": "string", "macro_zone": "string"},

@@ -149,7 +149,7 @@ def _revisions(chance: random.Random) -> list[tuple]:
         value = chance.choice(NOT_NUMBERS) if is_odd else round(chance.gauss(2, 2), 1)
         times = (None if chance.random() < 0.03 else published), received
         flag = chance.choice(["p", None])
-        rows.append((revision_id, *times, kind, "COST", "P", "PCH_SM", *key, value, flag))
+        rows.append((revision_id, *times, kind, "COST", "P", "PCH_SM", *key, value, flag, None))
     return rows + chance.sample(rows, 30)
 
 

@@ -19,6 +19,7 @@ CRAMPED_LIMITS = {
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR to run on")
+    parser.addoption("--cramped", action="store_true", help="run every job with the low limits")
 
 
 @pytest.fixture(scope="session")
@@ -64,12 +65,13 @@ def started_runs(request, spark, cramped, supplied_dir, awkward_dir, tmp_path_fa
         CRAMPED: awkward_dir,
         EMPTY: write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+    all_cramped = request.config.getoption("--cramped")
     out_root = tmp_path_factory.mktemp("outputs")
 
     def execute(case: JobCase) -> Run:
         data_dir, out_dir = data_dirs[case.dataset], out_root / case.job.__name__ / case.dataset
         writes = "out_dir" in inspect.signature(case.job).parameters
-        session = cramped if case.dataset == CRAMPED else spark
+        session = cramped if all_cramped or case.dataset == CRAMPED else spark
         result = case.job(session, data_dir, **({"out_dir": str(out_dir)} if writes else {}))
         return Run(case, data_dir, out_dir, result.toArrow())
 

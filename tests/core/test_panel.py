@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from panelworks.operators import cleaning, encoding, expansion, outliers, selection
+from panelworks.operators import cleaning, encoding, expansion, outliers, quality, selection
 from panelworks.operators.features import build_features
 from panelworks.operators.matrix import build_matrix
 from panelworks.operators.triage import triage_outliers
@@ -96,6 +96,21 @@ def test_label_codes_map_back_and_unseen_labels_get_none(spark):
     assert rows_of(decoded, "label") == [(None,), ("a",), ("b",)]
 
 
+def test_coverage_estimates_ignore_repeats_and_partitioning(spark):
+    def estimate(copies: int):
+        rows = spark.range(0, 60_000 * copies, numPartitions=copies**2).selectExpr(
+            "'COST' indic_bt",
+            "string(id % 60000) cpa2_1",
+            "string(NULL) unit",
+            "string(id % 20000) geo",
+            "2020 time_period",
+            "1D obs_value",
+        )
+        return quality.estimate_year_coverage(rows).select("n_geos", "n_series").first()
+
+    assert estimate(1) == estimate(3) == pytest.approx((20_000, 60_000), rel=0.03)
+
+
 def test_triage_tells_shocks_from_errors(spark):
     calm = [1.0, 2.0, 1.5, 2.5, 1.0, 2.0, 1.5, 2.5, 1.0, 2.0, 1.5, 2.5]
     panel = panel_of(

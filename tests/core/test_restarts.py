@@ -20,7 +20,7 @@ def table_of(spark, name: str, rows: list[tuple]):
 
 def revision(spark, revision_id: int, day: int, kind: str):
     time, key = datetime(2025, 5, day), ("COST", "P", "PCH_SM", "IT", 2020)
-    return table_of(spark, "revisions", [(revision_id, time, time, kind, *key, 1.5, None)])
+    return table_of(spark, "revisions", [(revision_id, time, time, kind, *key, 1.5, None, None)])
 
 
 @pytest.mark.parametrize(
