@@ -39,20 +39,18 @@ def copy_to_members(rows: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def without_observed_years(copies: DataFrame, own: DataFrame) -> DataFrame:
-    """The copies for whose area and year ``own`` has no row.
+def with_is_observed(copies: DataFrame, own: DataFrame) -> DataFrame:
+    """Add ``is_observed``: whether ``own`` has a row for the copy's area and year.
 
-    This is an anti join with each area's years packed into a bit mask, 64 to a row, which makes
-    the lookup as small as the list of areas.
+    Each area's years are packed into a bit mask, 64 to a row, which makes the lookup as small as
+    the list of areas.
     """
     era = F.shiftright("time_period", 6).alias("_era")
     year_bit = F.expr("shiftleft(1L, time_period & 63)")
     observed = own.groupBy("geo", era).agg(F.bit_or(year_bit).alias("_observed"))
-    return (
-        attach(copies.select("*", era), observed, ["geo", "_era"], "left")
-        .where(F.coalesce("_observed", F.lit(0)).bitwiseAND(year_bit) == 0)
-        .select(*copies.columns)
-    )
+    is_observed = F.coalesce("_observed", F.lit(0)).bitwiseAND(year_bit) != 0
+    masked = attach(copies.select("*", era), observed, ["geo", "_era"], "left")
+    return masked.select(*copies.columns, is_observed.alias("is_observed"))
 
 
 def prefer_observed(
@@ -77,7 +75,8 @@ def prefer_observed(
 
     def by_lookup(rows: DataFrame) -> DataFrame:
         own = rows.where(is_own)
-        return own.unionByName(materialize(without_observed_years(rows.where(~is_own), own)))
+        copies = with_is_observed(rows.where(~is_own), own).where(~F.col("is_observed"))
+        return own.unionByName(materialize(copies.drop("is_observed")))
 
     return split_heavy(candidates, ["geo"]).map(by_window, by_lookup)
 

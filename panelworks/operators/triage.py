@@ -1,9 +1,11 @@
 """Telling real shocks from errors among outlying figures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelworks.functions.numeric import as_column
 from panelworks.operators.expansion import distinct_memberships
+from panelworks.operators.geography import country_letters
 from panelworks.operators.outliers import with_fences
 from panelworks.operators.selection import PANEL_COLUMNS
 from panelworks.operators.skew import attach
@@ -11,124 +13,116 @@ from panelworks.workspace import materialize
 
 KEEP, IMPUTE, DROP = "keep", "impute", "drop"
 
+_CELL = ["geo", "time_period"]
+
 
 def triage_outliers(
-    changes: DataFrame, memberships: DataFrame, min_peer_share: float = 0.5
+    changes: DataFrame, memberships: DataFrame, min_peer_share: float = 0.5, max_excess: float = 3.0
 ) -> DataFrame:
     """Decide for every figure beyond its area's fences whether to keep, impute or drop it.
 
-    A real shock shows elsewhere too. An area's figure for a year *leans* high or low if its mean
-    for that year lies beyond its own quartiles. An outlier is
+    A real shock shows elsewhere too. An outlier is *coherent* if it ``persists``, meaning that an
+    adjacent year of its area is an outlier on the same side, or if its ``peer_share`` is at least
+    ``min_peer_share``: that many related areas lie beyond their own quartile on that side.
 
-    - ``keep`` if it is coherent over time (the area's adjacent year is an outlier on the same
-      side) or with related areas (at least ``min_peer_share`` of the other areas of its
-      aggregates lean the same way that year), and it is no lone spike: more than twice as far
-      from its area's median as any of that evidence;
-    - ``impute`` otherwise, if the area has ordinary figures in the same or an adjacent year. Their
-      mean becomes the ``resolved_value``;
-    - ``drop`` if there is nothing to impute from.
+    - ``keep``: coherent, and at most ``max_excess`` times as far from its area's median as the
+      furthest of its fence, the adjacent years and the average peer. A misplaced decimal point in
+      a year of crisis is thus still an error.
+    - ``impute``: otherwise, if the area has ordinary figures in the same or an adjacent year. Their
+      mean becomes the ``resolved_value``.
+    - ``drop``: there is nothing to impute from.
     """
-    fenced = materialize(with_fences(changes, ["geo"], "obs_value").rows)
-    years = materialize(_area_years(fenced))
-    evidence = _adjacent_years(years).where("has_outlier")
-    evidence = evidence.join(_peer_years(years, memberships), ["geo", "time_period"], "left")
-
-    high = F.col("side") > 0
-    outliers = attach(fenced.where(F.col("side") != 0), evidence, ["geo", "time_period"])
-    judged = outliers.withColumns(
-        {
-            "persists": F.when(high, F.col("adjacent_high")).otherwise(F.col("adjacent_low")),
-            "n_peers": F.coalesce("n_peers", F.lit(0)),
-            "peer_share": F.try_divide(
-                F.when(high, F.col("peers_high")).otherwise(F.col("peers_low")), "n_peers"
-            ),
-        }
-    )
-    coherent = F.col("persists") | (F.col("peer_share") >= min_peer_share)
+    fenced = with_fences(changes, ["geo"], "obs_value")
+    years = materialize(fenced.map(lambda rows: _with_adjacent_years(_area_years(rows))).rows)
+    evidence = years.where("has_outlier").join(_peer_years(years, memberships), _CELL)
+
+    def on_its_side(high: Column | str, low: Column | str) -> Column:
+        return F.when(F.col("side") > 0, as_column(high)).otherwise(as_column(low))
+
+    side, median = F.col("side"), F.col("q2")
+    persists = on_its_side("adjacent_high", "adjacent_low")
+    peer_share = F.try_divide(on_its_side("peers_high", "peers_low"), "n_peers")
     backing = F.greatest(
-        F.when(high, F.col("adjacent_top")).otherwise(-F.col("adjacent_bottom")),
-        F.col("side") * F.try_divide("peers_swing", "n_peers"),
-        F.when(high, F.col("upper_fence") - F.col("q2")).otherwise(
-            F.col("q2") - F.col("lower_fence")
-        ),
-    )
-    in_proportion = F.abs(F.col("obs_value") - F.col("q2")) <= 2 * backing
-    decision = (
-        F.when(coherent & in_proportion, KEEP)
-        .when(F.col("ordinary_mean").isNotNull(), IMPUTE)
-        .otherwise(DROP)
+        side * (on_its_side("upper_fence", "lower_fence") - median),
+        side * on_its_side("adjacent_top", "adjacent_bottom"),
+        side * F.try_divide("peers_swing", "n_peers"),
     )
-    resolved = F.when(F.col("decision") == KEEP, F.col("obs_value")).otherwise(
-        F.col("ordinary_mean")
+    is_shock = (persists | (peer_share >= min_peer_share)) & (
+        side * (F.col("obs_value") - median) <= max_excess * backing
     )
-    return judged.withColumn("decision", decision).select(
+    decision = F.when(is_shock, KEEP).when(F.isnotnull("ordinary_mean"), IMPUTE).otherwise(DROP)
+    resolved = F.when(is_shock, F.col("obs_value")).otherwise(F.col("ordinary_mean"))
+    return attach(fenced.rows.where(side != 0), evidence, _CELL).select(
         *PANEL_COLUMNS,
         "lower_fence",
         "upper_fence",
-        "persists",
+        persists.alias("persists"),
         "n_peers",
-        "peer_share",
-        "decision",
+        peer_share.alias("peer_share"),
+        decision.alias("decision"),
         resolved.alias("resolved_value"),
     )
 
 
 def _area_years(fenced: DataFrame) -> DataFrame:
-    """One row per area and year: how far its mean is from the area's usual level, and its rows."""
+    """One row per area and year. ``swing`` is how far its mean is from the area's median."""
     mean, ordinary = F.avg("obs_value"), F.when(F.col("side") == 0, F.col("obs_value"))
-    return fenced.groupBy("geo", "time_period").agg(
+    return fenced.groupBy(*_CELL).agg(
         (mean - F.max("q2")).alias("swing"),
         (mean > F.max("q3")).cast("int").alias("leans_high"),
         (mean < F.max("q1")).cast("int").alias("leans_low"),
-        (F.avg("side") > 0.5).alias("is_high"),
-        (F.avg("side") < -0.5).alias("is_low"),
+        F.avg("side").alias("mean_side"),
         F.bool_or(F.col("side") != 0).alias("has_outlier"),
         F.sum(ordinary).alias("ordinary_sum"),
         F.count(ordinary).alias("n_ordinary"),
     )
 
 
-def _adjacent_years(years: DataFrame) -> DataFrame:
-    """What the calendar years on either side say. A window holds one row per year."""
+def _with_adjacent_years(years: DataFrame) -> DataFrame:
+    """Add what the calendar years on either side say. A window holds one row per year."""
     series = Window.partitionBy("geo").orderBy("time_period")
-    sides = [series.rangeBetween(step, step) for step in (-1, 1)]
-    around = series.rangeBetween(-1, 1)
-    return years.select(
-        "geo",
-        "time_period",
-        "has_outlier",
-        F.greatest(F.lit(False), *[F.max("is_high").over(s) for s in sides]).alias("adjacent_high"),
-        F.greatest(F.lit(False), *[F.max("is_low").over(s) for s in sides]).alias("adjacent_low"),
-        F.greatest(*[F.max("swing").over(side) for side in sides]).alias("adjacent_top"),
-        F.least(*[F.min("swing").over(side) for side in sides]).alias("adjacent_bottom"),
-        F.try_divide(F.sum("ordinary_sum").over(around), F.sum("n_ordinary").over(around)).alias(
-            "ordinary_mean"
-        ),
-    )
+
+    def adjacent(name: str) -> list[Column]:
+        return [F.lit(0), *(F.max(name).over(series.rangeBetween(step, step)) for step in (-1, 1))]
+
+    totals = [F.sum(x).over(series.rangeBetween(-1, 1)) for x in ("ordinary_sum", "n_ordinary")]
+    return years.withColumns(
+        {
+            "adjacent_high": F.greatest(*adjacent("mean_side")) > 0.5,
+            "adjacent_low": F.least(*adjacent("mean_side")) < -0.5,
+            "adjacent_top": F.greatest(*adjacent("swing")),
+            "adjacent_bottom": F.least(*adjacent("swing")),
+            "ordinary_mean": F.try_divide(*totals),
+        }
+    ).drop("mean_side", "ordinary_sum", "n_ordinary")
 
 
 def _peer_years(years: DataFrame, memberships: DataFrame) -> DataFrame:
     """What related areas say about each area and year that has an outlier.
 
-    An aggregate and its members form a circle. Each area's share is taken out of its circles'
-    totals, so areas are never paired. A peer counts once for every circle it shares.
+    An aggregate and its members form a circle, and so do a country's areas that are in no
+    aggregate. Each area's part is taken out of its circles' totals, so areas are never paired. A
+    peer counts once for every circle it shares.
     """
-    members = distinct_memberships(memberships)
-    circles = members.select(
+    seats = distinct_memberships(memberships).select(
         "agg_code", F.explode(F.array("member_geo", "agg_code")).alias("geo")
-    ).distinct()
-    seats = materialize(attach(years, circles, ["geo"]).withColumn("one", F.lit(1)))
-    measures = {
-        "n_peers": "one",
-        "peers_high": "leans_high",
-        "peers_low": "leans_low",
-        "peers_swing": "swing",
-    }
-    totals = seats.groupBy("agg_code", "time_period").agg(
-        *[F.sum(own).alias(total) for total, own in measures.items()]
     )
+    seated = attach(years, seats.distinct(), ["geo"], "left").withColumns(
+        {
+            "circle": F.coalesce("agg_code", country_letters("geo")),
+            "is_country": F.isnull("agg_code"),
+        }
+    )
+    circle_year = ["circle", "is_country", "time_period"]
+    parts = {
+        "n_peers": F.lit(1),
+        "peers_high": F.col("leans_high"),
+        "peers_low": F.col("leans_low"),
+        "peers_swing": F.col("swing"),
+    }
+    totals = seated.groupBy(*circle_year).agg(*[F.sum(x).alias(name) for name, x in parts.items()])
     return (
-        attach(seats.where("has_outlier"), totals, ["agg_code", "time_period"])
-        .groupBy("geo", "time_period")
-        .agg(*[F.sum(F.col(total) - F.col(own)).alias(total) for total, own in measures.items()])
+        attach(seated.where("has_outlier"), totals, circle_year)
+        .groupBy(*_CELL)
+        .agg(*[F.sum(F.col(name) - own).alias(name) for name, own in parts.items()])
     )

@@ -8,12 +8,6 @@ import re
 from importlib import resources
 
 
-def names() -> list[str]:
-    """The results that have a definition."""
-    files = [entry.name for entry in resources.files(__name__).iterdir()]
-    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
-
-
 def definition(name: str) -> str:
     """One self-contained statement for a result, with all that it uses.
 

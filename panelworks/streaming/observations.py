@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions import rolling, vectors
 from panelworks.functions.numeric import snap
-from panelworks.operators.expansion import (
-    EXPANDED_COLUMNS,
-    panel_candidates,
-    without_observed_years,
-)
+from panelworks.operators.expansion import EXPANDED_COLUMNS, panel_candidates, with_is_observed
 from panelworks.operators.selection import reported_changes
 from panelworks.operators.skew import attach
 from panelworks.rules import NOTEBOOK, Rules
@@ -53,16 +49,17 @@ class PanelExpander(StreamJob):
         self.panel = self.table("panel", key=["geo", "time_period", "is_copy"])
 
     def store(self, batch, batch_no):
-        candidates = materialize(panel_candidates(batch, self.memberships, self.rules))
-        is_own = ~F.col("is_copy")
-        own = observed = candidates.where(is_own)
-        displaced = candidates.limit(0)
+        arrived = materialize(panel_candidates(batch, self.memberships, self.rules))
+        rows = arrived.withColumn("is_new", F.lit(True))
         if (stored := self.panel.read(before=batch_no)) is not None:
-            cell = ["geo", "time_period"]
-            observed = own.unionByName(stored.where(is_own))
-            displaced = attach(stored.where(~is_own), own.select(*cell).distinct(), cell, "semi")
-        copies = without_observed_years(candidates.where(~is_own), observed)
-        self.panel.replace(batch_no, displaced, own.unionByName(copies))
+            of_same_areas = attach(stored, arrived.select("geo").distinct(), ["geo"], "semi")
+            rows = rows.unionByName(of_same_areas.withColumn("is_new", F.lit(False)))
+        copies = with_is_observed(rows.where("is_copy"), rows.where("NOT is_copy"))
+        # What changes are the new copies that are needed and the stored ones that no longer are.
+        changes = materialize(copies.where("is_new != is_observed"))
+        needed = changes.where("is_new").select(*arrived.columns)
+        added = arrived.where("NOT is_copy").unionByName(needed)
+        self.panel.replace(batch_no, keys=changes.where("NOT is_new"), rows=added)
 
     def result(self):
         stored = self.panel.read()
