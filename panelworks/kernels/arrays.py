@@ -24,3 +24,8 @@ def lists(values: np.ndarray) -> pa.ListArray:
 def table(names: str, pieces: list[tuple[np.ndarray, ...]]) -> pa.Table:
     """Pieces with one array per column, joined into a table with the space-separated names."""
     return pa.table([np.concatenate(parts) for parts in zip(*pieces)], names=names.split())
+
+
+def first_of_each(rows: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """The first row for each value of a numeric column."""
+    return rows.take(np.unique(column(rows, key), return_index=True)[1])

@@ -151,17 +151,16 @@ class Model:
 
 def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
     """Fit on the rows of ``train`` that have a target, optionally weighted by a column."""
-    train = materialize(train.dropna(subset=spec.target))
-    if not size_of(train).rows:
-        return Model(spec, None)
-    data = train.select(
+    data = train.dropna(subset=spec.target).select(
         *spec.features,
         spec.encode(spec.target).alias("label"),
         (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
         # Lets many rows with equal features go to different tasks.
         F.xxhash64(*train.columns).alias("identity"),
     )
-    n_rows = size_of(train).rows
+    n_rows, *extremes = data.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if not n_rows:
+        return Model(spec, None)
     if spec.n_trees == 1 and n_rows > settings.TALLY_ROWS.get(train.sparkSession):
         cells = materialize(_condense(spec, data))
         # With this many bins MLlib looks at every cell when it lists the thresholds.
@@ -170,9 +169,7 @@ def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
         fitted = _fit_with_mllib(unsampled, cells, n_cells)
     else:
         fitted = _fit_with_mllib(spec, data, n_rows)
-    if spec.classes:
-        return Model(spec, fitted)
-    return Model(spec, fitted, tuple(train.agg(F.min(spec.target), F.max(spec.target)).first()))
+    return Model(spec, fitted, () if spec.classes else tuple(extremes))
 
 
 def _condense(spec: ModelSpec, data: DataFrame) -> DataFrame:

@@ -54,8 +54,10 @@ def correlate_fellow_members(matrix: AreaMatrix, memberships: DataFrame) -> Data
 
 
 def _fellow_members(members: DataFrame) -> DataFrame:
-    """The distinct ``geo_a`` < ``geo_b`` within aggregates. A large aggregate is cut into blocks,
-    and each two blocks meet in a task of their own."""
+    """The distinct ``geo_a`` < ``geo_b`` within aggregates.
+
+    A large aggregate is cut into blocks, and each two blocks meet under a join key of their own.
+    """
     spark = members.sparkSession
     block_size = settings.BLOCK_POINTS.get(spark)
     block, last = (F.floor((F.col(name) - 1) / block_size) for name in ("rank", "size"))

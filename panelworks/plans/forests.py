@@ -157,7 +157,9 @@ def _direction_forests(train: DataFrame, variants: Sequence[str]) -> dict[str, M
         if variant == "weighted":
             weighted = encoding.encode_labels(train, encoding.fit_label_codes(train, LABEL), LABEL)
             return fit(DIRECTION_FOREST, weighted, weight="class_weight")
-        return fit(DIRECTION_FOREST, _oversampled(train) if variant == "smote" else train)
+        if variant == "smote":
+            return fit(DIRECTION_FOREST, materialize(_oversampled(train)))
+        return fit(DIRECTION_FOREST, train)
 
     steps = [partial(fit_variant, variant) for variant in variants]
     return dict(zip(variants, concurrently(train.sparkSession, *steps)))

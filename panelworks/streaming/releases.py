@@ -4,10 +4,11 @@ Both drop redeliveries and aggregate with Spark's own stateful operators. Their
 the feed, so a long-running deployment should use the RocksDB state store.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import finite
+from panelworks.kernels.arrays import first_of_each
 from panelworks.operators import revisions
 from panelworks.streaming.base import StreamJob
 from panelworks.workspace import materialize
@@ -16,6 +17,14 @@ from panelworks.workspace import materialize
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
+def _once_each(messages: DataFrame) -> DataFrame:
+    """Drop redeliveries. Each task does so first, so a flood of copies is not sent to one task."""
+    thinned = messages.mapInArrow(
+        lambda batches: (first_of_each(batch, "revision_id") for batch in batches), messages.schema
+    )
+    return thinned.dropDuplicates(["revision_id"])
+
+
 class _UpsertingJob(StreamJob):
     """Upserts the rows that a streaming aggregation has changed."""
 
@@ -42,7 +51,7 @@ class LatestValues(_UpsertingJob):
     key = revisions.KEY
 
     def prepare(self, stream):
-        states = revisions.revised_states(stream).dropDuplicates(["revision_id"])
+        states = _once_each(revisions.revised_states(stream))
         return revisions.latest_states(states).select(
             *self.key,
             *("revision_id", "published_at", "withdrawn", "obs_value"),
@@ -61,8 +70,7 @@ class ReleaseAudit(_UpsertingJob):
         is_empty = (kind == revisions.SET) & finite("obs_value").isNull()
         is_late = F.col("received_at") > F.col("published_at") + F.expr(LATE_AFTER)
         return (
-            stream.dropna(subset="published_at")
-            .dropDuplicates(["revision_id"])
+            _once_each(stream.dropna(subset="published_at").drop(*revisions.KEY))
             .groupBy(F.col("published_at").cast("date").alias("release_day"))
             .agg(
                 F.count("*").alias("n_revisions"),
