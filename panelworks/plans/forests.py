@@ -185,7 +185,9 @@ def compare_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
             "support",
             *[F.col(label).alias(f"n_{label}") for label in LABELS],
             *[F.col(f"{x}_score").alias(f"class_{x}") for x in ("precision", "recall", "f1")],
-            *("accuracy", "balanced_accuracy", "weighted_f1"),
+            "accuracy",
+            "balanced_accuracy",
+            "weighted_f1",
         )
     )
 

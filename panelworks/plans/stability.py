@@ -62,7 +62,9 @@ def _score_interval(
         F.lit(n_train).cast("long").alias("n_train"),
         F.lit(n_test).cast("long").alias("n_test"),
         F.lit(baseline).cast("double").alias(baseline_name),
-        *(evaluation.score_name(spec), "ci_low", "ci_high"),
+        evaluation.score_name(spec),
+        "ci_low",
+        "ci_high",
     )
 
 

@@ -54,7 +54,10 @@ class LatestValues(_UpsertingJob):
         states = _once_each(revisions.revised_states(stream))
         return revisions.latest_states(states).select(
             *self.key,
-            *("revision_id", "published_at", "withdrawn", "obs_value"),
+            "revision_id",
+            "published_at",
+            "withdrawn",
+            "obs_value",
             F.col("n_states").alias("n_revisions"),
         )
 

@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("panelworks-tests", "local[*]", conf)
+    session = build_session("panelworks-tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Reading deliveries, and outputs that survive reruns and stops."""
 
 import pytest
+from pyspark import TaskContext
 
 from panelworks.sources import extracts, files
 from panelworks.sources.incremental import IncrementalTable
@@ -17,6 +18,17 @@ def test_checkpoints_go_to_the_configured_folder_and_are_measured(spark):
     assert size_of(stored) == pytest.approx((10, 10_000), rel=0.05)
 
 
+def test_a_task_that_dies_halfway_is_stored_and_counted_once(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up failure")
+
+    rows = spark.range(30_000, numPartitions=2)
+    stored = materialize(rows.mapInArrow(die_on_first_attempt, "id long"))
+    assert size_of(stored).rows == stored.count() == stored.distinct().count() == 30_000
+
+
 def test_files_in_a_folder_read_like_their_table_of_lines(spark, awkward_dir, tmp_path):
     lines = Tables(spark, awkward_dir).read("extract_lines").where("file_id < 9")
     for file_id, _, text in rows_of(lines, "file_id", "line_no", "line_text"):
