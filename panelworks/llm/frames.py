@@ -1,6 +1,6 @@
 """The Spark plumbing that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -27,6 +27,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 
@@ -35,7 +43,23 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     fields = F.inline(F.array(record))
     taken = {name.lower() for name in rows.select(fields).columns}
     others = [name for name in rows.columns if name.lower() not in taken]
-    return rows.select(*["`" + name.replace("`", "``") + "`" for name in others], fields)
+    return rows.select(*map(_column, others), fields)
+
+
+def with_own_columns(
+    docs: DataFrame, step: Callable[[DataFrame], DataFrame], uses: Sequence[str] = ("text",)
+) -> DataFrame:
+    """Apply a row-wise ``step`` to the columns it ``uses``, and return just those of ``docs``.
+
+    The other columns travel in a struct, where no output of the step can replace them.
+    """
+    others = F.struct(*[_column(name) for name in docs.columns if name not in uses])
+    result = step(docs.select(*uses, others.alias("others")))
+    return result.select(*[x if x in uses else F.col("others")[x].alias(x) for x in docs.columns])
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def annotate(
@@ -53,10 +77,14 @@ def annotate(
 
 
 def map_slices(
-    rows: DataFrame, kernel: Kernel, schema: str, by: str = "text", slice_bytes: int = SLICE_BYTES
+    rows: DataFrame,
+    kernel: Kernel,
+    schema: str | T.StructType,
+    by: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows that ``kernel`` makes of each slice of ``rows``, cut by the size of column ``by``."""
-    fields = T.StructType.fromDDL(schema)
+    """The rows that ``kernel`` makes of each slice of ``rows``, cut by the size of ``by``."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +94,19 @@ def map_slices(
     return rows.mapInArrow(apply, fields)
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """The rows that ``kernel`` makes of each group. The caller sees to it that groups are small."""
+    fields = T.StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(kernel(group), layout)
+
+    return rows.groupBy(*keys).applyInArrow(apply, fields)
+
+
 def _run(kernel, columns, sized_by, layout, slice_bytes) -> Iterator[pa.RecordBatch]:
     for part in slices(sized_by, slice_bytes):
         yield pa.RecordBatch.from_pydict(kernel(*[column[part] for column in columns]), layout)
@@ -91,6 +132,15 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``dropped``; null counts as an id like any other.
+
+    The ids are stored first, so that Spark knows their size and moves the texts only if it must.
+    """
+    ids = stage(dropped.select("doc_id"), "dropped")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
 def bounded_sample(docs: DataFrame, size: int) -> DataFrame:
     """At most ``size`` documents, chosen by a hash of ``doc_id`` whatever the partitioning."""
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)

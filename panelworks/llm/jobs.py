@@ -3,9 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.llm import licenses, pieces, secret_scan, token_counts
+from panelworks.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    near_duplicates,
+    passages,
+    pieces,
+    quality_rules,
+    secret_scan,
+    token_counts,
+)
 from panelworks.llm.expressions import listing
+from panelworks.llm.kernels.sketches import Similarity
+from panelworks.llm.lexicon import mine_lexicon
 from panelworks.llm.piece_model import load_piece_model
+from panelworks.llm.quality_classifier import (
+    QualityClassifier,
+    classify_quality,
+    fit_quality_classifier,
+)
 from panelworks.llm.secret_samples import labelled_samples
 
 
@@ -17,6 +34,23 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def fit_corpus_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """The weak-label classifier, with a list of abusive words mined from the labelled documents."""
+    return fit_quality_classifier(docs, mine_lexicon(docs, labels))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and where those came from."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return passages.remove_passages(docs, passages.find_passages(docs)).select(
+        "doc_id", "n_words", "n_repeated_words", "n_removed_words", "passages", "text"
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names.
 
@@ -49,7 +83,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        written = F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
+        return F.array_join(written, ",")
 
     known = F.filter("secrets", lambda span: span.kind != secret_scan.RANDOM)
     return secret_scan.scan_secrets(docs, model).select(
@@ -60,13 +95,82 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is junk or abuse, learnt from heuristics, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    scored = classify_quality(docs, fit_corpus_classifier(docs, read_labels(spark, data_dir)))
+    return scored.select("doc_id", "kept", "junk_score", "abuse_score")
+
+
+def encoded_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     encoded = pieces.encode_pieces(read_documents(spark, data_dir), load_piece_model(model_path))
     return encoded.select("doc_id", "n_tokens", "token_ids", "lossless")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that a seventh of them is held out from.
+
+    ``base_score`` is that of add-one token counts, which the model's ``score`` should beat.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distance from the corpus's languages, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_references(docs)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.col("guard_failed").alias("base_failed"),
+        "kept",
+        "nearest_lang",
+        "class_distance",
+        "word_distance",
+        "distance",
+    )
+
+
 def token_budget(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """For every context limit, how many of the corpus's tokens are kept and lost by truncation."""
     counted = pieces.count_pieces(read_documents(spark, data_dir), load_piece_model(model_path))
     return token_counts.context_budget(token_counts.length_histogram(counted))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: a Jaccard similarity of 0.8 on four-word shingles."""
+    docs = read_documents(spark, data_dir)
+    return near_duplicates.near_duplicate_groups(docs, Similarity(shingle_words=4))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text; ``n_near`` allows two inserted words."""
+    index = decontamination.build_index(read_documents(spark, data_dir))
+    matches = decontamination.find_matches(index, read_benchmark(spark, data_dir))
+    return decontamination.contamination(index, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )

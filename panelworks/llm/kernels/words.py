@@ -35,6 +35,9 @@ def byte_table(pattern: str) -> bytes:
     return bytes(bool(matches(bytes([byte]))) for byte in range(256))
 
 
+_WORD_BYTES = {word: byte_table(word) for word in (SPACED_WORD, BARE_WORD)}
+
+
 def translate(content: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(content.tobytes().translate(table), np.uint8)
 
@@ -74,17 +77,24 @@ class Words:
         return pairs >> 32, pairs & 0xFFFFFFFF, times
 
 
+def word_bounds(
+    content: np.ndarray, offsets: np.ndarray, word: str = SPACED_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes at which the words of some texts start and end, and which bytes are in words."""
+    inside = translate(content, _WORD_BYTES[word]).view(bool)
+    joined = np.zeros(len(inside) + 1, dtype=bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1, inside
+
+
 def split_words(texts: pa.Array, word: str = SPACED_WORD, lower: bool = True) -> Words:
     """The matches of ``word`` in each text, after lower-casing A to Z if ``lower``."""
     content, offsets = ragged.from_binary(texts)
     if lower:
         content = translate(content, bytes(range(256)).lower())
-    inside = translate(content, byte_table(word)).view(bool)
-    joined = np.zeros(len(inside) + 1, dtype=bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    found = ragged.as_binary(content[inside], ragged.offsets_of(lasts - starts + 1))
+    starts, ends, inside = word_bounds(content, offsets, word)
+    found = ragged.as_binary(content[inside], ragged.offsets_of(ends - starts))
     encoded = found.dictionary_encode()
     return Words(
         encoded.dictionary.view(pa.string()),

@@ -103,7 +103,8 @@ def _resolve(found: Column, priorities: Sequence[int]) -> Column:
     def mark(reaches: Column) -> Column:
         def marked(match: Column, i: Column) -> Column:
             before = F.coalesce(F.get(reaches[match.priority], i - 1), F.lit(0))
-            return match.withField("stands", before < match.end_word).dropFields("order", "priority")
+            public = match.dropFields("order", "priority")
+            return public.withField("stands", before < match.end_word)
 
         return F.transform(found, marked)
 

@@ -31,7 +31,9 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     above = by_band.rowsBetween(1, Window.unboundedFollowing)
     whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = lengths.groupBy("band").agg(
-        F.sum("n_docs").alias("n_docs"), F.sum("tokens").alias("tokens"), F.max("length").alias("top")
+        F.sum("n_docs").alias("n_docs"),
+        F.sum("tokens").alias("tokens"),
+        F.max("length").alias("top"),
     )
     carried = bands.select(
         "band",
@@ -60,7 +62,9 @@ def length_quantiles(histogram: DataFrame, quantiles: Sequence[float] = QUANTILE
 
 
 def context_budget(
-    histogram: DataFrame, limits: Sequence[int] | None = None, quantiles: Sequence[float] = QUANTILES
+    histogram: DataFrame,
+    limits: Sequence[int] | None = None,
+    quantiles: Sequence[float] = QUANTILES,
 ) -> DataFrame:
     """What truncating at each ``context_limit`` keeps; by default at every limit up to the longest.
 
@@ -69,7 +73,8 @@ def context_budget(
     """
     length, shorter, limit = F.col("length"), F.col("shorter_length"), F.col("context_limit")
     if limits is None:
-        steps = histogram.withColumn("step", F.explode(F.sequence(shorter + 1, length, F.lit(BAND))))
+        firsts = F.sequence(shorter + 1, length, F.lit(BAND))
+        steps = histogram.withColumn("step", F.explode(firsts))
         served = F.sequence("step", F.least(F.col("step") + BAND - 1, length))
     else:
         steps, is_longest = histogram, F.col("docs_from") == F.col("n_docs")
