@@ -3,7 +3,7 @@
 import json
 import math
 from dataclasses import asdict, dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.base import PredictionModel
 from pyspark.ml.classification import (
@@ -23,16 +23,14 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks import settings
 from panelworks.functions.direction import LABELS
-from panelworks.models.binning import Binning
 from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
 from panelworks.rules import SEED
 from panelworks.sources import files
-from panelworks.workspace import materialize, size_of
 
 # The deepest tree that MLlib grows.
 FULL_DEPTH = 30
+FOREST_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -41,6 +39,7 @@ class ModelSpec:
 
     One tree is grown on all rows with all features. A forest grows each tree on a bootstrap
     sample and, if it classifies, offers each split the square root of the number of features.
+    ``categories`` names the features that are unordered codes from 0, with their number of values.
     """
 
     target: str
@@ -50,6 +49,17 @@ class ModelSpec:
     features: tuple[str, ...] = MODEL_FEATURES
     max_bins: int = 32
     seed: int = SEED
+    categories: tuple[tuple[str, int], ...] = ()
+
+    def with_depth(self, max_depth: int | None) -> Self:
+        """The same with another depth limit; None grows the trees in full."""
+        limit = FULL_DEPTH if max_depth is None else min(max_depth, FULL_DEPTH)
+        return replace(self, max_depth=limit)
+
+    @property
+    def is_deep(self) -> bool:
+        """Whether a tree may have many thousands of nodes."""
+        return self.max_depth > 10
 
     @property
     def features_per_split(self) -> int:
@@ -76,11 +86,15 @@ class ModelSpec:
         """The inverse of ``encode``."""
         return F.lit(list(self.classes))[outcome.cast("int")] if self.classes else outcome
 
+    def likeliest(self, shares: Column) -> Column:
+        """The class with the highest entry in an array, the first on ties."""
+        return self.decode(F.array_position(shares, F.array_max(shares)) - 1)
+
 
 REGRESSION_TREE = ModelSpec(TARGET)
-REGRESSION_FOREST = ModelSpec(TARGET, n_trees=100, max_depth=5)
+REGRESSION_FOREST = ModelSpec(TARGET, n_trees=100, max_depth=FOREST_DEPTH)
 DIRECTION_TREE = ModelSpec(LABEL, LABELS)
-DIRECTION_FOREST = ModelSpec(LABEL, LABELS, n_trees=100, max_depth=5)
+DIRECTION_FOREST = ModelSpec(LABEL, LABELS, n_trees=100, max_depth=FOREST_DEPTH)
 
 
 @dataclass(frozen=True)
@@ -109,10 +123,9 @@ class Model:
             held = F.least(F.greatest("prediction", lowest), highest)
             return scored.select(*rows.columns, held.alias(spec.prediction))
         shares = F.col("_shares")
-        likeliest = F.array_position(shares, F.array_max(shares)) - 1
         return scored.withColumn("_shares", vector_to_array("probability")).select(
             *rows.columns,
-            spec.decode(likeliest).alias(spec.prediction),
+            spec.likeliest(shares).alias(spec.prediction),
             *[shares[code].alias(name) for code, name in enumerate(spec.probabilities)],
         )
 
@@ -123,6 +136,10 @@ class Model:
         routed = self.fitted.transform(_assemble(rows, self.spec), {self.fitted.leafCol: "leaf_no"})
         return routed.select(*rows.columns, F.col("leaf_no").cast("int"))
 
+    def greatest_depth(self) -> int:
+        """The number of levels of a forest's deepest tree."""
+        return 0 if self.fitted is None else max(tree.depth for tree in self.fitted.trees)
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the fall in impurity, the most important first."""
         shares = [] if self.fitted is None else self.fitted.featureImportances.toArray().tolist()
@@ -143,14 +160,31 @@ class Model:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
         saved = description["spec"]
-        spec = ModelSpec(**saved | {name: tuple(saved[name]) for name in ("classes", "features")})
+        listed = {name: tuple(saved[name]) for name in ("classes", "features")}
+        listed["categories"] = tuple(map(tuple, saved.get("categories", ())))
+        spec = ModelSpec(**saved | listed)
         _, model_type = _mllib_types(spec)
-        fitted = model_type.load(f"{folder}/mllib") if description["is_fitted"] else None
+        if not description["is_fitted"]:
+            return cls(spec, None)
+        fitted = _with_listed_params(model_type.load(f"{folder}/mllib"))
         return cls(spec, fitted, tuple(description["target_range"]))
 
 
-def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
-    """Fit on the rows of ``train`` that have a target, optionally weighted by a column."""
+class Extent(NamedTuple):
+    """The number of training rows, and their lowest and highest encoded target."""
+
+    n_rows: int
+    lowest: float | None
+    highest: float | None
+
+
+def fit(
+    spec: ModelSpec, train: DataFrame, weight: str | None = None, extent: Extent | None = None
+) -> Model:
+    """Fit on the rows of ``train`` that have a target, optionally weighted by a column.
+
+    A caller that knows the rows' ``extent`` saves a pass over them.
+    """
     data = train.dropna(subset=spec.target).select(
         *spec.features,
         spec.encode(spec.target).alias("label"),
@@ -158,51 +192,49 @@ def fit(spec: ModelSpec, train: DataFrame, weight: str | None = None) -> Model:
         # Lets many rows with equal features go to different tasks.
         F.xxhash64(*train.columns).alias("identity"),
     )
-    n_rows, *extremes = data.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    n_rows, *extremes = extent or data.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if not n_rows:
         return Model(spec, None)
-    if spec.n_trees == 1 and n_rows > settings.TALLY_ROWS.get(train.sparkSession):
-        cells = materialize(_condense(spec, data))
-        # With this many bins MLlib looks at every cell when it lists the thresholds.
-        n_cells = size_of(cells).rows
-        unsampled = replace(spec, max_bins=max(spec.max_bins, math.isqrt(n_cells) + 1))
-        fitted = _fit_with_mllib(unsampled, cells, n_cells)
-    else:
-        fitted = _fit_with_mllib(spec, data, n_rows)
-    return Model(spec, fitted, () if spec.classes else tuple(extremes))
-
-
-def _condense(spec: ModelSpec, data: DataFrame) -> DataFrame:
-    """One weighted row per combination of bins and, for a classifier, class.
-
-    A single tree finds the same splits and leaves on these, in one pass over the training rows
-    instead of one for every level.
-    """
-    binning, weight = Binning.fit(data, spec.features, spec.max_bins), F.col("weight")
-    cell = [binning.typical_value(name).alias(name) for name in spec.features]
-    if spec.classes:
-        return data.groupBy(*cell, "label").agg(F.sum(weight).alias("weight"))
-    mean = F.sum(weight * F.col("label")) / F.sum(weight)
-    return data.groupBy(*cell).agg(mean.alias("label"), F.sum(weight).alias("weight"))
+    return Model(spec, _fit_with_mllib(spec, data, n_rows), () if spec.classes else tuple(extremes))
 
 
 def _fit_with_mllib(spec: ModelSpec, data: DataFrame, n_rows: int) -> PredictionModel:
-    # MLlib draws its samples by position, so a layout fixed by the content makes a fit repeatable.
-    n_tasks = max(min(math.ceil(n_rows / 4_000), 8), math.ceil(n_rows / 250_000))
+    # MLlib draws its samples by position, so a layout fixed by the content makes a fit repeatable,
+    # also where a lost partition is computed again.
+    n_tasks = max(min(math.ceil(n_rows / 25_000), 8), math.ceil(n_rows / 250_000))
     arranged = data.repartition(n_tasks, *data.columns).sortWithinPartitions(*data.columns)
     # Declaring the classes keeps a place for one that the training rows lack.
-    declared = {"ml_attr": {"type": "nominal", "vals": list(spec.classes)}} if spec.classes else {}
-    label = F.col("label").alias("label", metadata=declared)
-    examples = materialize(_assemble(arranged, spec).select("features", label, "weight"))
+    label = _nominal("label", len(spec.classes)) if spec.classes else F.col("label")
+    examples = _assemble(arranged, spec).select("features", label, "weight")
 
     params = {"maxDepth": spec.max_depth, "maxBins": spec.max_bins, "seed": spec.seed}
     if spec.n_trees > 1:
         params |= {"numTrees": spec.n_trees, "featureSubsetStrategy": str(spec.features_per_split)}
     estimator_type, _ = _mllib_types(spec)
-    return estimator_type(weightCol="weight", **params).fit(examples)
+    # Remembering each row's node saves sending a deep tree to the tasks for every level.
+    estimator = estimator_type(weightCol="weight", cacheNodeIds=spec.is_deep, **params)
+    return _with_listed_params(estimator.fit(examples))
+
+
+def _with_listed_params(fitted: PredictionModel) -> PredictionModel:
+    """Have PySpark list a model's parameters, which it does once, while its trees are hidden.
+
+    It reads every attribute to do so, and wrapping each tree of a forest takes about a second.
+    """
+    fitted.trees = []
+    fitted.explainParams()
+    del fitted.trees
+    return fitted
+
+
+def _nominal(name: str, n_values: int) -> Column:
+    declared = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    return F.col(name).cast("double").alias(name, metadata=declared)
 
 
 def _assemble(rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    if sizes := dict(spec.categories):
+        rows = rows.select(*[_nominal(x, sizes[x]) if x in sizes else x for x in rows.columns])
     return VectorAssembler(inputCols=list(spec.features), outputCol="features").transform(rows)
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import snap
-from panelworks.models.estimators import ModelSpec
-from panelworks.models.refits import refit_predictions
+from panelworks.models.estimators import Model, ModelSpec
+from panelworks.models.refits import Resamples
 from panelworks.operators import metrics
 from panelworks.operators.decomposition import error_rate_decomposition, squared_error_decomposition
 from panelworks.operators.distributions import histogram
 from panelworks.operators.quantiles import interval_bounds
-from panelworks.workspace import materialize
+from panelworks.operators.skew import union_all
+from panelworks.workspace import materialize, small_table
 
 BOOTSTRAP_REPLICATES = 200
 DECOMPOSITION_REPLICATES = 30
@@ -55,18 +56,21 @@ def baseline_score(spec: ModelSpec, train: DataFrame, test: DataFrame) -> float
     return evaluate(spec, test.withColumn(spec.prediction, F.lit(constant)))[score_name(spec)]
 
 
+def _testable(spec: ModelSpec, test: DataFrame) -> DataFrame:
+    """What scoring needs of the rows with a target, in no more partitions than they fill."""
+    return test.dropna(subset=spec.target).select(*spec.features, spec.target).hint("rebalance")
+
+
 def bootstrap_scores(
     spec: ModelSpec, train: DataFrame, test: DataFrame, replicates: int = BOOTSTRAP_REPLICATES
 ) -> DataFrame:
     """Each refit's test score, with the 95% interval ``ci_low`` to ``ci_high`` of all of them."""
-    predictions, score = refit_predictions(spec, train, test, replicates), score_name(spec)
-    if spec.classes:
-        scores = metrics.classifier_metrics(predictions, ["replicate_no"])
-    else:
-        squared_error = (F.col("predicted") - F.col("actual")) ** 2 + F.col("actual_variance")
-        mse = F.sum(F.col("n_rows") * squared_error) / F.sum("n_rows")
-        scores = predictions.groupBy("replicate_no").agg(F.sqrt(mse).alias(score))
-    scores = materialize(scores.select("replicate_no", score))
+    score, test = score_name(spec), materialize(_testable(spec, test))
+    figures = Resamples.draw(spec, train, replicates).refit(
+        lambda model: evaluate(spec, model.score(test))
+    )
+    rated = [(number, own[score]) for number, own in figures.items() if own["n_rows"]]
+    scores = small_table(train.sparkSession, rated, f"replicate_no int, {score} double")
     bounds = scores.agg(*[F.percentile(score, p).alias(x) for x, p in interval_bounds().items()])
     return scores.withColumns(
         {name: F.lit(bound).cast("double") for name, bound in bounds.first().asDict().items()}
@@ -88,12 +92,20 @@ def bias_variance(
     For a regressor, ``noise`` is what the two leave of the loss. It is 0 by algebra, since the
     noise of the targets counts as bias, and is kept as a check.
     """
-    predictions = refit_predictions(spec, train, test, replicates)
+    test = materialize(_testable(spec, test).withColumn("case", F.monotonically_increasing_id()))
+    names = ("true_label", "pred_label") if spec.classes else ("actual", "predicted")
+
+    def predict(model: Model) -> DataFrame:
+        scored = model.score(test).select("case", spec.target, spec.prediction)
+        return materialize(scored.toDF("case", *names))
+
+    rounds = Resamples.draw(spec, train, replicates).refit(predict).values()
+    predictions = union_all(rounds or [predict(Model(spec, None))])
     if spec.classes:
-        parts = error_rate_decomposition(predictions, (), ["case"], "n_rows")
+        parts = error_rate_decomposition(predictions, (), ["case"])
     else:
-        parts = squared_error_decomposition(predictions, (), ["case"], "n_rows", "actual_variance")
+        parts = squared_error_decomposition(predictions, (), ["case"])
         rest = F.col("loss") - F.col("bias_sq") - F.col("pred_variance")
         parts = parts.withColumn("noise", snap(rest, 1e-6 * F.col("loss")))
     parts = parts.drop("n_predictions").withColumnRenamed("n_cases", "n_test")
-    return parts.dropna(subset="n_test")
+    return parts.where(F.col("n_test") > 0)

@@ -1,7 +1,7 @@
 """Bias and variance of a model, from the predictions of its refits (Domingos 2000).
 
 A case is whatever the ``case`` columns identify, together with its actual value. Each case may
-have any number of predictions, and counts ``weight`` times in the result.
+have any number of predictions.
 """
 
 from collections.abc import Sequence
@@ -13,40 +13,29 @@ from panelworks.functions.numeric import snap
 
 
 def _over_cases(cases: DataFrame, by: Sequence[str], figures: dict[str, Column]) -> DataFrame:
-    weight = F.col("_weight")
     return cases.groupBy(*by).agg(
-        F.sum(weight).alias("n_cases"),
-        F.sum(weight * F.col("_predictions")).alias("n_predictions"),
-        *[snap(F.sum(weight * x) / F.sum(weight)).alias(name) for name, x in figures.items()],
+        F.count("*").alias("n_cases"),
+        F.sum("_predictions").alias("n_predictions"),
+        *[snap(F.avg(figure)).alias(name) for name, figure in figures.items()],
     )
 
 
 def squared_error_decomposition(
-    predictions: DataFrame,
-    by: Sequence[str],
-    case: Sequence[str],
-    weight: str | None = None,
-    actual_variance: str | None = None,
+    predictions: DataFrame, by: Sequence[str], case: Sequence[str]
 ) -> DataFrame:
-    """Split the squared error of ``predicted`` against ``actual``: loss = bias_sq + pred_variance.
-
-    Test rows that always get equal predictions can be given as one case: ``actual`` is then their
-    mean, ``actual_variance`` their variance and ``weight`` their number.
-    """
+    """Split the squared error of ``predicted`` against ``actual`` into bias_sq + pred_variance."""
     error = F.col("predicted") - F.col("actual")
-    within_case = F.max(actual_variance) if actual_variance else F.lit(0.0)
     cases = predictions.groupBy(*by, *case, "actual").agg(
-        (F.max(weight) if weight else F.lit(1)).alias("_weight"),
         F.count("*").alias("_predictions"),
-        (F.avg(error * error) + within_case).alias("loss"),
-        (F.avg(error) ** 2 + within_case).alias("bias_sq"),
+        F.avg(error * error).alias("loss"),
+        (F.avg(error) ** 2).alias("bias_sq"),
         F.var_pop("predicted").alias("pred_variance"),
     )
     return _over_cases(cases, by, {x: F.col(x) for x in ("loss", "bias_sq", "pred_variance")})
 
 
 def error_rate_decomposition(
-    predictions: DataFrame, by: Sequence[str], case: Sequence[str], weight: str | None = None
+    predictions: DataFrame, by: Sequence[str], case: Sequence[str]
 ) -> DataFrame:
     """Split the error rate of ``pred_label`` against ``true_label``.
 
@@ -54,11 +43,10 @@ def error_rate_decomposition(
     is the share of wrong main predictions, ``pred_variance`` that of predictions unlike the main.
     """
     votes = predictions.groupBy(*by, *case, "true_label", "pred_label").agg(
-        (F.max(weight) if weight else F.lit(1)).alias("_weight"), F.count("*").alias("votes")
+        F.count("*").alias("votes")
     )
     wrong = F.when(F.col("pred_label") != F.col("true_label"), F.col("votes")).otherwise(0)
     cases = votes.groupBy(*by, *case, "true_label").agg(
-        F.max("_weight").alias("_weight"),
         F.sum("votes").alias("_predictions"),
         F.sum(wrong).alias("n_wrong"),
         F.max("votes").alias("n_main"),

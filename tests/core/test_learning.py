@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelworks import settings
 from panelworks.models import evaluation
 from panelworks.models.estimators import (
     DIRECTION_FOREST,
@@ -17,6 +16,7 @@ from panelworks.models.estimators import (
     fit,
 )
 from panelworks.models.pruning import prune
+from panelworks.models.refits import Resamples
 from panelworks.models.trees import Tree, grow_tree
 from panelworks.operators import metrics
 from panelworks.operators.resampling import draw_rows, smote
@@ -95,30 +95,29 @@ def test_refitted_trees_learn_a_planted_rule_exactly(spark, spec):
     assert (parts.n_test, parts.loss, parts.pred_variance) == (200, 0, 0)
 
 
-def test_a_tree_fitted_on_condensed_rows_gives_the_mean_of_the_rows_in_each_leaf(spark):
-    limited = spark.newSession()
-    limited.conf.set(settings.TALLY_ROWS.key, 100)
-    train = planted(limited, 1000, seed=1, noise=1).withColumn("x", F.round("target_cost", 1))
-    spec = replace(REGRESSION_TREE, features=("x", "c"), max_bins=6)
-    leaves = rows_of(fit(spec, train).score(train).groupBy("pred_cost").avg("target_cost"))
-    predictions, means = zip(*leaves)
-    assert len(leaves) == 6 * 5
-    assert predictions == pytest.approx(means)
-
-
-@pytest.mark.parametrize("tally_rows", [700, 0], ids=["pooled_targets", "mllib"])
-def test_all_ways_of_refitting_agree(spark, tally_rows):
-    limited = spark.newSession()
-    limited.conf.set(settings.TALLY_ROWS.key, tally_rows)
-    spec = replace(REGRESSION_FOREST, features=PLANTED_FEATURES, n_trees=8, max_depth=6)
-    exact, other = (
-        evaluation.bias_variance(
-            spec, planted(session, 3000, 1, noise=2), planted(session, 1000, 2, noise=2), 8
-        ).first()
-        for session in (spark, limited)
-    )
-    assert other.loss == pytest.approx(exact.loss, rel=0.01)
-    assert other.pred_variance == pytest.approx(exact.pred_variance, rel=0.2)
+@pytest.mark.parametrize("spec", [REGRESSION_FOREST, DIRECTION_FOREST], ids=["rmse", "f1"])
+def test_a_replicate_scores_like_a_direct_fit_on_its_drawn_rows(spark, cramped, spec):
+    spec = replace(spec, features=PLANTED_FEATURES, n_trees=5)
+    train, test = planted(spark, 400, seed=1, noise=2), planted(spark, 200, seed=2, noise=2)
+    sample = Resamples.draw(spec, train, replicates=3).rows(2).select(*spec.features, spec.target)
+    drawn = rows_of(sample)
+    assert len(drawn) == 400 and set(drawn) < set(rows_of(train, *sample.columns))
+
+    direct = fit(spec, spark.createDataFrame(sample.toArrow()))
+    score = evaluation.score_name(spec)
+    same_rows = planted(cramped, 400, seed=1, noise=2).repartition(3)
+    scores = evaluation.bootstrap_scores(spec, same_rows, test, replicates=3)
+    by_replicate = dict(rows_of(scores, "replicate_no", score))
+    assert by_replicate[2] == pytest.approx(evaluation.evaluate(spec, direct.score(test))[score])
+    assert len(set(by_replicate.values())) == 3
+
+
+@pytest.mark.parametrize("spec", [REGRESSION_TREE, DIRECTION_TREE], ids=["mse", "gini"])
+def test_a_tree_is_the_same_under_any_size_limits(spark, cramped, spec):
+    spec = replace(spec, features=("a", "b", "c"))
+    grown = (grow_tree(spec, planted(session, 600, 1, noise=2)) for session in (spark, cramped))
+    usual, limited = (rows_of(tree.nodes, "node_path", "threshold", "n_rows") for tree in grown)
+    assert usual == limited
 
 
 def test_draws_are_exact_uniform_and_independent_of_partitioning(spark):
