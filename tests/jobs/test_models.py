@@ -105,6 +105,20 @@ def test_segments_describe_the_rows_that_their_rules_select(run):
             assert node[4:] == pytest.approx(expected, abs=1e-9)
 
 
+@runs(trees.tree_segments)
+def test_no_leaf_of_the_direction_tree_has_a_split_that_lowers_impurity(run):
+    train, _ = split(run)
+    nodes = run.rows.query("tree_name == 'classifier'").set_index("node_path")
+    reached = brute_force.rows_by_node(nodes, train)
+    rules = nodes[["split_feature", "threshold"]].dropna().drop_duplicates().to_numpy()
+    goes_left = np.array([train[name] <= threshold for name, threshold in rules], dtype=int)
+    classes = pd.get_dummies(train.label_variation, dtype=int).to_numpy()
+    for leaf in nodes.index[nodes.split_feature.isna() & (nodes.index.str.len() <= 30)]:
+        here = reached[leaf]
+        left, total = goes_left[:, here] @ classes[here], classes[here].sum(axis=0)
+        assert (left * total.sum() == left.sum(axis=1, keepdims=True) * total).all()
+
+
 @runs(trees.tree_residuals)
 def test_pruning_does_not_enlarge_the_residuals(run):
     errors = run.rows.assign(squared=run.rows.residual**2).groupby("tree_name").squared
@@ -315,6 +329,12 @@ def test_notebook_run(run):
     assert len(logged) == 9 and all((version / name).exists() for name in logged)
 
 
-@runs(trees.prune_regressor, forests.batch_score, stability.bootstrap_f1, on=(EMPTY,))
+@runs(
+    trees.prune_regressor,
+    forests.batch_score,
+    stability.bootstrap_f1,
+    stability.bias_variance_mse,
+    on=(EMPTY,),
+)
 def test_no_training_rows_give_no_rows(run):
     assert run.table.num_rows == 0
