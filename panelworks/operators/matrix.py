@@ -11,9 +11,6 @@ from panelworks.functions.numeric import TOLERANCE, Precision, snap
 from panelworks.operators.skew import Groups, split_heavy
 from panelworks.workspace import materialize
 
-# A matrix has a column for each period, so their number must stay moderate.
-MAX_PERIODS = 1_000
-
 
 def mean_cells(panel: DataFrame, precision: Precision) -> DataFrame:
     """One ``cell_value`` for each area and year that has rows: the mean of its values."""
@@ -29,6 +26,28 @@ def pivot_years(cells: DataFrame, years: Sequence[int], prefix: str = "y") -> Da
     return wide.toDF("geo", *[f"{prefix}{year}" for year in years])
 
 
+@dataclass(frozen=True)
+class Scaling:
+    """Each year's mean and population deviation over the areas; the latter is 0 if all agree."""
+
+    years: list[int]
+    means: list[float]
+    deviations: list[float]
+
+    def standardize(self, values: str, years: Sequence[int]) -> Column:
+        """Z-scores for this scaling's years, from an array with the values of ``years``.
+
+        A year without deviation, or that is not among ``years``, gives 0.
+        """
+        own: Column | str = values
+        if list(years) != self.years:
+            by_year = F.map_from_arrays(year_array(years), values)
+            own = F.transform(year_array(self.years), lambda x: F.try_element_at(by_year, x))
+        factors = vectors.literal(1 / size if size else 0 for size in self.deviations)
+        centred = vectors.subtract(own, vectors.literal(self.means))
+        return F.zip_with(centred, factors, lambda x, by: snap(F.ifnull(x, F.lit(0.0)) * by))
+
+
 @dataclass(frozen=True)
 class AreaMatrix:
     """A complete matrix, held as one row per area with three arrays in the order of ``years``.
@@ -38,7 +57,11 @@ class AreaMatrix:
     """
 
     rows: DataFrame
-    years: list[int]
+    scaling: Scaling
+
+    @property
+    def years(self) -> list[int]:
+        return self.scaling.years
 
     @property
     def profiles(self) -> DataFrame:
@@ -46,7 +69,7 @@ class AreaMatrix:
 
     def with_labels(self, labels: DataFrame) -> "AreaMatrix":
         """The matrix with the further columns of a table that has one row per ``geo``."""
-        return AreaMatrix(self.rows.join(labels, "geo", "left"), self.years)
+        return AreaMatrix(self.rows.join(labels, "geo", "left"), self.scaling)
 
     def cells(self, *carry: str) -> DataFrame:
         """The long form, one row per area and year, with the area's columns ``carry``."""
@@ -78,7 +101,8 @@ def build_matrix(panel: DataFrame | Groups, precision: Precision) -> AreaMatrix:
     observed = F.transform(year_array(years), lambda year: F.try_element_at("by_year", year))
     filled = F.transform("observed", lambda value: F.coalesce(value, "area_mean"))
     rows = series.withColumn("observed", observed).select("geo", "observed", filled.alias("filled"))
-    return AreaMatrix(rows.withColumn("vector", standardized(rows, "filled")), years)
+    scaling = _fit_scaling(rows, years)
+    return AreaMatrix(rows.withColumn("vector", scaling.standardize("filled", years)), scaling)
 
 
 def year_array(years: Sequence[int]) -> Column:
@@ -86,19 +110,13 @@ def year_array(years: Sequence[int]) -> Column:
 
 
 def _years(series: DataFrame) -> list[int]:
-    years = series.select(F.explode(F.map_keys("by_year"))).distinct().take(MAX_PERIODS + 1)
-    if len(years) > MAX_PERIODS:
-        raise ValueError(f"the panel has more than {MAX_PERIODS} periods")
-    return sorted(year for (year,) in years)
-
+    years = series.select(F.explode(F.map_keys("by_year"))).distinct()
+    return sorted(year for (year,) in years.collect())
 
-def standardized(rows: DataFrame, values: str) -> Column:
-    """Z-scores for each place of an array column, by its mean and population deviation in ``rows``.
 
-    A place at which all rows agree gives 0.
-    """
+def _fit_scaling(rows: DataFrame, years: list[int]) -> Scaling:
     moments = (
-        rows.select(F.posexplode(values))
+        rows.select(F.posexplode("filled"))
         .groupBy("pos")
         .agg(
             F.avg("col").alias("mean"),
@@ -107,6 +125,5 @@ def standardized(rows: DataFrame, values: str) -> Column:
         )
     )
     places = sorted(moments.collect())
-    centred = vectors.subtract(values, vectors.literal(place.mean for place in places))
-    factors = vectors.literal(1 / place.deviation if place.varies else 0 for place in places)
-    return F.zip_with(centred, factors, lambda offset, factor: snap(offset * factor))
+    deviations = [place.deviation if place.varies else 0.0 for place in places]
+    return Scaling(years, [place.mean for place in places], deviations)

@@ -1,8 +1,6 @@
 """Scores of predictions. Each takes ``by`` columns, so one pass scores every model and run."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,16 +150,11 @@ def mark_best(
     Among those within ``tolerance`` of it, the first in the order of ``preference`` wins. A group
     has one row per model or parameter setting.
     """
-    if not by:
-        candidates = materialize(candidates)
-        lowest = candidates.agg(F.min(loss)).first()[0]
-        winner = candidates.where(loss <= F.lit(lowest) + tolerance).orderBy(*preference).first()
-        wins = [F.col(part) == winner[part] for part in preference] if winner else [F.lit(False)]
-        return candidates.withColumn(name, reduce(and_, wins))
-    rivals, place = Window.partitionBy(*by), F.struct(*preference)
+    rivals, place = Window.partitionBy(*by or [F.lit(True)]), F.struct(*preference)
     winner = F.min(F.when(F.col("_near_best"), place)).over(rivals)
-    return (
+    marked = (
         candidates.withColumn("_near_best", loss <= F.min(loss).over(rivals) + tolerance)
         .withColumn(name, place.eqNullSafe(winner))
         .drop("_near_best")
     )
+    return marked if by else materialize(marked)

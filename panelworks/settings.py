@@ -1,4 +1,4 @@
-"""Size limits that steer how work is cut up. Each can be overridden in the session's conf."""
+"""Size limits that steer how work is cut up, never what it gives. The session's conf overrides."""
 
 from dataclasses import dataclass
 
@@ -25,12 +25,8 @@ BROADCAST_BYTES = Setting("spark.panelworks.broadcastBytes", 64 * 1024 * 1024)
 # Points per block in distance computations. A task compares a few blocks at a time.
 BLOCK_POINTS = Setting("spark.panelworks.blockPoints", 1024)
 
-# Grid cells in the summary from which k-means takes its starting centres.
-SUMMARY_CELLS = Setting("spark.panelworks.summaryCells", 2048)
-
-# Rows in the tally of binned training data on which resampled models are refitted. A single tree
-# is fitted on such a tally too, once it has more training rows than this.
-TALLY_ROWS = Setting("spark.panelworks.tallyRows", 262_144)
+# The parts into which a new incremental table is cut. A batch reads only those that it touches.
+STORE_BUCKETS = Setting("spark.panelworks.storeBuckets", 16)
 
 
 def cores(spark: SparkSession) -> int:

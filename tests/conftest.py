@@ -13,7 +13,6 @@ CRAMPED_LIMITS = {
     settings.TASK_ROWS: 40,
     settings.BROADCAST_BYTES: 0,
     settings.BLOCK_POINTS: 8,
-    settings.SUMMARY_CELLS: 30,
 }
 
 

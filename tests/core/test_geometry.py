@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from panelworks.operators import kmeans, neighbours, silhouette, validity
-from panelworks.operators.blocks import build_blocks
+from panelworks.operators.blocks import build_blocks, distinct_points
 from panelworks.operators.components import connected_components
 from panelworks.operators.dbscan import Density, choose_density, dbscan
 from panelworks.workspace import small_table
@@ -112,7 +112,7 @@ def test_hand_worked_indices(spark):
     assert tuple(validity.validity_indices(rows, "label", 1).first()) == (4, 2, 1, 16, 32, 0.25)
 
 
-def test_sweep_recovers_planted_clusters_from_a_coarse_summary(spark):
+def test_sweep_recovers_planted_clusters(spark):
     chance = np.random.default_rng(4)
     planted = chance.choice(3, size=3000, p=[0.7, 0.25, 0.05])
     points = chance.normal(size=(3000, 3)) + 20 * np.eye(3)[planted]
@@ -121,6 +121,20 @@ def test_sweep_recovers_planted_clusters_from_a_coarse_summary(spark):
     assert sweep.clustered.select("label", "cluster").distinct().count() == 3
 
 
+def test_a_sweep_is_the_same_under_any_size_limits_and_partitioning(spark, cramped):
+    points = np.random.default_rng(6).normal(size=(150, 3))
+    tables = table_of(spark, points), table_of(cramped, points).repartition(5)
+    usual, limited = (kmeans.sweep_k(rows, 3, max_k=5, starts=2) for rows in tables)
+    assert rows_of(usual.clustered, "id", "cluster") == rows_of(limited.clustered, "id", "cluster")
+    np.testing.assert_allclose(rows_of(usual.candidates), rows_of(limited.candidates))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    points = distinct_points(table_of(spark, np.random.default_rng(6).normal(size=(150, 3))))
+    with pytest.raises(kmeans.NotConvergedError):
+        kmeans.fit_centres(points, 3, [2], max_passes=1)
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     clustered = kmeans.kmeans(table_of(spark, [[1.0], [1.0], [3.0]]), 1, k=4)
     assert rows_of(clustered, "id", "cluster") == [(0, 0), (1, 0), (2, 1)]
