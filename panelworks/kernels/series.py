@@ -1,26 +1,41 @@
-"""Correlating a batch of pairs of series that have gaps."""
-
-from collections.abc import Iterator
+"""Correlating all pairs of series in one tile of an aggregate's members."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from panelworks.kernels.arrays import column, matrix
+
+_PAIRS_AT_ONCE = 20_000
+
+
+def correlate_tile(tile: pa.Table) -> pa.Table:
+    """The pairs from the tile's two blocks that share no aggregate before the tile's own."""
+    tile = tile.sort_by("geo")
+    block, series = column(tile, "block"), matrix(tile, "observed")
+    sides = [block == tile[name][0].as_py() for name in ("block_a", "block_b")]
+    a, b = np.nonzero(np.triu(np.outer(*sides), 1) & ~_have_common_item(tile["earlier"]))
+    parts = np.array_split(np.arange(len(a)), 1 + len(a) // _PAIRS_AT_ONCE)
+    n, r = map(np.concatenate, zip(*[_pearson(series[a[x]], series[b[x]]) for x in parts]))
+    names = {"geo_a": tile["geo"].take(a), "geo_b": tile["geo"].take(b)}
+    return pa.table(names | {"n_years": n, "r": pa.array(r, mask=np.isnan(r))})
+
+
+def _have_common_item(listed: pa.ChunkedArray) -> np.ndarray:
+    listed = listed.combine_chunks()
+    items = listed.flatten().dictionary_encode()
+    holds = np.zeros((len(listed), len(items.dictionary)), np.float32)
+    holds[pc.list_parent_indices(listed).to_numpy(), items.indices.to_numpy()] = 1
+    return holds @ holds.T > 0
+
 
-from panelworks.kernels.arrays import matrix
-
-
-def correlate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pearson's r of the series ``a`` and ``b`` over their shared years; null if either is flat."""
-    for batch in batches:
-        a, b = matrix(batch, "a"), matrix(batch, "b")
-        shared = ~np.isnan(a + b)
-        n, first = shared.sum(axis=1), shared.argmax(axis=1, keepdims=True)
-        # Measured from its first shared year, a constant series is exactly 0 throughout.
-        a, b = (np.where(shared, x - np.take_along_axis(x, first, axis=1), 0) for x in (a, b))
-        aa, bb, ab = (
-            n * (x * y).sum(axis=1) - x.sum(axis=1) * y.sum(axis=1)
-            for x, y in [(a, a), (b, b), (a, b)]
-        )
-        is_flat = aa * bb <= 0
-        correlation = pa.array(ab / np.sqrt(np.where(is_flat, 1, aa * bb)), mask=is_flat)
-        pairs = batch.select(["geo_a", "geo_b"])
-        yield pairs.append_column("n_years", pa.array(n)).append_column("correlation", correlation)
+def _pearson(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the number of shared years and Pearson's r over them; NaN if either is flat."""
+    shared = ~np.isnan(a + b)
+    n, first = shared.sum(axis=1), shared.argmax(axis=1, keepdims=True)
+    # Measured from its first shared year, a constant series is exactly 0 throughout.
+    a, b = (np.where(shared, x - np.take_along_axis(x, first, axis=1), 0) for x in (a, b))
+    aa, bb, ab = (
+        n * (x * y).sum(axis=1) - x.sum(axis=1) * y.sum(axis=1) for x, y in [(a, a), (b, b), (a, b)]
+    )
+    return n, ab / np.sqrt(np.where(aa * bb > 0, aa * bb, np.nan))

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from panelworks import settings
 from panelworks.functions import vectors
-from panelworks.kernels.series import correlate_pairs
+from panelworks.kernels.series import correlate_tile
 from panelworks.operators.matrix import AreaMatrix
 from panelworks.operators.neighbours import with_neighbours
 from panelworks.operators.ordering import with_rank
-from panelworks.operators.skew import attach
 from panelworks.operators.statistics import as_correlation
-from panelworks.workspace import materialize
 
 
 def most_correlated(matrix: AreaMatrix, n_peers: int) -> DataFrame:
@@ -41,36 +39,25 @@ def correlate_fellow_members(matrix: AreaMatrix, memberships: DataFrame) -> Data
     """The correlation, over the years both reported, of every two areas that share an aggregate.
 
     The result itself is quadratic in the size of an aggregate; ``most_correlated`` is the linear
-    alternative.
+    alternative. Series travel once per tile of two blocks of members, never per pair, and a pair
+    comes only from the first aggregate that it shares, so the pairs are not shuffled at all.
     """
-    series = materialize(matrix.rows.select("geo", "observed"))
+    series = matrix.rows.select("geo", "observed")
     members = memberships.select("agg_code", F.col("member_geo").alias("geo")).distinct()
-    pairs = _fellow_members(attach(members, series.select("geo"), ["geo"], "semi"))
-    for end in ("a", "b"):
-        pairs = attach(pairs, series.toDF(f"geo_{end}", end), [f"geo_{end}"])
-    return pairs.mapInArrow(
-        correlate_pairs, "geo_a string, geo_b string, n_years long, correlation double"
-    ).withColumn("correlation", as_correlation(F.col("correlation")))
+    codes = members.groupBy("geo").agg(F.sort_array(F.collect_list("agg_code")).alias("codes"))
+    seats = series.join(codes, "geo").select("*", F.posexplode("codes").alias("place", "agg_code"))
+    seats = seats.withColumn("earlier", F.slice("codes", 1, F.col("place"))).drop("codes", "place")
 
-
-def _fellow_members(members: DataFrame) -> DataFrame:
-    """The distinct ``geo_a`` < ``geo_b`` within aggregates.
-
-    A large aggregate is cut into blocks, and each two blocks meet under a join key of their own.
-    """
-    spark = members.sparkSession
-    block_size = settings.BLOCK_POINTS.get(spark)
+    block_size = settings.BLOCK_POINTS.get(series.sparkSession)
     block, last = (F.floor((F.col(name) - 1) / block_size) for name in ("rank", "size"))
-    ranked = materialize(with_rank(members, ["agg_code"], ["geo"], "rank", "size"))
     tile = ["agg_code", "block_a", "block_b"]
-    first = ranked.select("agg_code", block, F.explode(F.sequence(block, last)), "geo")
-    second = ranked.select("agg_code", F.explode(F.sequence(F.lit(0), block)), block, "geo")
     return (
-        first.toDF(*tile, "geo_a")
-        .repartition(settings.parallelism(spark), *tile)
-        .join(second.toDF(*tile, "geo_b"), tile)
-        .where(F.col("geo_a") < F.col("geo_b"))
-        .select("geo_a", "geo_b")
-        .repartition(settings.parallelism(spark), "geo_a", "geo_b")
-        .distinct()
+        with_rank(seats, ["agg_code"], ["geo"], "rank", "size")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .withColumns({"block_a": F.least(block, "other"), "block_b": F.greatest(block, "other")})
+        .select(*tile, block.alias("block"), "geo", "observed", "earlier")
+        .repartition(settings.parallelism(series.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(correlate_tile, "geo_a string, geo_b string, n_years long, r double")
+        .select("geo_a", "geo_b", "n_years", as_correlation(F.col("r")).alias("correlation"))
     )
