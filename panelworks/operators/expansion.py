@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import finite, snap
-from panelworks.operators.selection import drop_metadata, exclude, select_measure
-from panelworks.operators.skew import Groups, attach, split_heavy
+from panelworks.operators.selection import drop_metadata, exclude, select_areas, select_measure
+from panelworks.operators.skew import Groups, attach, split_scan
 from panelworks.rules import NOTEBOOK, Rules
 from panelworks.workspace import materialize
 
@@ -78,7 +78,7 @@ def prefer_observed(
         copies = with_is_observed(rows.where(~is_own), own).where(~F.col("is_observed"))
         return own.unionByName(materialize(copies.drop("is_observed")))
 
-    return split_heavy(candidates, ["geo"]).map(by_window, by_lookup)
+    return split_scan(candidates, ["geo"]).map(by_window, by_lookup)
 
 
 def panel_candidates(
@@ -90,6 +90,17 @@ def panel_candidates(
     return exclude(candidates, "geo", rules.excluded_areas)
 
 
+def candidates_of(
+    areas: Sequence[str], observations: DataFrame, memberships: DataFrame, rules: Rules = NOTEBOOK
+) -> DataFrame:
+    """The ``panel_candidates`` of a few areas, from a scan of just them and their aggregates."""
+    # An aggregate is never an area itself, so its memberships are needed even if it is listed.
+    related = memberships.where(F.col("member_geo").isin(*areas) | F.col("agg_code").isin(*areas))
+    aggregates = [code for (code,) in related.select("agg_code").distinct().collect()]
+    sources = select_areas(observations, [*areas, *aggregates])
+    return select_areas(panel_candidates(sources, related, rules), areas)
+
+
 def expand_panel(
     observations: DataFrame, memberships: DataFrame, rules: Rules = NOTEBOOK
 ) -> Groups:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks import settings
@@ -32,14 +32,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
-def task_rows(stored: DataFrame) -> int:
+def task_rows(spark: SparkSession, n_rows: int) -> int:
     """The number of rows of one group that a single task may be given.
 
     It grows with the table, so that there are never more than about two heavy groups for each task
     of a shuffle. That bounds every broadcast list of them, or of the slices they are cut into.
     """
-    spark = stored.sparkSession
-    fair_share = size_of(stored).rows // (2 * settings.parallelism(spark))
+    fair_share = n_rows // (2 * settings.parallelism(spark))
     return max(settings.TASK_ROWS.get(spark), fair_share)
 
 
@@ -49,7 +48,7 @@ def sample_rate(limit: int) -> float:
 
 def heavy_groups(stored: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, each with the ``_lanes`` it needs; None if all fit."""
-    limit = task_rows(stored)
+    limit = task_rows(stored.sparkSession, size_of(stored).rows)
     if size_of(stored).rows <= limit:
         return None
     rate = sample_rate(limit)
@@ -63,11 +62,19 @@ def heavy_groups(stored: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def join_heavy(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a table with one row per heavy group or slice. A null key matches a null key."""
+    """Join a table with one row per heavy group or slice. A null key matches a null key.
+
+    It is broadcast, unless very long keys make it measure too large.
+    """
+    bounded = materialize(bounded)
     aliases = {key: f"_heavy_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, how)
-    return joined.drop(*aliases.values())
+    side = bounded.withColumnsRenamed(aliases).hint("broadcast" if _is_small(bounded) else "merge")
+    return rows.join(side, same_key, how).drop(*aliases.values())
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return size_of(stored).bytes <= settings.BROADCAST_BYTES.get(stored.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -107,10 +114,28 @@ def split_heavy(rows: DataFrame | Groups, keys: Sequence[str]) -> Groups:
     if isinstance(rows, Groups):
         return rows if rows.keys == list(keys) else split_heavy(rows.rows, keys)
     stored = materialize(rows)
-    groups = Groups(list(keys), stored, None, task_rows(stored), size_of(stored).rows)
-    if (heavy := heavy_groups(stored, keys)) is None:
+    return _split(stored, keys, size_of(stored).rows, heavy_groups(stored, keys))
+
+
+def split_scan(rows: DataFrame, keys: Sequence[str]) -> Groups:
+    """Like ``split_heavy`` for rows that are cheaper to read again than to store.
+
+    The groups are counted on the key columns alone, and only the heavy ones' rows are stored.
+    """
+    spark, size, whole = rows.sparkSession, F.col("count"), Observation()
+    sizes = rows.groupBy(*keys).count().observe(whole, F.sum(size).alias("n_rows"))
+    large = materialize(sizes.where(size > settings.TASK_ROWS.get(spark)))
+    n_rows = whole.get["n_rows"] or 0
+    if size_of(large).rows and task_rows(spark, n_rows) > settings.TASK_ROWS.get(spark):
+        large = materialize(large.where(size > task_rows(spark, n_rows)))
+    return _split(rows, keys, n_rows, large if size_of(large).rows else None)
+
+
+def _split(rows: DataFrame, keys: Sequence[str], n_rows: int, heavy: DataFrame | None) -> Groups:
+    groups = Groups(list(keys), rows, None, task_rows(rows.sparkSession, n_rows), n_rows)
+    if heavy is None:
         return groups
-    light, rest = (join_heavy(stored, heavy, keys, how) for how in ("anti", "semi"))
+    light, rest = (join_heavy(rows, heavy, keys, how) for how in ("anti", "semi"))
     return replace(groups, light=light, heavy=materialize(rest))
 
 
@@ -139,7 +164,7 @@ def attach(
 
 def _join_to_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     lookup = materialize(lookup)
-    if size_of(lookup).bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     rows = materialize(rows)

@@ -13,6 +13,7 @@ from panelworks.functions.numeric import round_half_even
 from panelworks.models.estimators import (
     DIRECTION_FOREST,
     DIRECTION_TREE,
+    FOREST_DEPTH,
     REGRESSION_FOREST,
     REGRESSION_TREE,
     Model,
@@ -58,29 +59,39 @@ def export_classification(study: Study, model: Model, outputs: Outputs) -> tuple
     return outputs.csv(CLASSIFICATION_CSV, scored.select(*PANEL_COLUMNS, LABEL, *shares)), figures
 
 
-def regression_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def regression_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_depth: int | None = FOREST_DEPTH,
+) -> DataFrame:
     """Fit the regression forest on the training years and export its prediction for every row."""
     study = Study.open(spark, data_dir)
-    model = fit(REGRESSION_FOREST, study.split()[0])
+    model = fit(REGRESSION_FOREST.with_depth(max_depth), study.split()[0])
     rows, _ = export_regression(study, model, Outputs(spark, out_dir))
     return rows
 
 
 def classification_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_depth: int | None = FOREST_DEPTH,
 ) -> DataFrame:
     """Fit the direction forest on the training years and export the test rows' probabilities."""
     study = Study.open(spark, data_dir)
-    model = fit(DIRECTION_FOREST, study.split()[0])
+    model = fit(DIRECTION_FOREST.with_depth(max_depth), study.split()[0])
     rows, _ = export_classification(study, model, Outputs(spark, out_dir))
     return rows
 
 
-def save_forests(train: DataFrame, outputs: Outputs) -> list[Model]:
+def save_forests(
+    train: DataFrame, outputs: Outputs, max_depth: int | None = FOREST_DEPTH
+) -> list[Model]:
     """Fit the regression and the direction forest, and save them under ``models``."""
 
     def fit_and_save(name: str, spec: ModelSpec) -> Model:
-        model = fit(spec, train)
+        model = fit(spec.with_depth(max_depth), train)
         model.save(outputs.spark, outputs.path(f"models/{name}"))
         outputs.record(f"models/{name}")
         return model

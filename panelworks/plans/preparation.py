@@ -43,9 +43,7 @@ def _parse_deliveries(
         lines = extracts.read_lines(spark, files_dir)
     else:
         lines = Tables(spark, data_dir).read("extract_lines")
-    parsed = materialize(extracts.parse_lines(lines))
-    outputs.table("quarantine", extracts.rejected(parsed))
-    return parsed
+    return extracts.parse_with_quarantine(lines, outputs)
 
 
 def read_extract_files(
@@ -138,8 +136,7 @@ def selected_area_features(
 ) -> DataFrame:
     """Look up the modelling rows of a few areas, without cleaning or sorting the others."""
     observations, memberships = _raw_inputs(spark, data_dir)
-    candidates = expansion.panel_candidates(observations, memberships)
-    expanded = expansion.prefer_observed(selection.select_areas(candidates, areas))
+    expanded = expansion.prefer_observed(expansion.candidates_of(areas, observations, memberships))
     panel = cleaning.clean_values(expanded, mean_from=observations).select(*PANEL_COLUMNS)
     trends = [name for name in MODEL_FEATURES if name not in PANEL_COLUMNS]
     return build_features(panel).select(*PANEL_COLUMNS, TARGET, *trends, LABEL)

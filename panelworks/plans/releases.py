@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelworks.operators import revisions
 from panelworks.operators.selection import select_measure
 from panelworks.rules import SCRIPT, Rules
-from panelworks.sources.incremental import IncrementalTable
+from panelworks.sources import extracts
+from panelworks.sources.incremental import IncrementalTable, pin_input
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import Tables
 from panelworks.workspace import concurrently, materialize, size_of
@@ -17,20 +19,24 @@ class ObservationStore:
     """The current state of every observation: an extract, and the revisions merged into it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.states = IncrementalTable(spark, folder, revisions.KEY)
+        self.states = IncrementalTable(spark, folder, revisions.KEY, bucket_by="geo")
 
     def load(self, observations: DataFrame) -> None:
-        """Store the extract, unless the store has one already."""
+        """Store the extract, unless that is done. Another extract raises ``ChangedInputError``."""
+        used = observations.select("row_id", *revisions.KEY, "obs_value", "obs_flag")
+        pin_input(used, self.states.folder, "observations")
         self.states.append(0, revisions.base_states(observations))
 
     def merge(self, release: DataFrame) -> None:
         """Write the keys for which a batch of revisions has news. A repeated batch has none."""
-        news = materialize(revisions.newer_states(self.states.read(), release))
+        news = materialize(revisions.newer_states(self.states.read(near=release), release))
         if size_of(news).rows:
             self.states.upsert(self.states.next_batch_no(), news)
 
-    def current(self) -> DataFrame:
-        return revisions.current_observations(self.states.read())
+    def current(self, areas: DataFrame | None = None) -> DataFrame:
+        """The observations of all areas, or of some, for which only their partitions are read."""
+        current = revisions.current_observations(self.states.read(near=areas))
+        return current if areas is None else attach(current, areas, ["geo"], "semi")
 
 
 class FeatureStore:
@@ -45,9 +51,13 @@ class FeatureStore:
         self.rules = rules
 
     def load(self, observations: DataFrame) -> None:
-        """Store the extract's studied measure and its features, unless that is done already."""
+        """Store the extract's studied measure and its features, unless that is done already.
+
+        Raises ``ChangedInputError`` if it was done with other observations or memberships.
+        """
+        pin_input(self.memberships, self.features.folder, "memberships")
+        self.observations.load(select_measure(observations, self.rules))
         if self.features.next_batch_no() == 0:
-            self.observations.load(select_measure(observations, self.rules))
             self.features.append(0, self._derive())
 
     def refresh(self, release: DataFrame) -> None:
@@ -62,7 +72,8 @@ class FeatureStore:
             self.features.replace(self.features.next_batch_no(), areas, self._derive(areas))
 
     def _derive(self, areas: DataFrame | None = None) -> DataFrame:
-        current = self.observations.current()
+        sources = areas and materialize(revisions.source_areas(areas, self.memberships))
+        current = self.observations.current(sources)
         return revisions.keyed_features(current, self.memberships, self.rules, areas)
 
 
@@ -90,6 +101,29 @@ def merge_revisions(
     return store.current()
 
 
+def reconcile_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str,
+    out_dir: str | None = None,
+    file_id_pattern: str | None = None,
+) -> DataFrame:
+    """Report what the CSV files at ``files_dir`` add, change or omit against the stored extract.
+
+    The files may be nested, compressed and freely named. A later one overrides an earlier one, in
+    the order of their paths, or of the number that the regex ``file_id_pattern`` captures in them.
+    Writes the tables ``comparison`` and ``quarantine``.
+    """
+    outputs, lines = Outputs(spark, out_dir), extracts.read_lines(spark, files_dir)
+    parsed = extracts.parse_with_quarantine(lines, outputs)
+    if file_id_pattern:
+        number = F.regexp_extract("file_path", file_id_pattern, 1)
+        parsed = parsed.withColumn("file_id", number.cast("long"))
+    stored = Tables(spark, data_dir).read("observations")
+    compared = revisions.compare_delivery(stored, extracts.accepted(parsed))
+    return outputs.table("comparison", compared)
+
+
 def observation_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

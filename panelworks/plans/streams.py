@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelworks.operators.features import LABEL, MODEL_FEATURES, ROW_KEY, TARGET
+from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
 from panelworks.plans.forests import load_forests, save_forests
+from panelworks.sources.incremental import pin_input
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import NEEDED_COLUMNS, Tables
 from panelworks.streaming.inbox import backfill
@@ -27,7 +28,7 @@ def stream_ingest_and_expand(
     """Maintain the expanded panel, retracting a copy when the area's own figure arrives."""
     tables = Tables(spark, data_dir)
     job = PanelExpander(spark, Outputs(spark, out_dir).folder, tables.read("memberships"))
-    return backfill(job, tables.read("observations").select(*NEEDED_COLUMNS), together=["row_id"])
+    return backfill(job, tables.read("observations").select(*NEEDED_COLUMNS))
 
 
 def stream_series_trends(
@@ -36,7 +37,7 @@ def stream_series_trends(
     """Keep each area's current rolling means, volatility and slope up to date."""
     job = TrendTracker(spark, Outputs(spark, out_dir).folder)
     observations = Tables(spark, data_dir).read("observations").select(*NEEDED_COLUMNS)
-    return backfill(job, observations, together=["row_id"])
+    return backfill(job, observations)
 
 
 def stream_latest_values(
@@ -45,7 +46,7 @@ def stream_latest_values(
     """Keep each observation's latest published state, despite late and repeated messages."""
     job = LatestValues(spark, Outputs(spark, out_dir).folder)
     feed = Tables(spark, data_dir).read("revisions").drop("remark")
-    return backfill(job, feed, together=["revision_id"])
+    return backfill(job, feed)
 
 
 def stream_release_audit(
@@ -54,7 +55,7 @@ def stream_release_audit(
     """Count the withdrawn, empty and late revisions of each publication day."""
     job = ReleaseAudit(spark, Outputs(spark, out_dir).folder)
     feed = Tables(spark, data_dir).read("revisions").drop("remark")
-    return backfill(job, feed, together=["revision_id"])
+    return backfill(job, feed)
 
 
 def stream_score(
@@ -64,7 +65,8 @@ def stream_score(
     outputs = Outputs(spark, out_dir)
     train, test = Study.open(spark, data_dir).split()
     if models_dir is None:
+        pin_input(train.select(*MODEL_FEATURES, TARGET, LABEL), outputs.folder, "features")
         save_forests(train, outputs)
     job = Scorer(spark, outputs.folder, load_forests(spark, models_dir or outputs.path("models")))
     rows = test.select("row_id", "geo", "time_period", TARGET, LABEL, *MODEL_FEATURES)
-    return backfill(job, rows, together=ROW_KEY).drop(*MODEL_FEATURES)
+    return backfill(job, rows).drop(*MODEL_FEATURES)

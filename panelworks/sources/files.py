@@ -1,5 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files at or under a path, but for the hidden ones that Spark's readers skip too."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        name, found = status.getPath().getName(), status.getPath().toString()
+        if not name.startswith(".") and ("=" in name or not name.startswith("_")):
+            yield from data_files(spark, found) if status.isDirectory() else [found]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -44,6 +55,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Mark a path as an output that a rerun may replace. Anything else found there is refused."""
     folder, _, name = path.rpartition("/")

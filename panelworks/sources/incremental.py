@@ -1,16 +1,37 @@
 """A Parquet table that is kept current by numbered batches of changes."""
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from panelworks import settings
 from panelworks.operators.skew import attach
 from panelworks.sources import files
 
+_BOOKKEEPING = ("_retires", "_batch_no", "_bucket", "commit")
+
+
+class ChangedInputError(ValueError):
+    """An input is no longer the one that the tables in a folder were built from."""
+
+
+def pin_input(rows: DataFrame, folder: str, name: str) -> None:
+    """Record a digest of ``rows`` the first time, and refuse any other rows from then on."""
+    spark, path = rows.sparkSession, f"{folder}/_{name}.digest"
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)")
+    digest = " ".join(map(str, rows.agg(F.count("*"), F.sum(row_hash)).first()))
+    recorded = files.read_text(spark, path) if files.exists(spark, path) else ""
+    if not recorded:
+        files.write_text(spark, path, digest)
+    elif recorded != digest:
+        raise ChangedInputError(f"{folder} was built from other {name}; start in a new folder")
+
 
 class _Commit(NamedTuple):
     batch_no: int
@@ -26,15 +47,24 @@ class IncrementalTable:
     readable, and a batch number that is already there is not applied again. Every
     ``compact_every`` batches the rows are rewritten as one snapshot, which keeps reads short.
     Nothing is ever deleted, so earlier states stay readable. A table has one writer at a time.
+
+    With ``bucket_by``, one of the key columns, the files are partitioned by a hash of that column,
+    and looking up some of its values reads only their partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), compact_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        compact_every: int = 32,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_every = compact_every
+        self.bucket_by = bucket_by
 
     def next_batch_no(self) -> int:
         """The lowest batch number that would still be applied."""
@@ -53,13 +83,19 @@ class IncrementalTable:
         added = rows.withColumn("_retires", F.lit(False))
         self._apply(batch_no, added.unionByName(retired, allowMissingColumns=True))
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those before a given batch; None if no batch came before."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or those before a given batch; None if no batch came before.
+
+        Given ``near``, only the rows in the buckets of its ``bucket_by`` values.
+        """
         commits = [c for c in self._commits() if before is None or c.batch_no < before]
         if not commits:
             return None
         live = self._since_snapshot(commits)
-        changes = self.spark.read.parquet(*[commit.path for commit in live])
+        changes = self._changes(live)
+        if near is not None:
+            touched = near.select(self._bucket(self._layout(live[0])["n_buckets"])).distinct()
+            changes = changes.where(F.col("_bucket").isin([no for (no,) in touched.collect()]))
         rows = changes.where(~F.col("_retires"))
         if self.key and len(live) > 1:
             retirements = (
@@ -70,12 +106,12 @@ class IncrementalTable:
             rows = attach(rows, retirements, self.key, "left").where(
                 F.col("_retired_by").isNull() | (F.col("_batch_no") >= F.col("_retired_by"))
             )
-        return rows.select(*changes.drop("_retires", "_batch_no").columns)
+        return rows.select(*changes.drop(*_BOOKKEEPING).columns)
 
     def added_by(self, batch_no: int) -> DataFrame:
         """The rows that one batch added or replaced, for consumers that follow the changes."""
-        (path,) = [c.path for c in self._commits() if c.batch_no == batch_no and not c.is_snapshot]
-        return self.spark.read.parquet(path).where(~F.col("_retires")).drop("_retires", "_batch_no")
+        own = [c for c in self._commits() if c.batch_no == batch_no and not c.is_snapshot]
+        return self._changes(own).where(~F.col("_retires")).drop(*_BOOKKEEPING)
 
     def _apply(self, batch_no: int, changes: DataFrame) -> None:
         if batch_no < self.next_batch_no():
@@ -85,13 +121,33 @@ class IncrementalTable:
             self._commit(batch_no, "snapshot", self.read().withColumn("_retires", F.lit(False)))
 
     def _commit(self, batch_no: int, kind: str, changes: DataFrame) -> None:
-        path = f"{self.folder}/{batch_no:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        changes.withColumn("_batch_no", F.lit(batch_no).cast("long")).write.parquet(path)
+        if earlier := self._commits():
+            n_buckets = self._layout(earlier[0])["n_buckets"]
+        else:
+            n_buckets = settings.STORE_BUCKETS.get(self.spark)
+        path = f"{self.folder}/commit={batch_no:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        stored = changes.withColumns(
+            {"_batch_no": F.lit(batch_no).cast("long"), "_bucket": self._bucket(n_buckets)}
+        )
+        arranged = stored.hint("rebalance", "_bucket") if self.bucket_by else stored
+        arranged.write.parquet(path, partitionBy="_bucket")
+        layout = {"n_buckets": n_buckets, "schema": stored.schema.jsonValue()}
+        files.write_text(self.spark, f"{path}/_layout.json", json.dumps(layout))
         files.write_text(self.spark, f"{path}.done", "")
 
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(F.xxhash64(self.bucket_by)), n_buckets) if self.bucket_by else F.lit(0)
+
+    def _layout(self, commit: _Commit) -> dict:
+        return json.loads(files.read_text(self.spark, f"{commit.path}/_layout.json"))
+
+    def _changes(self, commits: list[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._layout(commits[0])["schema"]))
+        return reader.option("basePath", self.folder).parquet(*[c.path for c in commits])
+
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, self.folder)
-        markers = [re.fullmatch(r"((\d+)-(changes|snapshot)-\w+)\.done", name) for name in names]
+        markers = [re.fullmatch(r"(commit=(\d+)-(changes|snapshot)-\w+)\.done", x) for x in names]
         return sorted(
             _Commit(int(marker[2]), marker[3] == "snapshot", f"{self.folder}/{marker[1]}")
             for marker in markers

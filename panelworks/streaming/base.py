@@ -18,8 +18,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, key: Sequence[str] = ()) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", key)
+    def table(
+        self, name: str, key: Sequence[str] = (), bucket_by: str | None = None
+    ) -> IncrementalTable:
+        return IncrementalTable(self.spark, f"{self.folder}/{name}", key, bucket_by=bucket_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as streaming operators."""

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelworks.operators.skew import repeat_rows
 from panelworks.sources import files
+from panelworks.sources.incremental import ChangedInputError
 from panelworks.streaming.base import StreamJob
+from panelworks.workspace import materialize
 
 BACKFILL_DELIVERIES = 3
 
@@ -18,26 +21,49 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
 
 
 def backfill(
-    job: StreamJob, rows: DataFrame, together: Sequence[str], deliveries: int = BACKFILL_DELIVERIES
+    job: StreamJob,
+    rows: DataFrame,
+    together: Sequence[str] = (),
+    deliveries: int = BACKFILL_DELIVERIES,
 ) -> DataFrame:
     """Feed a stored table through a streaming job in several deliveries, and return its result.
 
-    Rows that agree in ``together`` arrive in one delivery. The job resumes from its checkpoint for
-    each of them. Run again after a stop, this makes only the deliveries that are still missing.
+    Rows that agree in ``together`` arrive in one delivery; without it, even equal rows may arrive
+    apart. The job resumes from its checkpoint for each delivery. Run again, after a stop or on a
+    table that has grown, this delivers just the rows that the inbox lacks. It raises
+    ``ChangedInputError`` if a delivered row is gone, or a new one belongs with delivered ones.
     """
-    spark, inbox = job.spark, f"{job.folder}/inbox"
-    staging = f"{job.folder}/staging-{uuid.uuid4().hex[:8]}"
-    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.parquet(staging, partitionBy="delivery")
+    spark, inbox, run = job.spark, f"{job.folder}/inbox", uuid.uuid4().hex[:8]
+    staging, is_rerun = f"{job.folder}/staging-{run}", bool(files.list_names(spark, inbox))
+    due = _undelivered(rows, inbox, together) if is_rerun else rows
+    lot = F.xxhash64(*(together or [F.monotonically_increasing_id()]))
+    dealt = due.withColumn("delivery", F.pmod(lot, F.lit(deliveries)))
+    dealt.write.parquet(staging, partitionBy="delivery")
     names = [name for name in files.list_names(spark, staging) if name.startswith("delivery=")]
     if not names:
-        # An empty delivery still gives the job's tables their columns.
+        # An empty delivery still gives the job's tables their columns, and ends any stopped batch.
         names = ["delivery=0"]
-        rows.write.parquet(f"{staging}/{names[0]}")
+        rows.limit(0).write.parquet(f"{staging}/{names[0]}")
 
     files.make_folder(spark, inbox)
     for name in names:
-        if not files.exists(spark, f"{inbox}/{name}"):
-            files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
+        files.move(spark, f"{staging}/{name}", f"{inbox}/{name}-{run}")
         job.catch_up(read_inbox(spark, inbox, rows.schema))
     return job.result()
+
+
+def _undelivered(rows: DataFrame, inbox: str, together: Sequence[str]) -> DataFrame:
+    """The rows, repeats included, that the inbox does not have yet."""
+    delivered = rows.sparkSession.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    balance = materialize(
+        rows.withColumn("_due", F.lit(1))
+        .unionByName(delivered.withColumn("_due", F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum("_due").alias("_due"))
+        .where("_due != 0")
+    )
+    if not balance.where("_due < 0").isEmpty():
+        raise ChangedInputError(f"rows delivered to {inbox} have changed; start in a new folder")
+    if together and not balance.join(delivered.select(*together).distinct(), [*together]).isEmpty():
+        raise ChangedInputError(f"new rows have the {', '.join(together)} of rows in {inbox}")
+    return repeat_rows(balance, "_due", "_copy_no").select(*rows.columns)

@@ -10,6 +10,7 @@ from panelworks.operators.selection import reported_changes
 from panelworks.operators.skew import attach
 from panelworks.rules import NOTEBOOK, Rules
 from panelworks.sources import extracts
+from panelworks.sources.incremental import pin_input
 from panelworks.streaming.base import StreamJob
 from panelworks.workspace import concurrently, materialize
 
@@ -46,12 +47,13 @@ class PanelExpander(StreamJob):
         super().__init__(spark, folder)
         self.memberships = memberships
         self.rules = rules
-        self.panel = self.table("panel", key=["geo", "time_period", "is_copy"])
+        self.panel = self.table("panel", key=["geo", "time_period", "is_copy"], bucket_by="geo")
+        pin_input(memberships, folder, "memberships")
 
     def store(self, batch, batch_no):
         arrived = materialize(panel_candidates(batch, self.memberships, self.rules))
         rows = arrived.withColumn("is_new", F.lit(True))
-        if (stored := self.panel.read(before=batch_no)) is not None:
+        if (stored := self.panel.read(before=batch_no, near=arrived)) is not None:
             of_same_areas = attach(stored, arrived.select("geo").distinct(), ["geo"], "semi")
             rows = rows.unionByName(of_same_areas.withColumn("is_new", F.lit(False)))
         copies = with_is_observed(rows.where("is_copy"), rows.where("NOT is_copy"))
@@ -77,14 +79,14 @@ class TrendTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trends = self.table("trends", key=["geo"])
+        self.trends = self.table("trends", key=["geo"], bucket_by="geo")
 
     def prepare(self, stream):
         return reported_changes(stream)
 
     def store(self, batch, batch_no):
         states = materialize(self._states(batch))
-        if (stored := self.trends.read(before=batch_no)) is not None:
+        if (stored := self.trends.read(before=batch_no, near=states)) is not None:
             earlier = attach(stored.select(*states.columns), states.select("geo"), ["geo"], "semi")
             merged = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
             states = (

@@ -1,7 +1,7 @@
 """Jobs on the feed of revisions.
 
 Both drop redeliveries and aggregate with Spark's own stateful operators. Their state grows with
-the feed, so a long-running deployment should use the RocksDB state store.
+the feed, so it is kept in RocksDB, off the heap, unless the session names another state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,14 @@ from panelworks.workspace import materialize
 # A revision is late if it is received more than this long after its publication.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads what it changed, not a snapshot of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _once_each(messages: DataFrame) -> DataFrame:
     """Drop redeliveries. Each task does so first, so a flood of copies is not sent to one task."""
@@ -35,6 +43,8 @@ class _UpsertingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.rows = self.table(self.table_name, self.key)
+        for name, value in STATE_CONF.items():
+            spark.conf.set(name, spark.conf.get(name, value))
 
     def store(self, batch, batch_no):
         # The batch is run even if the table has it already, since that is what commits its state.

@@ -33,6 +33,11 @@ def test_the_scan_reads_only_the_studied_rows_and_columns(spark, awkward_dir, ca
     assert re.findall(r"(\w+):", schema) == list(NEEDED_COLUMNS)
 
 
+def test_a_few_areas_are_selected_in_the_scan(spark, awkward_dir, capsys):
+    plan = plan_of(preparation.selected_area_features(spark, awkward_dir), capsys)
+    assert re.search(r"PushedFilters: .*In\(geo, ", plan)
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, capsys):
     limited = spark.newSession()
     limited.conf.set(settings.BROADCAST_BYTES.key, 1000)

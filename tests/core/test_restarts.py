@@ -5,10 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelworks.plans import studies
 from panelworks.plans.releases import FeatureStore, ObservationStore
+from panelworks.sources.incremental import ChangedInputError
+from panelworks.sources.outputs import Outputs, OutputVersions
 from panelworks.sources.tables import SCHEMAS, Tables
 from panelworks.streaming.inbox import backfill, read_inbox
-from panelworks.streaming.observations import TrendTracker
+from panelworks.streaming.observations import ExtractLoader, TrendTracker
 from panelworks.streaming.releases import LatestValues, ReleaseAudit
 from panelworks.workspace import small_table
 from tests.compare import assert_same_rows, rows_of, run_definition
@@ -42,6 +45,60 @@ def test_a_batch_repeated_after_a_stop_counts_once(
     assert_same_rows(result.toArrow(), run_definition(definition, awkward_dir))
 
 
+def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, awkward_dir, tmp_path):
+    rows = Tables(spark, awkward_dir).read("observations")
+    half, job = rows.where("row_id % 2 = 0"), TrendTracker(spark, str(tmp_path))
+    backfill(job, half, deliveries=1)
+    result = backfill(job, rows, deliveries=1)
+    assert_same_rows(result.toArrow(), run_definition("series_trends", awkward_dir))
+    with pytest.raises(ChangedInputError):
+        backfill(job, half)
+
+
+def test_new_lines_of_a_file_that_was_delivered_are_refused(spark, tmp_path):
+    lines = [(1, 1, 1, "geo,TIME_PERIOD"), (2, 1, 2, "IT,2020")]
+    job = ExtractLoader(spark, str(tmp_path))
+    backfill(job, table_of(spark, "extract_lines", lines[:1]), ["file_id"])
+    with pytest.raises(ChangedInputError, match="file_id"):
+        backfill(job, table_of(spark, "extract_lines", lines), ["file_id"])
+
+
+def test_a_store_refuses_another_extract(spark, awkward_dir, tmp_path):
+    observations = Tables(spark, awkward_dir).read("observations")
+    store = ObservationStore(spark, str(tmp_path))
+    store.load(observations)
+    store.load(observations.repartition(3))
+    with pytest.raises(ChangedInputError):
+        store.load(observations.where("row_id % 2 = 0"))
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(studies.script_study_run, {"replicates": 2}), (studies.notebook_study_run, {})],
+)
+def test_a_stopped_study_is_finished_by_running_it_again(
+    spark, awkward_dir, tmp_path, monkeypatch, job, options
+):
+    write_csv = Outputs.csv
+
+    def write_and_stop(outputs, name, rows):
+        written = write_csv(outputs, name, rows)
+        if outputs.folder.startswith(str(tmp_path)):
+            raise InterruptedError("stopped after the first output")
+        return written
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(Outputs, "csv", write_and_stop)
+        job(spark, awkward_dir, str(tmp_path), **options)
+    versions = OutputVersions(spark, str(tmp_path))
+    assert versions.current() is None
+    sizes = dict(rows_of(job(spark, awkward_dir, str(tmp_path), **options), "output_name", "n_rows"))
+    is_versioned = job is studies.notebook_study_run
+    features = run_definition("feature_table" + "_script" * (not is_versioned), awkward_dir)
+    assert len(sizes) == 4 and sizes["dataset_for_models"] == features.num_rows
+    assert versions.completed() == [1] * is_versioned
+
+
 def test_a_message_redelivered_in_a_later_batch_counts_once(spark, tmp_path):
     job, inbox = LatestValues(spark, str(tmp_path)), str(tmp_path / "inbox")
     withdrawal, older_set = revision(spark, 1, 20, "withdraw"), revision(spark, 2, 10, "set")
@@ -49,6 +106,7 @@ def test_a_message_redelivered_in_a_later_batch_counts_once(spark, tmp_path):
         delivery.write.parquet(inbox, mode="append")
         job.catch_up(read_inbox(spark, inbox, delivery.schema))
     assert rows_of(job.result(), "revision_id", "withdrawn", "n_revisions") == [(1, True, 2)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_late_older_figure_does_not_undo_a_withdrawal(spark, tmp_path):

@@ -1,5 +1,8 @@
 """Reading deliveries, and outputs that survive reruns and stops."""
 
+import gzip
+import re
+
 import pytest
 from pyspark import TaskContext
 
@@ -41,11 +44,16 @@ def test_files_in_a_folder_read_like_their_table_of_lines(spark, awkward_dir, tm
     assert rows_of(from_files, *from_table.columns) == rows_of(from_table)
 
 
-def test_an_extract_is_read_from_csv_by_its_header(spark, tmp_path):
-    path = tmp_path / "extract.csv"
-    path.write_text("OBS_VALUE,geo,unit,TIME_PERIOD,indic_bt\n1.5,it ,PCH_SM,2020,COST\nbroken\n")
-    observations = extracts.read_observations(spark, str(path))
+@pytest.mark.parametrize("name", ["extract.csv", "extract.csv.gz", "nested/deep/extract"])
+def test_a_csv_extract_is_read_by_its_header_and_its_bad_lines_are_kept(spark, tmp_path, name):
+    content = b"OBS_VALUE,geo,unit,TIME_PERIOD,indic_bt\n1.5,it ,PCH_SM,2020,COST\nbroken\n"
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    outputs = Outputs(spark)
+    observations = extracts.read_observations(str(tmp_path / name.split("/")[0]), outputs)
     assert rows_of(observations, "geo", "time_period", "obs_value") == [("it ", 2020, 1.5)]
+    quarantine = spark.read.parquet(outputs.path("quarantine"))
+    assert rows_of(quarantine, "line_no", "line_text", "reason") == [(3, "broken", "bad_fields")]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -54,7 +62,7 @@ def test_a_missing_needed_column_is_named(spark, tmp_path, file_format):
     rows = spark.sql("SELECT 1 row_id, 'COST' indic_bt, 'IT' geo, 2020 time_period, 1.5 obs_value")
     rows.write.format(file_format).option("header", True).save(path)
     with pytest.raises(MissingColumnsError, match=r"column\(s\): unit$"):
-        extracts.read_observations(spark, path)
+        extracts.read_observations(path, Outputs(spark))
 
 
 def test_csv_round_trip_replaces_an_earlier_result(spark, tmp_path):
@@ -106,3 +114,15 @@ def test_incremental_table(spark, tmp_path, monkeypatch, compact_every):
     assert rows_of(table.read()) == [("a", 5), ("c", 4), ("d", 6), ("d", 7)]
     assert rows_of(table.read(before=2)) == [("a", 5), ("b", 3), ("c", 4), ("d", 6)]
     assert rows_of(table.added_by(2)) == [("d", 7)]
+
+
+def test_looking_up_one_area_reads_one_partition(spark, tmp_path, capsys):
+    areas = spark.range(200).selectExpr("string(id) AS geo", "id AS x")
+    table = IncrementalTable(spark, str(tmp_path), ["geo"], bucket_by="geo")
+    table.append(0, areas)
+    table.upsert(1, areas.where("x = 7").selectExpr("geo", "-x AS x"))
+    near = table.read(near=areas.where("x = 7"))
+    near.explain("formatted")
+    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d+", capsys.readouterr().out)
+    found = dict(rows_of(near))
+    assert found["7"] == -7 and len(found) < 40
