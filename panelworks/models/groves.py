@@ -1,0 +1,47 @@
+"""Scoring with a forest that is too large to hold as one model.
+
+A hundred fully grown trees have millions of nodes, which MLlib keeps in one process. The trees are
+independent, so they are fitted a grove at a time, and only each grove's predictions are kept.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelworks.functions import vectors
+from panelworks.models.estimators import ModelSpec, fit
+from panelworks.operators.skew import union_all
+from panelworks.workspace import concurrently, materialize
+
+GROVE_TREES = 5
+CONCURRENT_GROVES = 4
+
+
+def score_by_groves(
+    spec: ModelSpec, train: DataFrame, rows: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The forest's predictions for each unique ``key`` of ``rows``, and its greatest depth."""
+    n_groves = max(spec.n_trees // GROVE_TREES, 1) if spec.is_deep else 1
+    outcomes = spec.probabilities or [spec.prediction]
+
+    def score_grove(trees: np.ndarray) -> tuple[DataFrame, int]:
+        model = fit(replace(spec, n_trees=len(trees), seed=spec.seed + 1000 * int(trees[0])), train)
+        share = F.lit(len(trees) / spec.n_trees).alias("share")
+        return materialize(model.score(rows).select(*key, *outcomes, share)), model.greatest_depth()
+
+    steps = [partial(score_grove, x) for x in np.array_split(np.arange(spec.n_trees), n_groves)]
+    groves, depths = zip(*concurrently(rows.sparkSession, *steps, limit=CONCURRENT_GROVES))
+
+    def mean(name: str) -> Column:
+        # Summed in sorted order, so that rows with equal features get exactly equal means.
+        total = vectors.total(F.sort_array(F.collect_list(F.col(name) * F.col("share"))))
+        return F.least(F.greatest(total, F.min(name)), F.max(name)).alias(name)
+
+    scored = union_all(groves).groupBy(*key).agg(*map(mean, outcomes))
+    if spec.classes:
+        scored = scored.withColumn(spec.prediction, spec.likeliest(F.array(*outcomes)))
+    return scored, max(depths)

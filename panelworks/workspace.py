@@ -116,8 +116,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], Any], limit: int = MAX_CONCURRENT_JOBS
+) -> list:
     """Run independent steps side by side, so that their Spark jobs share the executors."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
