@@ -16,6 +16,7 @@ from panelworks.llm.kernels import ragged
 ABSENT = -1
 _BASE = 0x9E3779B97F4A7C15
 _LATTICE_CELLS = 1 << 18
+_LONG_RUN, _WINDOW = 512, 64
 
 
 def piece_key(text: str) -> int:
@@ -115,8 +116,15 @@ def decode(ids: pa.ListArray, model: PieceModel) -> pa.StringArray:
     content, places = ragged.from_binary(surfaces.take(flat))
     offsets = ragged.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
     joined = ragged.as_binary(content, places[offsets]).to_pylist()
-    prefix = b" " if model.dummy_prefix else b""
-    return pa.array([x.removeprefix(prefix).decode(errors="replace") for x in joined], pa.string())
+    # The space that encoding put in front is in an ordinary piece, not in an unknown one or a byte.
+    first_visible = np.searchsorted(places, places[offsets[:-1]], "right") - 1
+    literals = [model.unknown, *([] if model.byte_ids is None else model.byte_ids)]
+    is_literal = np.isin(np.append(flat, model.unknown)[first_visible], literals)
+    texts = [
+        text.removeprefix(b" ") if model.dummy_prefix and not literal else text
+        for text, literal in zip(joined, is_literal)
+    ]
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _normalize(texts: pa.Array, model: PieceModel) -> pa.Array:
@@ -155,9 +163,12 @@ def _encode_runs(runs: pa.BinaryArray, model: PieceModel) -> pa.ListArray:
     ending_at = np.full(len(characters), ABSENT, np.int32)
     for length in np.unique(lengths):
         starts = offsets[order[lengths == length]]
-        for batch in ragged.batches(np.full(len(starts), length), _LATTICE_CELLS):
-            places = starts[batch] + np.arange(length)[:, None]
-            ending_at[places] = _best_paths(characters[places], model)
+        places = starts + np.arange(length)[:, None]
+        if model.merges and length > _LONG_RUN:
+            for run in places.T:
+                ending_at[run] = _stitched_path(characters[run], model)
+        else:
+            ending_at[places] = _paths_in_batches(characters[places], model)
 
     widths = (ending_at != ABSENT).astype(np.int64)
     spelled = (ending_at == model.unknown) & (model.byte_ids is not None)
@@ -169,6 +180,36 @@ def _encode_runs(runs: pa.BinaryArray, model: PieceModel) -> pa.ListArray:
     return ragged.as_lists(ids, ragged.offsets_of(widths)[offsets])
 
 
+def _paths_in_batches(characters: np.ndarray, model: PieceModel) -> np.ndarray:
+    width = max(_LATTICE_CELLS // len(characters), 1)
+    batches = np.split(characters, range(width, characters.shape[1], width), axis=1)
+    return np.hstack([_best_paths(batch, model) for batch in batches])
+
+
+def _stitched_path(characters: np.ndarray, model: PieceModel) -> np.ndarray:
+    """The BPE path of one very long word, from overlapping windows that advance together.
+
+    Two paths that have a piece in common can be joined there, as all their joints stay allowed. A
+    window without one, as in periodic text, is searched again from an earlier joint of the path.
+    """
+    last_start = len(characters) - _WINDOW
+    starts = np.append(np.arange(0, last_start, _WINDOW // 2), last_start)
+    windows = _paths_in_batches(characters[starts + np.arange(_WINDOW)[:, None]], model).T
+    path, searched = np.full(len(characters), ABSENT), {}
+    for start, window in zip(starts, windows):
+        end = start + _WINDOW
+        while start and not ((window == path[start:end]) & (window != ABSENT)).any():
+            start -= 1
+            while start and path[start - 1] == ABSENT:
+                start -= 1
+            if (key := characters[start:end].tobytes()) not in searched:
+                searched[key] = _best_paths(characters[start:end, None], model)[:, 0]
+            window = searched[key]
+        joint = ((window == path[start:end]) & (window != ABSENT)).argmax() if start else 0
+        path[start + joint : end] = window[joint:]
+    return path
+
+
 def _best_paths(characters: np.ndarray, model: PieceModel) -> np.ndarray:
     """For words given as columns, the piece of the best path that ends at each character."""
     length, n_words = characters.shape

@@ -10,7 +10,7 @@ if every part of it came earlier in some other document.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.llm.frames import annotate, id_and_text, map_slices, stage, unused_name
@@ -36,7 +36,8 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     anchors = _anchors(_shared_seeds(texts, matching), matching)
-    return stage(_align(stage(_chain(anchors, matching), "chains"), texts, matching), "passages")
+    aligned = _align(stage(_chain(anchors, matching), "chains"), texts, matching)
+    return stage(_outermost(aligned), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -182,6 +183,16 @@ def _align(chained: DataFrame, texts: DataFrame, matching: Matching) -> DataFram
     return map_slices(ready, align, _PASSAGES, by="side_0", slice_bytes=1 << 16)
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within another; of equal ones, the earliest source stays."""
+    widest_first = Window.partitionBy("doc_id").orderBy(
+        "first_word", F.desc("end_word"), "source_id", "n_edits", "source_first_word"
+    )
+    reach = F.max("end_word").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.col("end_word") > F.coalesce(reach, F.lit(0))
+    return passages.withColumn("is_new", is_new).where("is_new").drop("is_new")
+
+
 def _cut(texts: pa.Array, own: pa.Array, lent: pa.Array) -> dict:
     content, offsets = ragged.from_binary(texts)
     starts, _, _ = word_bounds(content, offsets)

@@ -25,15 +25,18 @@ def labelled_samples(docs: DataFrame, max_docs: int = 500, n_random: int = 4000)
     """Rows ``(value, is_random)`` whose labels hold by construction.
 
     Ordinary strings are the words of at most ``max_docs`` documents and ``CODE_WORDS``, joined in
-    the usual styles of identifiers. Random strings are ``n_random`` digests in each usual encoding
-    of keys. An empty corpus, or one of null texts, still gives both classes.
+    the usual styles of identifiers, and fillers of one repeated character. Random strings are
+    ``n_random`` digests in each usual encoding of keys. An empty corpus, or one of null texts,
+    still gives both classes.
     """
     numbers = docs.sparkSession.range(n_random, numPartitions=1)
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]+(?![^\s.,])"), 0)
     corpus = bounded_sample(id_and_text(docs), max_docs).select(plain_words.alias("words"))
     code = numbers.where(F.col("id") < max_docs).select(_shuffled(CODE_WORDS).alias("words"))
     triples = corpus.unionByName(code).select(F.explode(_triples(F.col("words"))).alias("parts"))
-    ordinary = triples.select(F.explode(_identifiers(F.col("parts"))).alias("value"))
+    identifiers = triples.select(F.explode(_identifiers(F.col("parts"))).alias("value"))
+    fillers = numbers.select(F.repeat(F.char(F.col("id") % 128), 40).alias("value"))
+    ordinary = identifiers.unionByName(fillers)
     random = numbers.select(F.explode(_keys(F.col("id").cast("string"))).alias("value"))
     return ordinary.withColumn("is_random", F.lit(False)).unionByName(
         random.withColumn("is_random", F.lit(True))

@@ -50,8 +50,9 @@ def license_phrases(text):
 
 def known_secrets(text):
     text = text or ""
+    assignments = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
     found = {
-        "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12],
+        "assign": [m.span(2) for m in assignments if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
@@ -100,8 +101,9 @@ def near_duplicates(texts, width):
         for shingle in sets[i]:
             holders[shingle].append(i)
     component = {i: i for i in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
-        if component[a] != component[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = {i: low if own == high else own for i, own in component.items()}
     return {

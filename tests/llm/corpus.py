@@ -50,7 +50,8 @@ class Writer:
     def edited(self, words: list[str], n_edits: int) -> list[str]:
         """The words with ``n_edits`` of them replaced by ones that occur nowhere else."""
         places = set(self.random.sample(range(len(words)), n_edits))
-        return [f"z{self.random.getrandbits(40)}" if i in places else x for i, x in enumerate(words)]
+        draw = self.random.getrandbits
+        return [f"z{draw(40)}" if i in places else word for i, word in enumerate(words)]
 
 
 def documents(spark, texts, ids=None, partitions: int = 3, **columns):

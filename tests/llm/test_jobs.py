@@ -94,8 +94,12 @@ def corpus(request, spark, supplied_dir, tmp_path_factory):
         folder = write_tables(tmp_path_factory.mktemp(request.param), *rows)
     documents = pq.read_table(f"{folder}/documents.parquet").to_pydict()
     benchmark = pq.read_table(f"{folder}/benchmark.parquet").to_pydict()
+
+    def run(job) -> list[dict]:
+        return job(spark, folder).toArrow().to_pylist()
+
     with ThreadPoolExecutor(4) as pool:
-        runs = {x: pool.submit(lambda job=x: job(spark, folder).toArrow().to_pylist()) for x in JOBS}
+        runs = {job: pool.submit(run, job) for job in JOBS}
         texts = dict(zip(documents["doc_id"], documents["text"]))
         yield Corpus(texts, list(zip(benchmark["item_id"], benchmark["text"])), runs)
 
@@ -181,7 +185,8 @@ def test_pipeline_leaves_no_copy_benchmark_text_or_secret(corpus, piece_library)
     kept = {row["doc_id"]: corpus.texts[row["doc_id"]] for row in rows}
     assert len(rows) == len(kept) >= len(corpus.texts) // 2
     assert all(row["kept"] for row in brute_force.near_duplicates(kept, 5).values())
-    assert not any(x["contaminated"] for x in brute_force.contamination(kept, corpus.items).values())
+    overlaps = brute_force.contamination(kept, corpus.items).values()
+    assert not any(overlap["contaminated"] for overlap in overlaps)
     for row in rows:
         text = piece_library.decode(row["token_ids"])
         assert brute_force.known_secrets(text) == brute_force.known_secrets("")
