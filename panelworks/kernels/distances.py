@@ -46,12 +46,13 @@ def strips(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[pa.Table,
         yield strip, measure(matrix(strip, "vector"))
 
 
-def with_local_reach(block: pa.Table, k: int) -> pa.Table:
-    """Add ``reach``: a distance within which each point has ``k`` points of its own block."""
-    if block.num_rows < k:
-        return block.append_column("reach", pa.array(np.full(block.num_rows, np.inf)))
-    kth = [np.partition(squares, k - 1)[:, k - 1] for _, squares in strips(block, block)]
-    return block.append_column("reach", pa.array(np.sqrt(np.concatenate(kth)) * (1 + 1e-9)))
+def with_local_reach(block: pa.Table, k: int, max_reach: float) -> pa.Table:
+    """Add ``reach``: up to ``max_reach``, the radius that holds ``k`` points of the same block."""
+    reach = np.full(block.num_rows, max_reach)
+    if block.num_rows >= k:
+        kth = [np.partition(squares, k - 1)[:, k - 1] for _, squares in strips(block, block)]
+        reach = np.minimum(reach, np.sqrt(np.concatenate(kth)) * (1 + 1e-9))
+    return block.append_column("reach", pa.array(reach))
 
 
 def nearest_residents(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:

@@ -38,8 +38,8 @@ NO_CLUSTER = -1
 def _rate_forests(scored: DataFrame, by: Sequence[str]) -> list[dict]:
     """The metrics of both forests' predictions in each group."""
     errors = metrics.regression_metrics(scored, TARGET, "pred_cost", by)
-    calls = metrics.classifier_metrics(metrics.confusion_counts(scored, LABEL, "pred_label", by), by)
-    return as_records(errors.join(calls.drop("n_rows"), list(by)))
+    counts = metrics.confusion_counts(scored, LABEL, "pred_label", by)
+    return as_records(errors.join(metrics.classifier_metrics(counts, by).drop("n_rows"), list(by)))
 
 
 def _training_clusters(study: Study) -> kmeans.KMeansSweep:

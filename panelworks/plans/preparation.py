@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.operators import cleaning, encoding, expansion, selection
+from panelworks.operators import cleaning, encoding, expansion
 from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET, build_features
 from panelworks.operators.matrix import mean_cells, pivot_years
 from panelworks.operators.ordering import preview

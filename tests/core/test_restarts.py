@@ -92,7 +92,8 @@ def test_a_stopped_study_is_finished_by_running_it_again(
         job(spark, awkward_dir, str(tmp_path), **options)
     versions = OutputVersions(spark, str(tmp_path))
     assert versions.current() is None
-    sizes = dict(rows_of(job(spark, awkward_dir, str(tmp_path), **options), "output_name", "n_rows"))
+    manifest = job(spark, awkward_dir, str(tmp_path), **options)
+    sizes = dict(rows_of(manifest, "output_name", "n_rows"))
     is_versioned = job is studies.notebook_study_run
     features = run_definition("feature_table" + "_script" * (not is_versioned), awkward_dir)
     assert len(sizes) == 4 and sizes["dataset_for_models"] == features.num_rows
