@@ -164,9 +164,7 @@ class Model:
         listed["categories"] = tuple(map(tuple, saved.get("categories", ())))
         spec = ModelSpec(**saved | listed)
         _, model_type = _mllib_types(spec)
-        if not description["is_fitted"]:
-            return cls(spec, None)
-        fitted = _with_listed_params(model_type.load(f"{folder}/mllib"))
+        fitted = model_type.load(f"{folder}/mllib") if description["is_fitted"] else None
         return cls(spec, fitted, tuple(description["target_range"]))
 
 
@@ -213,18 +211,7 @@ def _fit_with_mllib(spec: ModelSpec, data: DataFrame, n_rows: int) -> Prediction
     estimator_type, _ = _mllib_types(spec)
     # Remembering each row's node saves sending a deep tree to the tasks for every level.
     estimator = estimator_type(weightCol="weight", cacheNodeIds=spec.is_deep, **params)
-    return _with_listed_params(estimator.fit(examples))
-
-
-def _with_listed_params(fitted: PredictionModel) -> PredictionModel:
-    """Have PySpark list a model's parameters, which it does once, while its trees are hidden.
-
-    It reads every attribute to do so, and wrapping each tree of a forest takes about a second.
-    """
-    fitted.trees = []
-    fitted.explainParams()
-    del fitted.trees
-    return fitted
+    return estimator.fit(examples)
 
 
 def _nominal(name: str, n_values: int) -> Column:
@@ -238,12 +225,30 @@ def _assemble(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     return VectorAssembler(inputCols=list(spec.features), outputCol="features").transform(rows)
 
 
+# PySpark reads all attributes of a new model but its plain properties, and so wraps every tree of a
+# forest: thousands of calls into the JVM for each fit. These models wrap their trees on demand.
+class _ForestClassifier(RandomForestClassifier):
+    class Fitted(RandomForestClassificationModel):
+        trees = property(RandomForestClassificationModel.trees.func)
+
+    def _create_model(self, java_model) -> Fitted:
+        return self.Fitted(java_model)
+
+
+class _ForestRegressor(RandomForestRegressor):
+    class Fitted(RandomForestRegressionModel):
+        trees = property(RandomForestRegressionModel.trees.func)
+
+    def _create_model(self, java_model) -> Fitted:
+        return self.Fitted(java_model)
+
+
 def _mllib_types(spec: ModelSpec) -> tuple[type, type]:
     """The MLlib estimator for a spec, and the type of its models."""
     if spec.classes and spec.n_trees > 1:
-        return RandomForestClassifier, RandomForestClassificationModel
+        return _ForestClassifier, RandomForestClassificationModel
     if spec.classes:
         return DecisionTreeClassifier, DecisionTreeClassificationModel
     if spec.n_trees > 1:
-        return RandomForestRegressor, RandomForestRegressionModel
+        return _ForestRegressor, RandomForestRegressionModel
     return DecisionTreeRegressor, DecisionTreeRegressionModel
