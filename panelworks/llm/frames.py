@@ -114,7 +114,11 @@ def _run(kernel, columns, sized_by, layout, slice_bytes) -> Iterator[pa.RecordBa
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the enclosed actions as soon as each has finished."""
+    """Have Spark free the shuffle files of the enclosed actions as soon as each has finished.
+
+    The setting is the session's. A query that another thread starts meanwhile is cleaned up too,
+    and computes its shuffles again if it is run twice.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

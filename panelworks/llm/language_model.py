@@ -63,7 +63,7 @@ def fit_language_model(
     """Learn from every token of ``docs``; repeated rows count each time and null texts as empty.
 
     Each iteration sums the expected counts of all partitions. Only the model, ``n_symbols`` by
-    ``n_states`` numbers, reaches the driver. An empty table gives a model that knows no word.
+    ``n_states`` numbers, is collected. An empty table gives a model that knows no word.
     """
     if not FIRST_WORD_SYMBOL <= n_symbols <= MAX_SYMBOLS:
         raise ValueError(f"n_symbols must be between {FIRST_WORD_SYMBOL} and {MAX_SYMBOLS}")

@@ -7,6 +7,12 @@ import sentencepiece
 from panelworks.llm.piece_model import DEFAULT_MODEL, load_piece_model
 
 
+@pytest.fixture(scope="session")
+def spark(spark):
+    """A session of their own, as the operators switch shuffle clean-up on while they work."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def piece_model():
     return load_piece_model()
