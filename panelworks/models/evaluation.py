@@ -99,8 +99,8 @@ def bias_variance(
         scored = model.score(test).select("case", spec.target, spec.prediction)
         return materialize(scored.toDF("case", *names))
 
-    rounds = Resamples.draw(spec, train, replicates).refit(predict).values()
-    predictions = union_all(rounds or [predict(Model(spec, None))])
+    refits = Resamples.draw(spec, train, replicates).refit(predict).values()
+    predictions = union_all(refits or [predict(Model(spec, None))])
     if spec.classes:
         parts = error_rate_decomposition(predictions, (), ["case"])
     else:
