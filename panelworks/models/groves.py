@@ -18,7 +18,6 @@ from panelworks.operators.skew import union_all
 from panelworks.workspace import concurrently, materialize
 
 GROVE_TREES = 5
-CONCURRENT_GROVES = 4
 
 
 def score_by_groves(
@@ -34,7 +33,7 @@ def score_by_groves(
         return materialize(model.score(rows).select(*key, *outcomes, share)), model.greatest_depth()
 
     steps = [partial(score_grove, x) for x in np.array_split(np.arange(spec.n_trees), n_groves)]
-    groves, depths = zip(*concurrently(rows.sparkSession, *steps, limit=CONCURRENT_GROVES))
+    groves, depths = zip(*concurrently(rows.sparkSession, *steps))
 
     def mean(name: str) -> Column:
         # Summed in sorted order, so that rows with equal features get exactly equal means.
