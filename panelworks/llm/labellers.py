@@ -33,6 +33,9 @@ CONTEMPT = """
     garbage clown fool freak creep
 """.split()
 
+# Even a short text has some word this often.
+_CHANCE_REPEATS = 3
+
 _PLAIN_WORD = r"^\pP?\pL[\pL\pM'’-]*\pP?[\"')”]?$"
 _PUNCTUATION = "!\"#$%&'()*,.:;<>?[]|"
 
@@ -71,7 +74,7 @@ def measure(texts: pa.Array, abusive_words: Sequence[str] = ()) -> Surface:
     measures = {
         "function_words": count(among(FUNCTION_WORDS, words.vocabulary)) * per_word,
         "plain_words": count(pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)) * per_word,
-        "commonest_word": (commonest - 1).clip(0) * per_word,
+        "commonest_word": (commonest - _CHANCE_REPEATS).clip(0) * per_word,
         "variety": np.bincount(rows, minlength=len(texts)) * per_word**0.8,
         "repeated_words": signals.repeated_words(words) * per_word,
         "repeated_lines": signals.duplicate_lines(texts) / n_lines,
@@ -100,16 +103,18 @@ class Labeller(NamedTuple):
         return (flawed.astype(np.int8) - sound) * (surface.n_words >= self.min_words)
 
 
+# Only signs of prose vote for a text. The absence of one kind of junk says nothing of the others.
 JUNK = (
     Labeller("function_words", flawed=(0, 0.02), sound=(0.1, 0.7), min_words=30),
     Labeller("plain_words", flawed=(0, 0.6), sound=(0.85, 1)),
-    Labeller("commonest_word", flawed=(0.25, 1), sound=(0, 0.12), min_words=20),
+    Labeller("commonest_word", flawed=(0.25, 1), min_words=20),
     Labeller("variety", flawed=(0, 0.8), min_words=20),
     Labeller("repeated_words", flawed=(0.5, 1), min_words=10),
     Labeller("repeated_words", flawed=(0.7, 1), min_words=10),
     Labeller("repeated_words", flawed=(0.85, 1), min_words=10),
     Labeller("repeated_lines", flawed=(0.4, 1), min_words=10),
     Labeller("symbols", flawed=(0.04, 1), min_words=2),
+    Labeller("symbols", flawed=(0.15, 1), min_words=2),
     Labeller("capitals", flawed=(0.35, 1), min_words=8),
     Labeller("exclamations", flawed=(0.5, math.inf), min_words=4),
     Labeller("digits", flawed=(0.3, 1), min_words=20),

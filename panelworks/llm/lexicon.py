@@ -14,7 +14,7 @@ def mine_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     flag: str = "toxic",
-    max_labelled_docs: int = 10_000,
+    max_labelled_docs: int = 20_000,
     max_words: int = 5_000,
     min_share: float = 0.6,
     min_evidence: float = 9.0,

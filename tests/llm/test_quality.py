@@ -20,6 +20,7 @@ def planted(spark, seed: int, n_each: int):
         "symbols": lambda words: " ".join(f"{word}###" for word in words),
         "shouting": lambda words: " ".join(f"{word}!!" for word in words).upper(),
         "stutter": lambda words: " ".join(words[:1] * len(words)),
+        "loop": lambda words: " ".join(words[:15] * (len(words) // 15)),
         "table": lambda words: " | ".join(str(len(word) ** 5 + i) for i, word in enumerate(words)),
         "abuse": lambda words: " ".join(writer.random.sample(words + 2 * SLURS, len(words) + 8)),
     }
