@@ -5,31 +5,31 @@ votes into probabilities, and these train a linear scorer on hashed features. Th
 the words, so it can learn signs of a flaw that no heuristic names.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelworks.llm import frames
-from panelworks.llm.kernels import ragged
+from panelworks.llm.kernels import logistic
+from panelworks.llm.kernels.logistic import SparseRows
 from panelworks.llm.kernels.words import hash_strings
 from panelworks.llm.label_model import LabelModel, fit_label_model
 from panelworks.llm.labellers import ABUSE, JUNK, Labeller, Surface, measure
-from panelworks.workspace import concurrently
 
 Flaws = Mapping[str, Sequence[Labeller]]
 
 FLAWS: Flaws = {"junk": JUNK, "abuse": ABUSE}
-N_FEATURES = 1 << 16
-TRAINING_DOCS_PER_TASK = 2000
+
+# The features: a constant, then the bands of the measures, then the buckets of the words.
+BANDS_PER_MEASURE, FIRST_WORD_FEATURE, N_FEATURES = 40, 1 << 10, 1 << 15
+
+# Text in one shard of the training sample.
+SHARD_BYTES = 6 * 1024 * 1024
 
 
 class Scorer(NamedTuple):
@@ -37,7 +37,6 @@ class Scorer(NamedTuple):
 
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
 
 class QualityClassifier(NamedTuple):
@@ -50,30 +49,39 @@ def fit_quality_classifier(
     abusive_words: Sequence[str] = (),
     flaws: Flaws = FLAWS,
     max_training_docs: int = 10_000,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> QualityClassifier:
     """A scorer for each flaw. ``abusive_words`` extend the labellers' English word lists.
 
     Accuracies are estimated from the votes on all documents; what is collected is a count per
-    pattern of votes. The scorers are fitted on at most ``max_training_docs`` documents, with an L2
-    ``penalty``. Without any votes, as for an empty table, a scorer finds no flaw.
+    pattern of votes. The scorers are fitted on at most ``max_training_docs`` documents: on each
+    shard of them with an L2 ``penalty``, and the weights are averaged (Mann et al. 2009). Without
+    any votes, as for an empty table, a scorer gives one half and rejects nothing.
     """
     texts = frames.id_and_text(docs)
     label_models = _fit_label_models(texts, flaws, abusive_words)
 
-    def examples(texts: pa.Array) -> dict:
-        surface = measure(texts, abusive_words)
-        beliefs = {x: label_models[x].posterior(_votes(surface, flaws[x])) for x in flaws}
-        return beliefs | {"features": _as_vectors(*_features(surface))}
+    def fit_shard(shard: pa.Table) -> dict:
+        surface = measure(shard["text"].combine_chunks(), abusive_words)
+        features, weights = _features(surface), {"feature": np.arange(N_FEATURES)}
+        for name, labellers in flaws.items():
+            votes = _votes(surface, labellers)
+            beliefs = label_models[name].posterior(votes)
+            weights[name] = logistic.fit(features, beliefs, votes.any(axis=1), penalty)
+        return weights
+
+    sample = frames.stage(frames.bounded_sample(texts, max_training_docs), "sample")
+    n_bytes = sample.select(F.sum(F.octet_length("text"))).first()[0] or 1
+    shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(n_bytes / SHARD_BYTES)))
+    schema = "feature long" + "".join(f", {name} double" for name in flaws)
+    fitted = frames.map_groups(sample.withColumn("shard", shard), ["shard"], fit_shard, schema)
+    means = fitted.groupBy("feature").agg(*[F.avg(name).alias(name) for name in flaws]).toArrow()
+
+    def scorer(name: str) -> Scorer:
+        weights = np.bincount(means["feature"].to_numpy(), means[name].to_numpy(), N_FEATURES)
+        return Scorer(label_models[name], weights)
 
-    schema = T.StructType([T.StructField(name, T.DoubleType()) for name in flaws])
-    sample = frames.bounded_sample(texts, max_training_docs).select("text")
-    sample = sample.repartition(-(-max_training_docs // TRAINING_DOCS_PER_TASK))
-    training = frames.map_slices(sample, examples, schema.add("features", VectorUDT()))
-    training = frames.stage(training, "examples")
-    fits = [partial(_fit_linear, training, name, penalty) for name in flaws]
-    fitted = zip(flaws, concurrently(docs.sparkSession, *fits))
-    return QualityClassifier({x: Scorer(label_models[x], *fit) for x, fit in fitted}, abusive_words)
+    return QualityClassifier({name: scorer(name) for name in flaws}, abusive_words)
 
 
 def classify_quality(
@@ -88,13 +96,11 @@ def classify_quality(
 
     def score(texts: pa.Array) -> dict:
         surface = measure(texts, classifier.abusive_words)
-        buckets, values, offsets = _features(surface)
-
-        def probability(scorer: Scorer) -> np.ndarray:
-            margin = ragged.sums(scorer.weights[buckets] * values, offsets) + scorer.intercept
-            return (1 + np.tanh(margin / 2)) / 2
-
-        scores = {f"{name}_score": probability(x) for name, x in classifier.scorers.items()}
+        features = _features(surface)
+        scores = {
+            f"{name}_score": logistic.probabilities(features, scorer.weights)
+            for name, scorer in classifier.scorers.items()
+        }
         sound = np.all([flaw <= threshold for flaw in scores.values()], axis=0)
         return scores | {"kept": sound & (surface.n_words > 0)}
 
@@ -130,48 +136,15 @@ def _fit_label_models(
     return {name: fit(name) for name in flaws}
 
 
-def _fit_linear(training: DataFrame, flaw: str, penalty: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: a text is in both classes, weighted by its posterior."""
-    voted = training.where(F.col(flaw) != 0.5)
-    n_texts = voted.count()
-    if not n_texts:
-        return np.zeros(N_FEATURES), -np.inf
-    belief = F.least(F.greatest(flaw, F.lit(1e-6)), F.lit(1 - 1e-6))
-    classes = F.posexplode(F.array(1 - belief, belief)).alias("label", "weight")
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty / n_texts, standardization=False, maxIter=50, tol=1e-4
+def _features(surface: Surface) -> SparseRows:
+    """A text's hashed distinct words, together of unit length, and each measure's half-octave."""
+    n_texts, measured = len(surface.n_words), np.column_stack(list(surface.measures.values()))
+    bands = np.minimum(2 * np.log2(1024 * measured + 1), BANDS_PER_MEASURE - 1).astype(np.int64)
+    flags = np.pad(1 + bands + BANDS_PER_MEASURE * np.arange(bands.shape[1]), ((0, 0), (1, 0)))
+    buckets = hash_strings(surface.vocabulary) % (N_FEATURES - FIRST_WORD_FEATURE)
+    return SparseRows(
+        np.append(np.repeat(np.arange(n_texts), flags.shape[1]), surface.rows),
+        np.append(flags, FIRST_WORD_FEATURE + buckets.astype(np.int64)[surface.entries]),
+        np.append(np.ones(flags.size), np.bincount(surface.rows)[surface.rows] ** -0.5),
+        (n_texts, N_FEATURES),
     )
-    model = estimator.fit(voted.select("features", classes))
-    return model.coefficients.toArray(), model.intercept
-
-
-def _features(surface: Surface) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's ascending buckets, their values, and the offsets of the texts.
-
-    The features are the distinct words, scaled to unit length together, and for each measure the
-    half-octave that it falls in.
-    """
-    n_texts = len(surface.n_words)
-    rows, hashes = [surface.rows], [hash_strings(surface.vocabulary)[surface.entries]]
-    values = [np.bincount(surface.rows, minlength=n_texts)[surface.rows] ** -0.5]
-    for name, measured in surface.measures.items():
-        band = pa.array(np.floor(2 * np.log2(measured + 2**-10)).astype(int)).cast(pa.string())
-        rows.append(np.arange(n_texts))
-        hashes.append(hash_strings(pc.binary_join_element_wise(name, band, " ")))
-        values.append(np.ones(n_texts))
-    buckets = (np.concatenate(hashes) % N_FEATURES).astype(np.int64)
-    cells, cell = np.unique(np.concatenate(rows) * N_FEATURES + buckets, return_inverse=True)
-    offsets = np.searchsorted(cells, np.arange(n_texts + 1) * N_FEATURES)
-    return cells % N_FEATURES, np.bincount(cell, np.concatenate(values)), offsets
-
-
-def _as_vectors(buckets: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
-    """The rows in the storage form of MLlib's sparse vectors."""
-    n_rows = len(offsets) - 1
-    parts = {
-        "type": np.zeros(n_rows, np.int8),
-        "size": np.full(n_rows, N_FEATURES, np.int32),
-        "indices": ragged.as_lists(buckets.astype(np.int32), offsets),
-        "values": ragged.as_lists(values, offsets),
-    }
-    return pa.StructArray.from_arrays(list(parts.values()), list(parts))

@@ -18,7 +18,7 @@ from tests.compare import rows_of
 from tests.llm.corpus import Writer, documents
 
 NO_EVIDENCE = secret_scan.RandomnessModel(np.zeros((secret_scan.N_CODES,) * 2))
-LENIENT = QualityClassifier({"junk": Scorer(None, np.zeros(N_FEATURES), -1.0)}, ())
+LENIENT = QualityClassifier({"junk": Scorer(None, np.zeros(N_FEATURES))}, ())
 
 OPERATORS = {
     "licenses": lambda docs, _: licenses.scan_licenses(docs),
