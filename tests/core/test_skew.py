@@ -34,7 +34,8 @@ def test_no_window_spans_much_more_than_a_task_may_hold(skewed):
         return windows.look_around(rows, size)
 
     sizes = ordering.in_order(skewed, ["g"], ["x", "id"], measure)
-    assert sizes.agg(F.max("size")).first()[0] < 2 * skew.task_rows(skewed)
+    limit = skew.task_rows(skewed.sparkSession, skewed.count())
+    assert sizes.agg(F.max("size")).first()[0] < 2 * limit
 
 
 @pytest.mark.parametrize("group", [["g"], []])
