@@ -37,13 +37,20 @@ def mutual_squares(points: np.ndarray) -> np.ndarray:
     return _measurer(points)(points)
 
 
-def strips(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A few visitors at a time, with their squared distances to all residents."""
-    targets = matrix(residents, "vector")
+def square_strips(points: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few of the points at a time, with their squared distances to all targets."""
     measure, height = _measurer(targets), max(1, _STRIP_CELLS // len(targets))
-    for start in range(0, visitors.num_rows, height):
-        strip = visitors.slice(start, height)
-        yield strip, measure(matrix(strip, "vector"))
+    for start in range(0, len(points), height):
+        strip = slice(start, start + height)
+        yield strip, measure(points[strip])
+
+
+def strips(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The ``square_strips`` of a tile, with the visitors' rows; none if either side is empty."""
+    if visitors.num_rows and residents.num_rows:
+        points, targets = matrix(visitors, "vector"), matrix(residents, "vector")
+        for strip, squares in square_strips(points, targets):
+            yield visitors[strip], squares
 
 
 def with_local_reach(block: pa.Table, k: int, max_reach: float) -> pa.Table:

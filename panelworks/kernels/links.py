@@ -43,10 +43,9 @@ def with_patches(block: pa.Table, radii: np.ndarray) -> pa.Table:
 
 def touching_patches(visitors: pa.Table, residents: pa.Table, radii: np.ndarray) -> pa.Table:
     """An edge for each two patches that have core points within their setting's radius."""
-    of_residents = matrix(residents, "patch")
     edges = [np.empty((0, 2), dtype=np.int64)]
     for strip, squares in strips(visitors.sort_by("point"), residents):
-        of_visitors = matrix(strip, "patch")
+        of_visitors, of_residents = matrix(strip, "patch"), matrix(residents, "patch")
         within = {radius: _as_bits(squares <= radius**2) for radius in set(radii)}
         for setting, radius in enumerate(radii):
             left, reached = _any_per_patch(within[radius], of_visitors[:, setting])

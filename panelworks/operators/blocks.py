@@ -1,9 +1,10 @@
 """A distance join that never lists pairs of points.
 
 Equal points are merged into one weighted point, so a pile of copies costs as much as one point.
-The distinct points are sorted along a space-filling curve and cut into blocks of equal size. A
-point is sent only to the blocks whose bounding box lies within its reach, and a task answers a
-bounded number of such visits to one block with a few rows per visitor.
+Each distinct point joins the cell of its nearest pivot, and a cell is cut into blocks along a
+space-filling curve. A point is sent only to the cells within its reach, judged in all dimensions,
+and there only to the blocks whose bounding box is within reach too. A task answers a bounded
+number of such visits to one block with a few rows per visitor.
 """
 
 import math
@@ -11,22 +12,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelworks import settings
+from panelworks.functions import draws
+from panelworks.kernels.arrays import matrix
+from panelworks.kernels.cells import AXES, POSITION, Cells, fit_cells, single_cell
 from panelworks.operators.ordering import with_rank
-from panelworks.operators.pca import fit_pca
 from panelworks.operators.skew import attach
-from panelworks.workspace import materialize, size_of
+from panelworks.workspace import columns_of, materialize, size_of
 
-# Boxes are drawn on this many leading principal axes. Projecting never lengthens a distance, so a
-# box that is out of reach there holds no neighbour.
-_AXES = 4
-_POSITION, _LOW, _HIGH = ([f"{name}_{n}" for n in range(_AXES)] for name in ("at", "low", "high"))
-_CURVE_BITS = 15
+_LOW, _HIGH = ([f"{name}_{axis}" for axis in range(AXES)] for name in ("low", "high"))
 
-# Boxes are nested this many to a parent, and a task takes the visitors from this many blocks.
+# Pivots are fitted on a sample of about this many points each. They only steer the search.
+MAX_CELLS = 1024
+SAMPLE_PER_CELL = 64
+
+# Boxes are nested this many to a parent, and a task takes this many blocks' worth of visitors.
 FAN_OUT = 16
 
 # Covers the rounding errors of projected positions.
@@ -39,11 +42,13 @@ TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 class PointBlocks:
     """Distinct points in blocks.
 
-    ``points`` has ``point`` (from 0), ``block``, ``weight``, ``vector`` and its projected
-    position. ``box_levels`` has the bounding boxes, from the widest level down to the blocks.
+    ``points`` has the numbers ``point`` and ``block``, ``weight``, ``vector`` and its projected
+    position. ``box_levels`` has the bounding boxes, from the widest level down to the blocks. A
+    cell's n-th point, block or box has the number ``n * n_cells + cell``.
     """
 
     points: DataFrame
+    cells: Cells
     box_levels: list[DataFrame]
 
     @property
@@ -52,38 +57,54 @@ class PointBlocks:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add to each of the original rows the ``point`` that stands for its vector."""
-        return attach(rows, self.points.select("vector", "point"), ["vector"])
+        return attach(rows, columns_of(self.points, "vector", "point"), ["vector"])
 
     def route(self, visitors: DataFrame, max_stretch: float = 1.0) -> DataFrame:
-        """One row per visitor and ``host`` block whose box lies within the visitor's ``reach``.
+        """One row per visitor and ``host`` block that may have a point within its ``reach``.
 
-        ``stretch`` is the distance to the box as a share of the reach. A ``max_stretch`` below 1
-        skips the blocks at the rim.
+        ``stretch`` is the least distance to the block as a share of the reach. A ``max_stretch``
+        below 1 skips the blocks at the rim.
         """
-        routed = visitors.withColumns({"host": F.lit(0).cast("long"), "stretch": F.lit(0.0)})
-        first_child = F.col("host") * FAN_OUT
-        children = F.explode(F.sequence(first_child, first_child + FAN_OUT - 1))
+        cells, n_cells, host = self.cells, len(self.cells.pivots), F.col("host")
+        reach = F.col("reach") + _BOX_MARGIN
+        searched = reach * max_stretch if max_stretch else F.lit(0.0)
+
+        @F.arrow_udf("array<struct<host: long, gap: double>>")
+        def cells_in_reach(vectors: pa.Array, reach: pa.Array) -> pa.Array:
+            return cells.within_reach(vectors, reach)
+
+        routed = visitors.select("*", F.inline(cells_in_reach("vector", searched)))
+        first_child = (host - host % n_cells) * FAN_OUT + host % n_cells
+        children = F.sequence(first_child, first_child + (FAN_OUT - 1) * n_cells, F.lit(n_cells))
         for boxes in self.box_levels:
             routed = (
-                attach(routed.withColumn("host", children), boxes, ["host"])
-                .withColumn("stretch", _gap_to_box() / (F.col("reach") + _BOX_MARGIN))
-                .where(F.col("stretch") <= max_stretch)
+                attach(routed.withColumn("host", F.explode(children)), boxes, ["host"])
+                .withColumn("gap", F.greatest("gap", _gap_to_box()))
+                .where(F.col("gap") <= searched)
                 .drop(*_LOW, *_HIGH)
             )
-        return routed.withColumn("lane", F.floor(F.col("block") / FAN_OUT)).drop(*_POSITION)
+        return routed.withColumn("stretch", F.col("gap") / reach).drop("gap", *POSITION)
 
     def meet(
         self, visits: DataFrame, residents: DataFrame, kernel: TileKernel, schema: str
     ) -> DataFrame:
-        """Run ``kernel(visitors, residents)`` for each block and each ``lane`` that visits it."""
-        hosts = residents.withColumnRenamed("block", "host")
-        if len(self.box_levels) > 1:
-            hosts = hosts.join(visits.select("host", "lane").distinct(), "host")
-        else:
-            # So few blocks make just one lane.
-            hosts = hosts.withColumn("lane", F.lit(0).cast("long"))
+        """Run ``kernel(visitors, residents)`` for each block, in as many lanes as its visits fill.
+
+        Either side of a tile may be empty.
+        """
+        sides = visits, residents.withColumnRenamed("block", "host")
+        lane_visits, n_lanes = FAN_OUT * settings.BLOCK_POINTS.get(visits.sparkSession), F.lit(1)
+        if self.n_points > lane_visits:
+            needed = F.ceil(F.count("*") / lane_visits).alias("n_lanes")
+            lanes, n_lanes = materialize(visits.groupBy("host").agg(needed)), F.col("n_lanes")
+            sides = [attach(side, lanes, ["host"]) for side in sides]
+        own_lane = F.pmod(F.xxhash64("point"), n_lanes)
+        every_lane = F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1))
         # Both sides stem from one table; fresh aliases keep their columns apart.
-        left, right = (side.toDF(*side.columns).groupBy("host", "lane") for side in (visits, hosts))
+        left, right = (
+            side.toDF(*side.columns).withColumn("lane", lane).groupBy("host", "lane")
+            for side, lane in zip(sides, (own_lane, every_lane))
+        )
         return left.cogroup(right).applyInArrow(kernel, schema)
 
 
@@ -93,51 +114,48 @@ def distinct_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
-    """Arrange the vectors of ``rows`` in compact blocks of bounded size."""
-    points = distinct_points(rows)
-    n_points = size_of(points).rows
-    n_blocks = math.ceil(n_points / settings.BLOCK_POINTS.get(rows.sparkSession))
-    if n_blocks > 1:
-        points = materialize(points.withColumns(dict(zip(_POSITION, _project(points, dimensions)))))
-        points = points.withColumn("curve", _curve(points))
-    else:
-        points = points.withColumns(dict.fromkeys([*_POSITION, "curve"], F.lit(0.0)))
-
-    point = F.col("rank") - 1
-    block = F.floor(point / math.ceil(n_points / n_blocks if n_blocks else 1))
-    points = materialize(
-        with_rank(points, [], ["curve", "vector"], "rank").select(
-            point.alias("point"), block.alias("block"), "weight", "vector", *_POSITION
-        )
+    """Arrange the vectors of ``rows`` in compact blocks, at most half over the usual size."""
+    points, block_points = distinct_points(rows), settings.BLOCK_POINTS.get(rows.sparkSession)
+    cells = _cells(points, dimensions, math.ceil(size_of(points).rows / block_points))
+    n_cells = len(cells.pivots)
+
+    @F.arrow_udf("cell long, curve long, " + ", ".join(f"{name} double" for name in POSITION))
+    def place(vectors: pa.Array) -> pa.Array:
+        return cells.place(vectors)
+
+    placed = points.select("*", F.inline(F.array(place("vector"))))
+    before, cell, cell_size = F.col("rank") - 1, F.col("cell"), F.col("cell_size")
+    n_blocks = F.greatest(F.round(cell_size / block_points), F.lit(1))
+    numbered = with_rank(placed, ["cell"], ["curve", "vector"], "rank", "cell_size").select(
+        (before * n_cells + cell).alias("point"),
+        (F.floor(before * n_blocks / cell_size) * n_cells + cell).alias("block"),
+        "weight",
+        "vector",
+        *POSITION,
     )
-    levels = []
-    boxes = points.select("block", *_POSITION, *_POSITION).toDF("host", *_LOW, *_HIGH)
-    while n_blocks > 1:
+    extent = Observation()
+    points = materialize(numbered.observe(extent, F.max("block").alias("last_block")))
+    most_blocks = (extent.get["last_block"] or 0) // n_cells + 1
+    return PointBlocks(points, cells, _box_levels(points, n_cells, most_blocks))
+
+
+def _cells(points: DataFrame, dimensions: int, n_blocks: int) -> Cells:
+    n_cells = min(n_blocks, MAX_CELLS)
+    if n_cells <= 1:
+        return single_cell(dimensions)
+    share = n_cells * SAMPLE_PER_CELL / size_of(points).rows
+    sample = points.select("vector").where(draws.uniform(0, "pivots", "vector") < share)
+    return fit_cells(matrix(sample.toArrow(), "vector"), n_cells)
+
+
+def _box_levels(points: DataFrame, n_cells: int, most_in_cell: int) -> list[DataFrame]:
+    levels, host = [], F.col("host")
+    parent = F.floor(host / (n_cells * FAN_OUT)) * n_cells + host % n_cells
+    boxes = points.select("block", *POSITION, *POSITION).toDF("host", *_LOW, *_HIGH)
+    while most_in_cell > 1:
         levels.insert(0, materialize(_enclose(boxes)))
-        boxes = levels[0].withColumn("host", F.floor(F.col("host") / FAN_OUT))
-        n_blocks = math.ceil(n_blocks / FAN_OUT)
-    return PointBlocks(points, levels)
-
-
-def _project(points: DataFrame, dimensions: int) -> list[Column]:
-    if dimensions > _AXES:
-        return fit_pca(points, dimensions, _AXES).scores()
-    return [F.col("vector")[axis] if axis < dimensions else F.lit(0.0) for axis in range(_AXES)]
-
-
-def _curve(points: DataFrame) -> Column:
-    """A point's place on a Z-order curve through the cube that holds nearly all points."""
-    axes = [F.col(name) for name in _POSITION]
-    spans = points.agg(*[F.percentile_approx(axis, [0.001, 0.999]) for axis in axes]).first()
-    last = 2**_CURVE_BITS - 1
-    step = (max(high - low for low, high in spans) or 1.0) / last
-    cells = [
-        F.floor(F.least(F.greatest((axis - low) / step, F.lit(0)), F.lit(last)))
-        for axis, (low, _) in zip(axes, spans)
-    ]
-    # Reading binary digits in base 16 spaces them four bits apart, ready to be interleaved.
-    spaced = [F.conv(F.bin(cell), 2**_AXES, 10).cast("long") for cell in cells]
-    return sum(F.shiftleft(bits, _AXES - 1 - axis) for axis, bits in enumerate(spaced))
+        boxes, most_in_cell = levels[0].withColumn("host", parent), -(-most_in_cell // FAN_OUT)
+    return levels
 
 
 def _enclose(boxes: DataFrame) -> DataFrame:
@@ -147,6 +165,6 @@ def _enclose(boxes: DataFrame) -> DataFrame:
 
 
 def _gap_to_box() -> Column:
-    sides = zip(_POSITION, _LOW, _HIGH)
+    sides = zip(POSITION, _LOW, _HIGH)
     squares = [f"pow(greatest({low} - {at}, {at} - {high}, 0), 2)" for at, low, high in sides]
     return F.sqrt(F.expr(" + ".join(squares)))

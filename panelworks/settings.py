@@ -22,7 +22,7 @@ TASK_ROWS = Setting("spark.panelworks.taskRows", 50_000)
 # The largest lookup table that is broadcast; larger ones go through a salted shuffle join.
 BROADCAST_BYTES = Setting("spark.panelworks.broadcastBytes", 64 * 1024 * 1024)
 
-# Points per block in distance computations. A task compares a few blocks at a time.
+# The usual points per block in distance computations. A task compares a few blocks at a time.
 BLOCK_POINTS = Setting("spark.panelworks.blockPoints", 1024)
 
 # The parts into which a new incremental table is cut. A batch reads only those that it touches.

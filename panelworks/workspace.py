@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,6 +95,13 @@ def size_of(stored: DataFrame) -> Size:
     return _sizes[stored]
 
 
+def columns_of(stored: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns of a stored table. They count as stored, and as large as the whole of it."""
+    chosen = stored.select(*columns)
+    _sizes[chosen] = size_of(stored)
+    return chosen
+
+
 def _width_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the approximate number of bytes that a value takes in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

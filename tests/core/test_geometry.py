@@ -1,8 +1,12 @@
 """Blocked distance computations against brute force, with blocks of only a few points."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelworks import settings
+from panelworks.kernels.arrays import lists
+from panelworks.kernels.cells import fit_cells
 from panelworks.operators import kmeans, neighbours, silhouette, validity
 from panelworks.operators.blocks import build_blocks, distinct_points
 from panelworks.operators.components import connected_components
@@ -54,6 +58,53 @@ def test_points_visit_only_the_blocks_near_them(cramped):
     assert visits.count() < 0.03 * 1600 * 200
 
 
+def test_no_point_of_a_cell_is_nearer_than_the_gap_to_it(points):
+    cells, apart = fit_cells(points, 20), brute_force.distances(points)
+    homes = cells.place(lists(points)).field("cell").to_numpy()
+    reached = cells.within_reach(lists(points), pa.array(np.full(len(points), np.inf)))
+    gaps = reached.flatten().field("gap").to_numpy().reshape(len(points), -1)
+    assert (gaps[:, homes] <= apart).all() and (gaps > 0).mean() > 0.8
+
+
+def with_block_points(spark, block_points: int):
+    session = spark.newSession()
+    session.conf.set(settings.BLOCK_POINTS.key, block_points)
+    return session
+
+
+def test_the_share_of_pairs_compared_falls_as_points_in_many_dimensions_grow(spark):
+    session, chance = with_block_points(spark, 50), np.random.default_rng(7)
+    regimes = 3 * chance.normal(size=(200, 40))
+
+    def share_compared(count: int) -> float:
+        points = regimes[chance.integers(200, size=count)] + 0.3 * chance.normal(size=(count, 40))
+        blocks = build_blocks(table_of(session, points), 40)
+        sizes = blocks.points.selectExpr("block AS host").groupBy("host").count()
+        visits = blocks.route(blocks.points.selectExpr("*", "3D AS reach"))
+        return visits.join(sizes, "host").selectExpr("sum(count)").first()[0] / count**2
+
+    assert share_compared(8000) < min(0.1, share_compared(1000) / 2)
+
+
+def test_cells_of_many_blocks_are_searched_through_nested_boxes(spark, monkeypatch):
+    monkeypatch.setattr("panelworks.operators.blocks.MAX_CELLS", 3)
+    points = np.random.default_rng(8).normal(size=(600, 5))
+    blocks = build_blocks(table_of(with_block_points(spark, 6), points), 5)
+    assert len(blocks.box_levels) == 2
+    assert blocks.points.groupBy("block").count().where("count > 9").isEmpty()
+    found = [distance for (distance,) in rows_of(neighbours.nearest_points(blocks, 3), "distance")]
+    expected = np.sort(np.sort(brute_force.distances(points))[:, :3], axis=None)
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
+
+
+def test_a_block_without_core_points_can_be_visited(spark):
+    points = np.r_[np.arange(8) / 100, 1.065 + 0.9 * np.arange(24)][:, None]
+    setting = Density(1.0, 6)
+    clusters = dbscan(table_of(with_block_points(spark, 1), points), "id", 1, [setting])
+    expected = zip(range(32), *brute_force.dbscan(brute_force.distances(points), *setting))
+    assert rows_of(clusters.labels(setting)) == list(expected)
+
+
 def test_density_clusters_equal_a_sequential_scan(cramped, points):
     grid = [Density(1.0, 3), Density(2.0, 5), Density(2.6, 9), Density(0.1, 1), Density(99, 300)]
     members = dbscan(table_of(cramped, points), "id", 6, grid).members
