@@ -5,6 +5,7 @@ A match is a run of equal words: ``(start, source_start, length)``.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ class Matching(NamedTuple):
     It has ``min_words`` words or more, at most ``max_edit_percent`` edits per hundred words, and
     no more than ``max_gap_edits`` between two seeds. One of every ``window`` consecutive runs of
     ``seed_words`` words is a seed. A chain pays ``gap_cost`` for each word it skips in either text.
+    Beyond its outer seeds, at least half of a passage's words are equal, the outermost among them,
+    so that a shorter repeat is not padded to length with the unrelated words around it.
     """
 
     min_words: int = 40
@@ -30,6 +33,20 @@ class Matching(NamedTuple):
     max_gap_edits: int = 12
     gap_cost: float = 0.1
 
+    def intact_runs(self, width: int) -> int:
+        """The fewest runs of ``width`` words that a passage keeps; an edit spoils ``width``."""
+        lengths = range(self.min_words, self.min_words + 100)
+        return min(n - width + 1 - width * (n * self.max_edit_percent // 100) for n in lengths)
+
+    def dense(self) -> "Matching":
+        """The same with a seed at every word, short enough that no allowed edits spoil them all."""
+        widths = (k for k in range(1, self.seed_words + 1) if self.intact_runs(k) > 0)
+        return self._replace(seed_words=max(widths, default=1), window=1)
+
+    def min_seeds(self) -> int:
+        """The number of shared seeds that makes two texts worth aligning."""
+        return 2 if self.window > 1 else max(self.intact_runs(self.seed_words), 1)
+
 
 class Passage(NamedTuple):
     first_word: int
@@ -58,6 +75,13 @@ def seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.
     return places, kmers[places], np.ma.array(contexts, mask=room[places] < matching.min_words)
 
 
+def near_uncovered(words: Words, covered: np.ndarray, margin: int) -> np.ndarray:
+    """Whether each word is within ``margin`` words of one of its text that is not ``covered``."""
+    places, rows, before = np.arange(len(covered)), words.rows, ragged.offsets_of(~covered)
+    first = np.maximum(places - margin, words.offsets[rows])
+    return before[np.minimum(places + margin + 1, words.offsets[rows + 1])] > before[first]
+
+
 def merge_seeds(pair, start, source_start, length) -> tuple[np.ndarray, np.ndarray]:
     """Join a pair's seeds that touch on one diagonal. Gives the matches and the pair of each."""
     order = np.lexsort((start, source_start - start, pair))
@@ -111,8 +135,8 @@ def chain_scores(matches: Sequence[Match], gap_cost: float) -> tuple[list[float]
     return scores, before
 
 
-def best_chains(matches: Sequence[Match], matching: Matching) -> Iterator[list[Match]]:
-    """Disjoint chains, best first, that hold two seeds and add a window's worth of new words."""
+def best_chains(matches: Sequence[Match], matching: Matching, least: int) -> Iterator[list[Match]]:
+    """Disjoint chains, best first, that hold ``least`` words and add a window's worth of new."""
     scores, before = chain_scores(matches, matching.gap_cost)
     used, covered = {-1}, bytearray(max(x + length for x, _, length in matches))
     for last in sorted(range(len(matches)), key=lambda i: (-scores[i], matches[i])):
@@ -122,27 +146,33 @@ def best_chains(matches: Sequence[Match], matching: Matching) -> Iterator[list[M
             chain.append(matches[last])
             last = before[last]
         fresh = sum(covered.count(0, x, x + length) for x, _, length in chain)
-        if fresh >= matching.window and sum(match[2] for match in chain) >= 2 * matching.seed_words:
+        if fresh >= matching.window and sum(match[2] for match in chain) >= least:
             for x, _, length in chain:
                 covered[x : x + length] = b"\x01" * length
             yield chain[::-1]
 
 
 def align(text: list, source: list, chain: Sequence[Match], matching: Matching) -> list[Passage]:
-    """Fill the gaps of a chain by edit distance, cut it where they differ too much, extend it."""
-    parts: list[Passage] = []
-    for x, y, length in chain:
-        part = Passage(x, x + length, y, y + length, 0)
-        if parts:
-            first, end, source_first, source_end, n_edits = parts[-1]
-            gap = edit_distance(text[end:x], source[source_end:y], matching.max_gap_edits)
-            allowed = matching.max_edit_percent * (x + length - first)
-            if gap is not None and 100 * (n_edits + gap) <= allowed:
-                parts.pop()
-                part = Passage(first, x + length, source_first, y + length, n_edits + gap)
-        parts.append(part)
-    extended = (_extend(text, source, part, matching) for part in parts)
-    return [part for part in extended if part.end_word - part.first_word >= matching.min_words]
+    """Fill the gaps of a chain by edit distance and extend it; failing that, cut its worst gap.
+
+    The allowance is that of the whole passage, wherever in it the edits lie.
+    """
+    gaps = [
+        edit_distance(text[x + length : to_x], source[y + length : to_y], matching.max_gap_edits)
+        for (x, y, length), (to_x, to_y, _) in pairwise(chain)
+    ]
+    cuts = [0, *(i + 1 for i, gap in enumerate(gaps) if gap is None), len(chain)]
+    found, pending = [], list(pairwise(cuts))
+    while pending:
+        first, end = pending.pop()
+        (x, y, _), (last_x, last_y, length) = chain[first], chain[end - 1]
+        part = Passage(x, last_x + length, y, last_y + length, sum(gaps[first : end - 1]))
+        if passage := _extend(text, source, part, matching):
+            found.append(passage)
+        elif end - first > 1:
+            cut = max(range(first, end - 1), key=gaps.__getitem__) + 1
+            pending += [(first, cut), (cut, end)]
+    return sorted(found)
 
 
 def edit_distance(a: list, b: list, limit: int) -> int | None:
@@ -151,33 +181,42 @@ def edit_distance(a: list, b: list, limit: int) -> int | None:
     return next((edits for edits, front in fronts if front.get(len(b) - len(a)) == len(a)), None)
 
 
-def _extend(text: list, source: list, part: Passage, matching: Matching) -> Passage:
+def _extend(text: list, source: list, part: Passage, matching: Matching) -> Passage | None:
+    """Of the allowed passages around ``part``, that with the most equal words less edits."""
     first, end, source_first, source_end, n_edits = part
     margin, sides = matching.min_words, [(text, first, end), (source, source_first, source_end)]
-    left = _best_extension(*[x[max(at - margin, 0) : at][::-1] for x, at, _ in sides], matching)
-    right = _best_extension(*[x[at : at + margin] for x, _, at in sides], matching)
-    return Passage(
-        first - left[0],
-        end + right[0],
-        source_first - left[1],
-        source_end + right[1],
-        n_edits + left[2] + right[2],
-    )
-
-
-def _best_extension(a: list, b: list, matching: Matching) -> tuple[int, int, int]:
-    """The lengths and the edits of the prefixes that are furthest within the edit allowance."""
-    best, best_gain = (0, 0, 0), 0
-    for edits, front in _wavefronts(a, b, matching.max_gap_edits):
-        if matching.max_edit_percent * len(a) - 100 * edits <= best_gain:
-            break
-        shift = max(front, key=front.get)
-        gain = matching.max_edit_percent * front[shift] - 100 * edits
-        if gain > best_gain:
-            best, best_gain = (front[shift], front[shift] + shift, edits), gain
+    lefts = _extensions(*[x[max(at - margin, 0) : at][::-1] for x, at, _ in sides], matching)
+    rights = _extensions(*[x[at : at + margin] for x, _, at in sides], matching)
+    best, best_gain = None, -np.inf
+    for left, right in product(lefts, rights):
+        x, x_end, edits = first - left[0], end + right[0], n_edits + left[2] + right[2]
+        gain, allowed = x_end - x - 2 * edits, matching.max_edit_percent * (x_end - x)
+        if gain > best_gain and x_end - x >= matching.min_words and 100 * edits <= allowed:
+            best = Passage(x, x_end, source_first - left[1], source_end + right[1], edits)
+            best_gain = gain
     return best
 
 
+def _extensions(a: list, b: list, matching: Matching) -> list[tuple[int, int, int]]:
+    """The lengths and the edits of the longest prefixes that are half equal and end alike."""
+    known, n_foreign, reach = set(b), 0, 0
+    for at, word in enumerate(a, 1):
+        n_foreign += word not in known
+        if n_foreign > matching.max_gap_edits:
+            break
+        if 2 * n_foreign <= at:
+            reach = at
+    found = [(0, 0, 0)]
+    for edits, front in _wavefronts(a[:reach], b, min(matching.max_gap_edits, reach // 2)):
+        ends = [(x, x + d) for d, x in front.items() if x and x + d and a[x - 1] == b[x + d - 1]]
+        x, y = max(ends, default=(0, 0))
+        if x > found[-1][0] and 2 * edits <= x:
+            found.append((x, y, edits))
+        if x == reach:
+            break
+    return found
+
+
 def _wavefronts(a: list, b: list, limit: int) -> Iterator[tuple[int, dict[int, int]]]:
     """For 0 to ``limit`` edits, how far into ``a`` each diagonal reaches (Ukkonen 1985)."""
     starts = {0: 0}

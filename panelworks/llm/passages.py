@@ -5,24 +5,37 @@ holder, so a passage in a million documents gives a million rows rather than a m
 seed is also joined to the first holder of the ``min_words`` words that start with it. That makes it
 certain that a verbatim passage of ``min_words + window - 1`` words (50 by default) is found, even
 if every part of it came earlier in some other document.
+
+Those seeds are sparse, and settle the bulk of the copies cheaply. What they leave uncovered is
+searched again with a short seed at every word (four words by default), of which every passage
+within the edit allowance keeps enough to be aligned.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import annotate, id_and_text, map_slices, stage, unused_name
+from panelworks.llm.frames import annotate, id_and_text, map_groups, map_slices, stage, unused_name
 from panelworks.llm.kernels import chains, ragged
 from panelworks.llm.kernels.chains import Matching, Passage
-from panelworks.llm.kernels.words import split_words, word_bounds
+from panelworks.llm.kernels.words import split_words, window_hashes, word_bounds
 
 # Texts are fetched for alignment in tiles of this many words, each word as a 32-bit hash.
 TILE_WORDS = 64
 
+# Dense seeds are compared in a bucket per this much text. They are several times the size of the
+# text, so the buckets are shuffled in a few sweeps, each of which frees its files.
+BUCKET_BYTES = 4 * 1024 * 1024
+SWEEPS = 3
+
 _PAIR = ["doc_id", "source_id"]
 _SEEDS = "kmer long, context int, doc_id long, start int"
+_DENSE_SEEDS = "kmer long, doc_id long, start int, uncovered boolean"
+_PACKED = {"kmer": np.int64, "doc_id": np.int64, "start": np.int32, "uncovered": np.bool_}
 _CHAINS = "doc_id long, source_id long, matches array<array<int>>"
 _PASSAGES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in Passage._fields)
 
@@ -35,9 +48,14 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     so neither do rows that repeat an id. Null texts, null ids and other columns are ignored.
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
+
+    def aligned(anchors: DataFrame, matching: Matching) -> DataFrame:
+        return _align(stage(_chain(anchors, matching), "chains"), texts, matching)
+
     anchors = _anchors(_shared_seeds(texts, matching), matching)
-    aligned = _align(stage(_chain(anchors, matching), "chains"), texts, matching)
-    return stage(_outermost(aligned), "passages")
+    bulk, dense = stage(_outermost(aligned(anchors, matching)), "bulk"), matching.dense()
+    rest = aligned(_dense_anchors(_dense_seeds(texts, bulk, dense), dense), dense)
+    return stage(_outermost(bulk.union(rest)), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -103,15 +121,73 @@ def _anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
     return seeds.join(holders, same).select("doc_id", "start", F.inline(F.array_compact(both)))
 
 
+def _dense_seeds(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """All places of the k-mers that a later document repeats where ``passages`` leave it uncovered.
+
+    The rim of a passage counts as uncovered, so that a short remainder has enough seeds.
+    """
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = n_bytes // BUCKET_BYTES + 1
+    n_sweeps, rim = min(SWEEPS, n_buckets), matching.seed_words + matching.min_seeds()
+
+    def pack(sweep: int, doc_ids: pa.Array, texts: pa.Array, spans: pa.Array) -> dict:
+        words = split_words(texts)
+        kmers = window_hashes(words.hashes(), matching.seed_words).view(np.int64)
+        uncovered = chains.near_uncovered(words, _depth(spans, words.offsets) > 0, rim)
+        buckets = (kmers >> 24) % n_buckets
+        due = (buckets % n_sweeps == sweep) & (words.room() >= matching.seed_words)
+        ordered = np.sort(buckets[due] << 32 | np.flatnonzero(due))
+        buckets, places = ordered >> 32, ordered & 0xFFFFFFFF
+        rows, firsts = words.rows[places], np.flatnonzero(ragged.run_starts(buckets))
+        starts, bounds = places - words.offsets[rows], np.append(firsts, len(places))
+        columns = kmers[places], doc_ids.to_numpy()[rows], starts, uncovered[places]
+        return {"bucket": buckets[firsts]} | {
+            name: ragged.as_binary(column.astype(kind), bounds)
+            for (name, kind), column in zip(_PACKED.items(), columns)
+        }
+
+    def shared(bucket: pa.Table) -> dict:
+        seeds = {name: ragged.from_binary(bucket[name], kind)[0] for name, kind in _PACKED.items()}
+        order = np.argsort(seeds["kmer"])
+        doc_ids, opens = seeds["doc_id"][order], ragged.run_starts(seeds["kmer"][order])
+        firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+        later = doc_ids > np.minimum.reduceat(doc_ids, firsts)[group]
+        wanted = np.logical_or.reduceat(later & seeds["uncovered"][order], firsts)
+        kept = order[wanted[group]]
+        return {name: column[kept] for name, column in seeds.items()}
+
+    spans = passages.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "end_word")).alias("spans")
+    )
+    marked = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    schema = "bucket long, " + ", ".join(f"{name} binary" for name in _PACKED)
+    packed = (map_slices(marked, partial(pack, sweep), schema) for sweep in range(n_sweeps))
+    found = [stage(map_groups(x, ["bucket"], shared, _DENSE_SEEDS), "dense-seeds") for x in packed]
+    return reduce(DataFrame.union, found)
+
+
+def _dense_anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Each uncovered seed beside the first holder of its k-mer."""
+    holder = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    first = F.first(holder).over(Window.partitionBy("kmer").orderBy("doc_id", "start"))
+    return (
+        seeds.withColumn("first", first)
+        .where("uncovered AND first.source_id < doc_id")
+        .select("doc_id", "start", "first.*", F.lit(matching.seed_words).alias("length"))
+    )
+
+
 def _chain(anchors: DataFrame, matching: Matching) -> DataFrame:
-    """The chains of each pair of documents. A pair has at most two anchors per word."""
+    """The chains of each pair of documents. A pair has at most a few anchors per word."""
+    n_seeds = matching.min_seeds()
+    least = matching.seed_words + (n_seeds - 1) * min(matching.window, matching.seed_words)
 
     def chain(doc_ids: pa.Array, source_ids: pa.Array, listed: pa.Array) -> dict:
         columns = [column.to_numpy().astype(np.int64) for column in listed.flatten().flatten()]
         pair = np.repeat(np.arange(len(listed)), pc.list_value_length(listed))
         matches, pair = chains.merge_seeds(pair, *columns)
         by_pair = np.split(matches, np.flatnonzero(ragged.run_starts(pair))[1:])
-        found = [list(chains.best_chains(own.tolist(), matching)) for own in by_pair]
+        found = [list(chains.best_chains(own.tolist(), matching, least)) for own in by_pair]
         rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
         return {
             "doc_id": doc_ids.take(rows),
@@ -123,7 +199,7 @@ def _chain(anchors: DataFrame, matching: Matching) -> DataFrame:
         F.collect_set(F.struct("start", "source_start", "length")).alias("anchors"),
         F.sum("length").alias("seeded"),
     )
-    promising = pairs.where(F.col("seeded") >= 2 * matching.seed_words).drop("seeded")
+    promising = pairs.where(F.col("seeded") >= n_seeds * matching.seed_words).drop("seeded")
     return map_slices(promising, chain, _CHAINS, by="anchors", slice_bytes=1 << 19)
 
 
@@ -193,21 +269,21 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("is_new", is_new).where("is_new").drop("is_new")
 
 
+def _depth(spans: pa.Array, word_offsets: np.ndarray) -> np.ndarray:
+    """The number of spans over each word."""
+    rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0))
+    steps = np.zeros(word_offsets[-1] + 1, np.int64)
+    for name, step in (("first_word", 1), ("end_word", -1)):
+        places = word_offsets[rows] + spans.flatten().field(name).to_numpy()
+        np.add.at(steps, np.minimum(places, word_offsets[rows + 1]), step)
+    return np.cumsum(steps[:-1])
+
+
 def _cut(texts: pa.Array, own: pa.Array, lent: pa.Array) -> dict:
     content, offsets = ragged.from_binary(texts)
     starts, _, _ = word_bounds(content, offsets)
     word_offsets = np.searchsorted(starts, offsets)
-
-    def depth(spans: pa.Array) -> np.ndarray:
-        """The number of spans over each word."""
-        rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0))
-        steps = np.zeros(len(starts) + 1, np.int64)
-        for name, step in (("first_word", 1), ("end_word", -1)):
-            places = word_offsets[rows] + spans.flatten().field(name).to_numpy()
-            np.add.at(steps, np.minimum(places, word_offsets[rows + 1]), step)
-        return np.cumsum(steps[:-1])
-
-    removed = depth(own) > 0
+    removed = _depth(own, word_offsets) > 0
     next_starts = np.append(starts, len(content))[1:]
     ends = np.minimum(next_starts, offsets[1:][ragged.owners(word_offsets)])
     widths = np.where(removed, ends - starts, 0)
@@ -217,5 +293,5 @@ def _cut(texts: pa.Array, own: pa.Array, lent: pa.Array) -> dict:
         "text": pc.if_else(texts.is_valid(), cut.view(pa.string()), None),
         "n_words": np.diff(word_offsets),
         "n_removed_words": ragged.sums(removed, word_offsets),
-        "n_repeated_words": ragged.sums(removed | (depth(lent) > 0), word_offsets),
+        "n_repeated_words": ragged.sums(removed | (_depth(lent, word_offsets) > 0), word_offsets),
     }

@@ -1,5 +1,7 @@
 """Seeds, chains and alignments, and the passages that they find."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -94,3 +96,32 @@ def test_no_passage_has_more_edits_than_it_reports(planted):
             own = [word.lower() for word in words[row.doc_id][first:end]]
             needed = brute_force.levenshtein(own, words[source_id][source_first:source_end])
             assert needed <= n_edits <= (end - first) / 5
+
+
+def test_passages_are_found_up_to_the_edit_allowance(spark):
+    # The passages and their corrupted copies are made up for the test.
+    writer, pairs = Writer(3), []
+    for length, percent, _ in product((50, 60, 100), (10, 15, 20), range(20)):
+        passage = writer.words(length)
+        inner = writer.edited(passage[1:-1], length * percent // 100)
+        pairs.append((passage, [passage[0], *inner, passage[-1]]))
+    for length, kind in product((40, 50, 100), ("replaced", "inserted", "deleted")):
+        passage = writer.words(length + 10 * (kind == "deleted"))
+        copy, step = list(passage), {"replaced": 5, "inserted": 4, "deleted": 7}[kind]
+        for at in reversed(range(2, len(passage) - 1, step)):
+            copy[at : at + (kind != "inserted")] = [] if kind == "deleted" else ["changed"]
+        pairs.append((passage, copy))
+    words = [surrounded(writer, own) for pair in pairs for own in pair]
+    found = find_passages(documents(spark, [" ".join(own) for own in words])).collect()
+
+    assert {(x.doc_id, x.source_id) for x in found} == {(i + 1, i) for i in range(0, len(words), 2)}
+    for doc_id, source_id, first, end, source_first, source_end, n_edits in found:
+        own, source = words[doc_id][first:end], words[source_id][source_first:source_end]
+        assert brute_force.levenshtein(own, source) <= n_edits <= len(own) / 5
+        assert 30 <= first <= end - 40 and end <= len(words[doc_id]) - 30
+    cut = {(x.doc_id, at) for x in found for at in range(x.first_word, x.end_word)}
+    assert len(cut) >= 0.95 * sum(len(copy) for _, copy in pairs)
+
+
+def surrounded(writer: Writer, words: list[str]) -> list[str]:
+    return [*writer.edited(writer.words(30), 30), *words, *writer.edited(writer.words(30), 30)]
