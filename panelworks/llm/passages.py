@@ -8,9 +8,11 @@ if every part of it came earlier in some other document.
 
 Those seeds are sparse, and settle the bulk of the copies cheaply. What they leave uncovered is
 searched again with a short seed at every word (four words by default), of which every passage
-within the edit allowance keeps enough to be aligned.
+within the edit allowance keeps enough to be aligned. These seeds meet up to six holders each, so
+that an edited passage is also paired with its source when its parts came earlier elsewhere.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -167,13 +169,40 @@ def _dense_seeds(texts: DataFrame, passages: DataFrame, matching: Matching) -> D
 
 
 def _dense_anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
-    """Each uncovered seed beside the first holder of its k-mer."""
+    """Each uncovered seed beside the first and the preceding holder of its k-mer.
+
+    Those may hold only one piece of a passage. So a seed with another piece close ``ahead`` or
+    ``behind`` also meets the first and the preceding holder that have that piece there too. A piece
+    is known by its own first holder, which edits in it or at the joint do not change.
+    """
     holder = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    first = F.first(holder).over(Window.partitionBy("kmer").orderBy("doc_id", "start"))
+    in_text, reach = Window.partitionBy("doc_id").orderBy("start"), matching.min_words // 2
+    origin, shift = F.col("first.source_id"), F.col("first.source_start") - F.col("start")
+
+    def holders(*keys: str) -> list[Column]:
+        in_order = Window.partitionBy("kmer", *keys).orderBy("doc_id", "start")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        before = F.lag(holder).over(in_order)
+        other = F.when(before.source_id < F.col("doc_id"), before)
+        return [F.first(holder).over(so_far), F.last(other, ignorenulls=True).over(so_far)]
+
+    def other_piece(furthest: Callable[[Column], Column], *bounds: int) -> Column:
+        near = in_text.rangeBetween(*bounds)
+        its_origin, its_shift = furthest(origin).over(near), furthest(shift).over(near)
+        apart = (its_origin != origin) | (F.abs(its_shift - shift) > matching.max_gap_edits)
+        return F.when(apart, its_origin)
+
+    sides = {"ahead": other_piece(F.last, 0, reach), "behind": other_piece(F.first, -reach, 0)}
+    alike = [F.when(F.col(side).isNotNull(), one) for side in sides for one in holders(side)]
     return (
-        seeds.withColumn("first", first)
-        .where("uncovered AND first.source_id < doc_id")
-        .select("doc_id", "start", "first.*", F.lit(matching.seed_words).alias("length"))
+        seeds.withColumns(dict(zip(("first", "preceding"), holders())))
+        .withColumns(sides)
+        .repartition("kmer")
+        .withColumn("holders", F.array("first", "preceding", *alike))
+        .where("uncovered")
+        .select("doc_id", "start", F.inline(F.array_distinct(F.array_compact("holders"))))
+        .where("source_id < doc_id")
+        .withColumn("length", F.lit(matching.seed_words))
     )
 
 

@@ -125,3 +125,17 @@ def test_passages_are_found_up_to_the_edit_allowance(spark):
 
 def surrounded(writer: Writer, words: list[str]) -> list[str]:
     return [*writer.edited(writer.words(30), 30), *words, *writer.edited(writer.words(30), 30)]
+
+
+def test_an_edited_passage_is_found_although_its_lines_came_earlier(spark):
+    # The boilerplate lines and their corrupted copies are made up for the test.
+    writer, words, expected = Writer(4), [], set()
+    for between, changed in product((0, 6), ([26], [29], [30], [10, 20, 29, 30, 40, 50])):
+        lines = [writer.words(30), writer.words(30)]
+        passage = lines[0] + lines[1]
+        copy = ["changed" if at in changed else word for at, word in enumerate(passage)]
+        source_id = len(words) + 2 + 2 * between
+        words += [*lines * (1 + between), passage, *lines * between, copy]
+        expected.add((len(words) - 1, source_id, 30, 90, 30, 90, len(changed)))
+    docs = documents(spark, [" ".join(surrounded(writer, own)) for own in words])
+    assert set(map(tuple, find_passages(docs).collect())) == expected
