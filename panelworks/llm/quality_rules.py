@@ -1,6 +1,7 @@
 """Quality rules that measure how far a text's make-up is from that of every known language."""
 
 import math
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -35,13 +36,12 @@ def fit_references(
     n_common: int = 24,
     min_words: int = MIN_WORDS,
     min_docs: int = 5,
-    max_languages: int = 200,
 ) -> list[Reference]:
     """A reference for each ``lang``, from all of its documents that have ``min_words`` words.
 
     Class shares are medians, and each document has equal weight in the word shares, so that neither
-    junk nor a few long texts shift them. A language needs ``min_docs`` documents, and the
-    ``max_languages`` largest get a reference. A null ``lang`` is a language of its own.
+    junk nor a few long texts shift them. Every language with ``min_docs`` documents gets a
+    reference, however many languages there are. A null ``lang`` is a language of its own.
     """
 
     def tally(langs: pa.Array, texts: pa.Array) -> dict:
@@ -79,26 +79,26 @@ def fit_references(
         .groupBy("lang", "n_docs")
         .agg(F.sort_array(F.collect_list(F.struct("class_no", "median"))).median.alias("medians"))
         .where(F.col("n_docs") >= min_docs)
-        .orderBy(F.desc("n_docs"), "lang")
-        .limit(max_languages)
-        .collect()
     )
     by_weight = Window.partitionBy("lang").orderBy(F.round("weight", 6).desc(), "word")
-    common = (
-        weights.where(F.col("word").isNotNull() & F.col("lang").isin([x.lang for x in languages]))
+    ranked = (
+        weights.where(F.col("word").isNotNull())
         .withColumn("rank", F.row_number().over(by_weight))
         .where(F.col("rank") <= n_common)
-        .collect()
+        .join(languages, "lang", "left_semi")
     )
+    common = defaultdict(list)
+    for row in ranked.collect():
+        common[row.lang].append(row)
 
     def reference(lang: str, n_docs: int, medians: list[float]) -> Reference:
-        own = sorted((row for row in common if row.lang == lang), key=lambda row: row.rank)
+        own = sorted(common[lang], key=lambda row: row.rank)
         shares = np.array([row.weight / n_docs for row in own])
         word_shares = np.append(shares, max(1 - shares.sum(), 0))
         class_shares = np.array(medians) / max(sum(medians), 1)
         return Reference(lang, class_shares, [row.word for row in own], word_shares)
 
-    return [reference(*row) for row in languages]
+    return [reference(*row) for row in languages.orderBy(F.desc("n_docs"), "lang").collect()]
 
 
 def apply_quality_rules(
@@ -171,7 +171,10 @@ def _nearest(words: Words, classes: np.ndarray, references: list[Reference]) ->
         chance = n_common / (8 * math.log(2) * np.maximum(words.counts, 1))
         return of_classes, of_words, np.sqrt(of_classes**2 + np.maximum(of_words**2 - chance, 0))
 
-    table = np.array([distances(reference) for reference in references])
-    best = table[:, -1].argmin(axis=0)
+    best, least = np.zeros(len(classes), np.int64), np.full((len(names), len(classes)), np.inf)
+    for number, reference in enumerate(references):
+        own = np.array(distances(reference))
+        nearer = own[-1] < least[-1]
+        best[nearer], least[:, nearer] = number, own[:, nearer]
     langs = pa.array([reference.lang for reference in references]).take(best)
-    return {"nearest_lang": langs} | dict(zip(names, table[best, :, np.arange(len(best))].T))
+    return {"nearest_lang": langs} | dict(zip(names, least))

@@ -78,6 +78,18 @@ def test_the_rules_reject_junk_and_find_each_clean_texts_language(spark):
     assert judged.where("kept AND nearest_lang != lang").isEmpty()
 
 
+def test_the_smallest_of_many_languages_have_references_too(spark):
+    # The languages are made up for the test: each has twenty words of its own.
+    chance, rows = Writer(12).random, []
+    for number in range(230):
+        words = ["".join(chance.choices("abcdefghijklmnop", k=6)) for _ in range(20)]
+        rows += [(f"x{number}", " ".join(chance.choices(words, k=80))) for _ in range(5)]
+    langs, texts = zip(*rows)
+    docs = documents(spark, texts, lang=langs)
+    judged = quality_rules.apply_quality_rules(docs, quality_rules.fit_references(docs)).collect()
+    assert [row.lang for row in judged if not row.kept or row.nearest_lang != row.lang] == []
+
+
 def test_without_references_the_guards_decide(spark):
     docs = documents(spark, [Writer(1).prose(49), Writer(1).prose(50)])
     judged = quality_rules.apply_quality_rules(docs, []).toArrow().sort_by("doc_id")
