@@ -1,9 +1,15 @@
-"""The corpus operators as jobs over the ``documents`` and ``benchmark`` tables of a folder."""
+"""The corpus operators as jobs over the tables of a folder, most of them over ``documents``."""
 
+import zlib
+from importlib import resources
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.llm import (
+    centroids,
     decontamination,
     language_model,
     licenses,
@@ -12,9 +18,12 @@ from panelworks.llm import (
     pieces,
     quality_rules,
     secret_scan,
+    source_divergence,
     token_counts,
 )
 from panelworks.llm.expressions import listing
+from panelworks.llm.frames import annotate, stage
+from panelworks.llm.kernels import ragged
 from panelworks.llm.kernels.sketches import Similarity
 from panelworks.llm.lexicon import mine_lexicon
 from panelworks.llm.piece_model import load_piece_model
@@ -24,6 +33,11 @@ from panelworks.llm.quality_classifier import (
     fit_quality_classifier,
 )
 from panelworks.llm.secret_samples import labelled_samples
+from panelworks.llm.token_ids import tokenize
+from panelworks.llm.token_store import write_token_store
+from panelworks.workspace import new_folder, small_table
+
+SOURCE_DIVERGENCE_SQL = resources.files(__package__).joinpath("source_divergence.sql").read_text()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +188,66 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "n_near",
     )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source of a language differs from the others, and its 50 most distinctive terms.
+
+    In the ``part`` named ``pair`` an ``item`` is another source and the ``value`` their distance.
+    In the part ``term`` it is a term, and the value the excess of its share over the language's.
+    """
+    profiles = source_divergence.term_profiles(read_documents(spark, data_dir))
+    pairs = source_divergence.source_distances(profiles).selectExpr(
+        "lang", "source", "'pair' AS part", "peer AS item", "distance AS value", "rank"
+    )
+    terms = source_divergence.distinctive_terms(profiles)
+    return pairs.union(terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank"))
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = 64,
+    k: int = 8,
+    iterations: int = 10,
+    seed: int = 3,
+) -> DataFrame:
+    """Each embedding's cluster and squared distance, with the sums of those and a centroid digest.
+
+    A sum is null if it, or any distance in it, is beyond 64 bits.
+    """
+    points = centroids.grid_points(spark.read.parquet(f"{data_dir}/embeddings.parquet"), dimensions)
+    clustering = centroids.cluster_points(points, k, iterations, seed)
+    assigned = stage(clustering.assignments(), "assignments")
+    total = F.when(F.count("distance") == F.count("*"), F.try_sum("distance"))
+    inertia = dict(assigned.rollup("cluster").agg(total).collect())
+    clusters = small_table(
+        spark,
+        [
+            (cluster, inertia.get(cluster), inertia[None], ",".join(map(str, centroid)))
+            for cluster, centroid in enumerate(clustering.centroids)
+        ],
+        "cluster int, cluster_inertia long, inertia long, centroid string",
+    )
+    digest = F.sha2("centroid", 256).alias("centroid_sha256")
+    described = assigned.join(F.broadcast(clusters), "cluster")
+    return described.select(*assigned.columns, "cluster_inertia", "inertia", digest)
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Write the corpus as a token store, and read back each document's place, size and checksum."""
+    tokens = tokenize(read_documents(spark, data_dir), tokenizer_path)
+    stored = write_token_store(tokens, store_dir or new_folder(spark, "token-store")).documents()
+    dtype = stored.dtype
+
+    def checksums(packed: pa.Array) -> dict:
+        ids, offsets = ragged.from_binary(packed, dtype)
+        wide = ids.astype("<u4")
+        return {"ids_crc32": [zlib.crc32(wide[first:end]) for first, end in pairwise(offsets)]}
+
+    return annotate(stored.rows, checksums, "ids_crc32 long", F.col("ids")).drop("ids")

@@ -11,9 +11,10 @@ import xxhash
 
 from panelworks.llm.kernels import ragged
 
-# Both kinds of word end only at ASCII characters, so bytes can be classified one by one.
+# All kinds of word end only at ASCII characters, so bytes can be classified one by one.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LETTER_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Text handled at a time. The working arrays of a slice take some tens of times as much.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -35,7 +36,7 @@ def byte_table(pattern: str) -> bytes:
     return bytes(bool(matches(bytes([byte]))) for byte in range(256))
 
 
-_WORD_BYTES = {word: byte_table(word) for word in (SPACED_WORD, BARE_WORD)}
+_WORD_BYTES = {word: byte_table(word) for word in (SPACED_WORD, BARE_WORD, LETTER_WORD)}
 
 
 def translate(content: np.ndarray, table: bytes) -> np.ndarray:
