@@ -1,11 +1,14 @@
 """Encoding texts with the ``tokenizers`` library, asking it about each distinct word only once.
 
-A byte-level tokenizer never joins a visible character to the white space after it. Texts can be cut
-there without changing their ids, and most of the resulting words have been seen before.
+A byte-level tokenizer never joins a visible character to the white space after it, or a letter to a
+full stop or comma. Texts can be cut there without changing their ids, and most of the resulting
+words have been seen before. A new word of plain letters needs no further splitting, and goes
+straight to the library's merging step.
 """
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -21,6 +24,12 @@ MEMO_WORDS = 1_000_000
 MEMO_BYTES = 16 * 1024 * 1024
 
 _WORDS_PER_SEQUENCE = 64
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# Byte-level models write a visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = np.arange(256, dtype="<u2")
+_BYTE_SYMBOLS[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
 
 
 class WholeTextEncoder:
@@ -69,14 +78,25 @@ class WordwiseEncoder(WholeTextEncoder):
         entries[found[met]] = met
         self.times_met[met] += 1
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self.words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
+        new = words.take(unknown).view(pa.string())
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(False)
+        for chosen, ids_of in ((is_plain, self._merge), (~is_plain, self._split_and_merge)):
+            entries[unknown[chosen]] = len(self.words) + np.arange(np.count_nonzero(chosen))
+            self._learn(words.take(unknown[chosen]), ids_of(new.filter(chosen)))
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        listed, step = words.view(pa.string()).to_numpy(False).tolist(), _WORDS_PER_SEQUENCE
+    def _merge(self, words: pa.Array) -> np.ndarray:
+        content, offsets = ragged.from_binary(words)
+        symbols = np.insert(_BYTE_SYMBOLS[content], offsets[1:], ord(" "))
+        merged = map(self.tokenizer.model.tokenize, symbols.tobytes().decode("utf-16-le").split())
+        return np.array([token.id for tokens in merged for token in tokens], np.int32)
+
+    def _split_and_merge(self, words: pa.Array) -> np.ndarray:
+        listed, step = words.to_numpy(False).tolist(), _WORDS_PER_SEQUENCE
         sequences = [listed[at : at + step] for at in range(0, len(listed), step)]
-        ids, _ = self._ask(sequences, is_pretokenized=True)
+        return self._ask(sequences, is_pretokenized=True)[0]
+
+    def _learn(self, words: pa.Array, ids: np.ndarray) -> None:
         word_ends = ragged.from_binary(words)[1][1:]
         ends = np.searchsorted(ragged.offsets_of(self.token_bytes[ids]), word_ends)
         self.offsets = np.append(self.offsets, len(self.ids) + ends)
@@ -101,33 +121,36 @@ def load_encoder(definition: str, special_tokens_as_text: bool) -> WholeTextEnco
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_tokens_as_text
-    is_wordwise = _splits_before_spaces(json.loads(definition))
+    is_wordwise = _can_be_cut(json.loads(definition))
     return WordwiseEncoder(tokenizer) if is_wordwise else WholeTextEncoder(tokenizer)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _can_be_cut(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     marks = [model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-    spaced = [
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    across_cuts = [
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]|^\w+$", token["content"])
         for token in definition["added_tokens"]
     ]
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any([definition["normalizer"], splitter["add_prefix_space"], *marks, *spaced])
+        and not any([definition["normalizer"], splitter["add_prefix_space"], *marks, *across_cuts])
     )
 
 
 def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line feed after a visible character."""
+    """The ends of the texts, and the places in them that no token spans."""
     spaces = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
     last, second, third = (content.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     may_be_space = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     is_cut = np.zeros(len(content) + 1, dtype=bool)
     is_cut[spaces[(last > ord(" ")) & ~may_be_space]] = True
+    stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    lowered = content.take(stops - 1, mode="clip") | 0x20
+    is_cut[stops[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

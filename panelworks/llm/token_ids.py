@@ -16,7 +16,7 @@ from panelworks.sources import files
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Larger than the usual slice, as each slice is looked up in the whole memo of words.
-_ENCODING_BYTES = 6 * 1024 * 1024
+_ENCODING_BYTES = 4 * 1024 * 1024
 
 
 class TokenIds(NamedTuple):
@@ -44,7 +44,7 @@ def tokenize(
     """The ids of each whole text, however long, followed by ``end_id``.
 
     The tokenizer is by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``. No special
-    tokens are added, but one that a text spells out is recognised unless ``special_tokens_as_text``.
+    tokens are added. One that a text spells out is recognised, unless ``special_tokens_as_text``.
     A null or empty text has just the end id. Every row gives one row, also with a null or repeated
     id, so an empty table gives none. Other columns are ignored.
     """

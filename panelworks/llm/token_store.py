@@ -26,15 +26,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelworks import settings
-from panelworks.llm.frames import map_slices, releasing_shuffles
+from panelworks.llm.frames import map_slices, releasing_shuffles, stage
 from panelworks.llm.kernels import ragged
 from panelworks.llm.kernels.huffman import Code, CorruptStreamError, code_lengths
 from panelworks.llm.kernels.words import slices
 from panelworks.llm.token_ids import TokenIds, id_type
 from panelworks.sources import files
-from panelworks.workspace import new_folder
 
-# The ids in a file, at most, and the bytes of plain ids that are coded as one segment.
+# About the most ids in a file, and the bytes of plain ids that are coded as one segment.
 SHARD_IDS = 64 * 1024 * 1024
 SEGMENT_BYTES = 1024 * 1024
 
@@ -44,7 +43,7 @@ _SEGMENTS = (
     "checkpoints array<long>, stream binary, crc32 long"
 )
 
-# Segments are large rows, so Parquet has to check its sizes often and read only a few at a time.
+# Segments are large rows, so Parquet has to check the size of its pages after each.
 _WRITE_OPTIONS = {
     "parquet.block.size": 16 * 1024 * 1024,
     "parquet.page.size.row.check.min": 1,
@@ -111,8 +110,8 @@ class TokenStore:
             f"AND (shard > {low} OR offset + n_tokens > {first - shard_starts[low]}) "
             f"AND (shard < {high} OR offset < {end - shard_starts[high]})"
         )
-        runs = map_slices(touched.drop("doc_ids", "lengths"), cut, "start long, ids binary", "stream")
-        return TokenIds(runs, n_ids)
+        coded = touched.drop("doc_ids", "lengths")
+        return TokenIds(map_slices(coded, cut, "start long, ids binary", by="stream"), n_ids)
 
     def _segments(self) -> DataFrame:
         return _read_segments(self.spark, self.folder)
@@ -131,11 +130,13 @@ def write_token_store(
     spark = tokens.rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; a token store is written to a new folder")
-    tokens = _stored(tokens)
+    numbered = tokens.rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row_no"))
+    tokens = tokens._replace(rows=stage(numbered, "token-ids"))
     counts = id_counts(tokens)
     code = Code(code_lengths(counts, max_bits), block_ids)
     n_shards = max(-(-int(counts.sum()) // SHARD_IDS), settings.cores(spark))
 
+    # The row number lets a pile of equal rows be cut between shards.
     order = ["doc_id", F.xxhash64("ids"), "row_no"]
     ordered = tokens.rows.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     segments = _coded_segments(tokens._replace(rows=ordered.drop("row_no")), code)
@@ -171,14 +172,6 @@ def id_counts(tokens: TokenIds) -> np.ndarray:
     return counts
 
 
-def _stored(tokens: TokenIds) -> TokenIds:
-    """The ids in the shared folder, as they are read three times. ``row_no`` tells copies apart."""
-    rows = tokens.rows.select("doc_id", "ids", F.monotonically_increasing_id().alias("row_no"))
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "token-ids")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path, compression="zstd")
-    return tokens._replace(rows=spark.read.schema(rows.schema).parquet(path))
-
-
 def _coded_segments(ordered: TokenIds, code: Code) -> DataFrame:
     dtype, segment_bytes = ordered.dtype, SEGMENT_BYTES
     layout = to_arrow_schema(StructType.fromDDL(_SEGMENTS))

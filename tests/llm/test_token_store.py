@@ -25,7 +25,7 @@ from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 SPACES = " \n\t\r\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
-FRAGMENTS = [*SPACES, *"ab1.\x1f\x7fé梦😀", "'s", "'", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *"abZ1.,\x1f\x7féíяɏ×梦😀", "'s", "'", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
