@@ -40,10 +40,8 @@ def _parse_deliveries(
     spark: SparkSession, data_dir: str, files_dir: str | None, outputs: Outputs
 ) -> DataFrame:
     if files_dir:
-        lines = extracts.read_lines(spark, files_dir)
-    else:
-        lines = Tables(spark, data_dir).read("extract_lines")
-    return extracts.parse_with_quarantine(lines, outputs)
+        return extracts.parse_files(files_dir, outputs)
+    return extracts.parse_with_quarantine(Tables(spark, data_dir).read("extract_lines"), outputs)
 
 
 def read_extract_files(

@@ -10,6 +10,7 @@ from panelworks.operators.selection import select_measure
 from panelworks.operators.skew import attach
 from panelworks.rules import SCRIPT, Rules
 from panelworks.sources import extracts
+from panelworks.sources.deliveries import read_delivery
 from panelworks.sources.incremental import IncrementalTable, pin_input
 from panelworks.sources.outputs import Outputs
 from panelworks.sources.tables import Tables
@@ -102,6 +103,19 @@ def merge_revisions(
     return store.current()
 
 
+def delivery_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the delivered file or folder ``data_dir``, and account for every file in it.
+
+    Whatever its name, a file is either ``read`` in full, with its lines counted by their fate, or
+    ``unreadable``. Writes the good lines as the table ``observations``, and the bad lines and
+    unreadable files as ``quarantine``.
+    """
+    outputs, delivery = Outputs(spark, out_dir), read_delivery(spark, data_dir)
+    parsed = extracts.parse_delivery(delivery, outputs)
+    outputs.table("observations", extracts.accepted(parsed))
+    return extracts.inventory(delivery, parsed)
+
+
 def reconcile_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -113,10 +127,10 @@ def reconcile_delivery(
 
     The files may be nested, compressed and freely named. A later one overrides an earlier one, in
     the order of their paths, or of the number that the regex ``file_id_pattern`` captures in them.
-    Writes the tables ``comparison`` and ``quarantine``.
+    Writes the tables ``comparison`` and ``quarantine``, which also names any unreadable file.
     """
-    outputs, lines = Outputs(spark, out_dir), extracts.read_lines(spark, files_dir)
-    parsed = extracts.parse_with_quarantine(lines, outputs)
+    outputs = Outputs(spark, out_dir)
+    parsed = extracts.parse_files(files_dir, outputs)
     if file_id_pattern:
         number = F.regexp_extract("file_path", file_id_pattern, 1)
         parsed = parsed.withColumn("file_id", number.cast("long"))

@@ -25,6 +25,12 @@ BROADCAST_BYTES = Setting("spark.panelworks.broadcastBytes", 64 * 1024 * 1024)
 # The usual points per block in distance computations. A task compares a few blocks at a time.
 BLOCK_POINTS = Setting("spark.panelworks.blockPoints", 1024)
 
+# A node of a deep forest with up to this many draws is split further without another shuffle.
+BRANCH_DRAWS = Setting("spark.panelworks.branchDraws", 10_000)
+
+# The bytes of a delivered file that one task reads, unless the file is compressed.
+PIECE_BYTES = Setting("spark.panelworks.pieceBytes", 32 * 1024 * 1024)
+
 # The parts into which a new incremental table is cut. A batch reads only those that it touches.
 STORE_BUCKETS = Setting("spark.panelworks.storeBuckets", 16)
 

@@ -1,7 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A path's ``<scheme>://<authority>``, and its place there as Arrow's file systems want it."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    place = uri.getPath() if uri.getScheme() == "file" else uri.getPath().lstrip("/")
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", place
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -55,6 +65,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_intact_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a file; None if it is absent, or a stop has left it at odds with its checksum."""
+    try:
+        return read_text(spark, path) if exists(spark, path) else None
+    except Py4JJavaError:
+        return None
+
+
 def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -66,19 +84,17 @@ def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
 
 def claim(spark: SparkSession, path: str) -> str:
     """Mark a path as an output that a rerun may replace. Anything else found there is refused."""
-    folder, _, name = path.rpartition("/")
-    marker = f"{folder}/.{name}.output"
-    if not exists(spark, marker):
-        if exists(spark, path):
-            raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
-        write_text(spark, marker, "")
+    if not exists(spark, _marker(path)) and exists(spark, path):
+        raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
+    write_text(spark, _marker(path), uuid.uuid4().hex)
     return path
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
-    file_system, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    if not file_system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def last_claim(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever an output is about to be written; None if it is not there."""
+    return read_intact_text(spark, _marker(path)) if exists(spark, path) else None
+
+
+def _marker(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.output"

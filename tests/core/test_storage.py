@@ -6,7 +6,9 @@ import re
 import pytest
 from pyspark import TaskContext
 
+from panelworks import settings
 from panelworks.sources import extracts, files
+from panelworks.sources.deliveries import read_delivery
 from panelworks.sources.incremental import IncrementalTable
 from panelworks.sources.outputs import Outputs, OutputVersions
 from panelworks.sources.tables import MissingColumnsError, Tables
@@ -38,8 +40,8 @@ def test_files_in_a_folder_read_like_their_table_of_lines(spark, awkward_dir, tm
         with open(tmp_path / f"{file_id}.csv", "a", encoding="utf-8", newline="") as file:
             file.write(text + "\n")
     in_splits = spark.newSession()
-    in_splits.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
-    from_files = extracts.parse_lines(extracts.read_lines(in_splits, str(tmp_path)))
+    in_splits.conf.set(settings.PIECE_BYTES.key, 20_000)
+    from_files = extracts.parse_lines(read_delivery(in_splits, str(tmp_path)).lines)
     from_table = extracts.parse_lines(lines).drop("file_id", "line_text")
     assert rows_of(from_files, *from_table.columns) == rows_of(from_table)
 
