@@ -1,153 +1,86 @@
-"""MLlib trees and forests that take and give plain columns."""
+"""Fitting, saving and applying trees and forests that take and give plain columns.
+
+A single tree is MLlib's. Its forests are not used, because they merge leaves of the same class,
+which falsifies the probabilities, stop at 30 levels, split only on bins and live in the driver.
+"""
 
 import json
-import math
-from dataclasses import asdict, dataclass, replace
-from typing import NamedTuple, Self
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.base import PredictionModel
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.functions.direction import LABELS
-from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
-from panelworks.rules import SEED
+from panelworks.kernels.bags import ORIGINAL
+from panelworks.models.forestry import grow_deep, grow_shallow
+from panelworks.models.forests import NODES, DeepForest, Forest, ShallowForest
+from panelworks.models.layout import Layout, Sample
+from panelworks.models.specs import ModelSpec
 from panelworks.sources import files
 
-# The deepest tree that MLlib grows.
-FULL_DEPTH = 30
-FOREST_DEPTH = 5
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """What to fit. With ``classes``, in alphabetical order, ``target`` is a label.
-
-    One tree is grown on all rows with all features. A forest grows each tree on a bootstrap
-    sample and, if it classifies, offers each split the square root of the number of features.
-    ``categories`` names the features that are unordered codes from 0, with their number of values.
-    """
-
-    target: str
-    classes: tuple[str, ...] = ()
-    n_trees: int = 1
-    max_depth: int = FULL_DEPTH
-    features: tuple[str, ...] = MODEL_FEATURES
-    max_bins: int = 32
-    seed: int = SEED
-    categories: tuple[tuple[str, int], ...] = ()
-
-    def with_depth(self, max_depth: int | None) -> Self:
-        """The same with another depth limit; None grows the trees in full."""
-        limit = FULL_DEPTH if max_depth is None else min(max_depth, FULL_DEPTH)
-        return replace(self, max_depth=limit)
-
-    @property
-    def is_deep(self) -> bool:
-        """Whether a tree may have many thousands of nodes."""
-        return self.max_depth > 10
-
-    @property
-    def features_per_split(self) -> int:
-        sampled = self.classes and self.n_trees > 1
-        return math.isqrt(len(self.features)) if sampled else len(self.features)
-
-    @property
-    def prediction(self) -> str:
-        """The column that scoring adds."""
-        return "pred_label" if self.classes else "pred_cost"
-
-    @property
-    def probabilities(self) -> list[str]:
-        """The further columns that scoring with a classifier adds."""
-        return [f"prob_{name}" for name in self.classes]
-
-    def encode(self, column: str) -> Column:
-        """A target or prediction as a number: itself, or its class's place in ``classes``."""
-        if not self.classes:
-            return F.col(column).cast("double")
-        return (F.array_position(F.lit(list(self.classes)), F.col(column)) - 1).cast("double")
-
-    def decode(self, outcome: Column) -> Column:
-        """The inverse of ``encode``."""
-        return F.lit(list(self.classes))[outcome.cast("int")] if self.classes else outcome
-
-    def likeliest(self, shares: Column) -> Column:
-        """The class with the highest entry in an array, the first on ties."""
-        return self.decode(F.array_position(shares, F.array_max(shares)) - 1)
-
-
-REGRESSION_TREE = ModelSpec(TARGET)
-REGRESSION_FOREST = ModelSpec(TARGET, n_trees=100, max_depth=FOREST_DEPTH)
-DIRECTION_TREE = ModelSpec(LABEL, LABELS)
-DIRECTION_FOREST = ModelSpec(LABEL, LABELS, n_trees=100, max_depth=FOREST_DEPTH)
-
 
 @dataclass(frozen=True)
 class Model:
     """A fitted tree or forest. Without training rows ``fitted`` is None and no row is scored.
 
-    A regressor's predictions are held within ``target_range``, that of its training rows. MLlib
-    can leave it on a tiny training set, where a tree's sample may be empty.
+    A regressor's predictions are held within ``target_range``, that of its training rows, which
+    rounding errors could otherwise take them out of.
     """
 
     spec: ModelSpec
-    fitted: PredictionModel | None
+    fitted: PredictionModel | Forest | None
     target_range: tuple[float, ...] = ()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction and, for a classifier, the probability of each class."""
-        spec = self.spec
+        spec, outcome = self.spec, F.col("_outcome")
+        if spec.classes:
+            added = {spec.prediction: spec.likeliest(outcome)}
+            added |= {name: outcome[code] for code, name in enumerate(spec.probabilities)}
+        else:
+            lowest, highest = map(F.lit, self.target_range or (None, None))
+            added = {spec.prediction: F.least(F.greatest(outcome[0], lowest), highest)}
+        return self._with_outcome(rows).withColumns(added).drop("_outcome")
+
+    def _with_outcome(self, rows: DataFrame) -> DataFrame:
         if self.fitted is None:
-            kinds = {spec.prediction: "string" if spec.classes else "double"}
-            kinds |= dict.fromkeys(spec.probabilities, "double")
-            blanks = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
-            return rows.where(F.lit(False)).withColumns(blanks)
-        scored = self.fitted.transform(_assemble(rows, spec))
-        if not spec.classes:
-            lowest, highest = map(F.lit, self.target_range)
-            held = F.least(F.greatest("prediction", lowest), highest)
-            return scored.select(*rows.columns, held.alias(spec.prediction))
-        shares = F.col("_shares")
-        return scored.withColumn("_shares", vector_to_array("probability")).select(
-            *rows.columns,
-            spec.likeliest(shares).alias(spec.prediction),
-            *[shares[code].alias(name) for code, name in enumerate(spec.probabilities)],
-        )
+            return rows.where("false").withColumn("_outcome", F.lit(None).cast("array<double>"))
+        if self.spec.is_forest:
+            return self.fitted.with_outcome(rows, "_outcome")
+        outcome = vector_to_array("probability") if self.spec.classes else F.array("prediction")
+        return self._through_tree(rows).select(*rows.columns, outcome.alias("_outcome"))
 
     def with_leaf(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_no``: the leaf of a single tree that a row falls in, from 0 left to right."""
         if self.fitted is None:
-            return rows.where(F.lit(False)).withColumn("leaf_no", F.lit(0))
-        routed = self.fitted.transform(_assemble(rows, self.spec), {self.fitted.leafCol: "leaf_no"})
+            return rows.where("false").withColumn("leaf_no", F.lit(0))
+        routed = self._through_tree(rows, {self.fitted.leafCol: "leaf_no"})
         return routed.select(*rows.columns, F.col("leaf_no").cast("int"))
 
+    def _through_tree(self, rows: DataFrame, params: dict | None = None) -> DataFrame:
+        examples = rows.withColumn("features", array_to_vector(self.spec.vector()))
+        return self.fitted.transform(examples, params)
+
     def greatest_depth(self) -> int:
         """The number of levels of a forest's deepest tree."""
-        return 0 if self.fitted is None else max(tree.depth for tree in self.fitted.trees)
+        return 0 if self.fitted is None else self.fitted.greatest_depth()
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the fall in impurity, the most important first."""
-        shares = [] if self.fitted is None else self.fitted.featureImportances.toArray().tolist()
+        """Each feature's share of a forest's fall in impurity, the most important first."""
+        shares = [] if self.fitted is None else self.fitted.importances()
         return dict(sorted(zip(self.spec.features, shares), key=lambda entry: -entry[1]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature and class order."""
-        if self.fitted is not None:
+        if isinstance(self.fitted, Forest):
+            path = files.claim(spark, f"{folder}/forest")
+            self.fitted.nodes.write.parquet(path, mode="overwrite")
+        elif self.fitted is not None:
             self.fitted.write().overwrite().save(files.claim(spark, f"{folder}/mllib"))
         description = {
             "spec": asdict(self.spec),
@@ -158,97 +91,63 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model. The nodes of a deep forest stay in their files."""
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        saved = description["spec"]
-        listed = {name: tuple(saved[name]) for name in ("classes", "features")}
-        listed["categories"] = tuple(map(tuple, saved.get("categories", ())))
-        spec = ModelSpec(**saved | listed)
-        _, model_type = _mllib_types(spec)
-        fitted = model_type.load(f"{folder}/mllib") if description["is_fitted"] else None
-        return cls(spec, fitted, tuple(description["target_range"]))
-
-
-class Extent(NamedTuple):
-    """The number of training rows, and their lowest and highest encoded target."""
-
-    n_rows: int
-    lowest: float | None
-    highest: float | None
-
-
-def fit(
-    spec: ModelSpec, train: DataFrame, weight: str | None = None, extent: Extent | None = None
-) -> Model:
-    """Fit on the rows of ``train`` that have a target, optionally weighted by a column.
-
-    A caller that knows the rows' ``extent`` saves a pass over them.
-    """
-    data = train.dropna(subset=spec.target).select(
-        *spec.features,
-        spec.encode(spec.target).alias("label"),
-        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-        # Lets many rows with equal features go to different tasks.
-        F.xxhash64(*train.columns).alias("identity"),
-    )
-    n_rows, *extremes = extent or data.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if not n_rows:
-        return Model(spec, None)
-    return Model(spec, _fit_with_mllib(spec, data, n_rows), () if spec.classes else tuple(extremes))
-
-
-def _fit_with_mllib(spec: ModelSpec, data: DataFrame, n_rows: int) -> PredictionModel:
-    # MLlib draws its samples by position, so a layout fixed by the content makes a fit repeatable,
-    # also where a lost partition is computed again.
-    n_tasks = max(min(math.ceil(n_rows / 25_000), 8), math.ceil(n_rows / 250_000))
-    arranged = data.repartition(n_tasks, *data.columns).sortWithinPartitions(*data.columns)
+        spec = ModelSpec(**{name: _frozen(value) for name, value in description["spec"].items()})
+        target_range = tuple(description["target_range"])
+        if not description["is_fitted"]:
+            return cls(spec, None)
+        if not spec.is_forest:
+            kind = DecisionTreeClassificationModel if spec.classes else DecisionTreeRegressionModel
+            return cls(spec, kind.load(f"{folder}/mllib"), target_range)
+        nodes = spark.read.schema(NODES).parquet(f"{folder}/forest")
+        if spec.is_deep:
+            return cls(spec, DeepForest(spec, nodes, max(map(abs, target_range))), target_range)
+        return cls(spec, ShallowForest(spec, spark, nodes.toArrow().sort_by("node_no")), target_range)
+
+
+def fit(spec: ModelSpec, train: DataFrame) -> Model:
+    """Fit on the rows of ``train`` that have a target. Their order and partitioning play no part."""
+    (model,) = fit_replicates(Layout.arrange(spec, train), [ORIGINAL])
+    return model
+
+
+def fit_replicates(layout: Layout, replicate_nos: Sequence[int]) -> list[Model]:
+    """The models that ``fit`` gives for the rows of some replicates, in ascending order."""
+    spec = layout.spec
+    if not layout.n_rows:
+        return [Model(spec, None) for _ in replicate_nos]
+    samples = layout.samples(replicate_nos)
+    if spec.is_forest and not spec.is_deep:
+        fitted = grow_shallow(layout, samples)
+    else:
+        fitted = [(grow_deep if spec.is_forest else _fit_tree)(layout, x) for x in samples]
+    return [Model(spec, own, sample.target_range) for own, sample in zip(fitted, samples)]
+
+
+def _fit_tree(layout: Layout, sample: Sample) -> PredictionModel:
+    spec, sizes, weight = layout.spec, dict(layout.spec.categories), F.col("times").cast("double")
+    nominal = [{"idx": i, "num_vals": sizes[x]} for i, x in enumerate(spec.features) if x in sizes]
+    features = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(spec.features)}}
     # Declaring the classes keeps a place for one that the training rows lack.
-    label = _nominal("label", len(spec.classes)) if spec.classes else F.col("label")
-    examples = _assemble(arranged, spec).select("features", label, "weight")
-
-    params = {"maxDepth": spec.max_depth, "maxBins": spec.max_bins, "seed": spec.seed}
-    if spec.n_trees > 1:
-        params |= {"numTrees": spec.n_trees, "featureSubsetStrategy": str(spec.features_per_split)}
-    estimator_type, _ = _mllib_types(spec)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(spec.classes)}}
+    if spec.class_weights:
+        weight *= F.lit(list(spec.class_weights))[F.col("label").cast("int")]
+    examples = layout.drawn(sample.replicate_no).select(
+        array_to_vector("vector").alias("features", metadata=features if nominal else {}),
+        F.col("label").alias("label", metadata=classes if spec.classes else {}),
+        weight.alias("weight"),
+    )
     # Remembering each row's node saves sending a deep tree to the tasks for every level.
-    estimator = estimator_type(weightCol="weight", cacheNodeIds=spec.is_deep, **params)
+    estimator = (DecisionTreeClassifier if spec.classes else DecisionTreeRegressor)(
+        weightCol="weight",
+        cacheNodeIds=spec.is_deep,
+        maxDepth=spec.max_depth,
+        maxBins=spec.max_bins,
+        seed=spec.seed,
+    )
     return estimator.fit(examples)
 
 
-def _nominal(name: str, n_values: int) -> Column:
-    declared = {"ml_attr": {"type": "nominal", "num_vals": n_values}}
-    return F.col(name).cast("double").alias(name, metadata=declared)
-
-
-def _assemble(rows: DataFrame, spec: ModelSpec) -> DataFrame:
-    if sizes := dict(spec.categories):
-        rows = rows.select(*[_nominal(x, sizes[x]) if x in sizes else x for x in rows.columns])
-    return VectorAssembler(inputCols=list(spec.features), outputCol="features").transform(rows)
-
-
-# PySpark reads all attributes of a new model but its plain properties, and so wraps every tree of a
-# forest: thousands of calls into the JVM for each fit. These models wrap their trees on demand.
-class _ForestClassifier(RandomForestClassifier):
-    class Fitted(RandomForestClassificationModel):
-        trees = property(RandomForestClassificationModel.trees.func)
-
-    def _create_model(self, java_model) -> Fitted:
-        return self.Fitted(java_model)
-
-
-class _ForestRegressor(RandomForestRegressor):
-    class Fitted(RandomForestRegressionModel):
-        trees = property(RandomForestRegressionModel.trees.func)
-
-    def _create_model(self, java_model) -> Fitted:
-        return self.Fitted(java_model)
-
-
-def _mllib_types(spec: ModelSpec) -> tuple[type, type]:
-    """The MLlib estimator for a spec, and the type of its models."""
-    if spec.classes and spec.n_trees > 1:
-        return _ForestClassifier, RandomForestClassificationModel
-    if spec.classes:
-        return DecisionTreeClassifier, DecisionTreeClassificationModel
-    if spec.n_trees > 1:
-        return _ForestRegressor, RandomForestRegressionModel
-    return DecisionTreeRegressor, DecisionTreeRegressionModel
+def _frozen(value):
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

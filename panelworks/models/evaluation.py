@@ -1,16 +1,20 @@
 """How good a model is on the test rows, and how much that depends on its training sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import snap
-from panelworks.models.estimators import Model, ModelSpec
+from panelworks.models.estimators import Model
 from panelworks.models.refits import Resamples
+from panelworks.models.specs import ModelSpec
 from panelworks.operators import metrics
 from panelworks.operators.decomposition import error_rate_decomposition, squared_error_decomposition
 from panelworks.operators.distributions import histogram
 from panelworks.operators.quantiles import interval_bounds
 from panelworks.operators.skew import union_all
+from panelworks.sources.ledger import Ledger
 from panelworks.workspace import materialize, small_table
 
 BOOTSTRAP_REPLICATES = 200
@@ -22,12 +26,17 @@ def score_name(spec: ModelSpec) -> str:
     return "weighted_f1" if spec.classes else "rmse"
 
 
-def evaluate(spec: ModelSpec, scored: DataFrame) -> dict:
-    """The row count and the regression or classification metrics of scored rows."""
+def metrics_by(spec: ModelSpec, scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The row count and the regression or classification metrics of each group of scored rows."""
     if spec.classes:
-        counts = metrics.confusion_counts(scored, spec.target, spec.prediction)
-        return metrics.classifier_metrics(counts).first().asDict()
-    return metrics.regression_metrics(scored, spec.target, spec.prediction).first().asDict()
+        counts = metrics.confusion_counts(scored, spec.target, spec.prediction, by)
+        return metrics.classifier_metrics(counts, by)
+    return metrics.regression_metrics(scored, spec.target, spec.prediction, by)
+
+
+def evaluate(spec: ModelSpec, scored: DataFrame) -> dict:
+    """The same for all scored rows together."""
+    return metrics_by(spec, scored, ()).first().asDict()
 
 
 def as_records(figures: DataFrame) -> list[dict]:
@@ -62,14 +71,28 @@ def _testable(spec: ModelSpec, test: DataFrame) -> DataFrame:
 
 
 def bootstrap_scores(
-    spec: ModelSpec, train: DataFrame, test: DataFrame, replicates: int = BOOTSTRAP_REPLICATES
+    spec: ModelSpec,
+    train: DataFrame,
+    test: DataFrame,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    ledger: Ledger | None = None,
 ) -> DataFrame:
-    """Each refit's test score, with the 95% interval ``ci_low`` to ``ci_high`` of all of them."""
+    """Each refit's test score, with the 95% interval ``ci_low`` to ``ci_high`` of all of them.
+
+    With a ``ledger`` for this spec and these rows, the scores are stored wave by wave, and the
+    waves that it has already are not refitted.
+    """
     score, test = score_name(spec), materialize(_testable(spec, test))
-    figures = Resamples.draw(spec, train, replicates).refit(
-        lambda model: evaluate(spec, model.score(test))
-    )
-    rated = [(number, own[score]) for number, own in figures.items() if own["n_rows"]]
+    resamples = Resamples.draw(spec, train, replicates)
+
+    def rate(wave: range) -> list[tuple[int, float]]:
+        figures = metrics_by(spec, resamples.predictions(wave, test), ["replicate_no"])
+        return [tuple(row) for row in figures.select("replicate_no", score).collect()]
+
+    def rate_once(wave: range) -> list:
+        return ledger.step(f"{score}-replicates-{wave[0]}-{wave[-1]}", lambda _: rate(wave))
+
+    rated = [row for own in resamples.for_each_wave(rate_once if ledger else rate) for row in own]
     scores = small_table(train.sparkSession, rated, f"replicate_no int, {score} double")
     bounds = scores.agg(*[F.percentile(score, p).alias(x) for x, p in interval_bounds().items()])
     return scores.withColumns(
@@ -95,12 +118,12 @@ def bias_variance(
     test = materialize(_testable(spec, test).withColumn("case", F.monotonically_increasing_id()))
     names = ("true_label", "pred_label") if spec.classes else ("actual", "predicted")
 
-    def predict(model: Model) -> DataFrame:
-        scored = model.score(test).select("case", spec.target, spec.prediction)
-        return materialize(scored.toDF("case", *names))
+    def cases(scored: DataFrame) -> DataFrame:
+        return materialize(scored.select("case", spec.target, spec.prediction).toDF("case", *names))
 
-    refits = Resamples.draw(spec, train, replicates).refit(predict).values()
-    predictions = union_all(refits or [predict(Model(spec, None))])
+    resamples = Resamples.draw(spec, train, replicates)
+    refits = resamples.for_each_wave(lambda wave: cases(resamples.predictions(wave, test)))
+    predictions = union_all(refits or [cases(Model(spec, None).score(test))])
     if spec.classes:
         parts = error_rate_decomposition(predictions, (), ["case"])
     else:

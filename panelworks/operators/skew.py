@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks import settings
@@ -185,6 +185,26 @@ def _join_to_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: st
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
+def cogroup_in_lanes(
+    visits: DataFrame, residents: DataFrame, key: str, dealt_by: str, lane_rows: int
+) -> PandasCogroupedOps:
+    """Group the ``visits`` of each key with its ``residents``, about ``lane_rows`` at a time.
+
+    The visits are dealt to lanes by a hash of ``dealt_by``, and the residents of a key are copied
+    to as many lanes as its visits fill. A key without visits has no group.
+    """
+    needed = F.ceil(F.count("*") / lane_rows).alias("_lanes")
+    lanes = materialize(visits.groupBy(key).agg(needed))
+    own_lane = F.pmod(F.xxhash64(dealt_by), "_lanes")
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lanes") - 1))
+    # Both sides may stem from one table; fresh aliases keep their columns apart.
+    left, right = (
+        attach(side, lanes, [key]).select(*side.columns, lane).toDF(*side.columns, "_lane")
+        for side, lane in ((visits, own_lane), (residents, every_lane))
+    )
+    return left.groupBy(key, "_lane").cogroup(right.groupBy(key, "_lane"))
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 1 in the column ``number``.
 

@@ -8,24 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.numeric import snap
-from panelworks.models.estimators import (
-    DIRECTION_FOREST,
-    FOREST_DEPTH,
-    FULL_DEPTH,
-    REGRESSION_FOREST,
-    Model,
-    ModelSpec,
-    fit,
-)
+from panelworks.models.estimators import Model, fit
 from panelworks.models.evaluation import as_records, evaluate
-from panelworks.models.groves import score_by_groves
+from panelworks.models.specs import DIRECTION_FOREST, FOREST_DEPTH, FULL_DEPTH, REGRESSION_FOREST
 from panelworks.operators import kmeans, metrics
-from panelworks.operators.features import LABEL, MODEL_FEATURES, ROW_KEY, TARGET
+from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
 from panelworks.operators.matrix import build_matrix
 from panelworks.operators.pca import fit_pca
 from panelworks.operators.selection import PANEL_COLUMNS, temporal_split, with_split_name
 from panelworks.operators.skew import attach, union_all
-from panelworks.plans.forests import PREDICTION_COLUMNS
+from panelworks.plans.forests import FORESTS, PREDICTION_COLUMNS
 from panelworks.plans.trees import ROW_IDENTITY
 from panelworks.rules import LAST_TRAINING_YEAR
 from panelworks.sources.outputs import Outputs
@@ -88,30 +80,26 @@ def forest_depth_study(
 ) -> DataFrame:
     """Score all rows with both forests at each depth limit; None grows the trees in full.
 
-    The variants are named ``full`` and ``limited``, or ``limited_<depth>`` if there are several
-    limits. Reports their metrics on training and test rows, and the depths that they reached.
+    So does a limit of 30 or more. The variants are named ``full`` and ``limited``, or
+    ``limited_<depth>`` if there are several limits. Reports their metrics on training and test
+    rows, and the depths that they reached.
     """
     study, outputs = Study.open(spark, data_dir), Outputs(spark, out_dir)
     train, _ = study.split()
-    limits = sorted({REGRESSION_FOREST.with_depth(depth).max_depth for depth in depths})
-    several = len(set(limits) - {FULL_DEPTH}) > 1
+    limits = {depth if depth is not None and depth < FULL_DEPTH else None for depth in depths}
+    several = len(limits - {None}) > 1
     names = {limit: f"limited_{limit}" if several else "limited" for limit in limits}
-    names[FULL_DEPTH] = "full"
-
-    def predict(spec: ModelSpec) -> tuple[DataFrame, int]:
-        return score_by_groves(spec, train, study.features, ROW_KEY)
-
-    variants, reached = [], {}
-    for limit in limits:
-        costs, cost_depth = predict(REGRESSION_FOREST.with_depth(limit))
-        calls, call_depth = predict(DIRECTION_FOREST.with_depth(limit))
-        variants.append(costs.join(calls, list(ROW_KEY)).withColumn("variant", F.lit(names[limit])))
-        reached[names[limit]] = {"regression": cost_depth, "classification": call_depth}
-    scored = materialize(
-        union_all(variants)
-        .join(with_split_name(study.features), list(ROW_KEY))
-        .select("variant", *ROW_IDENTITY, "split_name", TARGET, LABEL, *PREDICTION_COLUMNS)
-    )
+    names, rows, reached = names | {None: "full"}, with_split_name(study.features), {}
+
+    def predict(limit: int | None) -> DataFrame:
+        fits = [partial(fit, spec.with_limits(limit), train) for spec in FORESTS.values()]
+        regressor, classifier = models = concurrently(spark, *fits)
+        reached[names[limit]] = {task: x.greatest_depth() for task, x in zip(FORESTS, models)}
+        columns = [*ROW_IDENTITY, "split_name", TARGET, LABEL, *PREDICTION_COLUMNS]
+        scored = classifier.score(regressor.score(rows))
+        return scored.select(F.lit(names[limit]).alias("variant"), *columns)
+
+    scored = materialize(union_all(concurrently(spark, *[partial(predict, x) for x in limits])))
     outputs.report("variant_metrics", _rate_forests(scored, ["variant", "split_name"]))
     outputs.report("greatest_depths", reached)
     return scored

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.direction import LABELS
 from panelworks.functions.numeric import round_half_even
-from panelworks.models.estimators import (
+from panelworks.models.estimators import Model, fit
+from panelworks.models.evaluation import baseline_score, class_report, evaluate
+from panelworks.models.specs import (
     DIRECTION_FOREST,
     DIRECTION_TREE,
     FOREST_DEPTH,
+    MAX_BINS,
     REGRESSION_FOREST,
     REGRESSION_TREE,
-    Model,
     ModelSpec,
-    fit,
 )
-from panelworks.models.evaluation import baseline_score, class_report, evaluate
 from panelworks.operators import encoding, forecasts, metrics
 from panelworks.operators.features import LABEL, MODEL_FEATURES, ROW_KEY, SERIES_ORDER, TARGET
 from panelworks.operators.resampling import smote
-from panelworks.operators.selection import PANEL_COLUMNS, temporal_split
+from panelworks.operators.selection import PANEL_COLUMNS, temporal_split, with_split_name
 from panelworks.operators.skew import union_all
 from panelworks.rules import SCRIPT
 from panelworks.sources.outputs import Outputs
@@ -64,10 +64,11 @@ def regression_export(
     data_dir: str,
     out_dir: str | None = None,
     max_depth: int | None = FOREST_DEPTH,
+    max_bins: int | None = MAX_BINS,
 ) -> DataFrame:
     """Fit the regression forest on the training years and export its prediction for every row."""
     study = Study.open(spark, data_dir)
-    model = fit(REGRESSION_FOREST.with_depth(max_depth), study.split()[0])
+    model = fit(REGRESSION_FOREST.with_limits(max_depth, max_bins), study.split()[0])
     rows, _ = export_regression(study, model, Outputs(spark, out_dir))
     return rows
 
@@ -77,22 +78,26 @@ def classification_export(
     data_dir: str,
     out_dir: str | None = None,
     max_depth: int | None = FOREST_DEPTH,
+    max_bins: int | None = MAX_BINS,
 ) -> DataFrame:
     """Fit the direction forest on the training years and export the test rows' probabilities."""
     study = Study.open(spark, data_dir)
-    model = fit(DIRECTION_FOREST.with_depth(max_depth), study.split()[0])
+    model = fit(DIRECTION_FOREST.with_limits(max_depth, max_bins), study.split()[0])
     rows, _ = export_classification(study, model, Outputs(spark, out_dir))
     return rows
 
 
 def save_forests(
-    train: DataFrame, outputs: Outputs, max_depth: int | None = FOREST_DEPTH
+    train: DataFrame,
+    outputs: Outputs,
+    max_depth: int | None = FOREST_DEPTH,
+    max_bins: int | None = MAX_BINS,
 ) -> list[Model]:
     """Fit the regression and the direction forest, and save them under ``models``."""
 
     def fit_and_save(name: str, spec: ModelSpec) -> Model:
-        model = fit(spec.with_depth(max_depth), train)
-        model.save(outputs.spark, outputs.path(f"models/{name}"))
+        model = fit(spec.with_limits(max_depth, max_bins), train)
+        model.save(outputs.spark, outputs.claim(f"models/{name}"))
         outputs.record(f"models/{name}")
         return model
 
@@ -104,7 +109,12 @@ def load_forests(spark: SparkSession, models_dir: str) -> list[Model]:
 
 
 def batch_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    max_depth: int | None = FOREST_DEPTH,
+    max_bins: int | None = MAX_BINS,
 ) -> DataFrame:
     """Score the test years with the forests saved in ``models_dir``, fitting them if it is unset.
 
@@ -113,12 +123,12 @@ def batch_score(
     outputs = Outputs(spark, out_dir)
     train, test = Study.open(spark, data_dir).split()
     if models_dir is None:
-        save_forests(train, outputs)
+        save_forests(train, outputs, max_depth, max_bins)
     return score_with_saved_forests(test, models_dir or outputs.path("models"), outputs)
 
 
 def score_with_saved_forests(rows: DataFrame, models_dir: str, outputs: Outputs) -> DataFrame:
-    """Score feature rows without refitting, and write the predictions, metrics and a log."""
+    """Score feature rows without refitting; write the predictions, test metrics and a log."""
     models = load_forests(outputs.spark, models_dir)
     for model in models:
         rows = model.score(rows)
@@ -127,12 +137,29 @@ def score_with_saved_forests(rows: DataFrame, models_dir: str, outputs: Outputs)
     for name, spec in zip(FORESTS, (model.spec for model in models)):
         columns = [*PANEL_COLUMNS, spec.target, spec.prediction, *spec.probabilities]
         outputs.csv(f"predictions/{name}", scored.select(*columns))
-        figures[name] = evaluate(spec, scored)
+        figures[name] = evaluate(spec, temporal_split(scored)[1])
     outputs.report("metrics", figures)
     outputs.write_log()
     return scored
 
 
+def deep_forest_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Grow both forests in full with every split point open, save them, and score all rows.
+
+    Given ``models_dir``, it scores with the forests saved there and fits nothing. Writes a CSV per
+    model under ``predictions``, their test metrics and a log.
+    """
+    study, outputs = Study.open(spark, data_dir), Outputs(spark, out_dir)
+    if models_dir is None:
+        save_forests(study.split()[0], outputs, max_depth=None, max_bins=None)
+    scored = score_with_saved_forests(study.features, models_dir or outputs.path("models"), outputs)
+    return with_split_name(scored).select(
+        "row_id", "geo", "time_period", "split_name", "obs_value", TARGET, LABEL, *PREDICTION_COLUMNS
+    )
+
+
 def next_year_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast each area's change for the year after its latest figure, learning from all years."""
     features = Study.open(spark, data_dir, SCRIPT).features
@@ -166,8 +193,10 @@ def _direction_forests(train: DataFrame, variants: Sequence[str]) -> dict[str, M
 
     def fit_variant(variant: str) -> Model:
         if variant == "weighted":
-            weighted = encoding.encode_labels(train, encoding.fit_label_codes(train, LABEL), LABEL)
-            return fit(DIRECTION_FOREST, weighted, weight="class_weight")
+            codes = encoding.fit_label_codes(train, LABEL)
+            by_label = dict(codes.select(LABEL, "class_weight").collect())
+            weights = tuple(by_label.get(label, 1.0) for label in LABELS)
+            return fit(replace(DIRECTION_FOREST, class_weights=weights), train)
         if variant == "smote":
             return fit(DIRECTION_FOREST, materialize(_oversampled(train)))
         return fit(DIRECTION_FOREST, train)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.models import evaluation
-from panelworks.models.estimators import (
+from panelworks.models.evaluation import BOOTSTRAP_REPLICATES, DECOMPOSITION_REPLICATES
+from panelworks.models.specs import (
     DIRECTION_FOREST,
     DIRECTION_TREE,
     REGRESSION_FOREST,
     REGRESSION_TREE,
     ModelSpec,
 )
-from panelworks.models.evaluation import BOOTSTRAP_REPLICATES, DECOMPOSITION_REPLICATES
 from panelworks.operators.features import ROW_KEY, TARGET
 from panelworks.operators.resampling import draw_rows, drawn_rows
 from panelworks.operators.skew import union_all
+from panelworks.sources.ledger import Ledger
 from panelworks.sources.outputs import Outputs
 from panelworks.study import Study
 from panelworks.workspace import concurrently
@@ -48,10 +49,11 @@ def bootstrap_sample(
 def _score_interval(
     spec: ModelSpec, study: Study, outputs: Outputs, replicates: int, baseline_name: str
 ) -> DataFrame:
-    train, test = study.split()
+    """Refit and score. A restart with the same output folder refits only what is missing."""
+    (train, test), ledger = study.split(), Ledger(outputs, [study.features], spec)
     scores, n_train, n_test, baseline = concurrently(
         study.spark,
-        partial(evaluation.bootstrap_scores, spec, train, test, replicates),
+        partial(evaluation.bootstrap_scores, spec, train, test, replicates, ledger),
         train.count,
         test.count,
         partial(evaluation.baseline_score, spec, train, test),

@@ -21,11 +21,15 @@ class ChangedInputError(ValueError):
     """An input is no longer the one that the tables in a folder were built from."""
 
 
+def digest_of(rows: DataFrame) -> str:
+    """A text that depends on the rows of a table, repeats included, but not on their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)")
+    return " ".join(map(str, rows.agg(F.count("*"), F.sum(row_hash)).first()))
+
+
 def pin_input(rows: DataFrame, folder: str, name: str) -> None:
     """Record a digest of ``rows`` the first time, and refuse any other rows from then on."""
-    spark, path = rows.sparkSession, f"{folder}/_{name}.digest"
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38)")
-    digest = " ".join(map(str, rows.agg(F.count("*"), F.sum(row_hash)).first()))
+    spark, path, digest = rows.sparkSession, f"{folder}/_{name}.digest", digest_of(rows)
     recorded = files.read_text(spark, path) if files.exists(spark, path) else ""
     if not recorded:
         files.write_text(spark, path, digest)

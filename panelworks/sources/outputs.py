@@ -35,20 +35,20 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "outputs")
-        self._written: list[dict[str, str]] = []
+        self.written: list[dict[str, str]] = []
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return its stored rows."""
-        rows.write.parquet(self._claim(name), mode="overwrite")
+        rows.write.parquet(self.claim(name), mode="overwrite")
         self.record(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a folder of CSV parts, each with a header, and return the rows read back."""
-        rows.write.options(**CSV_OPTIONS).csv(self._claim(name), mode="overwrite")
+        rows.write.options(**CSV_OPTIONS).csv(self.claim(name), mode="overwrite")
         self.record(name)
         return self.read_csv(name, rows.schema)
 
@@ -58,21 +58,22 @@ class Outputs:
 
     def report(self, name: str, figures: Any) -> None:
         """Write a few figures as ``<name>.json`` and to the application's log."""
-        files.write_text(self.spark, self._claim(f"{name}.json"), json.dumps(figures, indent=2))
+        files.write_text(self.spark, self.claim(f"{name}.json"), json.dumps(figures, indent=2))
         logger.info("%s: %s", name, figures)
         self.record(f"{name}.json")
 
     def record(self, name: str) -> None:
         """Note that a result has just been written."""
-        self._written.append({"file": name, "written_at": datetime.now(UTC).isoformat()})
+        self.written.append({"file": name, "written_at": datetime.now(UTC).isoformat()})
         logger.info("wrote %s", self.path(name))
 
     def write_log(self) -> None:
         """Write ``run_log.jsonl``: one line for each result so far, with its time."""
-        lines = "".join(json.dumps(entry) + "\n" for entry in self._written)
-        files.write_text(self.spark, self._claim("run_log.jsonl"), lines)
+        lines = "".join(json.dumps(entry) + "\n" for entry in self.written)
+        files.write_text(self.spark, self.claim("run_log.jsonl"), lines)
 
-    def _claim(self, name: str) -> str:
+    def claim(self, name: str) -> str:
+        """The path of a result that is about to be written."""
         return files.claim(self.spark, self.path(name))
 
 

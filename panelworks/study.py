@@ -13,6 +13,7 @@ from panelworks.operators.pca import PrincipalAxes, fit_pca
 from panelworks.operators.selection import PANEL_COLUMNS, temporal_split
 from panelworks.operators.skew import Groups
 from panelworks.rules import NOTEBOOK, Rules
+from panelworks.sources.ledger import Ledger
 from panelworks.sources.tables import Tables
 from panelworks.workspace import materialize
 
@@ -22,11 +23,15 @@ N_COMPONENTS = 3
 
 @dataclass(frozen=True)
 class Study:
-    """An extract under one set of rules. Each stage is computed once, when first asked for."""
+    """An extract under one set of rules. Each stage is computed once, when first asked for.
+
+    With a ``ledger``, the modelling table is kept there for a restart.
+    """
 
     observations: DataFrame
     memberships: DataFrame
     rules: Rules = NOTEBOOK
+    ledger: Ledger | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, rules: Rules = NOTEBOOK) -> Self:
@@ -40,7 +45,7 @@ class Study:
     def outlier_variants(self) -> dict[str, Self]:
         """This study, with outliers ``removed``, and its twin in which they are ``kept``."""
         unfenced = replace(self.rules, fence_factor=None)
-        return {"removed": self, "kept": replace(self, rules=unfenced)}
+        return {"removed": self, "kept": replace(self, rules=unfenced, ledger=None)}
 
     @cached_property
     def panel(self) -> Groups:
@@ -48,6 +53,8 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
+        if self.ledger:
+            return self.ledger.table("features", lambda: build_features(self.panel, self.rules))
         return materialize(build_features(self.panel, self.rules))
 
     def split(self) -> tuple[DataFrame, DataFrame]:

@@ -7,16 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.models import evaluation
-from panelworks.models.estimators import (
+from panelworks.models.estimators import Model, fit
+from panelworks.models.pruning import prune
+from panelworks.models.refits import Resamples
+from panelworks.models.specs import (
     DIRECTION_FOREST,
     DIRECTION_TREE,
     REGRESSION_FOREST,
     REGRESSION_TREE,
-    Model,
-    fit,
 )
-from panelworks.models.pruning import prune
-from panelworks.models.refits import Resamples
 from panelworks.models.trees import Tree, grow_tree
 from panelworks.operators import metrics
 from panelworks.operators.resampling import draw_rows, smote

@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelworks.models.refits import Resamples
 from panelworks.plans import studies
 from panelworks.plans.releases import FeatureStore, ObservationStore
 from panelworks.sources.incremental import ChangedInputError
+from panelworks.sources.ledger import Ledger
 from panelworks.sources.outputs import Outputs, OutputVersions
 from panelworks.sources.tables import SCHEMAS, Tables
 from panelworks.streaming.inbox import backfill, read_inbox
@@ -100,6 +102,56 @@ def test_a_stopped_study_is_finished_by_running_it_again(
     assert versions.completed() == [1] * is_versioned
 
 
+def test_a_study_stopped_among_its_refits_runs_only_the_rest(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    session, predict = spark.newSession(), Resamples.predictions
+
+    def refitted_by_a_run(stop_after: int) -> list[int]:
+        refitted = []
+
+        def predict_or_stop(resamples, wave, rows):
+            if rows.sparkSession is session:
+                if wave[0] > stop_after:
+                    raise InterruptedError("made-up stop")
+                refitted.extend(wave)
+            return predict(resamples, wave, rows)
+
+        monkeypatch.setattr(Resamples, "predictions", predict_or_stop)
+        studies.classification_study(session, awkward_dir, str(tmp_path), 40, max_depth=2)
+        return sorted(refitted)
+
+    with pytest.raises(InterruptedError):
+        refitted_by_a_run(stop_after=30)
+    predictions = sorted((tmp_path / "steps" / "direction-predictions").iterdir())
+    assert refitted_by_a_run(stop_after=40) == list(range(31, 41))
+    assert sorted((tmp_path / "steps" / "direction-predictions").iterdir()) == predictions
+    scores = Outputs(spark, str(tmp_path)).read_csv("weighted_f1_bootstrap")
+    assert sorted(int(row.replicate_no) for row in scores.collect()) == list(range(1, 41))
+
+
+def test_a_step_is_done_again_unless_its_input_and_outputs_are_as_they_were(spark, tmp_path):
+    def is_run(rows, *parameters) -> bool:
+        outputs, calls = Outputs(spark, str(tmp_path)), []
+
+        def run(own: Outputs) -> int:
+            calls.append(own.report("figures", {}))
+            return 7
+
+        assert Ledger(outputs, [rows], *parameters).step("report", run) == 7
+        assert [entry["file"] for entry in outputs.written] == ["figures.json"]
+        return bool(calls)
+
+    rows = spark.range(5)
+    assert is_run(rows) and not is_run(rows.repartition(3))
+    assert is_run(rows, "other parameter") and is_run(rows.union(rows)) and is_run(rows)
+    Outputs(spark, str(tmp_path)).report("figures", {"from": "another job"})
+    assert is_run(rows) and not is_run(rows)
+    entry = tmp_path / "steps" / "report.json"
+    entry.write_text(entry.read_text()[:20])
+    assert is_run(rows)
+
+
 def test_a_message_redelivered_in_a_later_batch_counts_once(spark, tmp_path):
     job, inbox = LatestValues(spark, str(tmp_path)), str(tmp_path / "inbox")
     withdrawal, older_set = revision(spark, 1, 20, "withdraw"), revision(spark, 2, 10, "set")

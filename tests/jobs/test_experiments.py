@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelworks.plans import experiments, migration, trees
-from tests.brute_force import rmse
+from panelworks.plans import experiments, forests, migration, selection, trees
+from panelworks.study import Study
+from tests.brute_force import rmse, weighted_f1
+from tests.compare import assert_same_rows
 from tests.jobs.test_models import (
     FEATURES,
     KEY,
@@ -56,6 +58,53 @@ def test_full_trees_fit_the_training_rows_more_closely(run):
     assert max(depths["limited"].values()) == 5 < min(depths["full"].values())
 
 
+@runs(forests.deep_forest_export)
+def test_exact_forests_know_their_training_rows_and_score_again_from_their_files(run, spark):
+    train, test = split(run)
+    rows = keyed(run, pd.concat([train, test]))
+    assert_beats_the_mean(rows.pred_cost, train, test)
+    np.testing.assert_allclose(rows[PROBABILITIES].sum(axis=1), 1)
+    assert (rows.pred_label == likeliest(rows)).all()
+    assert rows.query("split_name == 'train'").index.equals(train.index)
+
+    unique = rows.loc[train.drop_duplicates(FEATURES, keep=False).index]
+    test_error = rmse(test.target_cost, rows.pred_cost[test.index])
+    assert (unique.pred_label == unique.label_variation).mean() >= 0.99
+    assert rmse(unique.target_cost, unique.pred_cost) < test_error / 2
+    assert run.report("metrics")["regression"]["rmse"] == pytest.approx(test_error)
+    assert len(run.written_csv("predictions/classification")) == len(rows)
+    again = forests.deep_forest_export(spark, run.data_dir, models_dir=str(run.out_dir / "models"))
+    assert_same_rows(again.toArrow(), run.table)
+
+
+@runs(selection.model_selection_study)
+def test_the_best_model_of_each_task_is_chosen_and_saved(run, spark):
+    train, test = split(run)
+    later = Study.open(spark, run.data_dir).split()[1]
+    for task, rows in run.rows.set_index(KEY).sort_index().groupby("task"):
+        models, classifies = dict(list(rows.groupby("model_name"))), task == "classification"
+        prediction, other = ("pred_label", "pred_cost")[:: 1 if classifies else -1]
+        names, losses = ["tree", "pruned", "forest", "smote_forest"][: 3 + classifies], {}
+        assert set(models) == set(names) and rows[other].isna().all()
+        for name, own in ((name, models[name]) for name in names):
+            assert own.index.equals(test.index)
+            if classifies:
+                losses[name] = -weighted_f1(own.label_variation, own.pred_label)
+            else:
+                losses[name] = rmse(own.target_cost, own.pred_cost)
+            np.testing.assert_allclose(own.score, abs(losses[name]))
+        best, report = min(losses, key=losses.get), run.report(f"{task}_metrics")
+        assert losses["pruned"] <= losses["tree"] and report["chosen"] == best
+        assert rows.is_chosen.equals(rows.model_name == best)
+        assert ("confusion_matrix" in report["models"]["forest"]) == classifies
+        beats_baseline = assert_beats_the_commonest_class if classifies else assert_beats_the_mean
+        beats_baseline(models[best][prediction], train, test)
+
+        saved = selection.load_chosen(spark, str(run.out_dir / "models"), task)
+        again = saved.score(later).toPandas().set_index(KEY).sort_index()
+        assert again[prediction].equals(models[best][prediction])
+
+
 @runs(experiments.walk_forward_backtest)
 def test_each_year_is_forecast_from_the_years_before_it(run):
     train, test = split(run)
@@ -109,6 +158,8 @@ def test_areas_are_placed_at_the_nearest_saved_centre(run, spark):
     experiments.cluster_feature_study,
     experiments.forest_depth_study,
     experiments.walk_forward_backtest,
+    forests.deep_forest_export,
+    selection.model_selection_study,
     trees.tree_diagnostics_report,
     trees.tree_segments,
     migration.cluster_migration,
