@@ -13,6 +13,9 @@ from panelworks.kernels.arrays import column, matrix, table
 # Distances are computed this many at a time, so that they stay in the cache.
 _STRIP_CELLS = 200_000
 
+# A reach is this much longer than the distance that it comes from, to cover rounding errors.
+REACH_SLACK = 1 + 1e-9
+
 
 def _measurer(targets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from points to their squared distances to all targets, by one matrix product."""
@@ -53,12 +56,12 @@ def strips(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[pa.Table,
             yield visitors[strip], squares
 
 
-def with_local_reach(block: pa.Table, k: int, max_reach: float) -> pa.Table:
-    """Add ``reach``: up to ``max_reach``, the radius that holds ``k`` points of the same block."""
-    reach = np.full(block.num_rows, max_reach)
+def with_local_reach(block: pa.Table, k: int) -> pa.Table:
+    """Add ``reach``: the radius that holds ``k`` points of the same block, if it has so many."""
+    reach = np.full(block.num_rows, np.inf)
     if block.num_rows >= k:
         kth = [np.partition(squares, k - 1)[:, k - 1] for _, squares in strips(block, block)]
-        reach = np.minimum(reach, np.sqrt(np.concatenate(kth)) * (1 + 1e-9))
+        reach = np.sqrt(np.concatenate(kth)) * REACH_SLACK
     return block.append_column("reach", pa.array(reach))
 
 

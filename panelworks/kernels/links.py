@@ -1,9 +1,15 @@
-"""Connecting the core points of one block or tile, for several density settings at once."""
+"""Connecting the core points of one block or tile, for several density settings at once.
+
+The ascending radii are numbered as *levels*. For each core size there is a graph with a node per
+point. An edge appears at the first level at which both its points are core and within the radius of
+each other (their mutual reachability, Campello et al. 2013). A point's ``components`` are, for each
+size and then each level, a node that it is known to be connected to, or -1 while it is not core.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-from panelworks.kernels.arrays import column, lists, matrix
+from panelworks.kernels.arrays import column, lists, matrix, table
 from panelworks.kernels.distances import mutual_squares, strips
 
 
@@ -13,57 +19,125 @@ def _roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
-def components(edges: pa.Table) -> pa.Table:
-    """The smallest node connected to each node of a small graph."""
-    ends = np.stack([column(edges, "a"), column(edges, "b")])
-    nodes = np.unique(ends)
-    ends, root = np.searchsorted(nodes, ends), np.arange(len(nodes))
+def _united(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, after some more edges."""
+    root = root.copy()
     while ((tops := root[ends])[0] != tops[1]).any():
         np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
         root = _roots(root)
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ends = np.stack([column(edges, "a"), column(edges, "b")])
+    nodes = np.unique(ends)
+    return nodes, np.searchsorted(nodes, ends)
+
+
+def components(edges: pa.Table) -> pa.Table:
+    """The smallest node connected to each node of a small graph."""
+    nodes, ends = _numbered(edges)
+    return pa.table({"node": nodes, "component": nodes[_united(np.arange(len(nodes)), ends)]})
+
+
+def nested_components(edges: pa.Table, n_levels: int) -> pa.Table:
+    """The same for each level, by the edges up to that ``level``."""
+    nodes, ends = _numbered(edges)
+    roots = _roots_by_level(len(nodes), ends, column(edges, "level"), n_levels)
+    return pa.table({"node": nodes, "components": lists(nodes[roots])})
+
 
+def _roots_by_level(n_nodes: int, ends: np.ndarray, levels: np.ndarray, n_levels: int):
+    roots = [np.arange(n_nodes)]
+    for level in range(n_levels):
+        roots.append(_united(roots[-1], ends[:, levels == level]))
+    return np.column_stack(roots[1:])
 
-def with_patches(block: pa.Table, radii: np.ndarray) -> pa.Table:
-    """Add ``patch``: per setting, a node shared by connected core points of the block, else -1.
 
-    Each core point follows its lowest core neighbour. That need not join a whole cluster, but it
-    leaves few nodes for ``touching_patches`` to link.
+def with_spanning_forest(block: pa.Table, radii: np.ndarray) -> pa.Table:
+    """Add the ``edges`` of the block's minimum spanning forests, and the ``components`` in them.
+
+    ``core_from`` has a point's first core level for each size. Its edges, one per size, are listed
+    as both ends and the level, which is beyond the last one for a root.
     """
-    block = block.sort_by("point")
-    points, squares = column(block, "point"), mutual_squares(matrix(block, "vector"))
-    patches = [
-        np.where(core, points[_roots(((squares <= radius**2) & core).argmax(axis=1))], -1)
-        for radius, core in zip(radii, matrix(block, "is_core").T)
-    ]
-    patches = np.stack(patches, axis=1)
-    nodes = np.where(patches < 0, -1, patches * len(radii) + np.arange(len(radii)))
-    return block.append_column("patch", lists(nodes))
-
-
-def touching_patches(visitors: pa.Table, residents: pa.Table, radii: np.ndarray) -> pa.Table:
-    """An edge for each two patches that have core points within their setting's radius."""
-    edges = [np.empty((0, 2), dtype=np.int64)]
-    for strip, squares in strips(visitors.sort_by("point"), residents):
-        of_visitors, of_residents = matrix(strip, "patch"), matrix(residents, "patch")
-        within = {radius: _as_bits(squares <= radius**2) for radius in set(radii)}
-        for setting, radius in enumerate(radii):
-            left, reached = _any_per_patch(within[radius], of_visitors[:, setting])
-            reached = np.unpackbits(reached.view(np.uint8), axis=1, count=residents.num_rows)
-            right, touching = _any_per_patch(reached.T, of_residents[:, setting])
-            to, origin = np.nonzero(touching)
-            edges.append(np.stack([left[origin], right[to]], axis=1))
-    a, b = np.unique(np.concatenate(edges), axis=0).T
-    return pa.table({"a": a[a != b], "b": b[a != b]})
-
-
-def _as_bits(flags: np.ndarray) -> np.ndarray:
-    packed = np.packbits(flags, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
-
-
-def _any_per_patch(flags: np.ndarray, patch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct patches, and for each the union of its points' rows of flags."""
-    order = np.argsort(patch)[np.count_nonzero(patch < 0) :]
-    patches, starts = np.unique(patch[order], return_index=True)
-    return patches, np.bitwise_or.reduceat(flags[order], starts, axis=0)
+    block, n_levels = block.sort_by("point"), len(radii)
+    core_from = matrix(block, "core_from").T.astype(np.min_scalar_type(n_levels + 1))
+    apart = _levels(mutual_squares(matrix(block, "vector")), radii)
+    nodes = column(block, "point") * len(core_from) + np.arange(len(core_from))[:, None]
+    parents, levels = _prim(apart, core_from, n_levels)
+    found = []
+    for own, parent, level, first in zip(nodes, parents, levels, core_from):
+        roots = _roots_by_level(len(own), np.stack([np.arange(len(own)), parent]), level, n_levels)
+        found.append(np.where(np.arange(n_levels) >= first[:, None], own[roots], -1))
+    edges = np.stack([nodes, np.take_along_axis(nodes, parents, axis=1), levels]).T
+    block = block.append_column("components", lists(np.hstack(found)))
+    return block.append_column("edges", lists(edges.reshape(len(block), -1)))
+
+
+def _prim(apart: np.ndarray, core_from: np.ndarray, never: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size, every point's parent and the level of that edge; ``never`` for a root."""
+    sizes, newest = np.arange(len(core_from)), np.zeros(len(core_from), np.int64)
+    parents, levels = np.zeros(core_from.shape, np.int64), np.full_like(core_from, never)
+    barred = np.zeros_like(core_from)
+    for _ in range(len(apart)):
+        barred[sizes, newest] = never + 1
+        offers = np.maximum(np.maximum(apart[newest], core_from), core_from[sizes, newest, None])
+        is_better = np.maximum(offers, barred) < levels
+        np.copyto(levels, offers, where=is_better)
+        np.copyto(parents, newest[:, None], where=is_better)
+        newest = np.maximum(levels, barred).argmin(axis=1)
+    return parents, levels
+
+
+def with_majorities(block: pa.Table) -> pa.Table:
+    """Add ``majorities``: the commonest of the block's core points' ``components``, or -1."""
+    majorities = []
+    for found in matrix(block, "components").T:
+        names, counts = np.unique(found[found >= 0], return_counts=True)
+        majorities.append(names[counts.argmax()] if len(names) else -1)
+    return block.append_column("majorities", lists(np.tile(majorities, (len(block), 1))))
+
+
+def joining_edges(visitors: pa.Table, residents: pa.Table, radii: np.ndarray) -> pa.Table:
+    """Edges between known components that connect all that this tile's pairs of points connect.
+
+    A visitor takes its lowest edge, and drops every edge to a resident that is connected with the
+    other end of that one by the time the edge appears. Few edges are left to repeat that with.
+    """
+    n_levels, edges = len(radii), [np.empty((0, 3), np.int64)]
+    if visitors.num_rows and residents.num_rows:
+        theirs = _components_by_size(residents, n_levels)
+        joins = [_joining_levels(own) for own in theirs]
+    for strip, squares in strips(visitors, residents):
+        apart = _levels(squares, radii)
+        for ours, other, join in zip(_components_by_size(strip, n_levels), theirs, joins):
+            core_from = (ours < 0).sum(axis=1, keepdims=True, dtype=apart.dtype)
+            levels = np.maximum(np.maximum(apart, core_from), join.diagonal().copy())
+            while len(rows := np.flatnonzero(levels.min(axis=1) < n_levels)):
+                ours, levels = ours[rows], levels[rows]
+                best, level = levels.argmin(axis=1), levels.min(axis=1)
+                ends = ours[np.arange(len(rows)), level], other[best, level]
+                edges.append(np.column_stack([*ends, level])[np.not_equal(*ends)])
+                levels[levels >= join[best]] = n_levels
+    return table("a b level", [tuple(np.unique(np.concatenate(edges), axis=0).T)])
+
+
+def _levels(squares: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The number of radii that each squared distance is beyond."""
+    levels = np.zeros(squares.shape, np.min_scalar_type(len(radii) + 1))
+    for radius in radii:
+        levels += (squares > radius**2).view(np.uint8)
+    return levels
+
+
+def _components_by_size(points: pa.Table, n_levels: int) -> np.ndarray:
+    return matrix(points, "components").reshape(points.num_rows, -1, n_levels).swapaxes(0, 1)
+
+
+def _joining_levels(found: np.ndarray) -> np.ndarray:
+    """The level from which each two points are in one component; a point with itself once core."""
+    levels = np.zeros((len(found), len(found)), np.min_scalar_type(found.shape[1] + 1))
+    for names in found.T:
+        codes = np.unique(names, return_inverse=True)[1].astype(np.int32)
+        levels += (codes[:, None] != np.where(names < 0, -1, codes)).view(np.uint8)
+    return levels

@@ -8,19 +8,20 @@ number of such visits to one block with a few rows per visitor.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelworks import settings
 from panelworks.functions import draws
-from panelworks.kernels.arrays import matrix
-from panelworks.kernels.cells import AXES, POSITION, Cells, fit_cells, single_cell
+from panelworks.kernels.arrays import column, matrix
+from panelworks.kernels.cells import AXES, NEARBY_CELLS, POSITION, Cells, fit_cells, single_cell
 from panelworks.operators.ordering import with_rank
-from panelworks.operators.skew import attach
+from panelworks.operators.skew import attach, cogroup_in_lanes
 from panelworks.workspace import columns_of, materialize, size_of
 
 _LOW, _HIGH = ([f"{name}_{axis}" for axis in range(AXES)] for name in ("low", "high"))
@@ -35,6 +36,9 @@ FAN_OUT = 16
 # Covers the rounding errors of projected positions.
 _BOX_MARGIN = 1e-8
 
+# The condition of ``PointBlocks.route`` for the first of two rounds, and negated for the second.
+NEARBY = "array_contains(nearby, host)"
+
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -42,9 +46,9 @@ TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 class PointBlocks:
     """Distinct points in blocks.
 
-    ``points`` has the numbers ``point`` and ``block``, ``weight``, ``vector`` and its projected
-    position. ``box_levels`` has the bounding boxes, from the widest level down to the blocks. A
-    cell's n-th point, block or box has the number ``n * n_cells + cell``.
+    ``points`` has the numbers ``point`` and ``block``, ``weight``, ``vector``, its projected
+    position and its ``nearby`` cells. ``box_levels`` has the bounding boxes, from the widest level
+    down to the blocks. A cell's n-th point, block or box has the number ``n * n_cells + cell``.
     """
 
     points: DataFrame
@@ -55,15 +59,20 @@ class PointBlocks:
     def n_points(self) -> int:
         return size_of(self.points).rows
 
+    @property
+    def has_far_cells(self) -> bool:
+        """Whether it pays to search the nearby cells in a round of their own."""
+        return _are_many(self.cells)
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add to each of the original rows the ``point`` that stands for its vector."""
         return attach(rows, columns_of(self.points, "vector", "point"), ["vector"])
 
-    def route(self, visitors: DataFrame, max_stretch: float = 1.0) -> DataFrame:
+    def route(self, visitors: DataFrame, max_stretch: float = 1.0, only: str = "true") -> DataFrame:
         """One row per visitor and ``host`` block that may have a point within its ``reach``.
 
         ``stretch`` is the least distance to the block as a share of the reach. A ``max_stretch``
-        below 1 skips the blocks at the rim.
+        below 1 skips the blocks at the rim, and ``only`` is a condition on the ``host`` cell.
         """
         cells, n_cells, host = self.cells, len(self.cells.pivots), F.col("host")
         reach = F.col("reach") + _BOX_MARGIN
@@ -74,6 +83,7 @@ class PointBlocks:
             return cells.within_reach(vectors, reach)
 
         routed = visitors.select("*", F.inline(cells_in_reach("vector", searched)))
+        routed = routed.where(only).drop("nearby")
         first_child = (host - host % n_cells) * FAN_OUT + host % n_cells
         children = F.sequence(first_child, first_child + (FAN_OUT - 1) * n_cells, F.lit(n_cells))
         for boxes in self.box_levels:
@@ -93,19 +103,14 @@ class PointBlocks:
         Either side of a tile may be empty.
         """
         sides = visits, residents.withColumnRenamed("block", "host")
-        lane_visits, n_lanes = FAN_OUT * settings.BLOCK_POINTS.get(visits.sparkSession), F.lit(1)
+        lane_visits = FAN_OUT * settings.BLOCK_POINTS.get(visits.sparkSession)
         if self.n_points > lane_visits:
-            needed = F.ceil(F.count("*") / lane_visits).alias("n_lanes")
-            lanes, n_lanes = materialize(visits.groupBy("host").agg(needed)), F.col("n_lanes")
-            sides = [attach(side, lanes, ["host"]) for side in sides]
-        own_lane = F.pmod(F.xxhash64("point"), n_lanes)
-        every_lane = F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1))
-        # Both sides stem from one table; fresh aliases keep their columns apart.
-        left, right = (
-            side.toDF(*side.columns).withColumn("lane", lane).groupBy("host", "lane")
-            for side, lane in zip(sides, (own_lane, every_lane))
-        )
-        return left.cogroup(right).applyInArrow(kernel, schema)
+            tiles = cogroup_in_lanes(*sides, "host", "point", lane_visits)
+        else:
+            # Both sides stem from one table; fresh aliases keep their columns apart.
+            left, right = (side.toDF(*side.columns).groupBy("host") for side in sides)
+            tiles = left.cogroup(right)
+        return tiles.applyInArrow(kernel, schema)
 
 
 def distinct_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -117,9 +122,9 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
     """Arrange the vectors of ``rows`` in compact blocks, at most half over the usual size."""
     points, block_points = distinct_points(rows), settings.BLOCK_POINTS.get(rows.sparkSession)
     cells = _cells(points, dimensions, math.ceil(size_of(points).rows / block_points))
-    n_cells = len(cells.pivots)
+    n_cells, position = len(cells.pivots), ", ".join(f"{name} double" for name in POSITION)
 
-    @F.arrow_udf("cell long, curve long, " + ", ".join(f"{name} double" for name in POSITION))
+    @F.arrow_udf(f"cell long, nearby array<long>, curve long, {position}")
     def place(vectors: pa.Array) -> pa.Array:
         return cells.place(vectors)
 
@@ -131,11 +136,14 @@ def build_blocks(rows: DataFrame, dimensions: int) -> PointBlocks:
         (F.floor(before * n_blocks / cell_size) * n_cells + cell).alias("block"),
         "weight",
         "vector",
+        "nearby",
         *POSITION,
     )
     extent = Observation()
     points = materialize(numbered.observe(extent, F.max("block").alias("last_block")))
     most_blocks = (extent.get["last_block"] or 0) // n_cells + 1
+    if _are_many(cells):
+        cells = cells._replace(margins=_margins(points, cells))
     return PointBlocks(points, cells, _box_levels(points, n_cells, most_blocks))
 
 
@@ -148,6 +156,29 @@ def _cells(points: DataFrame, dimensions: int, n_blocks: int) -> Cells:
     return fit_cells(matrix(sample.toArrow(), "vector"), n_cells)
 
 
+def _are_many(cells: Cells) -> bool:
+    return len(cells.pivots) > 3 * NEARBY_CELLS
+
+
+def _margins(points: DataFrame, cells: Cells) -> np.ndarray:
+    """The exact margins of the cells, over all their points."""
+    n_cells = len(cells.pivots)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        margins = np.full((n_cells, n_cells), np.inf, order="F")
+        for batch in batches:
+            cells.lower_margins(margins, batch["vector"], column(batch, "point") % n_cells)
+        pivot, cell = np.nonzero(margins < np.inf)
+        yield pa.record_batch({"pivot": pivot, "cell": cell, "margin": margins[pivot, cell]})
+
+    schema = "pivot long, cell long, margin double"
+    by_task = points.select("point", "vector").mapInArrow(measure, schema)
+    least = by_task.groupBy("pivot", "cell").agg(F.min("margin").alias("margin")).toArrow()
+    margins = np.zeros((n_cells, n_cells))
+    margins[column(least, "pivot"), column(least, "cell")] = column(least, "margin")
+    return margins
+
+
 def _box_levels(points: DataFrame, n_cells: int, most_in_cell: int) -> list[DataFrame]:
     levels, host = [], F.col("host")
     parent = F.floor(host / (n_cells * FAN_OUT)) * n_cells + host % n_cells

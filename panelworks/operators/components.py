@@ -1,12 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks import settings
 from panelworks.kernels import links
 from panelworks.operators.skew import attach
-from panelworks.workspace import materialize, materialize_as_table, size_of
+from panelworks.workspace import columns_of, materialize, materialize_as_table, size_of
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,16 +38,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def nested_components(edges: DataFrame, n_levels: int) -> DataFrame:
+    """For every ``node`` of the edges ``(a, b, level)``, its ``components`` at each level from 0.
+
+    At a level, the edges up to that level count. All levels share one contraction, in which a node
+    may merge only along one of its lowest edges, as in Borůvka's method. Below that edge's level it
+    is alone, and from there on it is wherever its parent is.
+    """
+    merges, edges = [], materialize(_lowest(edges))
+    while size_of(edges).rows > settings.TASK_ROWS.get(edges.sparkSession):
+        merges.append(_choose_parents(edges, len(merges), lowest_of=["level"]))
+        for end in ("a", "b"):
+            parents = columns_of(merges[-1], F.col("node").alias(end), "parent")
+            edges = attach(edges, parents, [end]).withColumn(end, F.col("parent")).drop("parent")
+        edges = materialize_as_table(_lowest(edges))
+
+    found = edges.groupBy(F.lit(True)).applyInArrow(
+        lambda rest: links.nested_components(rest, n_levels), "node long, components array<long>"
+    )
+
+    def inherited(level: Column) -> Column:
+        above = F.coalesce(F.col("components")[level], "parent")
+        return F.when(level >= F.col("level"), above).otherwise(F.col("node"))
+
+    components = F.transform(F.sequence(F.lit(0), F.lit(n_levels - 1)), inherited)
+    for parents in reversed(merges):
+        joined = attach(parents, found.withColumnRenamed("node", "parent"), ["parent"], "left")
+        found = joined.select("node", components.alias("components"))
+    return found
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where("a != b").groupBy(*ends).agg(F.min("level").alias("level"))
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
+def _choose_parents(edges: DataFrame, step: int, lowest_of: Sequence[str] = ()) -> DataFrame:
     lot_a, lot_b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(lot_a <= lot_b, F.col("a")).otherwise(F.col("b")).alias("parent"),
         F.least(lot_a, lot_b).alias("lot"),
+        *lowest_of,
     )
-    return materialize(offers.groupBy("node").agg(F.min_by("parent", "lot").alias("parent")))
+    parent = F.min_by("parent", F.struct(*lowest_of, "lot") if lowest_of else "lot")
+    lowest = [F.min(name).alias(name) for name in lowest_of]
+    return materialize(offers.groupBy("node").agg(parent.alias("parent"), *lowest))

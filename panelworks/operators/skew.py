@@ -193,10 +193,10 @@ def cogroup_in_lanes(
     The visits are dealt to lanes by a hash of ``dealt_by``, and the residents of a key are copied
     to as many lanes as its visits fill. A key without visits has no group.
     """
-    needed = F.ceil(F.count("*") / lane_rows).alias("_lanes")
+    needed = F.ceil(F.count("*") / lane_rows).alias("_n_filled")
     lanes = materialize(visits.groupBy(key).agg(needed))
-    own_lane = F.pmod(F.xxhash64(dealt_by), "_lanes")
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lanes") - 1))
+    own_lane = F.pmod(F.xxhash64(dealt_by), "_n_filled")
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_filled") - 1))
     # Both sides may stem from one table; fresh aliases keep their columns apart.
     left, right = (
         attach(side, lanes, [key]).select(*side.columns, lane).toDF(*side.columns, "_lane")

@@ -2,14 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from panelworks import settings
+from panelworks.kernels import silhouettes
 from panelworks.kernels.arrays import lists
 from panelworks.kernels.cells import fit_cells
 from panelworks.operators import kmeans, neighbours, silhouette, validity
-from panelworks.operators.blocks import build_blocks, distinct_points
-from panelworks.operators.components import connected_components
+from panelworks.operators.blocks import PointBlocks, build_blocks, distinct_points
+from panelworks.operators.components import connected_components, nested_components
 from panelworks.operators.dbscan import Density, choose_density, dbscan
 from panelworks.workspace import small_table
 from tests import brute_force
@@ -66,6 +68,18 @@ def test_no_point_of_a_cell_is_nearer_than_the_gap_to_it(points):
     assert (gaps[:, homes] <= apart).all() and (gaps > 0).mean() > 0.8
 
 
+def test_margins_widen_the_gaps_without_passing_a_point():
+    points = np.random.default_rng(9).normal(size=(600, 12))
+    cells, margins, gaps = fit_cells(points, 20), np.full((20, 20), np.inf), []
+    homes = cells.place(lists(points)).field("cell").to_numpy()
+    cells.lower_margins(margins, lists(points), homes)
+    for own in (cells, cells._replace(margins=margins)):
+        reached = own.within_reach(lists(points), pa.array(np.full(600, np.inf)))
+        gaps.append(reached.flatten().field("gap").to_numpy().reshape(600, -1))
+    assert (gaps[1][:, homes] <= brute_force.distances(points)).all()
+    assert gaps[1].mean() > 1.1 * gaps[0].mean()
+
+
 def with_block_points(spark, block_points: int):
     session = spark.newSession()
     session.conf.set(settings.BLOCK_POINTS.key, block_points)
@@ -119,6 +133,58 @@ def test_density_clusters_equal_a_sequential_scan(cramped, points):
     assert rows_of(members) == expected
 
 
+def test_connected_blocks_are_not_compared_and_strays_still_link(spark, monkeypatch):
+    chance, visits, meet = np.random.default_rng(10), [], PointBlocks.meet
+    points = np.vstack([0.1 * chance.normal(size=(900, 8)), chance.normal(size=(300, 8)) + 4])
+    session = with_block_points(spark, 40)
+
+    def counting(blocks, own, *others):
+        if own.sparkSession is session:
+            visits.append(own.where("vector[0] < 1").count())
+        return meet(blocks, own, *others)
+
+    monkeypatch.setattr(PointBlocks, "meet", counting)
+    grid = [Density(eps, size) for eps in (1.3, 1.6, 1.9) for size in (2, 4)]
+    members = dbscan(table_of(session, points), "id", 8, grid).members
+    apart, found = brute_force.distances(points), np.full((len(grid), len(points)), -1)
+    for setting_no, row, cluster, _ in members.collect():
+        found[setting_no, row] = cluster
+    assert np.array_equal(found, [brute_force.dbscan(apart, *setting)[0] for setting in grid])
+    assert sum(visits) < 4 * 900
+
+
+def test_components_at_every_level_of_a_random_graph(cramped):
+    chance = np.random.default_rng(11)
+    edges = np.column_stack([chance.integers(70, size=(80, 2)), chance.integers(4, size=80)])
+    found = nested_components(small_table(cramped, edges.tolist(), "a long, b long, level long"), 4)
+    nodes, components = map(np.array, zip(*rows_of(found)))
+    for level, names in enumerate(components.T):
+        apart = 1 - np.eye(70)
+        for a, b, _ in edges[edges[:, 2] <= level]:
+            apart[a, b] = apart[b, a] = 0
+        expected, _ = brute_force.dbscan(apart, 0.5, 1)
+        assert np.array_equal(expected[names], expected[nodes])
+        assert len(set(names)) == len(set(expected[nodes]))
+
+
+def test_a_tile_measures_each_pair_of_blocks_once(monkeypatch):
+    points, measured = np.random.default_rng(12).normal(size=(40, 2)), []
+    strips, labels = silhouettes.square_strips, np.arange(40) // 8
+    monkeypatch.setattr(silhouettes, "_HELD_SUMS", 80)
+    monkeypatch.setattr(silhouettes, "square_strips", lambda *x: measured.append(x) or strips(*x))
+    listed = [
+        dict(block=n // 4, point=n, vector=x, clusters=[labels[n]], sizes=[8], weight=1, scatter=0)
+        for n, x in enumerate(points)
+    ]
+    blocks = [dict(block=n, piece=0, points=listed[4 * n :][:4]) for n in range(10)]
+    partials = silhouettes.mutual_partials(pa.Table.from_pylist(blocks))
+    assert len(measured) == 55
+    means = silhouettes.own_and_nearest(partials.filter(pc.field("block") == 4), 4, bounded=False)
+    a, b = means["a_low"].to_numpy(), means["b_low"].to_numpy()
+    expected = brute_force.silhouettes(brute_force.distances(points), labels)[16:20]
+    np.testing.assert_allclose((b - a) / np.maximum(a, b), expected)
+
+
 def test_without_any_silhouette_the_fallback_is_chosen(spark):
     scores = small_table(
         spark, [(1.0, 5, None), (7.5, 8, None)], "eps double, min_samples int, silhouette double"
