@@ -1,10 +1,7 @@
 """The corpus operators as jobs over the tables of a folder, most of them over ``documents``."""
 
-import zlib
 from importlib import resources
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +19,7 @@ from panelworks.llm import (
     token_counts,
 )
 from panelworks.llm.expressions import listing
-from panelworks.llm.frames import annotate, stage
-from panelworks.llm.kernels import ragged
+from panelworks.llm.frames import stage
 from panelworks.llm.kernels.sketches import Similarity
 from panelworks.llm.lexicon import mine_lexicon
 from panelworks.llm.piece_model import load_piece_model
@@ -243,11 +239,4 @@ def stored_token_ids(
     """Write the corpus as a token store, and read back each document's place, size and checksum."""
     tokens = tokenize(read_documents(spark, data_dir), tokenizer_path)
     stored = write_token_store(tokens, store_dir or new_folder(spark, "token-store")).documents()
-    dtype = stored.dtype
-
-    def checksums(packed: pa.Array) -> dict:
-        ids, offsets = ragged.from_binary(packed, dtype)
-        wide = ids.astype("<u4")
-        return {"ids_crc32": [zlib.crc32(wide[first:end]) for first, end in pairwise(offsets)]}
-
-    return annotate(stored.rows, checksums, "ids_crc32 long", F.col("ids")).drop("ids")
+    return stored.rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -9,7 +9,6 @@ straight to the library's merging step.
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -112,9 +111,8 @@ class WordwiseEncoder(WholeTextEncoder):
         self.words, self.times_met = self.words.take(kept), self.times_met[kept] // 2
 
 
-@lru_cache(maxsize=1)
 def load_encoder(definition: str, special_tokens_as_text: bool) -> WholeTextEncoder:
-    """This process's encoder for the JSON of a tokenizer. It never truncates or pads."""
+    """An encoder for the JSON of a tokenizer. It never truncates or pads."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)

@@ -24,15 +24,7 @@ class TokenIds(NamedTuple):
 
     rows: DataFrame
     n_ids: int
-
-    @property
-    def dtype(self) -> np.dtype:
-        return id_type(self.n_ids)
-
-
-def id_type(n_ids: int) -> np.dtype:
-    """The narrowest little-endian type for so many ids."""
-    return np.min_scalar_type(n_ids - 1).newbyteorder("<")
+    dtype: np.dtype
 
 
 def tokenize(
@@ -50,16 +42,21 @@ def tokenize(
     """
     definition = files.read_text(docs.sparkSession, tokenizer_path or _default_path())
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    dtype = np.min_scalar_type(n_ids - 1).newbyteorder("<")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(doc_ids: pa.Array, texts: pa.Array) -> dict:
-        ids, offsets = load_encoder(definition, special_tokens_as_text).encode(texts)
-        ended = np.insert(ids.astype(id_type(n_ids)), offsets[1:], end_id)
+        # A worker keeps a broadcast from task to task, and with it the encoder's memo of words.
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = load_encoder(kept["definition"], special_tokens_as_text)
+        ids, offsets = kept["encoder"].encode(texts)
+        ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
         bounds = offsets + np.arange(len(offsets))
         return {"doc_id": doc_ids, "ids": ragged.as_binary(ended, bounds)}
 
     schema = "doc_id long, ids binary"
     rows = map_slices(id_and_text(docs), encode, schema, slice_bytes=_ENCODING_BYTES)
-    return TokenIds(rows, n_ids)
+    return TokenIds(rows, n_ids, dtype)
 
 
 def _default_path() -> str:

@@ -30,13 +30,16 @@ from panelworks.llm.frames import map_slices, releasing_shuffles, stage
 from panelworks.llm.kernels import ragged
 from panelworks.llm.kernels.huffman import Code, CorruptStreamError, code_lengths
 from panelworks.llm.kernels.words import slices
-from panelworks.llm.token_ids import TokenIds, id_type
+from panelworks.llm.token_ids import TokenIds
 from panelworks.sources import files
 
 # About the most ids in a file, and the bytes of plain ids that are coded as one segment.
 SHARD_IDS = 64 * 1024 * 1024
 SEGMENT_BYTES = 1024 * 1024
 
+# Ids are read back as little-endian 32-bit integers, whatever the size of the vocabulary.
+READ_TYPE = np.dtype("<u4")
+
 _MANIFEST = "manifest.json"
 _SEGMENTS = (
     "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -81,7 +84,7 @@ class TokenStore:
             firsts = shard_starts[shards.to_numpy()] + offsets.to_numpy()
             bounds = [ragged.offsets_of(own.values.to_numpy()) for own in lengths]
             ids = [_decode(code, *segment, 0, own[-1]) for *segment, own in zip(*coded, bounds)]
-            every = np.concatenate(ids).astype(id_type(n_ids))
+            every = np.concatenate(ids).astype(READ_TYPE)
             return {
                 "doc_id": doc_ids.flatten(),
                 "start": np.concatenate([first + own[:-1] for first, own in zip(firsts, bounds)]),
@@ -91,7 +94,7 @@ class TokenStore:
 
         segments = self._segments().drop("n_tokens")
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return TokenIds(map_slices(segments, unpack, schema, by="stream"), n_ids)
+        return TokenIds(map_slices(segments, unpack, schema, by="stream"), n_ids, READ_TYPE)
 
     def stretch(self, first: int, end: int) -> TokenIds:
         """The ids from place ``first`` up to ``end``, as runs of ``ids`` with their ``start``."""
@@ -101,7 +104,7 @@ class TokenStore:
             firsts, sizes = shard_starts[shards.to_numpy()] + offsets.to_numpy(), sizes.to_numpy()
             lows, highs = ((place - firsts).clip(0, sizes) for place in (first, end))
             ids = [_decode(code, *segment) for segment in zip(*coded, lows, highs)]
-            packed = [own.astype(id_type(n_ids)).tobytes() for own in ids]
+            packed = [own.astype(READ_TYPE).tobytes() for own in ids]
             return {"start": firsts + lows, "ids": packed}
 
         low, high = (np.searchsorted(shard_starts, [first, end], "right") - 1).clip(0)
@@ -110,8 +113,8 @@ class TokenStore:
             f"AND (shard > {low} OR offset + n_tokens > {first - shard_starts[low]}) "
             f"AND (shard < {high} OR offset < {end - shard_starts[high]})"
         )
-        coded = touched.drop("doc_ids", "lengths")
-        return TokenIds(map_slices(coded, cut, "start long, ids binary", by="stream"), n_ids)
+        coded, schema = touched.drop("doc_ids", "lengths"), "start long, ids binary"
+        return TokenIds(map_slices(coded, cut, schema, by="stream"), n_ids, READ_TYPE)
 
     def _segments(self) -> DataFrame:
         return _read_segments(self.spark, self.folder)
