@@ -15,19 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import map_groups, map_slices, stage
-from panelworks.llm.kernels import ragged
+from panelworks import settings
+from panelworks.llm.frames import map_groups, stage
 from panelworks.llm.kernels.accumulation import SparseRows, distance_surplus
-from panelworks.llm.kernels.words import LETTER_WORD, split_words
+from panelworks.llm.term_counts import count_terms
 from panelworks.operators.skew import attach
 
 # A task holds two blocks of about this many sources, with about this many postings in each.
 BLOCK_SOURCES = 256
 STRIPE_POSTINGS = 250_000
 
-# Larger than the usual slice, as more of a slice's words then fall together before the shuffle.
-_COUNTING_BYTES = 8 * 1024 * 1024
-
 _GROUP = ["lang", "source"]
 
 
@@ -68,17 +65,8 @@ def term_profiles(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> TermPr
     without any term still has a profile. An empty table has no profiles.
     """
     columns = [F.make_valid_utf8(F.col(x).cast("string")).alias(x) for x in (*_GROUP, "text")]
-    rows, of_term = docs.select(columns).fillna(""), Window.partitionBy("lang", "term")
-    schema = "lang string, source string, term string, count long, n_docs long"
-    counts = stage(
-        map_slices(rows, _count_terms, schema, slice_bytes=_COUNTING_BYTES)
-        .groupBy(*_GROUP, "term")
-        .agg(F.sum("count").alias("count"), F.sum("n_docs").alias("n_docs"))
-        .withColumns({f"lang_{x}": F.sum(x).over(of_term) for x in ("count", "n_docs")})
-        .where(F.col("lang_n_docs") >= smoothing.min_docs)
-        .select(*_GROUP, "term", "count", "lang_count"),
-        "term-counts",
-    )
+    rows = docs.select(columns).fillna("")
+    counts = stage(count_terms(rows, smoothing.min_docs), "term-counts")
     total = F.sum("count")
     by_source = counts.groupBy(_GROUP).agg(total.alias("total"), F.count("*").alias("n_postings"))
     by_lang = counts.groupBy("lang").agg(
@@ -130,30 +118,15 @@ def _ranked(rows: DataFrame, value: str, name: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(largest_first))
 
 
-def _count_terms(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> dict:
-    lang, source = (x.dictionary_encode().indices.to_numpy() for x in (langs, sources))
-    pairs = lang.astype(np.int64) << 32 | source
-    _, examples, group = np.unique(pairs, return_index=True, return_inverse=True)
-    words = split_words(texts, LETTER_WORD)
-    cells, counts = np.unique(group[words.rows] << 32 | words.codes, return_counts=True)
-    rows, codes, _ = words.tally()
-    return {
-        "lang": langs.take(examples[cells >> 32]),
-        "source": sources.take(examples[cells >> 32]),
-        "term": words.vocabulary.take(cells & 0xFFFFFFFF),
-        "count": counts,
-        "n_docs": np.unique(group[rows] << 32 | codes, return_counts=True)[1],
-    }
-
-
 def _tiles(profiles: TermProfiles) -> DataFrame:
     """The postings by ``stripe`` and pair of blocks. A baseline is a posting without a term."""
     n_blocks = F.ceil(F.count("*") / BLOCK_SOURCES)
     fullest_block = F.sum("n_postings") / n_blocks + F.max("n_postings")
+    # A language with few blocks gets more stripes than its size asks for, to keep all tasks busy.
+    for_all_tasks = settings.parallelism(profiles.sources.sparkSession) / n_blocks**2
+    n_stripes = F.ceil(F.greatest(fullest_block / STRIPE_POSTINGS, for_all_tasks))
     layout = profiles.sources.groupBy("lang").agg(
-        n_blocks.alias("n_blocks"),
-        (F.floor(fullest_block / STRIPE_POSTINGS) + 1).alias("n_stripes"),
-        F.max("n_terms").alias("n_terms"),
+        n_blocks.alias("n_blocks"), n_stripes.alias("n_stripes"), F.max("n_terms").alias("n_terms")
     )
     baselines = profiles.sources.select(*_GROUP, F.lit(None), "baseline")
     entries = profiles.postings.select(*_GROUP, "term", "share").union(baselines)
