@@ -1,8 +1,8 @@
 """Bootstrap samples of exact size that every task can work out for its own rows.
 
 The n training rows fill the slots 0 to n - 1, equal rows next to each other, and a sample is n
-uniform draws of a slot. The draws are dealt to the two halves of the slots, then to their halves and
-so on, each time with a seed of its own. A task follows only the halves that its rows are in.
+uniform draws of a slot. The draws are dealt to the two halves of the slots, then to their halves
+and so on, each time with a seed of its own. A task follows only the halves that its rows are in.
 """
 
 from collections.abc import Iterator, Sequence

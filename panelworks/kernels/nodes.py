@@ -131,8 +131,8 @@ def grow_branches(
             return
         for feature, (code, order, rank) in enumerate(zip(codes, orders, ranks)):
             keys = np.sort(node << 32 | rank[rows])
-            listed = order[keys & 0xFFFFFFFF]
-            cuts.append(rule.best_cuts(feature, keys >> 32, code[listed], sums.take(listed, axis=1)))
+            at = order[keys & 0xFFFFFFFF]
+            cuts.append(rule.best_cuts(feature, keys >> 32, code[at], sums.take(at, axis=1)))
         growth.split(Cuts.joined(cuts))
 
         stays = level["feature"][node] != LEAF

@@ -134,5 +134,5 @@ def bin_edges(sample: np.ndarray, max_bins: int) -> np.ndarray:
 
 
 def grid_unit(largest: float, n_terms: int) -> float:
-    """The finest power of two on whose grid ``n_terms`` numbers up to ``largest`` sum in 62 bits."""
+    """The step of a binary grid on which ``n_terms`` numbers up to ``largest`` sum in 62 bits."""
     return math.ldexp(1.0, max(math.frexp(largest)[1] + n_terms.bit_length() - 62, -1000))

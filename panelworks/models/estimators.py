@@ -103,11 +103,12 @@ class Model:
         nodes = spark.read.schema(NODES).parquet(f"{folder}/forest")
         if spec.is_deep:
             return cls(spec, DeepForest(spec, nodes, max(map(abs, target_range))), target_range)
-        return cls(spec, ShallowForest(spec, spark, nodes.toArrow().sort_by("node_no")), target_range)
+        whole = nodes.toArrow().sort_by("node_no")
+        return cls(spec, ShallowForest(spec, spark, whole), target_range)
 
 
 def fit(spec: ModelSpec, train: DataFrame) -> Model:
-    """Fit on the rows of ``train`` that have a target. Their order and partitioning play no part."""
+    """Fit on the rows of ``train`` that have a target. Order and partitioning play no part."""
     (model,) = fit_replicates(Layout.arrange(spec, train), [ORIGINAL])
     return model
 

@@ -103,10 +103,11 @@ def _with_branches(layout: Layout, trees: range, crown: _Crown, grove: int) -> D
 
     front = Front(crown.sample, Router.of(nodes, rule.is_category), stem_no)
     placed = small_table(spark, enumerate(parts.tolist()), "node long, part int")
+    n_tasks = min(int(parts.max(initial=0)) + 1, 4 * settings.parallelism(spark))
     branches = (
         drawn_rows(layout, trees, front)
         .join(F.broadcast(placed), "node")
-        .repartitionById(min(int(parts.max(initial=0)) + 1, 4 * settings.parallelism(spark)), "part")
+        .repartitionById(n_tasks, "part")
         .groupBy("part")
         .applyInArrow(grow, NODES)
     )

@@ -105,8 +105,9 @@ class Layout:
                     yield pa.record_batch(list(figures), ["number", "low", "high", "picked"])
 
         picked = F.flatten(F.collect_list(F.when(F.size("picked") > 0, F.col("picked"))))
+        schema = "number long, low double, high double, picked array<double>"
         measured = (
-            self.rows.mapInArrow(measure, "number long, low double, high double, picked array<double>")
+            self.rows.mapInArrow(measure, schema)
             .groupBy("number")
             .agg(F.min("low"), F.max("high"), picked)
             .toArrow()

@@ -26,6 +26,7 @@ from panelworks.operators.ordering import Windows, in_order
 # The tallies of this many nodes, from all tasks together, are added up as one group.
 _SHEAF_TALLIES = 1024
 
+_DRAWN = "node long, vector array<double>, label long, times long"
 _SHEAVES = "front_no long, first long, filled binary, cells binary, labels binary"
 _CUTS = (
     "node long, feature long, gain double, below double, above double, "
@@ -139,7 +140,7 @@ def sorted_cuts(layout: Layout, trees: range, front: Front) -> Cuts:
 def drawn_rows(layout: Layout, trees: range, front: Front, as_codes: bool = False) -> DataFrame:
     """The bag of each open ``node``: how many ``times`` it has a ``vector`` and grid ``label``."""
     listing = partial(_list_arrivals, layout.lottery, trees, front, as_codes)
-    return layout.rows.mapInArrow(listing, "node long, vector array<double>, label long, times long")
+    return layout.rows.mapInArrow(listing, _DRAWN)
 
 
 def _list_arrivals(

@@ -82,7 +82,7 @@ class ModelSpec:
 
     def vector(self) -> Column:
         """A row's features as an array. A missing one counts as higher than any other value."""
-        values = (f"nanvl(coalesce(`{x}` + 0D, double('NaN')), double('inf'))" for x in self.features)
+        values = (f"least(`{x}` + 0D, double('inf'))" for x in self.features)
         return F.expr(f"array({', '.join(values)})")
 
     def encode(self, column: str) -> Column:

@@ -155,9 +155,8 @@ def deep_forest_export(
     if models_dir is None:
         save_forests(study.split()[0], outputs, max_depth=None, max_bins=None)
     scored = score_with_saved_forests(study.features, models_dir or outputs.path("models"), outputs)
-    return with_split_name(scored).select(
-        "row_id", "geo", "time_period", "split_name", "obs_value", TARGET, LABEL, *PREDICTION_COLUMNS
-    )
+    given = "row_id", "geo", "time_period", "split_name", "obs_value", TARGET, LABEL
+    return with_split_name(scored).select(*given, *PREDICTION_COLUMNS)
 
 
 def next_year_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -166,7 +166,8 @@ def test_trees_do_not_depend_on_buckets_groves_or_where_the_crown_ends(spark, mo
 def test_leaves_of_the_same_class_keep_their_own_shares(spark):
     labels = ["stabile"] * 500 + ["aumento"] * 200 + ["stabile"] * 300
     rows = spark.createDataFrame(pd.DataFrame({"a": np.arange(1000) // 500, CALLS.target: labels}))
-    scored = fit(replace(DIRECTION_FOREST, features=("a",)), rows).score(rows.select("a").distinct())
+    model = fit(replace(DIRECTION_FOREST, features=("a",)), rows)
+    scored = model.score(rows.select("a").distinct())
     assert rows_of(scored, "a", "prob_aumento") == [(0, 0), (1, pytest.approx(0.4, abs=0.01))]
 
 
