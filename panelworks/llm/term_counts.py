@@ -1,30 +1,32 @@
 """How often each source uses the terms that are common in its language.
 
 Even a source's distinct terms in one slice of text are a third of its words, too many to shuffle as
-rows. They travel packed, in buckets by term, and a bucket is summed up as it streams in, so a task
-holds a frequent term once per source.
+rows. They first travel packed, in a fixed number of buckets by term, and are summed up as they
+stream in. More text gives a bucket more lanes, which spread a frequent term as well. Only the
+lanes' sums become rows.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks import settings
 from panelworks.llm.frames import map_slices
 from panelworks.llm.kernels import ragged
 from panelworks.llm.kernels.words import LETTER_WORD, hash_strings, slices, split_words
 
-# There is a bucket for this much text, and it is summed up whenever this many counts have come in.
-BUCKET_BYTES = 32 * 1024 * 1024
+N_BUCKETS = 32
+
+# A task takes the counts of this much text, and sums them up whenever this many have come in.
+TASK_BYTES = 32 * 1024 * 1024
 PENDING_COUNTS = 250_000
 
+_KEY = ["lang", "source", "term"]
 _PACKED = "lang string, source string, bucket int, terms binary, counts binary, n_docs binary"
-_COUNTS = "lang string, source string, term string, count long, lang_count long"
+_COUNTS = "lang string, source string, term string, count long, n_docs long"
 
 
 def count_terms(rows: DataFrame, min_docs: int) -> DataFrame:
@@ -34,22 +36,32 @@ def count_terms(rows: DataFrame, min_docs: int) -> DataFrame:
     if fewer than ``min_docs`` of its rows have it.
     """
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // BUCKET_BYTES + 1, settings.parallelism(rows.sparkSession))
-    packed = map_slices(rows.select("lang", "source", "text"), partial(_pack, n_buckets), _PACKED)
-    return packed.repartitionById(n_buckets, "bucket").mapInArrow(partial(_merge, min_docs), _COUNTS)
+    n_lanes, of_term = n_bytes // (N_BUCKETS * TASK_BYTES) + 1, Window.partitionBy("lang", "term")
+    task = F.pmod(F.hash("terms"), F.lit(n_lanes)) * N_BUCKETS + F.col("bucket")
+    return (
+        map_slices(rows.select("lang", "source", "text"), _pack, _PACKED)
+        .repartitionById(n_lanes * N_BUCKETS, task)
+        .mapInArrow(_merge, _COUNTS)
+        .repartition("lang", "term")
+        .groupBy(_KEY)
+        .agg(F.sum("count").alias("count"), F.sum("n_docs").alias("n_docs"))
+        .withColumns({f"lang_{name}": F.sum(name).over(of_term) for name in ("count", "n_docs")})
+        .where(F.col("lang_n_docs") >= min_docs)
+        .select(*_KEY, "count", "lang_count")
+    )
 
 
-def _pack(n_buckets: int, langs: pa.Array, sources: pa.Array, texts: pa.Array) -> dict:
+def _pack(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> dict:
     lang, source = (x.dictionary_encode().indices.to_numpy() for x in (langs, sources))
     pairs = lang.astype(np.int64) << 32 | source
     _, examples, group = np.unique(pairs, return_index=True, return_inverse=True)
     words = split_words(texts, LETTER_WORD)
-    buckets = hash_strings(words.vocabulary) % n_buckets
+    buckets = hash_strings(words.vocabulary) % N_BUCKETS
     by_bucket = np.argsort(buckets)
     place = np.empty_like(by_bucket)
     place[by_bucket] = np.arange(len(place))
 
-    # A slice has fewer than 2**16 rows, so one sort orders the words by group, bucket, term and row.
+    # A slice has at most 2**15 rows, so one sort orders the words by group, bucket, term and row.
     rows = words.rows
     keys = np.sort(group[rows] << 47 | place[words.codes] << 16 | rows)
     firsts = np.flatnonzero(ragged.run_starts(keys >> 16))
@@ -70,18 +82,14 @@ def _pack(n_buckets: int, langs: pa.Array, sources: pa.Array, texts: pa.Array) -
     }
 
 
-def _merge(min_docs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by_source, by_lang, tables = ["lang", "source", "term"], ["lang", "term"], []
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables = []
     for packs in (batch[part] for batch in batches for part in slices(batch["terms"])):
         tables.append(_unpack(packs))
         if sum(map(len, tables[1:])) > max(len(tables[0]), PENDING_COUNTS):
-            tables = [_summed(pa.concat_tables(tables), by_source)]
+            tables = [_summed(tables)]
     if tables:
-        counts = _summed(pa.concat_tables(tables), by_source)
-        common = _summed(counts, by_lang).filter(pc.field("n_docs") >= min_docs)
-        totals = common.drop_columns("n_docs").rename_columns({"count": "lang_count"})
-        kept = counts.drop_columns("n_docs").join(totals, by_lang, None, "inner", use_threads=False)
-        yield from kept.combine_chunks().to_batches()
+        yield from _summed(tables).combine_chunks().to_batches()
 
 
 def _unpack(packs: pa.RecordBatch) -> pa.Table:
@@ -98,6 +106,7 @@ def _unpack(packs: pa.RecordBatch) -> pa.Table:
     )
 
 
-def _summed(counts: pa.Table, keys: list[str]) -> pa.Table:
-    sums = counts.group_by(keys, use_threads=False).aggregate([("count", "sum"), ("n_docs", "sum")])
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(tables).group_by(_KEY, use_threads=False)
+    sums = groups.aggregate([("count", "sum"), ("n_docs", "sum")])
     return sums.rename_columns({"count_sum": "count", "n_docs_sum": "n_docs"})

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from panelworks.llm import jobs, source_divergence
+from panelworks.llm import jobs, source_divergence, term_counts
 from panelworks.llm.kernels import ragged
 from panelworks.llm.kernels.accumulation import SparseRows, distance_surplus
 from panelworks.llm.source_divergence import (
@@ -50,6 +50,8 @@ def test_audit_of_odd_rows(spark, tmp_path, monkeypatch, in_many_tiles):
     if in_many_tiles:
         monkeypatch.setattr(source_divergence, "BLOCK_SOURCES", 2)
         monkeypatch.setattr(source_divergence, "STRIPE_POSTINGS", 40)
+        monkeypatch.setattr(term_counts, "TASK_BYTES", 15_000)
+        monkeypatch.setattr(term_counts, "PENDING_COUNTS", 0)
     pq.write_table(odd_documents(), tmp_path / "documents.parquet")
     assert_audit_equals_its_definition(spark, tmp_path)
 
