@@ -31,7 +31,7 @@ class Ledger:
         self.digest = hashlib.sha256(origin.encode()).hexdigest()
 
     def step(self, name: str, run: Callable[[Outputs], Any]) -> Any:
-        """What ``run`` returns, as JSON reads it back. It writes through the outputs it is given."""
+        """What ``run`` returns, as JSON reads it back. It writes through the given outputs."""
         entry = self._entry(name, run)
         self.outputs.written.extend(entry["written"])
         return entry["result"]
