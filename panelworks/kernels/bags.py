@@ -13,8 +13,7 @@ import numpy as np
 # The replicate that stands for the training rows themselves.
 ORIGINAL = 0
 
-# The slots that are drawn one by one, and the pairs of tree and row that are handled at a time.
-_RUN_SLOTS = 4096
+# The pairs of tree and row that are handled at a time.
 _CHUNK_PAIRS = 32_000
 
 _TREE, _REPLICATE = range(2)
@@ -29,10 +28,14 @@ class Bags(NamedTuple):
 
 
 class Lottery(NamedTuple):
-    """The draws from ``n_slots`` slots. A row is given as a span: its first and its end slot."""
+    """The draws from ``n_slots`` slots. A row is given as a span: its first and its end slot.
+
+    A half of up to ``run_slots`` is not halved again, but gets its draws one by one.
+    """
 
     n_slots: int
     seed: int
+    run_slots: int = 4096
 
     def resample(self, spans: np.ndarray, replicate_no: int) -> np.ndarray:
         """The spans that the rows would have if the replicate's draws were the training rows."""
@@ -65,7 +68,7 @@ class Lottery(NamedTuple):
             if not len(bounds):
                 return bounds
             chance = np.random.default_rng([self.seed, *sample, half_no])
-            if n_slots <= _RUN_SLOTS:
+            if n_slots <= self.run_slots:
                 draws = chance.integers(1, n_slots + 1, n_draws)
                 return np.bincount(draws, minlength=n_slots + 1).cumsum()[bounds]
             middle = n_slots // 2

@@ -8,7 +8,6 @@ import pytest
 
 from panelworks import settings
 from panelworks.functions.direction import LABELS
-from panelworks.kernels import bags
 from panelworks.kernels.bags import Lottery
 from panelworks.kernels.nodes import LEAF
 from panelworks.models import forestry, layout
@@ -188,13 +187,12 @@ def test_a_refitted_tree_equals_a_direct_fit_and_shuffles_nothing(spark, capsys)
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_bags_are_exact_uniform_and_the_same_from_any_part_of_the_rows(monkeypatch):
-    monkeypatch.setattr(bags, "_RUN_SLOTS", 16)
+def test_bags_are_exact_uniform_and_the_same_from_any_part_of_the_rows():
     spans = np.column_stack([np.arange(301), np.r_[1:301, 450]])
 
     def times_drawn(spans: np.ndarray) -> np.ndarray:
         times = np.zeros((200, len(spans)))
-        for _, bag in Lottery(450, seed=1).bags([spans], range(200)):
+        for _, bag in Lottery(450, seed=1, run_slots=16).bags([spans], range(200)):
             times[bag.tree, bag.row] = bag.times
         return times
 
