@@ -133,6 +133,16 @@ def test_density_clusters_equal_a_sequential_scan(cramped, points):
     assert rows_of(members) == expected
 
 
+def test_a_few_cells_are_linked_in_one_round(spark):
+    points = np.random.default_rng(13).random((600, 2))
+    grid = [Density(eps, size) for eps in (0.03, 0.045, 0.06) for size in (3, 5)]
+    members = dbscan(table_of(with_block_points(spark, 100), points), "id", 2, grid).members
+    apart, found = brute_force.distances(points), np.full((len(grid), len(points)), -1)
+    for setting_no, row, cluster, _ in members.collect():
+        found[setting_no, row] = cluster
+    assert np.array_equal(found, [brute_force.dbscan(apart, *setting)[0] for setting in grid])
+
+
 def test_connected_blocks_are_not_compared_and_strays_still_link(spark, monkeypatch):
     chance, visits, meet = np.random.default_rng(10), [], PointBlocks.meet
     points = np.vstack([0.1 * chance.normal(size=(900, 8)), chance.normal(size=(300, 8)) + 4])
