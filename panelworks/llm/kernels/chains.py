@@ -11,17 +11,20 @@ from typing import NamedTuple
 import numpy as np
 
 from panelworks.llm.kernels import ragged
-from panelworks.llm.kernels.words import Words, window_hashes
+from panelworks.llm.kernels.words import combine, window_hashes
 
 Match = tuple[int, int, int]
 
+# A seed lies deep in passages that are already known, at their rim, or has a word outside them.
+COVERED, RIM, OPEN = range(3)
+
 
 class Matching(NamedTuple):
     """What counts as a repeated passage.
 
-    It has ``min_words`` words or more, at most ``max_edit_percent`` edits per hundred words, and
-    no more than ``max_gap_edits`` between two seeds. One of every ``window`` consecutive runs of
-    ``seed_words`` words is a seed. A chain pays ``gap_cost`` for each word it skips in either text.
+    It has ``min_words`` words or more and at most ``max_edit_percent`` edits per hundred words,
+    wherever in it they lie. One of every ``window`` consecutive runs of ``seed_words`` words is a
+    seed. A chain pays ``gap_cost`` for each word it skips in either text.
     Beyond its outer seeds, at least half of a passage's words are equal, the outermost among them,
     so that a shorter repeat is not padded to length with the unrelated words around it.
     """
@@ -30,7 +33,6 @@ class Matching(NamedTuple):
     seed_words: int = 8
     window: int = 11
     max_edit_percent: int = 20
-    max_gap_edits: int = 12
     gap_cost: float = 0.1
 
     def intact_runs(self, width: int) -> int:
@@ -56,13 +58,14 @@ class Passage(NamedTuple):
     n_edits: int
 
 
-def seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ma.MaskedArray]:
+def seeds(
+    hashes: np.ndarray, offsets: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places whose k-mer has the smallest hash of some window, with that hash.
 
-    The third array has the hash of the ``min_words`` words from there on, masked if they run out.
+    The third array has the hash of the ``min_words`` words from there on, or 0 if they run out.
     """
-    hashes, room = words.hashes(), words.room()
-    kmers = window_hashes(hashes, matching.seed_words)
+    kmers, room = window_hashes(hashes, matching.seed_words), room_left(offsets)
     places, lowest, covered = np.arange(len(kmers)), kmers, 1
     while covered < matching.window:
         step = min(covered, matching.window - covered)
@@ -71,15 +74,45 @@ def seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.
         lowest, covered = np.minimum(lowest[step:], lowest[:-step]), covered + step
     places = places[room[: len(places)] >= matching.seed_words + matching.window - 1]
     places = places[ragged.run_starts(places)]
-    contexts = window_hashes(hashes, matching.min_words)[places]
-    return places, kmers[places], np.ma.array(contexts, mask=room[places] < matching.min_words)
+    contexts = window_hashes(hashes, matching.min_words)[places].view(np.int64) >> 32 | 1
+    return places, kmers[places].view(np.int64), contexts * (room[places] >= matching.min_words)
+
+
+def room_left(offsets: np.ndarray) -> np.ndarray:
+    """The number of words from each word to the end of its text, itself included."""
+    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+
+
+def seed_states(
+    places: np.ndarray, covered: np.ndarray, offsets: np.ndarray, width: int, rim: int
+) -> np.ndarray:
+    """The state of the seed at each place: ``RIM`` within ``rim`` words of an uncovered one."""
+    states, within = np.full(len(places), OPEN, np.int8), np.flatnonzero(covered[places])
+    places, before = places[within], np.zeros(len(covered) + 1, np.int32)
+    np.cumsum(~covered, dtype=np.int32, out=before[1:])
+    rows = np.searchsorted(offsets, places, "right") - 1
 
+    def uncovered(back: int, ahead: int) -> np.ndarray:
+        first = np.maximum(places - back, offsets[rows])
+        return before[np.minimum(places + ahead, offsets[rows + 1])] > before[first]
 
-def near_uncovered(words: Words, covered: np.ndarray, margin: int) -> np.ndarray:
-    """Whether each word is within ``margin`` words of one of its text that is not ``covered``."""
-    places, rows, before = np.arange(len(covered)), words.rows, ragged.offsets_of(~covered)
-    first = np.maximum(places - margin, words.offsets[rows])
-    return before[np.minimum(places + margin + 1, words.offsets[rows + 1])] > before[first]
+    states[within] = np.select([uncovered(0, width), uncovered(rim, rim + 1)], [OPEN, RIM], COVERED)
+    return states
+
+
+def seed_pairs(
+    doc_ids: np.ndarray, starts: np.ndarray, kmers: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of seeds in reading order, each two disjoint ones within ``min_words``, and their hash.
+
+    The hash leaves out the distance, so that words may come or go between the two.
+    """
+    line = (np.cumsum(ragged.run_starts(doc_ids)) << 32) + starts
+    nearest = np.searchsorted(line, line + matching.seed_words)
+    counts = np.searchsorted(line, line + matching.min_words, "right") - nearest
+    left, right = np.repeat(np.arange(len(line)), counts), ragged.ranges(nearest, counts)
+    kmers = kmers.view(np.uint64)
+    return left, right, combine(kmers[left], kmers[right]).view(np.int64)
 
 
 def merge_seeds(pair, start, source_start, length) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +190,9 @@ def align(text: list, source: list, chain: Sequence[Match], matching: Matching)
 
     The allowance is that of the whole passage, wherever in it the edits lie.
     """
+    allowance = matching.max_edit_percent * len(text) // 100
     gaps = [
-        edit_distance(text[x + length : to_x], source[y + length : to_y], matching.max_gap_edits)
+        edit_distance(text[x + length : to_x], source[y + length : to_y], allowance)
         for (x, y, length), (to_x, to_y, _) in pairwise(chain)
     ]
     cuts = [0, *(i + 1 for i, gap in enumerate(gaps) if gap is None), len(chain)]
@@ -167,7 +201,7 @@ def align(text: list, source: list, chain: Sequence[Match], matching: Matching)
         first, end = pending.pop()
         (x, y, _), (last_x, last_y, length) = chain[first], chain[end - 1]
         part = Passage(x, last_x + length, y, last_y + length, sum(gaps[first : end - 1]))
-        if passage := _extend(text, source, part, matching):
+        if passage := _grow(text, source, part, matching):
             found.append(passage)
         elif end - first > 1:
             cut = max(range(first, end - 1), key=gaps.__getitem__) + 1
@@ -176,17 +210,45 @@ def align(text: list, source: list, chain: Sequence[Match], matching: Matching)
 
 
 def edit_distance(a: list, b: list, limit: int) -> int | None:
-    """The number of insertions, deletions and replacements; None if it is over ``limit``."""
-    fronts = _wavefronts(a, b, limit) if abs(len(a) - len(b)) <= limit else ()
-    return next((edits for edits, front in fronts if front.get(len(b) - len(a)) == len(a)), None)
+    """The number of insertions, deletions and replacements; None if it is over ``limit``.
+
+    A column of the distance table is two bit sets, of its rises and of its falls (Myers 1999).
+    """
+    if abs(len(a) - len(b)) > limit:
+        return None
+    if not a or not b:
+        return len(a) + len(b)
+    places = dict.fromkeys(b, 0)
+    for at, word in enumerate(a):
+        if word in places:
+            places[word] |= 1 << at
+    every = (1 << len(a)) - 1
+    rises, falls = every, 0
+    for word in b:
+        equal = places[word] | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        up, down = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = (down | ~(level | up)) & every, level & up & every
+    distance = len(b) + rises.bit_count() - falls.bit_count()
+    return distance if distance <= limit else None
+
+
+def _grow(text: list, source: list, part: Passage, matching: Matching) -> Passage | None:
+    """Extend ``part`` by ``min_words`` at a time, for as long as that takes it well further."""
+    while passage := _extend(text, source, part, matching):
+        gained = max(part.first_word - passage.first_word, passage.end_word - part.end_word)
+        if 2 * gained <= matching.min_words:
+            break
+        part = passage
+    return passage
 
 
 def _extend(text: list, source: list, part: Passage, matching: Matching) -> Passage | None:
     """Of the allowed passages around ``part``, that with the most equal words less edits."""
     first, end, source_first, source_end, n_edits = part
     margin, sides = matching.min_words, [(text, first, end), (source, source_first, source_end)]
-    lefts = _extensions(*[x[max(at - margin, 0) : at][::-1] for x, at, _ in sides], matching)
-    rights = _extensions(*[x[at : at + margin] for x, _, at in sides], matching)
+    lefts = _extensions(*[x[max(at - margin, 0) : at][::-1] for x, at, _ in sides])
+    rights = _extensions(*[x[at : at + margin] for x, _, at in sides])
     best, best_gain = None, -np.inf
     for left, right in product(lefts, rights):
         x, x_end, edits = first - left[0], end + right[0], n_edits + left[2] + right[2]
@@ -197,17 +259,10 @@ def _extend(text: list, source: list, part: Passage, matching: Matching) -> Pass
     return best
 
 
-def _extensions(a: list, b: list, matching: Matching) -> list[tuple[int, int, int]]:
+def _extensions(a: list, b: list) -> list[tuple[int, int, int]]:
     """The lengths and the edits of the longest prefixes that are half equal and end alike."""
-    known, n_foreign, reach = set(b), 0, 0
-    for at, word in enumerate(a, 1):
-        n_foreign += word not in known
-        if n_foreign > matching.max_gap_edits:
-            break
-        if 2 * n_foreign <= at:
-            reach = at
-    found = [(0, 0, 0)]
-    for edits, front in _wavefronts(a[:reach], b, min(matching.max_gap_edits, reach // 2)):
+    found, reach = [(0, 0, 0)], half_equal_reach(a, b)
+    for edits, front in _wavefronts(a[:reach], b, reach // 2) if reach else ():
         ends = [(x, x + d) for d, x in front.items() if x and x + d and a[x - 1] == b[x + d - 1]]
         x, y = max(ends, default=(0, 0))
         if x > found[-1][0] and 2 * edits <= x:
@@ -217,6 +272,25 @@ def _extensions(a: list, b: list, matching: Matching) -> list[tuple[int, int, in
     return found
 
 
+def half_equal_reach(a: list, b: list) -> int:
+    """No longer prefix of ``a`` is within half its length in edits of a prefix of ``b``.
+
+    The first n words need an edit for each one outside their longest common subsequence with the
+    first n of ``b``. Those lengths are the cleared bits of one integer (Hyyrö 2004).
+    """
+    places = {}
+    for at, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << at
+    unused, reach = -1, 0
+    for length, word in enumerate(a, 1):
+        if word in places:
+            taken = unused & places[word]
+            unused = (unused + taken) | (unused - taken)
+            if 2 * (unused & (1 << length) - 1).bit_count() <= length:
+                reach = length
+    return reach
+
+
 def _wavefronts(a: list, b: list, limit: int) -> Iterator[tuple[int, dict[int, int]]]:
     """For 0 to ``limit`` edits, how far into ``a`` each diagonal reaches (Ukkonen 1985)."""
     starts = {0: 0}

@@ -8,12 +8,16 @@ if every part of it came earlier in some other document.
 
 Those seeds are sparse, and settle the bulk of the copies cheaply. What they leave uncovered is
 searched again with a short seed at every word (four words by default), of which every passage
-within the edit allowance keeps enough to be aligned. These seeds meet up to six holders each, so
-that an edited passage is also paired with its source when its parts came earlier elsewhere.
+within the edit allowance keeps enough to be aligned. Every two such seeds within ``min_words`` of
+each other are joined to the first document that holds both. An edited passage therefore meets its
+source however many documents quote shorter parts of it. It is missed only if each of its pairs of
+intact seeds, the widest included, stands in some still earlier document that it does not resemble.
+
+Texts are split into words once; all searching is done on a stored table of the words' hashes.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import annotate, id_and_text, map_groups, map_slices, stage, unused_name
+from panelworks.llm.frames import annotate, id_and_text, map_slices, stage, unused_name
 from panelworks.llm.kernels import chains, ragged
 from panelworks.llm.kernels.chains import Matching, Passage
 from panelworks.llm.kernels.words import split_words, window_hashes, word_bounds
+from panelworks.llm.seed_joins import SEED, Columns, IsDue, paired_matches, shared_seeds
 
-# Texts are fetched for alignment in tiles of this many words, each word as a 32-bit hash.
-TILE_WORDS = 64
+# A word is held as a 32-bit hash. Texts are fetched for alignment in tiles of this many words.
+WORD_BYTES, TILE_WORDS = 4, 64
 
-# Dense seeds are compared in a bucket per this much text. They are several times the size of the
-# text, so the buckets are shuffled in a few sweeps, each of which frees its files.
-BUCKET_BYTES = 4 * 1024 * 1024
+# Dense seeds are several times the size of the text, so they are shuffled in this many parts.
 SWEEPS = 3
 
 _PAIR = ["doc_id", "source_id"]
-_SEEDS = "kmer long, context int, doc_id long, start int"
-_DENSE_SEEDS = "kmer long, doc_id long, start int, uncovered boolean"
-_PACKED = {"kmer": np.int64, "doc_id": np.int64, "start": np.int32, "uncovered": np.bool_}
 _CHAINS = "doc_id long, source_id long, matches array<array<int>>"
 _PASSAGES = "doc_id long, source_id long, " + ", ".join(f"{name} int" for name in Passage._fields)
 
@@ -47,16 +47,20 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
 
     A row has the words ``[first_word, end_word)``, the same for the source, and ``n_edits``. Words
     are split at white space, with A to Z lower-cased. Repeats within one document do not count, and
-    so neither do rows that repeat an id. Null texts, null ids and other columns are ignored.
+    so neither do rows that repeat an id. Of equal passages, that of the earliest source is given.
+    Null and empty texts, null ids and other columns are ignored, a very long text is searched in
+    full, and an empty table has no passages.
     """
-    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    words = _hashed_words(id_and_text(docs).where(F.col("doc_id").isNotNull()))
+    n_words = words.agg(F.sum("n_words")).first()[0] or 0
+    words, dense = words.drop("n_words"), matching.dense()
 
     def aligned(anchors: DataFrame, matching: Matching) -> DataFrame:
-        return _align(stage(_chain(anchors, matching), "chains"), texts, matching)
+        return _align(stage(_chain(anchors, matching), "chains"), words, matching)
 
-    anchors = _anchors(_shared_seeds(texts, matching), matching)
-    bulk, dense = stage(_outermost(aligned(anchors, matching)), "bulk"), matching.dense()
-    rest = aligned(_dense_anchors(_dense_seeds(texts, bulk, dense), dense), dense)
+    anchors = _anchors(_sparse_seeds(words, n_words, matching), matching)
+    bulk = stage(_outermost(aligned(anchors, matching)), "bulk")
+    rest = aligned(paired_matches(_dense_seeds(words, n_words, bulk, dense), dense), dense)
     return stage(_outermost(bulk.union(rest)), "passages")
 
 
@@ -83,24 +87,40 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return cut.withColumn("passages", F.coalesce(own, F.array())).drop(own, lent)
 
 
-def _shared_seeds(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The seeds whose k-mer is a seed more than once: a small part of all."""
-
-    def seeds(doc_ids: pa.Array, texts: pa.Array) -> dict:
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    def hashed(doc_ids: pa.Array, texts: pa.Array) -> dict:
         words = split_words(texts)
-        places, kmers, contexts = chains.seeds(words, matching)
-        rows = np.searchsorted(words.offsets, places, "right") - 1
-        upper_half = (contexts.data >> np.uint64(32)).astype(np.int32)
-        return {
-            "kmer": kmers.view(np.int64),
-            "context": pa.array(upper_half, mask=contexts.mask),
-            "doc_id": doc_ids.take(rows),
-            "start": places - words.offsets[rows],
-        }
+        content = ragged.as_binary(words.hashes().astype(np.uint32), words.offsets)
+        return {"doc_id": doc_ids, "words": content, "n_words": words.counts}
+
+    return stage(map_slices(texts, hashed, "doc_id long, words binary, n_words long"), "words")
+
+
+def _hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = ragged.from_binary(words, np.uint32)
+    return hashes.astype(np.uint64), offsets
+
 
-    every = stage(map_slices(texts, seeds, _SEEDS), "seeds")
-    repeated = stage(every.groupBy("kmer").count().where("count > 1").select("kmer"), "kmers")
-    return stage(every.join(repeated.hint("shuffle_hash"), "kmer", "left_semi"), "shared-seeds")
+def _located(places: np.ndarray, doc_ids: pa.Array, offsets: np.ndarray) -> Columns:
+    """The document of each of some ascending places, and the place within it."""
+    counts = np.diff(np.searchsorted(places, offsets))
+    starts = places - np.repeat(offsets[:-1], counts)
+    return {"doc_id": np.repeat(doc_ids.to_numpy(), counts), "start": starts}
+
+
+def _sparse_seeds(words: DataFrame, n_words: int, matching: Matching) -> DataFrame:
+    """The seeds whose k-mer is a seed of several documents: a small part of all."""
+
+    def seeds(is_due: IsDue, doc_ids: pa.Array, words: pa.Array) -> Columns:
+        hashes, offsets = _hashes(words)
+        every = chains.seeds(hashes, offsets, matching)
+        places, kmers, contexts = np.compress(is_due(every[1]), every, axis=1)
+        found = {"kmer": kmers, "context": contexts, "state": np.full(len(places), chains.OPEN)}
+        return found | _located(places, doc_ids, offsets)
+
+    n_seeds = 2 * n_words // (matching.window + 1)
+    shared = shared_seeds(words, seeds, SEED | {"context": "int"}, n_seeds)
+    return shared.withColumn("context", F.nullif("context", F.lit(0)))
 
 
 def _anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
@@ -108,7 +128,8 @@ def _anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
     first = F.expr("min(struct(doc_id AS source_id, start AS source_start))")
     by_context = stage(seeds.groupBy("kmer", "context").agg(first.alias("long")), "contexts")
     by_kmer = stage(by_context.groupBy("kmer").agg(F.min("long").alias("short")), "holders")
-    holders = by_context.join(by_kmer, "kmer").withColumnsRenamed({"kmer": "of", "context": "with"})
+    holders = by_context.join(by_kmer.hint("shuffle_hash"), "kmer")
+    holders = holders.withColumnsRenamed({"kmer": "of", "context": "with"})
     same = (F.col("kmer") == F.col("of")) & F.col("context").eqNullSafe(F.col("with"))
 
     def anchor(holder: str, length: int, usable: Column) -> Column:
@@ -120,90 +141,38 @@ def _anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
         anchor("long", matching.min_words, whole),
         anchor("short", matching.seed_words, ~whole | (F.col("short") != F.col("long"))),
     )
-    return seeds.join(holders, same).select("doc_id", "start", F.inline(F.array_compact(both)))
+    paired = seeds.join(holders.hint("shuffle_hash"), same)
+    return paired.select("doc_id", "start", F.inline(both)).where(F.col("source_id").isNotNull())
 
 
-def _dense_seeds(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """All places of the k-mers that a later document repeats where ``passages`` leave it uncovered.
+def _dense_seeds(
+    words: DataFrame, n_words: int, passages: DataFrame, matching: Matching
+) -> DataFrame:
+    """The places of the k-mers that a later document repeats where ``passages`` leave it uncovered.
 
-    The rim of a passage counts as uncovered, so that a short remainder has enough seeds.
+    The rim of a passage counts as uncovered, so that a short remainder has seeds to pair with. The
+    inside of a verbatim passage is left out, as its source has the same words and comes earlier.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = n_bytes // BUCKET_BYTES + 1
-    n_sweeps, rim = min(SWEEPS, n_buckets), matching.seed_words + matching.min_seeds()
-
-    def pack(sweep: int, doc_ids: pa.Array, texts: pa.Array, spans: pa.Array) -> dict:
-        words = split_words(texts)
-        kmers = window_hashes(words.hashes(), matching.seed_words).view(np.int64)
-        uncovered = chains.near_uncovered(words, _depth(spans, words.offsets) > 0, rim)
-        buckets = (kmers >> 24) % n_buckets
-        due = (buckets % n_sweeps == sweep) & (words.room() >= matching.seed_words)
-        ordered = np.sort(buckets[due] << 32 | np.flatnonzero(due))
-        buckets, places = ordered >> 32, ordered & 0xFFFFFFFF
-        rows, firsts = words.rows[places], np.flatnonzero(ragged.run_starts(buckets))
-        starts, bounds = places - words.offsets[rows], np.append(firsts, len(places))
-        columns = kmers[places], doc_ids.to_numpy()[rows], starts, uncovered[places]
-        return {"bucket": buckets[firsts]} | {
-            name: ragged.as_binary(column.astype(kind), bounds)
-            for (name, kind), column in zip(_PACKED.items(), columns)
-        }
-
-    def shared(bucket: pa.Table) -> dict:
-        seeds = {name: ragged.from_binary(bucket[name], kind)[0] for name, kind in _PACKED.items()}
-        order = np.argsort(seeds["kmer"])
-        doc_ids, opens = seeds["doc_id"][order], ragged.run_starts(seeds["kmer"][order])
-        firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
-        later = doc_ids > np.minimum.reduceat(doc_ids, firsts)[group]
-        wanted = np.logical_or.reduceat(later & seeds["uncovered"][order], firsts)
-        kept = order[wanted[group]]
-        return {name: column[kept] for name, column in seeds.items()}
-
+    width, rim = matching.seed_words, matching.seed_words + matching.min_seeds()
+
+    def seeds(is_due: IsDue, doc_ids, words, spans, insides) -> Columns:
+        hashes, offsets = _hashes(words)
+        kmers = window_hashes(hashes, width).view(np.int64)
+        is_seed = is_due(kmers) & ~_covered(insides, offsets)
+        n_last = np.minimum(np.diff(offsets), width - 1)
+        is_seed[ragged.ranges(offsets[1:] - n_last, n_last)] = False
+        places = np.flatnonzero(is_seed)
+        states = chains.seed_states(places, _covered(spans, offsets), offsets, width, rim)
+        return {"kmer": kmers[places], "state": states} | _located(places, doc_ids, offsets)
+
+    first, end = F.col("first_word") + rim, F.col("end_word") - rim
+    inside = F.struct(first.alias("first_word"), end.alias("end_word"))
     spans = passages.groupBy("doc_id").agg(
-        F.collect_list(F.struct("first_word", "end_word")).alias("spans")
-    )
-    marked = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
-    schema = "bucket long, " + ", ".join(f"{name} binary" for name in _PACKED)
-    packed = (map_slices(marked, partial(pack, sweep), schema) for sweep in range(n_sweeps))
-    found = [stage(map_groups(x, ["bucket"], shared, _DENSE_SEEDS), "dense-seeds") for x in packed]
-    return reduce(DataFrame.union, found)
-
-
-def _dense_anchors(seeds: DataFrame, matching: Matching) -> DataFrame:
-    """Each uncovered seed beside the first and the preceding holder of its k-mer.
-
-    Those may hold only one piece of a passage. So a seed with another piece close ``ahead`` or
-    ``behind`` also meets the first and the preceding holder that have that piece there too. A piece
-    is known by its own first holder, which edits in it or at the joint do not change.
-    """
-    holder = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    in_text, reach = Window.partitionBy("doc_id").orderBy("start"), matching.min_words // 2
-    origin, shift = F.col("first.source_id"), F.col("first.source_start") - F.col("start")
-
-    def holders(*keys: str) -> list[Column]:
-        in_order = Window.partitionBy("kmer", *keys).orderBy("doc_id", "start")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        before = F.lag(holder).over(in_order)
-        other = F.when(before.source_id < F.col("doc_id"), before)
-        return [F.first(holder).over(so_far), F.last(other, ignorenulls=True).over(so_far)]
-
-    def other_piece(furthest: Callable[[Column], Column], *bounds: int) -> Column:
-        near = in_text.rangeBetween(*bounds)
-        its_origin, its_shift = furthest(origin).over(near), furthest(shift).over(near)
-        apart = (its_origin != origin) | (F.abs(its_shift - shift) > matching.max_gap_edits)
-        return F.when(apart, its_origin)
-
-    sides = {"ahead": other_piece(F.last, 0, reach), "behind": other_piece(F.first, -reach, 0)}
-    alike = [F.when(F.col(side).isNotNull(), one) for side in sides for one in holders(side)]
-    return (
-        seeds.withColumns(dict(zip(("first", "preceding"), holders())))
-        .withColumns(sides)
-        .repartition("kmer")
-        .withColumn("holders", F.array("first", "preceding", *alike))
-        .where("uncovered")
-        .select("doc_id", "start", F.inline(F.array_distinct(F.array_compact("holders"))))
-        .where("source_id < doc_id")
-        .withColumn("length", F.lit(matching.seed_words))
+        F.collect_list(F.struct("first_word", "end_word")).alias("spans"),
+        F.collect_list(F.when((F.col("n_edits") == 0) & (first < end), inside)).alias("insides"),
     )
+    marked = words.join(stage(spans, "spans").hint("shuffle_hash"), "doc_id", "left")
+    return shared_seeds(marked, seeds, SEED, n_words, SWEEPS, packed=True)
 
 
 def _chain(anchors: DataFrame, matching: Matching) -> DataFrame:
@@ -228,42 +197,41 @@ def _chain(anchors: DataFrame, matching: Matching) -> DataFrame:
         F.collect_set(F.struct("start", "source_start", "length")).alias("anchors"),
         F.sum("length").alias("seeded"),
     )
-    promising = pairs.where(F.col("seeded") >= n_seeds * matching.seed_words).drop("seeded")
+    promising = pairs.where(F.col("seeded") >= least).drop("seeded")
     return map_slices(promising, chain, _CHAINS, by="anchors", slice_bytes=1 << 19)
 
 
-def _align(chained: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Fetch the words under and around each chain from both documents, and align them."""
+def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    """Fetch the words under and around each chain from both documents, and align them.
 
-    def tiles(doc_ids: pa.Array, texts: pa.Array) -> dict:
-        words = split_words(texts)
-        n_tiles = -(-words.counts // TILE_WORDS)
-        rows, numbers = np.repeat(np.arange(len(texts)), n_tiles), ragged.ranges(0, n_tiles)
-        bounds = np.append(words.offsets[rows] + numbers * TILE_WORDS, len(words.codes))
-        content = ragged.as_binary(words.hashes().astype(np.uint32), bounds)
-        return {"holder": doc_ids.take(rows), "tile": numbers, "words": content}
+    A chain may grow on either side by ``min_words`` and by as many words as it is allowed edits.
+    """
 
     def align(doc_ids, source_ids, matches, skipped, texts, sources) -> dict:
-        rows, found = [], []
-        for row, (chain, (x, y)) in enumerate(zip(matches.to_pylist(), skipped.to_pylist())):
-            joined = [b"".join(side[row].as_py()) for side in (texts, sources)]
-            sides = [np.frombuffer(content, np.uint32).tolist() for content in joined]
-            local = [(start - x, source - y, length) for start, source, length in chain]
-            for passage in chains.align(*sides, local, matching):
+        rows, found, skipped = [], [], skipped.flatten().to_numpy().reshape(-1, 2)
+        runs = matches.flatten().flatten().to_numpy().reshape(-1, 3)
+        n_runs = pc.list_value_length(matches).to_numpy()
+        runs = (runs - np.repeat(np.pad(skipped, ((0, 0), (0, 1))), n_runs, axis=0)).tolist()
+        local = (runs[first:end] for first, end in pairwise(ragged.offsets_of(n_runs).tolist()))
+        for row, case in enumerate(zip(_joined(texts), _joined(sources), local)):
+            for passage in chains.align(*case, matching):
                 rows.append(row)
-                found.append(np.add(passage, (x, x, y, y, 0)))
+                found.append(passage)
         rows, columns = np.array(rows, np.int64), np.array(found, np.int32).reshape(-1, 5).T
+        columns[:4] += np.repeat(skipped[rows].T, 2, axis=0)
         ids = {"doc_id": doc_ids.take(rows), "source_id": source_ids.take(rows)}
         return ids | dict(zip(Passage._fields, columns))
 
     first, last = F.col("matches")[0], F.element_at("matches", -1)
+    allowance = F.ceil((last[0] + last[2] - first[0]) / 100 * matching.max_edit_percent)
+    margin = matching.min_words + allowance
 
     def tile_of(place: Column) -> Column:
         return F.floor(F.greatest(place, F.lit(0)) / TILE_WORDS).cast("int")
 
     def wanted(side: int) -> Column:
-        end = last[side] + last[2] + matching.min_words
-        numbers = F.sequence(tile_of(first[side] - matching.min_words), tile_of(end - 1))
+        end = last[side] + last[2] + margin
+        numbers = F.sequence(tile_of(first[side] - margin), tile_of(end - 1))
         holder = F.col(_PAIR[side]).alias("holder")
         return F.transform(
             numbers, lambda tile: F.struct(F.lit(side).alias("side"), holder, tile.alias("tile"))
@@ -274,20 +242,46 @@ def _align(chained: DataFrame, texts: DataFrame, matching: Matching) -> DataFram
         return own.words.alias(f"side_{side}")
 
     chained = chained.withColumn("chain_no", F.xxhash64("matches"))
-    words = (
-        chained.select(*_PAIR, "chain_no", F.inline(F.concat(wanted(0), wanted(1))))
-        .hint("shuffle_hash")
-        .join(map_slices(texts, tiles, "holder long, tile int, words binary"), ["holder", "tile"])
+    requests = chained.select(*_PAIR, "chain_no", F.inline(F.concat(wanted(0), wanted(1))))
+    sides = (
+        requests.join(_tiles(words, requests).hint("shuffle_hash"), ["holder", "tile"])
         .groupBy(*_PAIR, "chain_no")
         .agg(fetched(0), fetched(1))
     )
-    skipped = F.array(*[tile_of(first[side] - matching.min_words) * TILE_WORDS for side in (0, 1)])
-    ready = chained.join(words, [*_PAIR, "chain_no"]).select(
+    skipped = F.array(*[tile_of(first[side] - margin) * TILE_WORDS for side in (0, 1)])
+    ready = chained.join(sides, [*_PAIR, "chain_no"]).select(
         *_PAIR, "matches", skipped, "side_0", "side_1"
     )
     return map_slices(ready, align, _PASSAGES, by="side_0", slice_bytes=1 << 16)
 
 
+def _joined(tiles: pa.Array) -> Iterator[list[int]]:
+    """The words of each list of tiles."""
+    hashes, offsets = ragged.from_binary(tiles.flatten(), np.uint32)
+    bounds = offsets[ragged.offsets_of(pc.list_value_length(tiles).to_numpy())]
+    return (hashes[first:end].tolist() for first, end in pairwise(bounds.tolist()))
+
+
+def _tiles(words: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``words`` of each ``(holder, tile)`` that is asked for, once however often that is."""
+
+    def cut(holders: pa.Array, words: pa.Array, tiles: pa.Array) -> dict:
+        hashes, offsets = ragged.from_binary(words, np.uint32)
+        rows = np.repeat(np.arange(len(tiles)), pc.list_value_length(tiles))
+        starts = offsets[rows] + tiles.flatten().to_numpy().astype(np.int64) * TILE_WORDS
+        lengths = np.clip(offsets[rows + 1] - starts, 0, TILE_WORDS)
+        content = hashes[ragged.ranges(starts, lengths)]
+        return {
+            "holder": holders.take(rows),
+            "tile": tiles.flatten(),
+            "words": ragged.as_binary(content, ragged.offsets_of(lengths)),
+        }
+
+    asked = requests.groupBy("holder").agg(F.collect_set("tile").alias("tiles"))
+    held = words.withColumnRenamed("doc_id", "holder").join(asked.hint("shuffle_hash"), "holder")
+    return map_slices(held, cut, "holder long, tile int, words binary", by="words")
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop the passages that lie within another; of equal ones, the earliest source stays."""
     widest_first = Window.partitionBy("doc_id").orderBy(
@@ -298,21 +292,24 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("is_new", is_new).where("is_new").drop("is_new")
 
 
-def _depth(spans: pa.Array, word_offsets: np.ndarray) -> np.ndarray:
-    """The number of spans over each word."""
+def _covered(spans: pa.Array, word_offsets: np.ndarray) -> np.ndarray:
+    """Whether each word lies in one of the spans of its text."""
     rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0))
-    steps = np.zeros(word_offsets[-1] + 1, np.int64)
-    for name, step in (("first_word", 1), ("end_word", -1)):
-        places = word_offsets[rows] + spans.flatten().field(name).to_numpy()
-        np.add.at(steps, np.minimum(places, word_offsets[rows + 1]), step)
-    return np.cumsum(steps[:-1])
+    firsts, ends = (
+        np.minimum(word_offsets[rows] + spans.flatten().field(x).to_numpy(), word_offsets[rows + 1])
+        for x in ("first_word", "end_word")
+    )
+    covered = np.zeros(word_offsets[-1], bool)
+    for first, end in zip(firsts.tolist(), ends.tolist()):
+        covered[first:end] = True
+    return covered
 
 
 def _cut(texts: pa.Array, own: pa.Array, lent: pa.Array) -> dict:
     content, offsets = ragged.from_binary(texts)
     starts, _, _ = word_bounds(content, offsets)
     word_offsets = np.searchsorted(starts, offsets)
-    removed = _depth(own, word_offsets) > 0
+    removed = _covered(own, word_offsets)
     next_starts = np.append(starts, len(content))[1:]
     ends = np.minimum(next_starts, offsets[1:][ragged.owners(word_offsets)])
     widths = np.where(removed, ends - starts, 0)
@@ -322,5 +319,5 @@ def _cut(texts: pa.Array, own: pa.Array, lent: pa.Array) -> dict:
         "text": pc.if_else(texts.is_valid(), cut.view(pa.string()), None),
         "n_words": np.diff(word_offsets),
         "n_removed_words": ragged.sums(removed, word_offsets),
-        "n_repeated_words": ragged.sums(removed | (_depth(lent, word_offsets) > 0), word_offsets),
+        "n_repeated_words": ragged.sums(removed | _covered(lent, word_offsets), word_offsets),
     }

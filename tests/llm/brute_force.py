@@ -155,3 +155,24 @@ def levenshtein(a, b):
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
     return row[-1]
+
+
+def alignable_pairs(texts: list[list[str]], width: int, max_edits: int) -> set[tuple[int, int]]:
+    """Each text and earlier one such that ``width`` of its words are within ``max_edits`` of it."""
+
+    def nearest(window: list[str], source: list[str]) -> int:
+        row = [0] * (len(source) + 1)
+        for word in window:
+            above, row = row, [row[0] + 1]
+            for at, other in enumerate(source):
+                row.append(min(above[at] + (word != other), above[at + 1] + 1, row[-1] + 1))
+        return min(row)
+
+    def aligns(text: list[str], source: list[str], known: set[str]) -> bool:
+        windows = (text[at : at + width] for at in range(len(text) - width + 1))
+        possible = sum(map(known.__contains__, text)) >= width - max_edits
+        return possible and any(nearest(window, source) <= max_edits for window in windows)
+
+    known = list(map(set, texts))
+    pairs = ((later, earlier) for later in range(len(texts)) for earlier in range(later))
+    return {(a, b) for a, b in pairs if aligns(texts[a], texts[b], known[b])}

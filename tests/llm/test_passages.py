@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from panelworks.llm import seed_joins
 from panelworks.llm.kernels import chains
 from panelworks.llm.passages import find_passages, remove_passages
 from tests.llm import brute_force
@@ -22,6 +23,14 @@ def test_edit_distance(a, b, limit):
     assert chains.edit_distance(a, b, limit) == (expected if expected <= limit else None)
 
 
+@given(letters, letters)
+def test_no_prefix_that_is_half_equal_is_ruled_out(a, b):
+    ends = product(range(1, len(a) + 1), range(1, len(b) + 1))
+    alike = [(x, y) for x, y in ends if a[x - 1] == b[y - 1]]
+    lengths = [x for x, y in alike if 2 * brute_force.levenshtein(a[:x], b[:y]) <= x]
+    assert max(lengths, default=0) <= chains.half_equal_reach(a, b)
+
+
 @given(matches)
 def test_the_tree_finds_the_same_chains_as_trying_every_predecessor(found):
     best = {}
@@ -139,3 +148,39 @@ def test_an_edited_passage_is_found_although_its_lines_came_earlier(spark):
         expected.add((len(words) - 1, source_id, 30, 90, 30, 90, len(changed)))
     docs = documents(spark, [" ".join(surrounded(writer, own)) for own in words])
     assert set(map(tuple, find_passages(docs).collect())) == expected
+
+
+def test_passages_are_those_of_aligning_all_pairs_however_often_parts_are_quoted(
+    spark, monkeypatch
+):
+    # The passages, their corrupted copies and the quotations are made up for the test.
+    for name, size in {"BUCKET_SEEDS": 9000, "SHARD_SEEDS": 4000, "SEGMENT_WORDS": 50}.items():
+        monkeypatch.setattr(seed_joins, name, size)
+    writer, words = Writer(5), []
+
+    def quotes(passage: list[str]) -> list[list[str]]:
+        return [passage[at : at + 30] for at in writer.random.choices(range(31), k=40)]
+
+    for n_edits in (3, 6, 9, 11) * 4:
+        passage = writer.edited(writer.words(60), 60)
+        copy = [passage[0], *writer.edited(passage[1:-1], n_edits), passage[-1]]
+        words += [*quotes(passage), passage, *quotes(passage), copy]
+    words = [surrounded(writer, own) for own in words]
+    found = find_passages(documents(spark, [" ".join(own) for own in words])).collect()
+    expected = brute_force.alignable_pairs(words, 40, 8)
+    assert len(expected) == 16 and {(x.doc_id, x.source_id) for x in found} == expected
+
+
+def test_the_whole_allowance_may_lie_in_one_gap_and_long_texts_are_searched_in_full(spark):
+    # The passages and their corrupted copies are made up for the test.
+    writer, words = Writer(6), []
+    for length, at, n_edits in [(70, 28, 14), (70, 28, 15), (400, 30, 80), (60_000, 9_000, 700)]:
+        passage = writer.words(length)
+        changed = writer.edited(passage[at : at + n_edits], n_edits)
+        words += [passage, [*passage[:at], *changed, *passage[at + n_edits :]]]
+    docs = documents(spark, [" ".join(surrounded(writer, own)) for own in words])
+    assert sorted(map(tuple, find_passages(docs).collect())) == [
+        (1, 0, 30, 100, 30, 100, 14),
+        (5, 4, 30, 430, 30, 430, 80),
+        (7, 6, 30, 60_030, 30, 60_030, 700),
+    ]
