@@ -51,8 +51,8 @@ def shared_seeds(
     """At least all places of the k-mers that a later document holds, other than as ``COVERED``.
 
     ``seeds_of`` takes a test of which k-mers are due and a slice of ``rows``, and gives the columns
-    of ``layout``, about ``n_seeds`` in all. They are shuffled in ``sweeps``, each of which frees its
-    files. Of a crowded k-mer, one place goes to its bucket, to speak for the others, which are
+    of ``layout``, about ``n_seeds`` in all. They are shuffled in ``sweeps``, each of which frees
+    its files. Of a crowded k-mer, one place goes to its bucket, to speak for the others, which are
     dealt round all buckets. The result has a row for each seed or, if ``packed``, for each bucket.
     """
     n_sweeps, sent = min(sweeps, n_seeds // BUCKET_SEEDS + 1), layout | {"crowded": "byte"}
