@@ -16,9 +16,6 @@ from panelworks.llm.kernels.words import Words, split_words
 
 MIN_WORDS = 50
 UNKNOWN_LANGUAGE = "und"
-
-# Common words are sought among the words of up to this many letters.
-LONGEST_COMMON_WORD = 6
 SHARE_STEPS = 1000
 
 
@@ -47,7 +44,8 @@ def fit_references(
     def tally(langs: pa.Array, texts: pa.Array) -> dict:
         words = split_words(texts, lower=False)
         rows, entries, times = words.tally()
-        used = (words.counts >= min_words)[rows] & _may_be_common(words.vocabulary)[entries]
+        is_alpha = np.asarray(pc.utf8_is_alpha(words.vocabulary))
+        used = (words.counts >= min_words)[rows] & is_alpha[entries]
         rows, lowered = rows[used], pc.utf8_lower(words.vocabulary.take(entries[used]))
         shares = times[used] / words.counts[rows]
         of_words = {"lang": langs.take(rows), "word": lowered, "weight": shares}
@@ -116,18 +114,22 @@ def apply_quality_rules(
     Jensen-Shannon distances. ``distance`` adds them in squares, less what chance alone gives a word
     histogram of that length. A text is kept if it passes the guards and is within ``max_distance``.
 
-    The document's own ``lang`` is not consulted, so a wrong or null one does no harm; of equally
-    near references the first wins. Without references the distances are null and the guards decide.
-    A null text is empty and fails. Rows are judged one by one, so repeated rows and null ids pass
-    through. Input columns with the names of the added ones are replaced.
+    A text is held against every reference, so a wrong or null ``lang`` does no harm; of equally
+    near references the first wins. Where ``lang`` names a language too small to have a reference,
+    the distances from the others prove nothing and the guards decide. So they do without any
+    references, when the distances are null. A null text is empty and fails, a very long one is
+    measured in full, and an empty table stays empty. Rows are judged one by one, so repeated rows
+    and null ids pass through. Input columns with the names of the added ones are replaced.
     """
+    described = pa.array([reference.lang for reference in references], pa.string())
 
-    def judge(texts: pa.Array) -> dict:
+    def judge(texts: pa.Array, langs: pa.Array) -> dict:
         words, classes = split_words(texts, lower=False), signals.character_classes(texts)
         n_words, n_repeats = words.counts, signals.repeated_words(words)
         guard_failed = (n_words < min_words) | (100 * n_repeats > max_repeat_percent * n_words)
         nearest = _nearest(words, classes, references)
         near = pc.less_equal(pa.array(nearest["distance"], pa.float64()), max_distance)
+        undescribed = np.asarray(langs.is_valid()) & ~np.asarray(pc.is_in(langs, described))
         return nearest | {
             "n_words": n_words,
             "word_chars": words.total(pc.utf8_length(words.vocabulary)),
@@ -135,7 +137,7 @@ def apply_quality_rules(
             "n_dup_lines": signals.duplicate_lines(texts),
             "n_repeat_words": n_repeats,
             "guard_failed": guard_failed,
-            "kept": ~guard_failed & np.asarray(near.fill_null(True)),
+            "kept": ~guard_failed & (np.asarray(near.fill_null(True)) | undescribed),
         }
 
     schema = (
@@ -143,12 +145,8 @@ def apply_quality_rules(
         "guard_failed boolean, nearest_lang string, class_distance double, word_distance double, "
         "distance double, kept boolean"
     )
-    return annotate(docs, judge, schema, text_or_empty())
-
-
-def _may_be_common(vocabulary: pa.Array) -> np.ndarray:
-    is_short = pc.less_equal(pc.utf8_length(vocabulary), LONGEST_COMMON_WORD)
-    return np.asarray(pc.and_(is_short, pc.utf8_is_alpha(vocabulary)))
+    lang = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    return annotate(docs, judge, schema, text_or_empty(), lang.cast("string"))
 
 
 def _nearest(words: Words, classes: np.ndarray, references: list[Reference]) -> dict:

@@ -9,7 +9,7 @@ from panelworks.llm.kernels.signals import jensen_shannon
 from panelworks.llm.label_model import fit_label_model
 from panelworks.llm.lexicon import mine_lexicon
 from panelworks.llm.quality_classifier import classify_quality, fit_quality_classifier
-from tests.llm.corpus import Writer, documents
+from tests.llm.corpus import Writer, by_id, documents
 
 SLURS = ["grunkle", "snarp", "blorf", "wazzock"]
 
@@ -90,6 +90,29 @@ def test_the_smallest_of_many_languages_have_references_too(spark):
     assert [row.lang for row in judged if not row.kept or row.nearest_lang != row.lang] == []
 
 
+@pytest.mark.parametrize("n_docs", [1, 4])
+def test_clean_texts_of_a_language_too_small_for_a_reference_are_kept(spark, n_docs):
+    writer, langs = Writer(13), ["en"] * 10 + ["de"] * n_docs
+    texts = [writer.prose(200, lang) for lang in langs]
+    docs = documents(spark, [*texts, "ja " * 99, texts[0].upper()], lang=[*langs, "fr", None])
+    judged = by_id(quality_rules.apply_quality_rules(docs, quality_rules.fit_references(docs)))
+    assert [row.kept for row in judged] == [True] * len(texts) + [False, False]
+
+
+def test_the_word_distance_is_that_of_plain_counts_with_common_words_of_any_length(spark):
+    writer = Writer(14)
+    words = [writer.words(100) + ["notwithstanding"] * 30 for _ in range(5)]
+    docs = documents(spark, [" ".join(own) for own in words], lang=["en"] * 5)
+    (reference,) = quality_rules.fit_references(docs)
+    assert reference.common_words[0] == "notwithstanding"
+    counts = np.array([[own.count(word) for word in reference.common_words] for own in words])
+    shares = np.column_stack([counts, 130 - counts.sum(axis=1)]) / 130
+    for own, row in zip(shares, by_id(quality_rules.apply_quality_rules(docs, [reference]))):
+        pairs = zip(own, shares.mean(axis=0))
+        divergence = sum(x * np.log2(2 * x / (p + q)) / 2 for p, q in pairs for x in (p, q) if x)
+        assert row.word_distance == pytest.approx(divergence**0.5)
+
+
 def test_without_references_the_guards_decide(spark):
     docs = documents(spark, [Writer(1).prose(49), Writer(1).prose(50)])
     judged = quality_rules.apply_quality_rules(docs, []).toArrow().sort_by("doc_id")
