@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Each stage
+reads a very long text in full, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,38 @@ from panelworks.llm.secret_samples import labelled_samples
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier takes for junk or abuse, and those without words."""
+    """Drop the documents that the classifier takes for junk or abuse, and those without words.
+
+    So null and empty texts go. A score exactly at the threshold stays. Repeated rows and rows with
+    a null id are judged like any other.
+    """
     classifier = jobs.fit_corpus_classifier(docs, jobs.read_labels(spark, sf_dir))
     return with_own_columns(docs, lambda rows: classify_quality(rows, classifier).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is 80% similar on five-word shingles."""
+    """Keep the smallest id of each group that is 80% similar on five-word shingles.
+
+    A pair at exactly 80% is linked. Null and blank texts stay, and so do rows with a null id. Rows
+    that repeat an id stay or go together.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Rows that repeat an id stay or go together.
+    """
     return decontamination.drop_contaminated(docs, jobs.read_benchmark(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct ``n_chars`` where a text changes. No document is dropped."""
+    """Mask every secret, and correct ``n_chars`` where a text changes. No document is dropped.
+
+    ``docs`` must have that column, though it may be null. Null and empty texts have no secrets.
+    Repeated rows and rows with a null id are scanned like any other.
+    """
     model = secret_scan.fit_randomness_model(labelled_samples(docs))
 
     def redact(rows: DataFrame) -> DataFrame:
@@ -43,7 +59,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, which are checked by decoding them."""
+    """Replace each text by its SentencePiece ids, which are checked by decoding them.
+
+    A null or empty text has no ids. Repeated rows and null ids pass through. Input columns named
+    ``token_ids``, ``n_tokens`` or ``lossless`` are replaced.
+    """
     return pieces.encode_pieces(docs, load_piece_model()).drop("text")
 
 
