@@ -103,6 +103,23 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, fields)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    kernel: Callable[[pa.Table, pa.Table], dict],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, for the rows that two tables have under each key."""
+    fields = T.StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
+
+    def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(kernel(ours, theirs), layout)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, fields)
+
+
 def _run(kernel, columns, sized_by, layout, slice_bytes) -> Iterator[pa.RecordBatch]:
     for part in slices(sized_by, slice_bytes):
         yield pa.RecordBatch.from_pydict(kernel(*[column[part] for column in columns]), layout)

@@ -1,6 +1,8 @@
 """Scaled forward and backward recursions of a hidden Markov model (Rabiner 1989).
 
-All sequences of a slice advance together, one position per step, the longest first.
+All sequences of a slice advance together, one position per step, the longest first. So that a very
+long one does not take as many steps as it has symbols, its parts advance side by side too. The
+exact messages at each cut come from the products of the parts' matrices, so cuts change no result.
 """
 
 from collections.abc import Iterator
@@ -10,6 +12,8 @@ import numpy as np
 
 from panelworks.llm.kernels import ragged
 
+PART_SYMBOLS = 2048
+
 
 class Hmm(NamedTuple):
     """Probabilities or counts: ``transitions[from, to]``, ``emissions[symbol, state]``."""
@@ -18,39 +22,49 @@ class Hmm(NamedTuple):
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def stacked(self) -> np.ndarray:
-        """All parameters as one matrix with a column per state."""
-        return np.vstack(self)
 
-    @staticmethod
-    def from_stacked(rows: np.ndarray) -> "Hmm":
-        n_states = rows.shape[1]
-        return Hmm(rows[0], rows[1 : 1 + n_states], rows[1 + n_states :])
+class _Walk(NamedTuple):
+    """Sequences in ``order`` of length: the ``places`` of all first symbols, all second ones, ..."""
+
+    order: np.ndarray
+    places: np.ndarray
+    steps: list[slice]
+    lasts: np.ndarray
 
 
-def log10_likelihoods(symbols: np.ndarray, offsets: np.ndarray, model: Hmm) -> np.ndarray:
+def log10_likelihoods(
+    symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int = PART_SYMBOLS
+) -> np.ndarray:
     """The exact log probability of each sequence."""
-    places, steps = _time_major(offsets)
-    scales = np.empty(len(symbols))
-    for step, _, scale in _forward(symbols[places], steps, model):
+    cuts, parts = _cut(offsets, longest)
+    entering, _ = _messages(symbols, cuts, parts, model)
+    walk, scales = _time_major(cuts[:-1], np.diff(cuts)), np.empty(len(symbols))
+    for step, _, scale in _forward(symbols[walk.places], walk.steps, entering[walk.order], model):
         scales[step] = scale
     in_order = np.empty_like(scales)
-    in_order[places] = np.log10(scales)
+    in_order[walk.places] = np.log10(scales)
     return ragged.sums(in_order, offsets)
 
 
-def expected_counts(symbols: np.ndarray, offsets: np.ndarray, model: Hmm) -> Hmm:
+def expected_counts(
+    symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int = PART_SYMBOLS
+) -> Hmm:
     """How often the sequences are expected to use each start, transition and emission."""
     model = Hmm(*[part.astype(np.float32) for part in model])
-    places, steps = _time_major(offsets)
+    cuts, parts = _cut(offsets, longest)
+    order, places, steps, lasts = _time_major(cuts[:-1], np.diff(cuts))
+    entering, following = (x[order] for x in _messages(symbols, cuts, parts, model))
     symbols, (n_symbols, n_states) = symbols[places].astype(np.intp), model.emissions.shape
     beliefs = np.empty((len(symbols), n_states), np.float32)
     scales = np.empty(len(symbols), np.float32)
-    for step, belief, scale in _forward(symbols, steps, model):
+    for step, belief, scale in _forward(symbols, steps, entering, model):
         beliefs[step], scales[step] = belief, scale
 
-    moves = np.zeros((n_states, n_states))
-    future = np.ones((steps[0].stop, n_states), np.float32)
+    following /= (beliefs[lasts] @ model.transitions * following).sum(axis=1, keepdims=True)
+    is_first, goes_on = np.isin(order, parts), ~np.isin(order + 1, parts)
+    moves = beliefs[lasts[goes_on]].T.astype(np.float64) @ following[goes_on]
+    future = following @ model.transitions.T
+    beliefs[lasts] *= future
     for step, previous in zip(steps[:0:-1], steps[-2::-1]):
         width = step.stop - step.start
         ahead = model.emissions.take(symbols[step], axis=0) * future[:width] / scales[step, None]
@@ -59,29 +73,70 @@ def expected_counts(symbols: np.ndarray, offsets: np.ndarray, model: Hmm) -> Hmm
         future[:width] = ahead @ model.transitions.T
         behind *= future[:width]
     emitted = [np.bincount(symbols, beliefs[:, state], n_symbols) for state in range(n_states)]
-    return Hmm(beliefs[steps[0]].sum(axis=0), moves * model.transitions, np.stack(emitted, axis=1))
+    started = beliefs[steps[0]][is_first].sum(axis=0, dtype=np.float64)
+    return Hmm(started, moves * model.transitions, np.stack(emitted, axis=1))
 
 
-def cut(offsets: np.ndarray, longest: int) -> np.ndarray:
-    """The offsets of the sequences after cutting them into parts of at most ``longest``."""
+def _cut(offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of parts of at most ``longest`` symbols, and those of the sequences among them."""
     n_parts = -(-np.diff(offsets) // longest)
     starts = np.repeat(offsets[:-1], n_parts) + ragged.ranges(0, n_parts) * longest
-    return np.append(starts, offsets[-1])
-
-
-def _time_major(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The places of all first symbols, then all second symbols and so on, and a slice for each."""
-    lengths = np.diff(offsets)
-    starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
+    return np.append(starts, offsets[-1]), ragged.offsets_of(n_parts)
+
+
+def _messages(
+    symbols: np.ndarray, cuts: np.ndarray, parts: np.ndarray, model: Hmm
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each part needs to know of the rest of its sequence.
+
+    That is the probability of each state at its first symbol given the symbols before it, and, up
+    to a factor, the probability of the symbols after it given each state at the first of them.
+    """
+    entering = np.tile(model.start, (len(cuts) - 1, 1))
+    following, n_parts = np.ones_like(entering), np.diff(parts)
+    if n_parts.max() == 1:
+        return entering, following
+    _, chained, steps, _ = _time_major(parts[:-1][n_parts > 1], n_parts[n_parts > 1])
+    products = _products(symbols, cuts[chained], np.diff(cuts)[chained], model)
+    for previous, step in zip(steps, steps[1:]):
+        at = chained[step]
+        ahead = np.einsum("pi,pij->pj", entering[at - 1], products[previous][: len(at)])
+        entering[at] = ahead / ahead.sum(axis=1, keepdims=True)
+    for step in steps[:0:-1]:
+        behind = np.einsum("pij,pj->pi", products[step], following[chained[step]])
+        following[chained[step] - 1] = behind / behind.sum(axis=1, keepdims=True)
+    return entering, following
+
+
+def _products(
+    symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: Hmm
+) -> np.ndarray:
+    """Per part, up to a factor: the probability of its symbols and a next state given its first."""
+    walk, n_states = _time_major(starts, lengths), len(model.start)
+    products = np.tile(np.eye(n_states, dtype=model.start.dtype), (len(starts), 1, 1))
+    symbols, ones = symbols[walk.places], np.ones(n_states**2, model.start.dtype)
+    for step in walk.steps:
+        emissions = model.emissions.take(symbols[step], axis=0)
+        live = products[: len(emissions)]
+        emissions /= (live.reshape(len(live), -1) @ ones)[:, None]
+        emitted = (live * emissions[:, None, :]).reshape(-1, n_states)
+        np.matmul(emitted, model.transitions, out=live.reshape(-1, n_states))
+    return products[np.argsort(walk.order)]
+
+
+def _time_major(starts: np.ndarray, lengths: np.ndarray) -> _Walk:
+    order = np.argsort(-lengths, kind="stable")
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     bounds = ragged.offsets_of(widths)
-    places = starts[ragged.ranges(0, widths)] + ragged.owners(bounds)
-    return places, list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+    places = starts[order][ragged.ranges(0, widths)] + ragged.owners(bounds)
+    steps = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
+    return _Walk(order, places, steps, bounds[lengths[order] - 1] + np.arange(len(order)))
 
 
-def _forward(symbols: np.ndarray, steps: list[slice], model: Hmm) -> Iterator[tuple]:
+def _forward(
+    symbols: np.ndarray, steps: list[slice], predicted: np.ndarray, model: Hmm
+) -> Iterator[tuple]:
     """Per step, the state probabilities given the symbols so far, and the symbols' probability."""
-    predicted = np.broadcast_to(model.start, (steps[0].stop, len(model.start)))
     ones = np.ones_like(model.start)
     for step in steps:
         belief = model.emissions.take(symbols[step], axis=0)

@@ -1,13 +1,14 @@
-"""A hidden Markov language model, trained by Baum-Welch over the whole corpus.
+"""A hidden Markov language model, trained by Baum-Welch on the whole texts of a corpus.
 
-Tokens are words, split at white space with A to Z lower-cased, and one end mark per text. The
-states emit the frequent tokens and one symbol for all others. Which rare token it is follows from
-the exact count of every token, which stays a distributed table, so no token goes unmodelled.
+Tokens are words, split at white space with A to Z lower-cased, and one end mark per text. They are
+told apart by 64-bit hashes. Every word that occurs twice has its own probability in each state,
+however many such words there are: the emissions are a distributed table, from which each block of
+texts is sent the rows of its own words. Words seen once or never share one symbol, within which
+their counts plus one weigh them.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,210 +16,230 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import annotate, id_and_text, map_slices, releasing_shuffles, stage
+from panelworks.llm.frames import id_and_text, map_cogroups, map_slices, stage
 from panelworks.llm.kernels import markov, ragged
 from panelworks.llm.kernels.markov import Hmm
-from panelworks.llm.kernels.words import slices, split_words
+from panelworks.llm.kernels.words import combine, hash_strings, split_words
+from panelworks.llm.striped import (
+    MESSAGES,
+    STRIPES,
+    Layout,
+    RowType,
+    StripedTable,
+    keys_of,
+    layout_for,
+    pack,
+    sum_by_key,
+)
 
 # No word is empty, so the empty string can stand for the end of a text.
-END = ""
-RARE_SYMBOL, END_SYMBOL, FIRST_WORD_SYMBOL = 0, 1, 2
-MAX_SYMBOLS = 1 << 16
+END_KEY = hash_strings(pa.array([""]))[0]
+BLOCK_BYTES = 8 * 1024 * 1024
 
-# Training restarts the chain after this many tokens, so that long texts advance in parallel.
-TRAINING_SPAN = 256
-COUNTING_BYTES = 8 * 1024 * 1024
+# The expected counts that belong to no word are summed in a stripe of their own.
+_CHAIN_STRIPE = -1
+_COUNT = RowType(np.int64, 1)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The ``counts`` table ``(token, count)`` of all training tokens, and its frequent words."""
+class Vocabulary(NamedTuple):
+    """How many training tokens there are, how many distinct ones, and how many words seen once."""
 
-    counts: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent: pa.StringArray
-    symbol_counts: np.ndarray
+    n_rare: int
+
+    @property
+    def weight(self) -> int:
+        """The counts of all tokens plus one each, and one for any unseen word."""
+        return self.n_tokens + self.n_distinct + 1
 
     @property
     def rare_weight(self) -> int:
-        """The counts of all rare words plus one each, and one for any unseen word."""
-        n_rare = self.n_distinct - len(self.frequent) - int(self.symbol_counts[END_SYMBOL] > 0)
-        return int(self.symbol_counts[RARE_SYMBOL]) + n_rare + 1
+        """The part of ``weight`` that belongs to words seen once or never."""
+        return 2 * self.n_rare + 1
+
+
+class Chain(NamedTuple):
+    """The small part of a model, with each state's expected count of rare and of all tokens."""
+
+    start: np.ndarray
+    transitions: np.ndarray
+    rare: np.ndarray
+    totals: np.ndarray
+
+    def hmm(self, emitted: np.ndarray, vocabulary: Vocabulary) -> Hmm:
+        """The model over some words, from their expected counts; a row of zeros is the rare symbol.
+
+        A prior of one token per symbol draws every state towards the add-one unigram.
+        """
+        counts = emitted.sum(axis=1, keepdims=True, dtype=np.float64)
+        prior = (vocabulary.n_distinct - vocabulary.n_rare + 1) / len(self.start)
+        unigram = np.where(counts > 0, counts + 1, vocabulary.rare_weight) / vocabulary.weight
+        emissions = np.where(counts > 0, emitted, self.rare) + prior * unigram
+        return Hmm(self.start, self.transitions, emissions / (self.totals + prior))
 
 
-@dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(NamedTuple):
+    """``counts`` has every training token; ``emitted`` the repeated ones' counts in each state."""
+
     vocabulary: Vocabulary
-    hmm: Hmm
+    chain: Chain
+    counts: StripedTable
+    emitted: StripedTable
 
 
 def fit_language_model(
-    docs: DataFrame,
-    n_states: int = 8,
-    iterations: int = 6,
-    n_symbols: int = MAX_SYMBOLS,
-    seed: int = 42,
+    docs: DataFrame, n_states: int = 8, iterations: int = 6, seed: int = 42
 ) -> LanguageModel:
     """Learn from every token of ``docs``; repeated rows count each time and null texts as empty.
 
-    Each iteration sums the expected counts of all partitions. Only the model, ``n_symbols`` by
-    ``n_states`` numbers, is collected. An empty table gives a model that knows no word.
+    A text is one sequence, however long. Each iteration sums the expected counts of all blocks, and
+    collects only ``n_states + 3`` rows of them. The partitioning changes the model by rounding
+    only. An empty table gives a model that knows no word. Other columns are ignored.
     """
-    if not FIRST_WORD_SYMBOL <= n_symbols <= MAX_SYMBOLS:
-        raise ValueError(f"n_symbols must be between {FIRST_WORD_SYMBOL} and {MAX_SYMBOLS}")
-    texts = id_and_text(docs).select("text")
-    vocabulary = _count_tokens(texts, n_symbols)
-    sequences = stage(_encode(texts, vocabulary), "symbols")
-
-    weights = np.append(vocabulary.rare_weight, vocabulary.symbol_counts[END_SYMBOL:] + 1.0)
-    unigram = weights / weights.sum()
-    hmm = _first_guess(unigram, n_states, seed)
+    blocks = _blocks(docs)
+    layout = layout_for(blocks)
+    model = _first_guess(_count_tokens(blocks, layout), n_states, seed)
     for _ in range(iterations):
-        hmm = _reestimate(_expected_counts(sequences, hmm), unigram)
-    return LanguageModel(vocabulary, hmm)
+        model = _reestimate(model, blocks, layout)
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
 
-    ``score`` is the exact log10 probability of the whole text under the model, and
+    ``score`` is the exact log10 probability of the whole text, however long, under the model, and
     ``unigram_score`` the same under add-one token counts, as a yardstick. A null or empty text is
-    just its end mark. Repeated rows and null ids are scored like others; other columns are ignored.
+    just its end mark. Repeated rows and null ids are scored like others; other columns are ignored,
+    and an empty table stays empty.
     """
-    vocabulary = model.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model.hmm))
-    own_counts = np.append(0, vocabulary.symbol_counts[END_SYMBOL:])
-    frequent = vocabulary.frequent
-
-    def score(texts: pa.Array) -> dict:
-        symbols, offsets, rare = _symbols(texts, frequent)
+    vocabulary, chain, of_states = model.vocabulary, model.chain, model.emitted.row_type
+
+    def score(block: pa.Table, answers: pa.Table) -> dict:
+        codes, offsets = _sequences(block["codes"], block["lengths"])
+        answers = answers.sort_by("stripe")
+        counts = _COUNT.values_of(answers.filter(answers["is_count"]))[:, 0]
+        emitted = of_states.values_of(answers.filter(pc.invert(answers["is_count"])))
+        log_weights = np.log10(counts + 1)
+        unigram = log_weights - math.log10(vocabulary.weight)
+        among_rare = ~emitted.any(axis=1) * (log_weights - math.log10(vocabulary.rare_weight))
+        of_symbols = markov.log10_likelihoods(codes, offsets, chain.hmm(emitted, vocabulary))
         return {
+            "doc_id": pc.list_flatten(block["doc_ids"]),
             "n_tokens": np.diff(offsets),
-            "n_known": ragged.sums((own_counts > 0)[symbols], offsets),
-            "log_counts": ragged.sums(np.log10(own_counts + 1)[symbols], offsets),
-            "symbols_score": markov.log10_likelihoods(symbols, offsets, Hmm(*shared.value)),
-            "n_rare": pc.list_value_length(rare),
-            "rare": rare,
+            "n_known": ragged.sums((counts > 0)[codes], offsets),
+            "unigram_score": ragged.sums(unigram[codes], offsets),
+            "score": of_symbols + ragged.sums(among_rare[codes], offsets),
         }
 
-    schema = (
-        "n_tokens long, n_known long, log_counts double, symbols_score double, n_rare long, "
-        "rare array<string>"
-    )
-    scored = annotate(id_and_text(docs), score, schema, F.col("text"), slice_bytes=COUNTING_BYTES)
-    numbered = scored.drop("text").withColumn("row_no", F.monotonically_increasing_id())
-    scored = stage(numbered, "scores")
-    of_rare = (
-        scored.select("row_no", F.explode("rare").alias("token"))
-        .join(vocabulary.counts.hint("shuffle_hash"), "token")
-        .groupBy("row_no")
-        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
-    )
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    every_token = F.col("n_tokens") * math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
-    every_rare = F.col("n_rare") * math.log10(vocabulary.rare_weight)
-    return scored.join(of_rare, "row_no", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("log_counts") + rare_logs - every_token).alias("unigram_score"),
-        (F.col("symbols_score") + rare_logs - every_rare).alias("score"),
-    )
-
-
-def _count_tokens(texts: DataFrame, n_symbols: int) -> Vocabulary:
-    def tally(texts: pa.Array) -> dict:
+    blocks = _blocks(docs)
+    n_lanes = layout_for(blocks).n_lanes
+    counts = model.counts.look_up(blocks, n_lanes).withColumn("is_count", F.lit(True))
+    emitted = model.emitted.look_up(blocks, n_lanes).withColumn("is_count", F.lit(False))
+    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+    return map_cogroups(blocks.drop("keys"), counts.union(emitted), ["block"], score, schema)
+
+
+def first_shares(keys: np.ndarray, n_states: int, seed: int) -> np.ndarray:
+    """How each word's count is dealt to the states at first: by log-normal draws from its key."""
+    seeded = combine(keys, np.uint64(seed))[:, None].repeat(2 * n_states, axis=1)
+    hashes = combine(combine(seeded, np.arange(2 * n_states, dtype=np.uint64)), seeded)
+    radius, angle = np.split(((hashes >> 12) + 0.5) / (1 << 52), 2, axis=1)
+    favour = np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
+    return favour / favour.sum(axis=1, keepdims=True)
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """A row per slice of texts: its distinct tokens' ``keys``, and the texts as places in those."""
+
+    def encode(doc_ids: pa.Array, texts: pa.Array) -> dict:
         words = split_words(texts)
+        hashes = np.append(hash_strings(words.vocabulary), END_KEY)
+        keys, places = np.unique(hashes, return_inverse=True)
+        codes = np.insert(places.astype(np.uint32)[words.codes], words.offsets[1:], places[-1])
         return {
-            "token": pa.concat_arrays([words.vocabulary, pa.array([END])]),
-            "count": np.append(np.bincount(words.codes), len(texts)),
+            "doc_ids": ragged.as_lists(doc_ids, np.array([0, len(doc_ids)])),
+            "lengths": [(words.counts + 1).tobytes()],
+            "codes": [pa.compress(codes, "zstd", asbytes=True)],
+            "keys": [keys.tobytes()],
+            "n_keys": [len(keys)],
         }
 
-    tallies = map_slices(texts, tally, "token string, count long", slice_bytes=COUNTING_BYTES)
-    counts = stage(tallies.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
-    is_word = F.col("token") != END
-    n_distinct, n_tokens, n_ends = (
-        total or 0
-        for total in counts.select(
-            F.count("*"), F.sum("count"), F.sum(F.when(~is_word, F.col("count")))
-        ).first()
-    )
-
-    # Words of equal count are taken together or not at all, and those seen once are always rare.
-    room = n_symbols - FIRST_WORD_SYMBOL
-    repeated = counts.where(is_word & (F.col("count") > 1))
-    levels = repeated.groupBy("count").agg(F.count("*").alias("n"))
-    levels = levels.orderBy(F.desc("count")).limit(room).toArrow()
-    fitting = levels["count"].to_numpy()[np.cumsum(levels["n"].to_numpy()) <= room]
-    least = int(fitting.min(initial=n_tokens + 1))
-    frequent = repeated.where(F.col("count") >= least).toArrow().sort_by("token")
-    words, word_counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
-    symbol_counts = np.append([n_tokens - n_ends - word_counts.sum(), n_ends], word_counts)
-    return Vocabulary(counts, n_tokens, n_distinct, words, symbol_counts)
-
-
-def _symbols(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """The symbols of the texts with their offsets, and the words behind each text's rare ones."""
-    words = split_words(texts)
-    known = pc.add(pc.index_in(words.vocabulary, frequent), FIRST_WORD_SYMBOL)
-    symbols = known.fill_null(RARE_SYMBOL).to_numpy().astype(np.uint16)[words.codes]
-    is_rare = symbols == RARE_SYMBOL
-    rare = words.vocabulary.take(words.codes[is_rare])
-    return (
-        np.insert(symbols, words.offsets[1:], END_SYMBOL),
-        ragged.offsets_of(words.counts + 1),
-        ragged.as_lists(rare, ragged.offsets_of(is_rare)[words.offsets]),
-    )
-
-
-def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    frequent = vocabulary.frequent
-
-    def encode(texts: pa.Array) -> dict:
-        symbols, offsets, _ = _symbols(texts, frequent)
-        return {"symbols": ragged.as_binary(symbols, markov.cut(offsets, TRAINING_SPAN))}
-
-    return map_slices(texts, encode, "symbols binary")
-
-
-def _first_guess(unigram: np.ndarray, n_states: int, seed: int) -> Hmm:
+    schema = "doc_ids array<long>, lengths binary, codes binary, keys binary, n_keys long"
+    blocks = map_slices(id_and_text(docs), encode, schema, slice_bytes=BLOCK_BYTES)
+    return stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+
+def _sequences(codes: pa.Array, lengths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of one block's texts, and the offsets at which the texts start."""
+    offsets = ragged.offsets_of(ragged.from_binary(lengths, np.int64)[0])
+    content = pa.decompress(codes[0].as_buffer(), 4 * int(offsets[-1]), "zstd")
+    return np.frombuffer(content, np.uint32), offsets
+
+
+def _count_tokens(blocks: DataFrame, layout: Layout) -> StripedTable:
+    def tally(block: pa.Array, keys: pa.Array, codes: pa.Array, lengths: pa.Array) -> dict:
+        counts = np.bincount(_sequences(codes, lengths)[0])[:, None]
+        return layout.messages(block[0].as_py(), ragged.from_binary(keys, np.uint64)[0], counts)
+
+    rows = blocks.select("block", "keys", "codes", "lengths")
+    tallies = map_slices(rows, tally, MESSAGES, by="keys", slice_bytes=1)
+    return sum_by_key(tallies, _COUNT, layout, "tokens")
+
+
+def _first_guess(counts: StripedTable, n_states: int, seed: int) -> LanguageModel:
     """States that last for some tokens and each favour a different random part of the words."""
-    favour = np.random.default_rng(seed).lognormal(size=(len(unigram), n_states))
-    emissions = unigram[:, None] * favour
-    transitions = 0.95 * np.eye(n_states) + 0.05 / n_states
-    return Hmm(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
-
-
-def _expected_counts(sequences: DataFrame, hmm: Hmm) -> Hmm:
-    """Each task sums its own sequences; Spark then sums the tasks, parameter by parameter."""
-    spark, (n_rows, n_states) = sequences.sparkSession, hmm.stacked().shape
-    shared, states = spark.sparkContext.broadcast(tuple(hmm)), [f"s{i}" for i in range(n_states)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n_rows, n_states))
-        for batch in batches:
-            for part in slices(batch["symbols"]):
-                sequences = ragged.from_binary(batch["symbols"][part], np.uint16)
-                total += markov.expected_counts(*sequences, Hmm(*shared.value)).stacked()
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *total[used].astype(np.float32).T], ["row", *states])
-
-    partial = sequences.mapInArrow(count, "row long, " + ", ".join(f"{x} float" for x in states))
-    with releasing_shuffles(spark):
-        summed = partial.groupBy("row").sum(*states).toArrow()
-    shared.unpersist()
-    counts = np.zeros((n_rows, n_states))
-    counts[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return Hmm.from_stacked(counts)
-
-
-def _reestimate(counts: Hmm, unigram: np.ndarray) -> Hmm:
-    """Normalise the counts. A prior of one token per symbol draws the states to the unigram."""
-    start, transitions = counts.start + 1, counts.transitions + 1
-    emissions = counts.emissions + unigram[:, None] * len(unigram) / len(start)
-    return Hmm(
-        start / start.sum(),
-        transitions / transitions.sum(axis=1, keepdims=True),
-        emissions / emissions.sum(axis=0),
-    )
+
+    def deal(stripe: pa.Array, keys: pa.Array, values: pa.Array) -> dict:
+        keys, n = ragged.from_binary(keys, np.uint64)[0], ragged.from_binary(values, np.int64)[0]
+        own = (n > 1) | (keys == END_KEY)
+        emitted = n[own, None] * first_shares(keys[own], n_states, seed)
+        return {
+            "stripe": stripe,
+            "keys": [keys[own].tobytes()],
+            "values": [emitted.astype(np.float32).tobytes()],
+            "sizes": [[n.sum(), len(n), (~own).sum()]],
+            "totals": [emitted.sum(axis=0)],
+        }
+
+    schema = f"{STRIPES}, sizes array<long>, totals array<double>"
+    dealt = stage(map_slices(counts.rows, deal, schema, by="keys", slice_bytes=1), "emissions")
+    sums = [
+        F.array([F.zeroifnull(F.sum(F.col(name)[i])) for i in range(width)])
+        for name, width in {"sizes": len(Vocabulary._fields), "totals": n_states}.items()
+    ]
+    sizes, totals = dealt.select(sums).first()
+    vocabulary = Vocabulary(*sizes)
+    start = np.full(n_states, 1 / n_states)
+    rare = vocabulary.n_rare * start
+    chain = Chain(start, 0.95 * np.eye(n_states) + 0.05 / n_states, rare, rare + totals)
+    rows = dealt.select("stripe", "keys", "values")
+    emitted = StripedTable(rows, RowType(np.float32, n_states), counts.n_stripes)
+    return LanguageModel(vocabulary, chain, counts, emitted)
+
+
+def _reestimate(model: LanguageModel, blocks: DataFrame, layout: Layout) -> LanguageModel:
+    """One iteration of Baum-Welch: each block counts for itself, and the stripes add the blocks."""
+    vocabulary, chain, of_states = model.vocabulary, model.chain, model.emitted.row_type
+
+    def count(block: pa.Table, answers: pa.Table) -> dict:
+        number, emitted = block["block"][0].as_py(), of_states.values_of(answers.sort_by("stripe"))
+        sequences = _sequences(block["codes"], block["lengths"])
+        start, moves, uses = markov.expected_counts(*sequences, chain.hmm(emitted, vocabulary))
+        own = emitted.any(axis=1)
+        words = layout.messages(number, keys_of(block)[own], uses[own].astype(np.float32))
+        rest = np.vstack([start, moves, uses[~own].sum(axis=0), uses.sum(axis=0)], dtype=np.float32)
+        keys, offsets = np.arange(len(rest), dtype=np.uint64), np.array([0, len(rest)])
+        rest = pack(number, np.array([_CHAIN_STRIPE]), keys, rest, offsets)
+        return {name: pa.chunked_array([words[name], rest[name]]) for name in words}
+
+    answers = model.emitted.look_up(blocks, layout.n_lanes)
+    messages = map_cogroups(blocks.drop("doc_ids"), answers, ["block"], count, MESSAGES)
+    emitted = sum_by_key(messages, of_states, layout, "emissions")
+    summed = of_states.values_of(emitted.rows.where(F.col("stripe") == _CHAIN_STRIPE).toArrow())
+    if not len(summed):
+        return model
+    moves, (rare, totals) = np.split(summed.astype(np.float64), [-2])
+    moves = (moves + 1) / (moves + 1).sum(axis=1, keepdims=True)
+    emitted = emitted._replace(rows=emitted.rows.where(F.col("stripe") != _CHAIN_STRIPE))
+    return model._replace(chain=Chain(moves[0], moves[1:], rare, totals), emitted=emitted)

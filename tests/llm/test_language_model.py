@@ -1,13 +1,17 @@
 """The recursions against sums over all state paths, and the trained model on held-out text."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelworks.llm import language_model, striped
 from panelworks.llm.kernels import markov, ragged
 from panelworks.llm.kernels.markov import Hmm
-from panelworks.llm.language_model import fit_language_model, score_documents
+from panelworks.llm.kernels.words import hash_strings
+from panelworks.llm.language_model import first_shares, fit_language_model, score_documents
 from tests.llm.corpus import Writer, by_id, documents
 
 
@@ -21,7 +25,25 @@ def paths(symbols, model: Hmm) -> dict[tuple, float]:
     }
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+def forward_backward(symbols, model: Hmm) -> tuple[float, Hmm]:
+    """The log10 probability and the expected counts of one sequence, one position at a time."""
+    alphas, scales, predicted = [], [], model.start
+    for symbol in symbols:
+        scales.append(predicted @ model.emissions[symbol])
+        alphas.append(predicted * model.emissions[symbol] / scales[-1])
+        predicted = alphas[-1] @ model.transitions
+    counts, beta = Hmm(*map(np.zeros_like, model)), np.ones_like(model.start)
+    for at in range(len(symbols) - 1, 0, -1):
+        counts.emissions[symbols[at]] += alphas[at] * beta
+        ahead = model.emissions[symbols[at]] * beta / scales[at]
+        counts.transitions[:] += np.outer(alphas[at - 1], ahead) * model.transitions
+        beta = model.transitions @ ahead
+    counts.emissions[symbols[0]] += alphas[0] * beta
+    return np.log10(scales).sum(), counts._replace(start=alphas[0] * beta)
+
+
+@pytest.mark.parametrize("longest", [1, 2, 4, 100])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(longest):
     chance = np.random.default_rng(1)
     start, *transitions = chance.dirichlet(np.ones(3), 4)
     model = Hmm(start, np.array(transitions), chance.dirichlet(np.ones(4), 3).T)
@@ -36,16 +58,67 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
             expected.start[states[0]] += weight
             np.add.at(expected.transitions, (states[:-1], states[1:]), weight)
             np.add.at(expected.emissions, (symbols, states), weight)
-    np.testing.assert_allclose(markov.log10_likelihoods(*flat, model), np.log10(likelihoods))
-    counts = markov.expected_counts(*flat, model)
-    np.testing.assert_allclose(counts.stacked(), expected.stacked(), rtol=1e-5)
+    scores = markov.log10_likelihoods(*flat, model, longest)
+    np.testing.assert_allclose(scores, np.log10(likelihoods))
+    counts = markov.expected_counts(*flat, model, longest)
+    np.testing.assert_allclose(np.vstack(counts), np.vstack(expected), rtol=1e-5)
+
+
+def test_training_equals_plain_baum_welch_on_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(striped, "LANE_BLOCKS", 2)
+    writer, n_states = Writer(3), 3
+    lengths = [5000, 1000, 1000, 300, 40, 40, 1, 0]
+    texts = [writer.words(n, lang) + [""] for n, lang in zip(lengths, ["en", "de"] * 4)]
+    counts = Counter(word for text in texts for word in text)
+    repeated = [word for word, n in counts.items() if n > 1]
+    n_rare, numbers = len(counts) - len(repeated), {word: i for i, word in enumerate(repeated)}
+    sequences = [[numbers.get(word, -1) for word in text] for text in texts]
+
+    own = np.array([[counts[word]] for word in repeated])
+    weights = np.vstack([own + 1, [2 * n_rare + 1]])
+    prior = weights / weights.sum() * len(weights) / n_states
+    dealt = own * first_shares(hash_strings(pa.array(repeated)), n_states, 42)
+
+    def normalised(start, moves, emitted) -> Hmm:
+        emissions = (emitted + prior) / (emitted + prior).sum(axis=0)
+        return Hmm(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emissions)
+
+    emitted = np.vstack([dealt, [n_rare / n_states] * n_states])
+    plain = normalised(np.ones(n_states), 0.95 * np.eye(n_states) + 0.05 / n_states, emitted)
+    for _ in range(2):
+        start, moves, emitted = map(sum, zip(*[forward_backward(x, plain)[1] for x in sequences]))
+        plain = normalised(start + 1, moves + 1, emitted)
+    of_rare = np.log10(2 / (2 * n_rare + 1))
+    expected = [forward_backward(x, plain)[0] + x.count(-1) * of_rare for x in sequences]
+
+    docs = documents(spark, [" ".join(text) for text in texts])
+    model = fit_language_model(docs, n_states, iterations=2)
+    np.testing.assert_allclose(model.chain.start, plain.start, rtol=1e-4)
+    np.testing.assert_allclose(model.chain.transitions, plain.transitions, rtol=1e-4)
+    scores = [row.score for row in by_id(score_documents(docs, model))]
+    assert scores == pytest.approx(expected, rel=1e-5)
+
+
+def test_every_repeated_word_has_emissions_however_many_there_are(spark):
+    text = " ".join(f"w{number}" for number in range(100_000))
+    model = fit_language_model(documents(spark, [text, f"{text} once"]), iterations=1)
+    emitted = model.emitted.row_type.values_of(model.emitted.rows.toArrow())
+    assert len(emitted) == 100_001
+    np.testing.assert_allclose(emitted.sum(axis=1), 2, rtol=1e-3)
+    with_rare = model.chain.hmm(np.pad(emitted, ((0, 1), (0, 0))), model.vocabulary)
+    np.testing.assert_allclose(with_rare.emissions.sum(axis=0), 1, rtol=1e-5)
 
 
 def test_a_score_is_the_probability_of_the_symbols_and_of_each_rare_word(spark):
     model = fit_language_model(documents(spark, ["a a b", "A c", None]), n_states=2, iterations=1)
     rows = score_documents(documents(spark, ["a b new"] * 3, ids=[7, 7, None]), model).collect()
+    table = model.emitted.rows.toArrow()
+    emitted = dict(zip(striped.keys_of(table), model.emitted.row_type.values_of(table)))
+    end, word = (emitted[key] for key in hash_strings(pa.array(["", "a"])))
+    hmm = model.chain.hmm(np.array([np.zeros(2), end, word]), model.vocabulary)
     # Among the rare words, b and c weigh 2 each and an unseen one 1.
-    expected = sum(paths([2, 0, 0, 1], model.hmm).values()) * 2 / 5 * 1 / 5
+    expected = sum(paths([2, 0, 0, 1], hmm).values()) * 2 / 5 * 1 / 5
     scored = [(row.n_tokens, row.n_known, 10**row.score) for row in rows]
     assert scored == [pytest.approx((4, 3, expected))] * 3
 
