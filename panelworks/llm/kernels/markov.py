@@ -12,7 +12,9 @@ import numpy as np
 
 from panelworks.llm.kernels import ragged
 
+# The symbols of one part, and of the sequences that advance together.
 PART_SYMBOLS = 2048
+SLICE_SYMBOLS = 1_500_000
 
 
 class Hmm(NamedTuple):
@@ -24,7 +26,7 @@ class Hmm(NamedTuple):
 
 
 class _Walk(NamedTuple):
-    """Sequences in ``order`` of length: the ``places`` of all first symbols, all second ones, ..."""
+    """Sequences in ``order`` of length, and the ``places`` of their symbols step by step."""
 
     order: np.ndarray
     places: np.ndarray
@@ -36,6 +38,27 @@ def log10_likelihoods(
     symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int = PART_SYMBOLS
 ) -> np.ndarray:
     """The exact log probability of each sequence."""
+    return np.concatenate([_likelihoods(*own, model, longest) for own in _slices(symbols, offsets)])
+
+
+def expected_counts(
+    symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int = PART_SYMBOLS
+) -> Hmm:
+    """How often the sequences are expected to use each start, transition and emission."""
+    counts = Hmm(*[np.zeros(part.shape, order="F") for part in model])
+    model = Hmm(*[part.astype(np.float32) for part in model])
+    for own in _slices(symbols, offsets):
+        _add_counts(*own, model, longest, counts)
+    return counts
+
+
+def _slices(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rows in ragged.batches(np.diff(offsets), SLICE_SYMBOLS):
+        own = offsets[rows.start : rows.stop + 1]
+        yield symbols[own[0] : own[-1]], own - own[0]
+
+
+def _likelihoods(symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int) -> np.ndarray:
     cuts, parts = _cut(offsets, longest)
     entering, _ = _messages(symbols, cuts, parts, model)
     walk, scales = _time_major(cuts[:-1], np.diff(cuts)), np.empty(len(symbols))
@@ -46,11 +69,9 @@ def log10_likelihoods(
     return ragged.sums(in_order, offsets)
 
 
-def expected_counts(
-    symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int = PART_SYMBOLS
-) -> Hmm:
-    """How often the sequences are expected to use each start, transition and emission."""
-    model = Hmm(*[part.astype(np.float32) for part in model])
+def _add_counts(
+    symbols: np.ndarray, offsets: np.ndarray, model: Hmm, longest: int, counts: Hmm
+) -> None:
     cuts, parts = _cut(offsets, longest)
     order, places, steps, lasts = _time_major(cuts[:-1], np.diff(cuts))
     entering, following = (x[order] for x in _messages(symbols, cuts, parts, model))
@@ -72,13 +93,14 @@ def expected_counts(
         moves += behind.T @ ahead
         future[:width] = ahead @ model.transitions.T
         behind *= future[:width]
-    emitted = [np.bincount(symbols, beliefs[:, state], n_symbols) for state in range(n_states)]
-    started = beliefs[steps[0]][is_first].sum(axis=0, dtype=np.float64)
-    return Hmm(started, moves * model.transitions, np.stack(emitted, axis=1))
+    counts.start[:] += beliefs[steps[0]][is_first].sum(axis=0, dtype=np.float64)
+    counts.transitions[:] += moves * model.transitions
+    for state in range(n_states):
+        counts.emissions[:, state] += np.bincount(symbols, beliefs[:, state], n_symbols)
 
 
 def _cut(offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets of parts of at most ``longest`` symbols, and those of the sequences among them."""
+    """The offsets of parts of at most ``longest`` symbols, and each sequence's first part."""
     n_parts = -(-np.diff(offsets) // longest)
     starts = np.repeat(offsets[:-1], n_parts) + ragged.ranges(0, n_parts) * longest
     return np.append(starts, offsets[-1]), ragged.offsets_of(n_parts)

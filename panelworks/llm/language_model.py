@@ -8,6 +8,7 @@ their counts plus one weigh them.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from panelworks.llm.frames import id_and_text, map_cogroups, map_slices, stage
 from panelworks.llm.kernels import markov, ragged
 from panelworks.llm.kernels.markov import Hmm
-from panelworks.llm.kernels.words import combine, hash_strings, split_words
+from panelworks.llm.kernels.words import combine, hash_strings, slices, split_words
 from panelworks.llm.striped import (
     MESSAGES,
     STRIPES,
@@ -34,7 +35,9 @@ from panelworks.llm.striped import (
 
 # No word is empty, so the empty string can stand for the end of a text.
 END_KEY = hash_strings(pa.array([""]))[0]
-BLOCK_BYTES = 8 * 1024 * 1024
+
+# The usual text in a block. The larger it is, the fewer blocks ask for and report on each word.
+BLOCK_BYTES = 32 * 1024 * 1024
 
 # The expected counts that belong to no word are summed in a stripe of their own.
 _CHAIN_STRIPE = -1
@@ -75,8 +78,10 @@ class Chain(NamedTuple):
         counts = emitted.sum(axis=1, keepdims=True, dtype=np.float64)
         prior = (vocabulary.n_distinct - vocabulary.n_rare + 1) / len(self.start)
         unigram = np.where(counts > 0, counts + 1, vocabulary.rare_weight) / vocabulary.weight
-        emissions = np.where(counts > 0, emitted, self.rare) + prior * unigram
-        return Hmm(self.start, self.transitions, emissions / (self.totals + prior))
+        emissions = np.where(counts > 0, emitted, self.rare)
+        emissions += prior * unigram
+        emissions /= self.totals + prior
+        return Hmm(self.start, self.transitions, emissions)
 
 
 class LanguageModel(NamedTuple):
@@ -150,26 +155,46 @@ def first_shares(keys: np.ndarray, n_states: int, seed: int) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """A row per slice of texts: its distinct tokens' ``keys``, and the texts as places in those."""
-
-    def encode(doc_ids: pa.Array, texts: pa.Array) -> dict:
-        words = split_words(texts)
-        hashes = np.append(hash_strings(words.vocabulary), END_KEY)
-        keys, places = np.unique(hashes, return_inverse=True)
-        codes = np.insert(places.astype(np.uint32)[words.codes], words.offsets[1:], places[-1])
-        return {
-            "doc_ids": ragged.as_lists(doc_ids, np.array([0, len(doc_ids)])),
-            "lengths": [(words.counts + 1).tobytes()],
-            "codes": [pa.compress(codes, "zstd", asbytes=True)],
-            "keys": [keys.tobytes()],
-            "n_keys": [len(keys)],
-        }
-
+    """A row per block of texts: its distinct tokens' ``keys``, and the texts as places in those."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_bytes = [], 0
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], limit)):
+            words = split_words(part["text"])
+            hashes = np.append(hash_strings(words.vocabulary), END_KEY)
+            codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
+            pending.append((pa.concat_arrays([part["doc_id"]]), words.counts + 1, hashes, codes))
+            n_bytes += part.nbytes
+            if n_bytes >= 1.5 * BLOCK_BYTES:
+                yield _block(*zip(*pending))
+                pending, n_bytes = [], 0
+        if pending:
+            yield _block(*zip(*pending))
+
+    limit, n_tasks = BLOCK_BYTES // 4, docs.sparkSession.sparkContext.defaultParallelism
+    n_bytes = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    texts = id_and_text(docs).coalesce(max(math.ceil(n_bytes / BLOCK_BYTES), n_tasks))
     schema = "doc_ids array<long>, lengths binary, codes binary, keys binary, n_keys long"
-    blocks = map_slices(id_and_text(docs), encode, schema, slice_bytes=BLOCK_BYTES)
+    blocks = texts.mapInArrow(encode, schema)
     return stage(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
+def _block(doc_ids: tuple, lengths: tuple, hashes: tuple, codes: tuple) -> pa.RecordBatch:
+    """One block of several slices, each of which numbers the ``hashes`` of its own tokens."""
+    keys, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    places = np.split(places.astype(np.uint32), np.cumsum([len(own) for own in hashes]))
+    codes = np.concatenate([own[numbers] for own, numbers in zip(places, codes)])
+    doc_ids = pa.concat_arrays(doc_ids)
+    columns = {
+        "doc_ids": ragged.as_lists(doc_ids, np.array([0, len(doc_ids)])),
+        "lengths": [np.concatenate(lengths).tobytes()],
+        "codes": [pa.compress(codes, "zstd", asbytes=True)],
+        "keys": [keys.tobytes()],
+        "n_keys": [len(keys)],
+    }
+    return pa.record_batch(columns)
+
+
 def _sequences(codes: pa.Array, lengths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of one block's texts, and the offsets at which the texts start."""
     offsets = ragged.offsets_of(ragged.from_binary(lengths, np.int64)[0])

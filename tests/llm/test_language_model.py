@@ -43,7 +43,8 @@ def forward_backward(symbols, model: Hmm) -> tuple[float, Hmm]:
 
 
 @pytest.mark.parametrize("longest", [1, 2, 4, 100])
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(longest):
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(longest, monkeypatch):
+    monkeypatch.setattr(markov, "SLICE_SYMBOLS", 10)
     chance = np.random.default_rng(1)
     start, *transitions = chance.dirichlet(np.ones(3), 4)
     model = Hmm(start, np.array(transitions), chance.dirichlet(np.ones(4), 3).T)
