@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Takes one Arrow array per input column and returns the output columns by name.
 Kernel = Callable[..., dict]
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null as empty and any broken UTF-8 replaced."""
@@ -146,7 +149,18 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, name)
     with releasing_shuffles(spark):
         rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Remove the folder that ``stage`` made for a table. Any other table is refused."""
+    if staged not in _staged_folders:
+        raise ValueError("only a table that was staged in this run can be discarded")
+    spark = staged.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_staged_folders.pop(staged))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from panelworks.llm.kernels import ragged
 
 # The symbols of one part, and of the sequences that advance together.
 PART_SYMBOLS = 2048
-SLICE_SYMBOLS = 1_500_000
+SLICE_SYMBOLS = 500_000
+
+# The state probabilities of this many symbols fit the processor's cache.
+_CACHED_SYMBOLS = 8192
 
 
 class Hmm(NamedTuple):
@@ -46,7 +49,7 @@ def expected_counts(
 ) -> Hmm:
     """How often the sequences are expected to use each start, transition and emission."""
     counts = Hmm(*[np.zeros(part.shape, order="F") for part in model])
-    model = Hmm(*[part.astype(np.float32) for part in model])
+    model = Hmm(*[part.astype(np.float32, copy=False) for part in model])
     for own in _slices(symbols, offsets):
         _add_counts(*own, model, longest, counts)
     return counts
@@ -75,7 +78,7 @@ def _add_counts(
     cuts, parts = _cut(offsets, longest)
     order, places, steps, lasts = _time_major(cuts[:-1], np.diff(cuts))
     entering, following = (x[order] for x in _messages(symbols, cuts, parts, model))
-    symbols, (n_symbols, n_states) = symbols[places].astype(np.intp), model.emissions.shape
+    symbols, n_states = symbols[places].astype(np.intp), len(model.start)
     beliefs = np.empty((len(symbols), n_states), np.float32)
     scales = np.empty(len(symbols), np.float32)
     for step, belief, scale in _forward(symbols, steps, entering, model):
@@ -95,8 +98,10 @@ def _add_counts(
         behind *= future[:width]
     counts.start[:] += beliefs[steps[0]][is_first].sum(axis=0, dtype=np.float64)
     counts.transitions[:] += moves * model.transitions
-    for state in range(n_states):
-        counts.emissions[:, state] += np.bincount(symbols, beliefs[:, state], n_symbols)
+    for first in range(0, len(symbols), _CACHED_SYMBOLS):
+        run = slice(first, first + _CACHED_SYMBOLS)
+        for emitted, shares in zip(counts.emissions.T, beliefs[run].T):
+            np.add.at(emitted, symbols[run], shares.astype(np.float64))
 
 
 def _cut(offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +146,8 @@ def _products(
         emissions = model.emissions.take(symbols[step], axis=0)
         live = products[: len(emissions)]
         emissions /= (live.reshape(len(live), -1) @ ones)[:, None]
-        emitted = (live * emissions[:, None, :]).reshape(-1, n_states)
+        emitted = emissions.repeat(n_states, axis=0)
+        emitted *= live.reshape(-1, n_states)
         np.matmul(emitted, model.transitions, out=live.reshape(-1, n_states))
     return products[np.argsort(walk.order)]
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import id_and_text, map_cogroups, map_slices, stage
+from panelworks.llm.frames import discard, id_and_text, map_cogroups, map_slices, stage
 from panelworks.llm.kernels import markov, ragged
 from panelworks.llm.kernels.markov import Hmm
 from panelworks.llm.kernels.words import combine, hash_strings, slices, split_words
@@ -37,7 +37,7 @@ from panelworks.llm.striped import (
 END_KEY = hash_strings(pa.array([""]))[0]
 
 # The usual text in a block. The larger it is, the fewer blocks ask for and report on each word.
-BLOCK_BYTES = 32 * 1024 * 1024
+BLOCK_BYTES = 24 * 1024 * 1024
 
 # The expected counts that belong to no word are summed in a stripe of their own.
 _CHAIN_STRIPE = -1
@@ -70,17 +70,17 @@ class Chain(NamedTuple):
     rare: np.ndarray
     totals: np.ndarray
 
-    def hmm(self, emitted: np.ndarray, vocabulary: Vocabulary) -> Hmm:
-        """The model over some words, from their expected counts; a row of zeros is the rare symbol.
+    def hmm(self, emitted: np.ndarray, vocabulary: Vocabulary, dtype: type = np.float64) -> Hmm:
+        """The model over some words, from their expected counts; zeros stand for the rare symbol.
 
         A prior of one token per symbol draws every state towards the add-one unigram.
         """
-        counts = emitted.sum(axis=1, keepdims=True, dtype=np.float64)
+        counts = emitted @ np.ones((len(self.start), 1), dtype)
         prior = (vocabulary.n_distinct - vocabulary.n_rare + 1) / len(self.start)
         unigram = np.where(counts > 0, counts + 1, vocabulary.rare_weight) / vocabulary.weight
-        emissions = np.where(counts > 0, emitted, self.rare)
+        emissions = np.where(counts > 0, emitted, self.rare.astype(dtype))
         emissions += prior * unigram
-        emissions /= self.totals + prior
+        emissions /= (self.totals + prior).astype(dtype)
         return Hmm(self.start, self.transitions, emissions)
 
 
@@ -105,9 +105,12 @@ def fit_language_model(
     blocks = _blocks(docs)
     layout = layout_for(blocks)
     model = _first_guess(_count_tokens(blocks, layout), n_states, seed)
-    for _ in range(iterations):
-        model = _reestimate(model, blocks, layout)
-    return model
+    for _ in range(iterations if model.vocabulary.n_tokens else 0):
+        superseded, model = model, _reestimate(model, blocks, layout)
+        discard(superseded.emitted.rows)
+    discard(blocks)
+    of_words = model.emitted.rows.where(F.col("stripe") != _CHAIN_STRIPE)
+    return model._replace(emitted=model.emitted._replace(rows=of_words))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,9 +125,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> dict:
         codes, offsets = _sequences(block["codes"], block["lengths"])
-        answers = answers.sort_by("stripe")
-        counts = _COUNT.values_of(answers.filter(answers["is_count"]))[:, 0]
-        emitted = of_states.values_of(answers.filter(pc.invert(answers["is_count"])))
+        order = np.argsort(keys_of(block))
+        counts = _COUNT.answered(answers.filter(answers["is_count"]), order)[:, 0]
+        emitted = of_states.answered(answers.filter(pc.invert(answers["is_count"])), order)
         log_weights = np.log10(counts + 1)
         unigram = log_weights - math.log10(vocabulary.weight)
         among_rare = ~emitted.any(axis=1) * (log_weights - math.log10(vocabulary.rare_weight))
@@ -142,7 +145,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     counts = model.counts.look_up(blocks, n_lanes).withColumn("is_count", F.lit(True))
     emitted = model.emitted.look_up(blocks, n_lanes).withColumn("is_count", F.lit(False))
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    return map_cogroups(blocks.drop("keys"), counts.union(emitted), ["block"], score, schema)
+    return map_cogroups(blocks, counts.union(emitted), ["block"], score, schema)
 
 
 def first_shares(keys: np.ndarray, n_states: int, seed: int) -> np.ndarray:
@@ -171,7 +174,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if pending:
             yield _block(*zip(*pending))
 
-    limit, n_tasks = BLOCK_BYTES // 4, docs.sparkSession.sparkContext.defaultParallelism
+    limit, n_tasks = BLOCK_BYTES // 8, docs.sparkSession.sparkContext.defaultParallelism
     n_bytes = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     texts = id_and_text(docs).coalesce(max(math.ceil(n_bytes / BLOCK_BYTES), n_tasks))
     schema = "doc_ids array<long>, lengths binary, codes binary, keys binary, n_keys long"
@@ -180,16 +183,29 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _block(doc_ids: tuple, lengths: tuple, hashes: tuple, codes: tuple) -> pa.RecordBatch:
-    """One block of several slices, each of which numbers the ``hashes`` of its own tokens."""
+    """One block of several slices, each of which numbers the ``hashes`` of its own tokens.
+
+    Common tokens get small numbers, whose bytes compress well plane by plane. The texts are in
+    order of length, so that those which advance together end together.
+    """
     keys, places = np.unique(np.concatenate(hashes), return_inverse=True)
-    places = np.split(places.astype(np.uint32), np.cumsum([len(own) for own in hashes]))
-    codes = np.concatenate([own[numbers] for own, numbers in zip(places, codes)])
-    doc_ids = pa.concat_arrays(doc_ids)
+    by_count = np.argsort(-np.bincount(places, np.concatenate([np.bincount(x) for x in codes])))
+    numbers = np.argsort(by_count).astype(np.uint32)[places]
+    numbers = np.split(numbers, np.cumsum([len(own) for own in hashes]))
+    texts = [
+        text
+        for own, tokens, sizes in zip(numbers, codes, lengths)
+        for text in np.split(own[tokens], np.cumsum(sizes)[:-1])
+    ]
+    lengths = np.concatenate(lengths)
+    by_length = np.argsort(lengths)
+    planes = np.concatenate([texts[row] for row in by_length]).view(np.uint8).reshape(-1, 4).T
+    doc_ids = pa.concat_arrays(doc_ids).take(by_length)
     columns = {
         "doc_ids": ragged.as_lists(doc_ids, np.array([0, len(doc_ids)])),
-        "lengths": [np.concatenate(lengths).tobytes()],
-        "codes": [pa.compress(codes, "zstd", asbytes=True)],
-        "keys": [keys.tobytes()],
+        "lengths": [lengths[by_length].tobytes()],
+        "codes": [pa.compress(planes.ravel(), "zstd", asbytes=True)],
+        "keys": [keys[by_count].tobytes()],
         "n_keys": [len(keys)],
     }
     return pa.record_batch(columns)
@@ -198,14 +214,16 @@ def _block(doc_ids: tuple, lengths: tuple, hashes: tuple, codes: tuple) -> pa.Re
 def _sequences(codes: pa.Array, lengths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of one block's texts, and the offsets at which the texts start."""
     offsets = ragged.offsets_of(ragged.from_binary(lengths, np.int64)[0])
-    content = pa.decompress(codes[0].as_buffer(), 4 * int(offsets[-1]), "zstd")
-    return np.frombuffer(content, np.uint32), offsets
+    content = pa.decompress(codes[0].as_buffer(), 4 * int(offsets[-1]), "zstd", asbytes=True)
+    planes = np.frombuffer(content, np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view(np.uint32).ravel(), offsets
 
 
 def _count_tokens(blocks: DataFrame, layout: Layout) -> StripedTable:
     def tally(block: pa.Array, keys: pa.Array, codes: pa.Array, lengths: pa.Array) -> dict:
-        counts = np.bincount(_sequences(codes, lengths)[0])[:, None]
-        return layout.messages(block[0].as_py(), ragged.from_binary(keys, np.uint64)[0], counts)
+        keys = ragged.from_binary(keys, np.uint64)[0]
+        counts, order = np.bincount(_sequences(codes, lengths)[0]), np.argsort(keys)
+        return layout.messages(block[0].as_py(), keys[order], counts[order, None])
 
     rows = blocks.select("block", "keys", "codes", "lengths")
     tallies = map_slices(rows, tally, MESSAGES, by="keys", slice_bytes=1)
@@ -238,8 +256,7 @@ def _first_guess(counts: StripedTable, n_states: int, seed: int) -> LanguageMode
     start = np.full(n_states, 1 / n_states)
     rare = vocabulary.n_rare * start
     chain = Chain(start, 0.95 * np.eye(n_states) + 0.05 / n_states, rare, rare + totals)
-    rows = dealt.select("stripe", "keys", "values")
-    emitted = StripedTable(rows, RowType(np.float32, n_states), counts.n_stripes)
+    emitted = StripedTable(dealt, RowType(np.float32, n_states), counts.n_stripes)
     return LanguageModel(vocabulary, chain, counts, emitted)
 
 
@@ -248,12 +265,15 @@ def _reestimate(model: LanguageModel, blocks: DataFrame, layout: Layout) -> Lang
     vocabulary, chain, of_states = model.vocabulary, model.chain, model.emitted.row_type
 
     def count(block: pa.Table, answers: pa.Table) -> dict:
-        number, emitted = block["block"][0].as_py(), of_states.values_of(answers.sort_by("stripe"))
-        sequences = _sequences(block["codes"], block["lengths"])
-        start, moves, uses = markov.expected_counts(*sequences, chain.hmm(emitted, vocabulary))
-        own = emitted.any(axis=1)
-        words = layout.messages(number, keys_of(block)[own], uses[own].astype(np.float32))
-        rest = np.vstack([start, moves, uses[~own].sum(axis=0), uses.sum(axis=0)], dtype=np.float32)
+        number, keys = block["block"][0].as_py(), keys_of(block)
+        order = np.argsort(keys)
+        emitted = of_states.answered(answers, order)
+        is_own, hmm = emitted.any(axis=1), chain.hmm(emitted, vocabulary, np.float32)
+        counts = markov.expected_counts(*_sequences(block["codes"], block["lengths"]), hmm)
+        emitted[:], own = counts.emissions, order[is_own[order]]
+        words = layout.messages(number, keys[own], emitted.take(own, axis=0))
+        rare, totals = ~is_own @ counts.emissions, counts.emissions.sum(axis=0)
+        rest = np.vstack([counts.start, counts.transitions, rare, totals], dtype=np.float32)
         keys, offsets = np.arange(len(rest), dtype=np.uint64), np.array([0, len(rest)])
         rest = pack(number, np.array([_CHAIN_STRIPE]), keys, rest, offsets)
         return {name: pa.chunked_array([words[name], rest[name]]) for name in words}
@@ -262,9 +282,6 @@ def _reestimate(model: LanguageModel, blocks: DataFrame, layout: Layout) -> Lang
     messages = map_cogroups(blocks.drop("doc_ids"), answers, ["block"], count, MESSAGES)
     emitted = sum_by_key(messages, of_states, layout, "emissions")
     summed = of_states.values_of(emitted.rows.where(F.col("stripe") == _CHAIN_STRIPE).toArrow())
-    if not len(summed):
-        return model
     moves, (rare, totals) = np.split(summed.astype(np.float64), [-2])
     moves = (moves + 1) / (moves + 1).sum(axis=1, keepdims=True)
-    emitted = emitted._replace(rows=emitted.rows.where(F.col("stripe") != _CHAIN_STRIPE))
     return model._replace(chain=Chain(moves[0], moves[1:], rare, totals), emitted=emitted)

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +70,15 @@ class RowType(NamedTuple):
     def values_of(self, rows: pa.Table) -> np.ndarray:
         return ragged.from_binary(rows["values"], self.dtype)[0].reshape(-1, self.width)
 
+    def answered(self, answers: pa.Table, order: np.ndarray) -> np.ndarray:
+        """The rows that were looked up for a block; ``order`` is that which sorts its keys."""
+        values, done = np.empty((len(order), self.width), self.dtype), 0
+        for number in np.argsort(answers["stripe"].to_numpy()):
+            own = self.values_of(answers.slice(number, 1))
+            values[order[done : done + len(own)]] = own
+            done += len(own)
+        return values
+
 
 class StripedTable(NamedTuple):
     """One row of ``rows`` for each stripe in use, with its keys in ascending order."""
@@ -80,21 +88,22 @@ class StripedTable(NamedTuple):
     n_stripes: int
 
     def look_up(self, blocks: DataFrame, n_lanes: int) -> DataFrame:
-        """Rows ``(block, stripe, values)`` for the ascending ``keys`` of each ``block``.
+        """Rows ``(block, stripe, values)`` for the distinct ``keys`` of each ``block``.
 
-        In the order of their stripes, the values line up with the keys. An absent key has zeros.
+        ``RowType.answered`` lines them up with the keys. An absent key has zeros.
         """
         layout, row_type = Layout(self.n_stripes, n_lanes), self.row_type
 
         def ask(block: pa.Array, keys: pa.Array) -> dict:
-            keys = ragged.from_binary(keys, np.uint64)[0]
+            keys = np.sort(ragged.from_binary(keys, np.uint64)[0])
             return layout.messages(block[0].as_py(), keys, np.empty((len(keys), 0)))
 
         def answer(requests: pa.Table, stripe: pa.Table) -> dict:
             wanted, offsets = ragged.from_binary(requests["keys"], np.uint64)
-            places = pc.index_in(wanted, pa.array(keys_of(stripe))).fill_null(-1)
-            values = np.pad(row_type.values_of(stripe), ((0, 1), (0, 0)))
-            values = values.take(places.to_numpy(), axis=0)
+            keys, values = keys_of(stripe), np.pad(row_type.values_of(stripe), ((0, 1), (0, 0)))
+            places = np.searchsorted(keys, wanted)
+            places[np.pad(keys, (0, 1))[places] != wanted] = len(keys)
+            values = values.take(places, axis=0)
             packed = ragged.as_binary(values.ravel(), offsets * row_type.width)
             return {"block": requests["block"], "stripe": requests["stripe"], "values": packed}
 
@@ -103,7 +112,7 @@ class StripedTable(NamedTuple):
         lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lanes - 1)))
         return map_cogroups(
             requests.withColumn("lane", layout.lane()),
-            self.rows.withColumn("lane", lanes),
+            self.rows.select("stripe", "keys", "values", lanes.alias("lane")),
             ["stripe", "lane"],
             answer,
             "block long, stripe long, values binary",
