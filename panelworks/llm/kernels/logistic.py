@@ -1,10 +1,15 @@
-"""Logistic regression on one shard of sparse rows with soft labels."""
+"""Logistic regression with soft labels, from sums that shards of sparse rows add up."""
 
+from collections import deque
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-NEWTON_STEPS, DIRECTION_STEPS = 8, 20
+MAX_STEPS, REMEMBERED_STEPS = 500, 10
+
+# The fit ends when a step promises less than this share of the loss.
+TOLERANCE = 1e-4
 
 
 class SparseRows(NamedTuple):
@@ -22,28 +27,86 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
 
 
+class Sums(NamedTuple):
+    """The loss and its gradient, and of its curvature the diagonal and the leading ``block``."""
+
+    loss: float
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    block: np.ndarray
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([np.ravel(part) for part in self])
+
+    @staticmethod
+    def from_flat(flat: np.ndarray, n_features: int, n_leading: int) -> "Sums":
+        loss, gradient, diagonal, block = np.split(flat, 1 + n_features * np.arange(3))
+        return Sums(loss[0], gradient, diagonal, block.reshape(n_leading, n_leading))
+
+
 def probabilities(features: SparseRows, weights: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(features.times(weights) / 2)) / 2
 
 
-def fit(features: SparseRows, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights for the ``used`` rows under an L2 penalty, by Newton's method.
-
-    Each step's direction is found by conjugate gradients (Lin, Weng and Keerthi 2008).
-    """
-    weights = np.zeros(features.shape[1])
-    for _ in range(NEWTON_STEPS):
-        predicted = probabilities(features, weights)
-        curvature = used * predicted * (1 - predicted)
-        residual = features.transposed_times(used * (labels - predicted)) - penalty * weights
-        direction, size = residual, residual @ residual
-        for _ in range(DIRECTION_STEPS):
-            if size < 1e-8:
-                break
-            bent = features.transposed_times(curvature * features.times(direction))
-            bent += penalty * direction
-            step = size / (direction @ bent)
-            weights, residual = weights + step * direction, residual - step * bent
-            before, size = size, residual @ residual
-            direction = residual + size / before * direction
-    return weights
+def shard_sums(
+    features: SparseRows, labels: np.ndarray, weights: np.ndarray, n_leading: int
+) -> Sums:
+    """What the rows of one shard add at these ``weights``. A row labelled NaN adds nothing."""
+    used, labels, margins = ~np.isnan(labels), np.nan_to_num(labels), features.times(weights)
+    predicted = (1 + np.tanh(margins / 2)) / 2
+    curvature = used * predicted * (1 - predicted)
+
+    leading = features.columns < n_leading
+    present, places = np.unique(features.columns[leading], return_inverse=True)
+    dense, block = np.zeros((len(labels), len(present))), np.zeros((n_leading, n_leading))
+    np.add.at(dense, (features.rows[leading], places), features.values[leading])
+    block[np.ix_(present, present)] = dense.T * curvature @ dense
+    return Sums(
+        used @ (np.logaddexp(0, margins) - labels * margins),
+        features.transposed_times(used * (predicted - labels)),
+        features._replace(values=features.values**2).transposed_times(curvature),
+        block,
+    )
+
+
+def fit(sums_at: Callable[[np.ndarray], Sums], n_features: int, penalty: float) -> np.ndarray:
+    """The weights of least loss under an L2 penalty, by limited-memory BFGS (Nocedal 1980)."""
+
+    def penalised(weights: np.ndarray) -> Sums:
+        loss, gradient, diagonal, block = sums_at(weights)
+        loss, gradient = loss + penalty / 2 * weights @ weights, gradient + penalty * weights
+        return Sums(loss, gradient, diagonal + penalty, block + penalty * np.eye(len(block)))
+
+    weights, history = np.zeros(n_features), deque(maxlen=REMEMBERED_STEPS)
+    here = penalised(weights)
+    for _ in range(MAX_STEPS):
+        step = _next_step(here, history)
+        if -step @ here.gradient <= TOLERANCE * here.loss:
+            return weights
+        while (there := penalised(weights + step)).loss > here.loss + 1e-4 * step @ here.gradient:
+            step = step / 4
+        history.append((step, there.gradient - here.gradient))
+        weights, here = weights + step, there
+    raise RuntimeError(f"the scorer did not settle in {MAX_STEPS} steps")
+
+
+def _next_step(here: Sums, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion, around the part of the curvature that is known."""
+
+    def unbent(vector: np.ndarray) -> np.ndarray:
+        result = vector / here.diagonal
+        result[coupled] = np.linalg.solve(here.block[np.ix_(coupled, coupled)], vector[coupled])
+        return result
+
+    coupled = np.flatnonzero(np.count_nonzero(here.block, axis=0) > 1)
+    direction, shares = -here.gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    direction = unbent(direction)
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ unbent(change))
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction

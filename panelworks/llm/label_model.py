@@ -7,7 +7,7 @@ import numpy as np
 # What is believed of a labeller before any vote is seen, and how many votes that belief is worth.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 10.0
 MIN_ACCURACY, MAX_ACCURACY = 0.55, 0.99
-TOLERANCE = 1e-7
+TOLERANCE, MAX_PASSES = 1e-7, 100_000
 
 
 class LabelModel(NamedTuple):
@@ -28,10 +28,11 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """
     model = LabelModel(np.full(patterns.shape[1], PRIOR_ACCURACY))
     n_votes = counts @ np.abs(patterns)
-    while True:
+    for _ in range(MAX_PASSES):
         belief = model.posterior(patterns)[:, None]
         n_right = counts @ (belief * (patterns > 0) + (1 - belief) * (patterns < 0))
         estimate = (n_right + PRIOR_ACCURACY * PRIOR_VOTES) / (n_votes + PRIOR_VOTES)
         before, model = model, LabelModel(np.clip(estimate, MIN_ACCURACY, MAX_ACCURACY))
         if np.allclose(before.accuracies, model.accuracies, rtol=0, atol=TOLERANCE):
             return model
+    raise RuntimeError(f"the label model did not settle in {MAX_PASSES} passes")

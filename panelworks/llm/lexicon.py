@@ -15,7 +15,6 @@ def mine_lexicon(
     labels: DataFrame,
     flag: str = "toxic",
     max_labelled_docs: int = 20_000,
-    max_words: int = 5_000,
     min_share: float = 0.6,
     min_evidence: float = 9.0,
 ) -> list[str]:
@@ -23,8 +22,9 @@ def mine_lexicon(
 
     A word counts once per pair of neighbours, so copies of one flagged text prove no more than the
     text itself. It needs ``min_share`` of its uses in flagged texts, and a log-likelihood ratio of
-    ``min_evidence`` against the share of all words. At most ``max_labelled_docs`` labels are used;
-    null labels are ignored, and without labels the list is empty.
+    ``min_evidence`` against the share of all words. At most ``max_labelled_docs`` labels are used,
+    with their whole texts, and every word that qualifies in them is listed. Null labels are
+    ignored, and without labels the list is empty.
     """
 
     def contexts(flags: pa.Array, texts: pa.Array) -> dict:
@@ -51,4 +51,4 @@ def mine_lexicon(
     of_others = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
     evidence = F.col("uses") * (share * F.log(share / usual) + of_others)
     telling = counts.where((share >= max(min_share, usual)) & (evidence >= min_evidence))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_words).collect()]
+    return [row.word for row in telling.orderBy(evidence.desc(), "word").collect()]

@@ -6,7 +6,8 @@ the words, so it can learn signs of a flaw that no heuristic names.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm import frames
-from panelworks.llm.kernels import logistic
-from panelworks.llm.kernels.logistic import SparseRows
+from panelworks.llm.kernels import logistic, ragged
+from panelworks.llm.kernels.logistic import SparseRows, Sums
 from panelworks.llm.kernels.words import hash_strings
 from panelworks.llm.label_model import LabelModel, fit_label_model
 from panelworks.llm.labellers import ABUSE, JUNK, Labeller, Surface, measure
+from panelworks.workspace import concurrently
 
 Flaws = Mapping[str, Sequence[Labeller]]
 
@@ -28,8 +30,12 @@ FLAWS: Flaws = {"junk": JUNK, "abuse": ABUSE}
 # The features: a constant, then the bands of the measures, then the buckets of the words.
 BANDS_PER_MEASURE, FIRST_WORD_FEATURE, N_FEATURES = 40, 1 << 10, 1 << 15
 
-# Text in one shard of the training sample.
+# Text in one shard of the training sample, and the most tasks that share the shards.
 SHARD_BYTES = 6 * 1024 * 1024
+FITTING_TASKS = 32
+
+_CELLS = {"rows": np.int32, "columns": np.int32, "values": np.float64}
+_N_SUMS = 1 + 2 * N_FEATURES + FIRST_WORD_FEATURE**2
 
 
 class Scorer(NamedTuple):
@@ -54,34 +60,37 @@ def fit_quality_classifier(
     """A scorer for each flaw. ``abusive_words`` extend the labellers' English word lists.
 
     Accuracies are estimated from the votes on all documents; what is collected is a count per
-    pattern of votes. The scorers are fitted on at most ``max_training_docs`` documents: on each
-    shard of them with an L2 ``penalty``, and the weights are averaged (Mann et al. 2009). Without
-    any votes, as for an empty table, a scorer gives one half and rejects nothing.
+    pattern of votes. Each scorer is one model with an L2 ``penalty``, fitted on the whole texts of
+    at most ``max_training_docs`` documents by gradients summed over their shards. Repeated rows
+    count each time. Without any votes, as for an empty table, a scorer gives one half and rejects
+    nothing.
     """
     texts = frames.id_and_text(docs)
     label_models = _fit_label_models(texts, flaws, abusive_words)
 
-    def fit_shard(shard: pa.Table) -> dict:
+    def examples(shard: pa.Table) -> dict:
         surface = measure(shard["text"].combine_chunks(), abusive_words)
-        features, weights = _features(surface), {"feature": np.arange(N_FEATURES)}
+        cells = _features(surface)._asdict()
+        columns = {name: cells[name].astype(dtype) for name, dtype in _CELLS.items()}
         for name, labellers in flaws.items():
             votes = _votes(surface, labellers)
             beliefs = label_models[name].posterior(votes)
-            weights[name] = logistic.fit(features, beliefs, votes.any(axis=1), penalty)
-        return weights
+            columns[f"{name}_labels"] = np.where(votes.any(axis=1), beliefs, np.nan)
+        return {name: [column.tobytes()] for name, column in columns.items()}
 
     sample = frames.stage(frames.bounded_sample(texts, max_training_docs), "sample")
     n_bytes = sample.select(F.sum(F.octet_length("text"))).first()[0] or 1
     shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(n_bytes / SHARD_BYTES)))
-    schema = "feature long" + "".join(f", {name} double" for name in flaws)
-    fitted = frames.map_groups(sample.withColumn("shard", shard), ["shard"], fit_shard, schema)
-    means = fitted.groupBy("feature").agg(*[F.avg(name).alias(name) for name in flaws]).toArrow()
+    schema = ", ".join(f"`{x}` binary" for x in [*_CELLS, *(f"{name}_labels" for name in flaws)])
+    shards = frames.map_groups(sample.withColumn("shard", shard), ["shard"], examples, schema)
+    shards = frames.stage(shards, "examples").coalesce(FITTING_TASKS)
 
     def scorer(name: str) -> Scorer:
-        weights = np.bincount(means["feature"].to_numpy(), means[name].to_numpy(), N_FEATURES)
-        return Scorer(label_models[name], weights)
+        sums_at = partial(_summed, shards.select(*_CELLS, f"{name}_labels"))
+        return Scorer(label_models[name], logistic.fit(sums_at, N_FEATURES, penalty))
 
-    return QualityClassifier({name: scorer(name) for name in flaws}, abusive_words)
+    scorers = concurrently(docs.sparkSession, *[partial(scorer, name) for name in flaws])
+    return QualityClassifier(dict(zip(flaws, scorers)), abusive_words)
 
 
 def classify_quality(
@@ -90,8 +99,8 @@ def classify_quality(
     """Add ``<flaw>_score``, the probability of each flaw, and ``kept``: none is over ``threshold``.
 
     A text without words, null included, is scored but never kept. Rows are scored one by one
-    without a shuffle, so repeated rows and null ids pass through. Input columns with the names of
-    the added ones are replaced.
+    without a shuffle, so repeated rows and null ids pass through, a very long text is read in full,
+    and an empty table stays empty. Input columns with the names of the added ones are replaced.
     """
 
     def score(texts: pa.Array) -> dict:
@@ -108,6 +117,24 @@ def classify_quality(
     return frames.annotate(docs, score, schema, frames.text_or_empty())
 
 
+def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
+    """One pass over the shards. Each task returns the sums of its own that are not zero."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, dtypes = np.zeros(_N_SUMS), [*_CELLS.values(), np.float64]
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            *cells, labels = map(np.frombuffer, shard.values(), dtypes)
+            features = SparseRows(*cells, (len(labels), N_FEATURES))
+            total += logistic.shard_sums(features, labels, weights, FIRST_WORD_FEATURE).flat()
+        places = np.flatnonzero(total).astype(np.int32)
+        yield pa.record_batch({"places": [places.tobytes()], "sums": [total[places].tobytes()]})
+
+    parts = shards.mapInArrow(add, "places binary, sums binary").toArrow()
+    places, _ = ragged.from_binary(parts["places"], np.int32)
+    sums, _ = ragged.from_binary(parts["sums"], np.float64)
+    return Sums.from_flat(np.bincount(places, sums, _N_SUMS), N_FEATURES, FIRST_WORD_FEATURE)
+
+
 def _votes(surface: Surface, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.column_stack([labeller.vote(surface) for labeller in labellers])
 

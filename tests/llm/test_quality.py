@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelworks.llm import jobs, quality_rules
+from panelworks.llm import jobs, quality_classifier, quality_rules
+from panelworks.llm.kernels import logistic
 from panelworks.llm.kernels.signals import jensen_shannon
 from panelworks.llm.label_model import fit_label_model
 from panelworks.llm.lexicon import mine_lexicon
@@ -56,6 +57,38 @@ def test_the_classifier_rejects_unseen_junk_and_abuse_in_mined_words(spark):
     assert shares == dict.fromkeys(shares, 0) | {"clean": 1}
 
 
+def test_the_weights_do_not_depend_on_the_shards(spark, monkeypatch):
+    train = planted(spark, seed=9, n_each=3)
+    whole = fit_quality_classifier(train, SLURS)
+    monkeypatch.setattr(quality_classifier, "SHARD_BYTES", 40_000)
+    for name, scorer in fit_quality_classifier(train, SLURS).scorers.items():
+        assert abs(scorer.weights).max() > 0.5
+        np.testing.assert_allclose(scorer.weights, whole.scorers[name].weights, atol=1e-6)
+
+
+def test_the_fit_reaches_the_weights_of_plain_newton_steps(monkeypatch):
+    monkeypatch.setattr(logistic, "TOLERANCE", 1e-12)
+    chance = np.random.default_rng(5)
+    dense, labels = chance.random((200, 30)) * (chance.random((200, 30)) < 0.3), chance.random(200)
+    labels[150:], used, expected = np.nan, dense[:150], np.zeros(30)
+    for _ in range(20):
+        predicted = 1 / (1 + np.exp(-used @ expected))
+        curvature = used.T * (predicted * (1 - predicted)) @ used + 0.3 * np.eye(30)
+        expected -= np.linalg.solve(curvature, used.T @ (predicted - labels[:150]) + 0.3 * expected)
+    features = logistic.SparseRows(*dense.nonzero(), dense[dense > 0], dense.shape)
+    weights = logistic.fit(lambda at: logistic.shard_sums(features, labels, at, 5), 30, 0.3)
+    np.testing.assert_allclose(weights, expected, atol=1e-4)
+
+
+def test_a_lexicon_has_every_word_that_qualifies(spark):
+    writer, words = Writer(17), [f"slur{number}" for number in range(6000)]
+    texts = [" ".join(writer.random.sample(words, len(words))) for _ in range(16)]
+    texts += [" ".join(f"w{text}x{number}" for number in range(10_000)) for text in range(16)]
+    docs = documents(spark, texts)
+    lexicon = mine_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 16) AS toxic"))
+    assert sorted(lexicon) == sorted(words)
+
+
 def test_copies_of_one_flagged_text_make_no_lexicon(spark):
     writer = Writer(11)
     docs = documents(spark, [writer.prose(100)] * 30 + [writer.prose(100) for _ in range(30)])
