@@ -45,17 +45,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and correct ``n_chars`` where a text changes. No document is dropped.
 
-    ``docs`` must have that column, though it may be null. Null and empty texts have no secrets.
+    That column may be null or absent. Null and empty texts have no secrets.
     Repeated rows and rows with a null id are scanned like any other.
     """
     model = secret_scan.fit_randomness_model(labelled_samples(docs))
 
     def redact(rows: DataFrame) -> DataFrame:
-        n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        changed = F.when(F.size("secrets") > 0, F.length("text"))
         redacted = secret_scan.redact_secrets(secret_scan.scan_secrets(rows, model))
-        return redacted.withColumn("n_chars", n_chars)
+        return redacted.withColumns({name: changed.otherwise(F.col(name)) for name in lengths})
 
-    return with_own_columns(docs, redact, uses=("text", "n_chars"))
+    lengths = [name for name in docs.columns if name == "n_chars"]
+    return with_own_columns(docs, redact, uses=("text", *lengths))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
