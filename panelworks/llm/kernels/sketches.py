@@ -33,6 +33,19 @@ class Similarity(NamedTuple):
         return size
 
 
+class WeightedSet(NamedTuple):
+    """A set of ``size`` shingles: its smallest values, and sorted keys that stand for so many."""
+
+    size: int
+    bottom: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def of(shingles: np.ndarray) -> "WeightedSet":
+        return WeightedSet(len(shingles), shingles, shingles, np.ones(len(shingles), np.int32))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's shingles; a shorter text is one shingle."""
     words = split_words(texts)
@@ -58,17 +71,16 @@ def sketch(texts: pa.Array, similarity: Similarity) -> dict:
 
 
 def spanning_links(
-    texts: pa.Array, component: np.ndarray, n_probes: int, similarity: Similarity
+    sets: list[WeightedSet], component: np.ndarray, n_probes: int, similarity: Similarity
 ) -> np.ndarray:
     """Enough links, as pairs of rows, to connect each of the first rows with all similar rows.
 
     Rows of one ``component`` are known to be connected and are not compared.
     """
-    sets, size = shingle_sets(texts, similarity.shingle_words), similarity.sketch_size
-    lengths = np.array([len(values) for values in sets])
+    size, lengths = similarity.sketch_size, np.array([own.size for own in sets])
     sketches = np.zeros((len(sets), size), np.uint64)
-    for row, values in enumerate(sets):
-        sketches[row, : len(values)] = values[:size]
+    for row, own in enumerate(sets):
+        sketches[row, : own.size] = own.bottom[:size]
     percent, min_shared = similarity.min_percent, similarity.min_shared
 
     component, links = component.copy(), []
@@ -96,6 +108,7 @@ def _union_sketch(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.n
     return (filled & repeat & (rank <= len(one))).sum(axis=1), np.minimum(rank[:, -1], len(one))
 
 
-def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-    return 100 * common >= percent * (len(one) + len(other) - common)
+def _similar(one: WeightedSet, other: WeightedSet, percent: int) -> bool:
+    is_shared = one.keys.take(one.keys.searchsorted(other.keys), mode="clip") == other.keys
+    common = int(other.weights @ is_shared)
+    return 100 * common >= percent * (one.size + other.size - common)

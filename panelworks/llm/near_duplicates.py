@@ -6,7 +6,9 @@
 3. Each list follows its most typical member, and the lists of one leader form a circle.
 4. Circles are cut into tiles of bounded size. A tile estimates similarities on union sketches,
    confirms them exactly and gives a spanning forest, never all pairs. A flood of near copies links
-   to its leader in linear time; only members that stay apart are compared across tiles.
+   to its leader in linear time.
+5. Members of a large circle that stay apart from its leader, such as pages of one template, meet in
+   lists that are split by the rare parts they share (``atom_joins``).
 
 Aggregates are stored before they are joined back. Spark splits the hot keys of a join only if both
 its sides are plain shuffles.
@@ -14,17 +16,17 @@ its sides are plain shuffles.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import annotate, id_and_text, map_groups, map_slices, stage, without_ids
-from panelworks.llm.kernels import ragged, sketches
-from panelworks.llm.kernels.sketches import Similarity
+from panelworks.llm import atom_joins
+from panelworks.llm.frames import annotate, id_and_text, map_groups, stage, without_ids
+from panelworks.llm.kernels import sketches
+from panelworks.llm.kernels.sketches import Similarity, WeightedSet
 from panelworks.operators.components import connected_components
 
-# A block holds about this many documents, or fewer if they are longer than ``USUAL_SHINGLES``.
+# A block holds about this many documents, or fewer if they are long.
 BLOCK_DOCS = 128
-USUAL_SHINGLES = 2048
 
 
 def near_duplicate_groups(
@@ -36,8 +38,10 @@ def near_duplicate_groups(
     similarity of their shingle sets is at least ``min_percent``. The ``component_id`` is the
     smallest id reachable by links, and that document is ``kept``.
 
-    A null or blank text has no shingles and no links. Rows that repeat an id share its component. A
-    row with a null id is linked with nothing and kept. Other columns are ignored.
+    A pair exactly at the threshold is linked. A very long text is compared in full. A null or blank
+    text has no shingles and no links; other rows that repeat an id share a component, whatever
+    their texts. A row with a null id is linked with nothing and kept. Other columns are ignored,
+    and an empty table stays empty.
     """
     texts = id_and_text(docs)
     schema = "n_shingles long, digest binary, sketch array<long>"
@@ -47,7 +51,10 @@ def near_duplicate_groups(
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = stage(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "originals")
     circles = _circles(sketched.join(originals, ["digest", "doc_id"], "left_semi"), similarity)
-    components = _components(circles, texts, similarity, block_docs)
+    repeated = linkable.groupBy("doc_id").count().where("count > 1")
+    namesakes = linkable.join(repeated, "doc_id", "left_semi").selectExpr("digest", "doc_id AS a")
+    same_id = namesakes.join(originals, "digest").selectExpr("a", "doc_id AS b")
+    components = _components(circles, same_id, texts, similarity, block_docs)
 
     of_digest = originals.join(components, "doc_id", "left").select(
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -98,117 +105,57 @@ def _circles(sketched: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(
-    circles: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int
+    circles: DataFrame, known: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int
 ) -> DataFrame:
-    """The ``component_id`` of every ``doc_id`` that has a link."""
+    """The ``component_id`` of every ``doc_id`` that has a link, ``known`` or within a circle."""
     involved = circles.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
     texts = stage(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi"), "candidates")
 
-    counts = stage(_block_counts(circles, block_docs), "blocks")
-    followers = circles.join(counts, "leader").withColumn("block", _block_of(F.col("n_blocks")))
-    leaders = followers.select("leader", "block", F.col("leader").alias("doc_id")).distinct()
-    members = followers.select(*leaders.columns).unionByName(leaders)
-    tiles = members.withColumns({"component_id": F.col("doc_id"), "probes": F.lit(True)})
-    links = _link_tiles(tiles, ["leader", "block"], texts, similarity)
+    n_blocks = F.ceil(F.sum(atom_joins.block_share(block_docs))).alias("n_blocks")
+    followers = circles.join(stage(circles.groupBy("leader").agg(n_blocks), "blocks"), "leader")
+    links = stage(_links_within_blocks(followers, texts, similarity).union(known), "links")
     components = _named_components(links)
 
-    tiles = _tiles_across_blocks(
-        followers.where("n_blocks > 1"), components, texts, similarity, block_docs
-    )
-    late_links = _link_tiles(tiles, ["leader", "block", "probe_block"], texts, similarity)
+    members = _unsettled(followers.where("n_blocks > 1"), components)
+    if members.isEmpty():
+        return components
+    profiles = atom_joins.atom_profiles(texts.join(members, "doc_id", "left_semi"), similarity)
+    tiles = atom_joins.tiles_of(members, profiles, block_docs)
+    late_links = atom_joins.link_tiles(tiles, profiles, similarity)
     return components if late_links.isEmpty() else _named_components(links.union(late_links))
 
 
-def _block_counts(members: DataFrame, block_docs: int) -> DataFrame:
-    weight = F.greatest("n_shingles", F.lit(USUAL_SHINGLES))
-    n_blocks = F.ceil(F.sum(weight) / (block_docs * USUAL_SHINGLES))
-    return members.groupBy("leader").agg(n_blocks.alias("n_blocks"))
+def _links_within_blocks(
+    followers: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Confirmed links ``(a, b)`` that connect the similar ones among a block and its leader."""
 
+    def link(tile: pa.Table) -> dict:
+        doc_ids = tile["doc_id"].to_numpy()
+        order = np.lexsort((doc_ids, doc_ids != tile["leader"][0].as_py()))
+        shingles = sketches.shingle_sets(tile["text"].take(order), similarity.shingle_words)
+        sets = list(map(WeightedSet.of, shingles))
+        pairs = sketches.spanning_links(sets, doc_ids[order], len(sets), similarity)
+        return dict(zip("ab", doc_ids[order][pairs.T]))
 
-def _block_of(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+    blocks = followers.selectExpr("leader", "pmod(xxhash64(doc_id), n_blocks) AS block", "doc_id")
+    leaders = blocks.withColumn("doc_id", F.col("leader")).distinct()
+    rows = blocks.union(leaders).join(texts, "doc_id")
+    return map_groups(rows, ["leader", "block"], link, "a long, b long")
 
 
-def _tiles_across_blocks(
-    followers: DataFrame,
-    components: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    block_docs: int,
-) -> DataFrame:
-    """Tiles in which each follower that is not yet linked to its leader meets all the others."""
+def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """All followers of the leaders of whom some follower is still ``apart``."""
     of_leader = components.withColumnsRenamed({"doc_id": "leader", "component_id": "home"})
     own = F.coalesce("component_id", "doc_id")
+    apart = own != F.coalesce("home", "leader")
     members = (
         followers.join(components, "doc_id", "left")
         .join(of_leader, "leader", "left")
-        .select(
-            "leader",
-            "doc_id",
-            "n_shingles",
-            own.alias("component_id"),
-            (own != F.coalesce("home", "leader")).alias("apart"),
-        )
+        .select("leader", "doc_id", own.alias("component_id"), apart.alias("apart"))
     )
     members = stage(members, "members")
-    unsettled = members.join(members.where("apart").select("leader").distinct(), "leader")
-    loners = _loners(texts.join(unsettled, "doc_id", "left_semi"), similarity)
-    members = stage(unsettled.join(loners, "doc_id", "left_anti"), "unsettled")
-
-    probe_counts = _block_counts(members.where("apart"), block_docs)
-    counts = _block_counts(members, block_docs).join(
-        probe_counts.withColumnRenamed("n_blocks", "n_probe_blocks"), "leader"
-    )
-    members = members.join(stage(counts, "blocks"), "leader")
-
-    def placed(rows: DataFrame, own: str, n_own: str, every: str, n_every: str) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0), F.col(n_every) - 1))
-        return rows.withColumn(own, _block_of(F.col(n_own))).withColumn(every, copies)
-
-    probes = placed(members.where("apart"), "probe_block", "n_probe_blocks", "block", "n_blocks")
-    targets = placed(members, "block", "n_blocks", "probe_block", "n_probe_blocks")
-    return probes.withColumn("probes", F.lit(True)).unionByName(
-        targets.withColumn("probes", F.lit(False))
-    )
-
-
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of texts with too many shingles of their own to be similar to any of the others.
-
-    This settles in linear time the many documents that are mostly, but not enough, one template.
-    """
-
-    def shingles(doc_ids: pa.Array, texts: pa.Array) -> dict:
-        sets = sketches.shingle_sets(texts, similarity.shingle_words)
-        sizes = np.array([len(values) for values in sets])
-        rows = ragged.owners(ragged.offsets_of(sizes))
-        values = np.concatenate(sets).view(np.int64)
-        return {"doc_id": doc_ids.take(rows), "n_shingles": sizes[rows], "shingle": values}
-
-    own = (
-        map_slices(texts, shingles, "doc_id long, n_shingles long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n_docs"), *[F.max(x).alias(x) for x in ("doc_id", "n_shingles")])
-        .where("n_docs = 1")
-    )
-    too_many = 100 * F.col("count") > (100 - similarity.min_percent) * F.col("n_shingles")
-    return own.groupBy("doc_id", "n_shingles").count().where(too_many).select("doc_id")
-
-
-def _link_tiles(
-    tiles: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Confirmed links ``(a, b)`` that connect each row that ``probes`` with all similar to it."""
-
-    def link(tile: pa.Table) -> dict:
-        doc_ids, probes = tile["doc_id"].to_numpy(), tile["probes"].to_numpy()
-        order = np.lexsort((doc_ids, doc_ids != tile["leader"][0].as_py(), ~probes))
-        known = tile["component_id"].to_numpy()[order]
-        pairs = sketches.spanning_links(tile["text"].take(order), known, probes.sum(), similarity)
-        return dict(zip("ab", doc_ids[order][pairs.T]))
-
-    rows = tiles.select(*keys, "doc_id", "component_id", "probes").join(texts, "doc_id")
-    return stage(map_groups(rows, keys, link, "a long, b long"), "links")
+    return members.join(members.where("apart").select("leader").distinct(), "leader")
 
 
 def _named_components(links: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Groups of near copies against comparing all pairs."""
 
+import numpy as np
 import pytest
 
+from panelworks.llm import atom_joins
 from panelworks.llm.kernels.sketches import Similarity
 from panelworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import rows_of
@@ -32,6 +34,48 @@ def test_groups_are_those_of_all_pairs_whatever_the_size_of_a_tile(spark, texts,
     assert rows_of(groups) == [(doc_id, *row.values()) for doc_id, row in expected.items()]
 
 
+def templated(n_docs: int, template_words: int = 120) -> list[str]:
+    """Pages of one template and four of sixty stock paragraphs, a few of them near copies."""
+    writer = Writer(15)
+    template = writer.words(template_words)
+    stock = [writer.words(20 + number // 2) for number in range(60)]
+    return [" ".join(sum(writer.random.sample(stock, 4), template)) for _ in range(n_docs)]
+
+
+def test_templated_pages_are_grouped_as_by_all_pairs(spark):
+    pages, numbers = templated(1000, template_words=180), {}
+    shingles = [brute_force.windows(page.split(), 5) for page in pages]
+    sets = [[numbers.setdefault(shingle, len(numbers)) for shingle in own] for own in shingles]
+    holds = np.array([np.bincount(own, minlength=len(numbers)) > 0 for own in sets], np.float32)
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked, components = 5 * common >= 4 * (sizes + sizes[:, None] - common), np.arange(1000)
+    while ((lowest := np.where(linked, components, 1000).min(axis=1)) < components).any():
+        components = lowest
+    assert 500 < len(set(components)) < 990
+    groups = near_duplicate_groups(documents(spark, pages), block_docs=16)
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(components))
+
+
+def test_templated_pages_enter_a_small_part_of_the_tiles_of_their_whole_circle(spark):
+    def tile_rows_per_page(n_docs: int) -> float:
+        docs = documents(spark, templated(n_docs))
+        circle = docs.selectExpr("0L leader", "doc_id", "doc_id component_id", "true apart")
+        profiles = atom_joins.atom_profiles(docs, Similarity())
+        return atom_joins.tiles_of(circle, profiles, 128).count() / n_docs
+
+    # Tiling the whole circle would take 16 and 250 rows for each page.
+    few, many = map(tile_rows_per_page, (1000, 16_000))
+    assert few < 16 / 2 and many < 250 / 10
+
+
+def test_one_id_with_two_texts_joins_their_groups_even_if_very_long(spark):
+    writer = Writer(16)
+    long, short = writer.words(60_000), writer.prose(50)
+    texts = [" ".join(long), short, " ".join(writer.edited(long, 500)), short, writer.prose(50)]
+    groups = near_duplicate_groups(documents(spark, texts, [1, 2, 3, 3, 4]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 1), (3, 1), (4, 4)]
+
+
 def test_repeated_rows_null_ids_and_blank_texts_stay(spark):
     ids, texts = [1, 1, 2, 2, None, 3, 4], ["same text"] * 5 + [" ", " "]
     kept = drop_near_duplicates(documents(spark, texts, ids, kept=texts))

@@ -54,6 +54,14 @@ def test_stages_keep_the_columns_and_every_clean_row(spark, supplied_dir):
             assert rows_of(result) == rows_of(docs)
 
 
+def test_the_last_two_stages_need_no_length_column_and_pass_odd_rows(spark, supplied_dir):
+    docs = documents(spark, ["some words", "some words", None, ""], [1, 1, None, 2])
+    redacted = corpus_pipeline.redact_secrets(spark, docs, supplied_dir)
+    assert rows_of(redacted) == rows_of(docs)
+    encoded = corpus_pipeline.encode(spark, redacted, supplied_dir)
+    assert rows_of(encoded, "doc_id", "n_tokens") == [(None, 0), (1, 2), (1, 2), (2, 0)]
+
+
 def test_a_task_that_dies_halfway_leaves_no_trace_in_the_index(spark):
     def die_on_first_attempt(batches):
         yield from batches
