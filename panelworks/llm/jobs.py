@@ -85,6 +85,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, as ``kind:start:end``; never the secrets themselves.
 
     The counts and ``base_sha256`` cover the known shapes; ``spans`` adds the random-looking tokens.
+    A span is a whole match, so that of an assignment begins with its name.
     """
     docs = read_documents(spark, data_dir)
     model = secret_scan.fit_randomness_model(labelled_samples(docs))
@@ -92,8 +93,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
 
+    def whole_match(span: Column) -> Column:
+        kinds = F.lit([shape.kind for shape in secret_scan.SHAPES])
+        rank = F.array_position(kinds, span.kind).alias("rank")
+        return F.struct(
+            span.match_start.alias("start"), rank, span.end.alias("end"), span.kind.alias("kind")
+        )
+
     def joined(spans: Column) -> Column:
-        written = F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        written = F.transform(matches, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
         return F.array_join(written, ",")
 
     known = F.filter("secrets", lambda span: span.kind != secret_scan.RANDOM)

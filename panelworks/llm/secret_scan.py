@@ -40,6 +40,8 @@ KNOWN_SHAPES = (
 # Any other long token is a secret only if the models say so.
 CANDIDATE = Shape(RANDOM, r"[A-Za-z0-9+/_-]{16,}={0,2}", group=0, min_length=16)
 
+SHAPES = (*KNOWN_SHAPES, CANDIDATE)
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -74,7 +76,10 @@ def fit_randomness_model(samples: DataFrame, smoothing: float = 0.02) -> Randomn
 def scan_secrets(
     docs: DataFrame, model: RandomnessModel, min_bits: float = 12.0, min_bits_per_char: float = 0.4
 ) -> DataFrame:
-    """Add ``secrets``: spans ``(kind, start, end, bits)`` in code points, the end exclusive.
+    """Add ``secrets``: spans ``(kind, start, end, bits, match_start)``, the end exclusive.
+
+    Places are in code points. The secret itself begins at ``start``, and the whole match, which in
+    an assignment includes the name, at ``match_start``.
 
     Each of the ``KNOWN_SHAPES`` gives its leftmost non-overlapping matches. Another long token is
     of kind ``random`` if the model's evidence reaches ``min_bits`` and ``min_bits_per_char``, and
@@ -93,6 +98,7 @@ def scan_secrets(
         return F.struct(
             *[span[name].alias(name) for name in ("kind", "start", "end")],
             model.evidence(span.value).alias("bits"),
+            span.match_start.alias("match_start"),
         )
 
     def without_echoes(spans: Column) -> Column:
@@ -104,8 +110,7 @@ def scan_secrets(
         return F.filter(spans, is_new)
 
     def scan(text: Column) -> Column:
-        shapes = (*KNOWN_SHAPES, CANDIDATE)
-        spans = F.concat(*[_spans(text, shape, rank) for rank, shape in enumerate(shapes)])
+        spans = F.concat(*[_spans(text, shape, rank) for rank, shape in enumerate(SHAPES)])
         return F.filter(F.transform(let(F.sort_array(spans), without_echoes), scored), is_secret)
 
     return with_fields(docs, F.struct(let(text_or_empty(), scan).alias("secrets")))
@@ -154,6 +159,7 @@ def _spans(text: Column, shape: Shape, rank: int) -> Column:
             end.alias("end"),
             F.lit(shape.kind).alias("kind"),
             value.alias("value"),
+            (end - F.length(match)).alias("match_start"),
         )
 
     return let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), locate)

@@ -48,11 +48,11 @@ def license_phrases(text):
     }
 
 
-def known_secrets(text):
+def known_secrets(text, assign_group=0):
     text = text or ""
     assignments = re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII)
     found = {
-        "assign": [m.span(2) for m in assignments if len(m[2]) >= 12],
+        "assign": [m.span(assign_group) for m in assignments if len(m[2]) >= 12],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
     }
