@@ -4,15 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelworks import settings
 from panelworks.functions.direction import LABELS
+from panelworks.kernels import parcels
+from panelworks.kernels.arrays import lists
 from panelworks.kernels.bags import Lottery
-from panelworks.kernels.nodes import LEAF
+from panelworks.kernels.nodes import LEAF, Router
 from panelworks.models import forestry, layout
 from panelworks.models.estimators import Model, fit
-from panelworks.models.forests import CROWN
+from panelworks.models.forests import CROWN, Voters
 from panelworks.models.layout import Layout
 from panelworks.models.refits import Resamples
 from panelworks.models.specs import DIRECTION_FOREST, REGRESSION_FOREST, REGRESSION_TREE
@@ -201,3 +204,42 @@ def test_bags_are_exact_uniform_and_the_same_from_any_part_of_the_rows():
     assert times[:, :-1].mean(axis=0) == pytest.approx(1, abs=5 / 200**0.5)
     assert times[:, :-1].var() == pytest.approx(1, abs=0.03)
     assert np.array_equal(times_drawn(spans[40:250:9]), times[:, 40:250:9])
+
+
+@pytest.mark.parametrize("has_margin", [True, False])
+def test_a_parcel_has_each_replicates_bags_and_draws_them_only_once(monkeypatch, has_margin):
+    lottery, bounds = Lottery(9000, seed=1, run_slots=64), np.r_[3000:3300, 4000]
+    spans, values = np.column_stack([bounds[:-1], bounds[1:]]), np.arange(300.0)
+    names = ["vector", "label", "first_slot", "end_slot"]
+    if not has_margin:
+        monkeypatch.setattr(parcels, "_with_margin", lambda *_: (3000, 4000))
+    parcel = parcels.pack(pa.table([lists(values[:, None]), values, *spans.T], names), lottery, 5)
+    expected, found = np.zeros((2, 4, 300, 5), int)
+    for number, bag in lottery.bags([lottery.resample(spans, x) for x in range(4)], range(5)):
+        expected[number, bag.row, bag.tree] = bag.times
+    if has_margin:
+        monkeypatch.delattr(Lottery, "times_drawn")
+    for number, drawn in parcels.unpack(parcel.to_pylist()[0], lottery, 5, range(4)):
+        row_nos = drawn.labels.astype(int)
+        for rows, times in drawn.heaps(row_nos % 3):
+            assert not np.ptp(row_nos[rows] % 3, axis=0).any()
+            found[number, row_nos[rows]] += times
+    assert np.array_equal(found, expected)
+
+
+@pytest.mark.parametrize("spec", [COSTS, CALLS], ids=["costs", "calls"])
+def test_a_much_repeated_row_may_span_several_parcels(spark, monkeypatch, spec):
+    monkeypatch.setattr(layout, "_PARCEL_PAIRS", 3 * 35)
+    train = spark.createDataFrame(noisy_rows(240))
+    assert Layout.arrange(spec, train).parcels().count() == 7
+    assert_grown_in_full(fit(spec, train), train)
+
+
+def test_rows_that_no_split_tells_apart_are_scored_once(spark, monkeypatch):
+    model = fit(COSTS.with_limits(2), spark.createDataFrame(noisy_rows(240)))
+    voters, routed, leaves = Voters(model.spec, model.fitted.table), [], Router.leaves
+    values = noisy_rows(3000, seed=1)[list(FEATURES)].to_numpy()
+    expected = np.vstack([voters.outcomes(row[None]) for row in values[::10]])
+    monkeypatch.setattr(Router, "leaves", lambda *x: routed.append(len(x[1])) or leaves(*x))
+    assert np.array_equal(voters.outcomes(values)[::10], expected)
+    assert sum(routed) < 3 * 200
