@@ -243,3 +243,21 @@ def test_rows_that_no_split_tells_apart_are_scored_once(spark, monkeypatch):
     monkeypatch.setattr(Router, "leaves", lambda *x: routed.append(len(x[1])) or leaves(*x))
     assert np.array_equal(voters.outcomes(values)[::10], expected)
     assert sum(routed) < 3 * 200
+
+
+@pytest.mark.parametrize("spec", [COSTS, CALLS], ids=["costs", "calls"])
+def test_deep_trees_with_bins_need_no_list_of_their_draws(spark, monkeypatch, spec):
+    spec, train = spec.with_limits(None, 6), spark.createDataFrame(noisy_rows(600))
+
+    def described(model: Model) -> dict:
+        nodes = nodes_by_path(model).items()
+        return {at: (x.feature, x.threshold, x.gain, x.n_draws, x.outcome) for at, x in nodes}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(forestry, "MAX_GRID_CELLS", 0)
+        expected = described(fit(spec, train))
+    monkeypatch.setattr(layout, "_PARCEL_PAIRS", 3 * 150)
+    monkeypatch.delattr(forestry, "drawn_rows")
+    model = fit(spec, train)
+    assert described(model) == expected
+    assert_scores_are_the_trees_mean(model, spark.createDataFrame(noisy_rows(200, seed=1)))
