@@ -195,6 +195,27 @@ def test_a_tile_measures_each_pair_of_blocks_once(monkeypatch):
     np.testing.assert_allclose((b - a) / np.maximum(a, b), expected)
 
 
+@pytest.mark.parametrize("held_means", [10**6, 50])
+def test_a_tile_adds_up_its_partials_and_hands_them_on_in_time(monkeypatch, held_means):
+    points, places = np.random.default_rng(14).normal(size=(80, 2)), np.arange(80)
+    labels = np.column_stack([places // 10, places % 2])
+    monkeypatch.setattr(silhouettes, "_HELD_SUMS", 16)
+    monkeypatch.setattr(silhouettes, "_HELD_MEANS", held_means)
+    listed = [
+        dict(block=n // 4, point=n, vector=x, clusters=own, sizes=[10, 40], weight=1, scatter=0)
+        for n, (x, own) in enumerate(zip(points, labels))
+    ]
+    blocks = [dict(block=n, piece=0, points=listed[4 * n :][:4]) for n in range(20)]
+    partials = silhouettes.mutual_partials(pa.Table.from_pylist(blocks))
+    assert (len(partials) == 20 * 2 * 2) == (held_means > 50)
+    for number, own in enumerate(labels.T):
+        chosen = partials.filter((pc.field("block") == 7) & (pc.field("clustering_no") == number))
+        means = silhouettes.own_and_nearest(chosen, 4, bounded=False)
+        a, b = means["a_low"].to_numpy(), means["b_low"].to_numpy()
+        expected = brute_force.silhouettes(brute_force.distances(points), own)[28:32]
+        np.testing.assert_allclose((b - a) / np.maximum(a, b), expected)
+
+
 def test_without_any_silhouette_the_fallback_is_chosen(spark):
     scores = small_table(
         spark, [(1.0, 5, None), (7.5, 8, None)], "eps double, min_samples int, silhouette double"
