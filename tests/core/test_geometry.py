@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pytest
 
 from panelworks import settings
-from panelworks.kernels import silhouettes
+from panelworks.kernels import links, silhouettes
 from panelworks.kernels.arrays import lists
 from panelworks.kernels.cells import fit_cells
 from panelworks.operators import kmeans, neighbours, silhouette, validity
@@ -163,6 +163,28 @@ def test_connected_blocks_are_not_compared_and_strays_still_link(spark, monkeypa
     assert sum(visits) < 4 * 900
 
 
+def test_only_strays_and_unconnected_majorities_look_into_a_far_block():
+    radii = np.array([1.0, 2.0])
+    residents = pa.table({"block": [5, 5, 5], "components": [[7, 1], [7, 1], [8, 1]]})
+    components = [[7, 1], [3, 1], [3, 1], [-1, 4], [-1, 1], [8, 1]]
+    strays_to = [-np.inf, -np.inf, -np.inf, 2.0, -np.inf, 1.0]
+    visitors = pa.table(dict(block=[2, 3, 9, 9, 3, 5], components=components, strays_to=strays_to))
+    reach = links.needed_reach(residents, radii, slack=0.0)(visitors)
+    assert reach.tolist() == [-np.inf, 1.0, -np.inf, 2.0, -np.inf, -np.inf]
+
+
+def test_far_cells_are_searched_without_a_row_per_visit(spark, monkeypatch):
+    points, visits, meet = np.random.default_rng(15).normal(size=(900, 20)), [], PointBlocks.meet
+    monkeypatch.setattr(PointBlocks, "meet", lambda *x: visits.append(x[1].count()) or meet(*x))
+    rows, apart = table_of(with_block_points(spark, 30), points), brute_force.distances(points)
+    curve = rows_of(neighbours.k_distance_curve(rows, "id", 20), "id", "k_distance")
+    np.testing.assert_allclose([x for _, x in curve], np.sort(apart)[:, 3], rtol=1e-9)
+    setting = Density(3.3, 2)
+    expected = zip(range(900), *brute_force.dbscan(apart, *setting))
+    assert rows_of(dbscan(rows, "id", 20, [setting]).labels(setting)) == list(expected)
+    assert max(visits) < 8 * 900
+
+
 def test_components_at_every_level_of_a_random_graph(cramped):
     chance = np.random.default_rng(11)
     edges = np.column_stack([chance.integers(70, size=(80, 2)), chance.integers(4, size=80)])
