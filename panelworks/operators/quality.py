@@ -1,11 +1,14 @@
 """Checks on a raw extract: what its columns hold, and how complete its series are."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelworks import settings
 from panelworks.functions.numeric import finite
+from panelworks.operators.skew import split_scan
 from panelworks.workspace import small_table
 
 # What identifies a series in the extract.
@@ -15,6 +18,9 @@ SERIES_KEY = ("indic_bt", "cpa2_1", "unit", "geo")
 # not depend on the order, the partitioning or the repeats of the rows.
 _SKETCH_BITS = 14
 
+# A task of the audit takes about this many times the rows of the largest group left to one task.
+_AUDITED_GROUPS = 4
+
 
 def _comparable(rows: DataFrame) -> DataFrame:
     """NaN and infinities as null, and negative zero as 0, in every floating-point column."""
@@ -69,10 +75,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def audit_series(observations: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Count repeated rows, repeated years, missing values and gaps in every series.
 
-    Rows repeat if they agree in all columns but ``row_id``. Only the one row per series and year
-    that is left after two aggregations is sorted, so a series with many rows is no burden.
+    Rows repeat if they agree in all columns but ``row_id``. Most are distinct, so a task holds all
+    that it reads: whole series are dealt to as many tasks as their rows fill. A series too large
+    for that is aggregated across tasks, and only its one row per year is sorted.
     """
-    content = _comparable(observations.drop("row_id"))
+    spark, series = observations.sparkSession, split_scan(_comparable(observations), key)
+    filled = math.ceil(series.n_rows / (_AUDITED_GROUPS * settings.TASK_ROWS.get(spark)))
+    n_tasks = max(filled, settings.cores(spark))
+    return series.map(
+        lambda light: _audit(light.repartition(n_tasks, *key), key),
+        lambda heavy: _audit(heavy, key),
+    ).rows
+
+
+def _audit(observations: DataFrame, key: Sequence[str]) -> DataFrame:
+    content = observations.drop("row_id")
     year = F.col("time_period")
     years = (
         content.groupBy(*content.columns)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from panelworks.operators import ordering, quantiles, skew
+from panelworks.operators import ordering, quality, quantiles, skew
 from panelworks.workspace import materialize, small_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -79,3 +79,15 @@ def test_copies_are_numbered_without_gaps(cramped):
     rows = small_table(cramped, [("none", 0), ("one", 1), ("many", 121)], "name string, times long")
     copies = rows_of(skew.repeat_rows(rows, "times", "copy"), "name", "copy")
     assert copies == [("many", copy) for copy in range(1, 122)] + [("one", 1)]
+
+
+def test_the_audit_takes_more_tasks_for_more_rows(cramped):
+    geo = "IF(id % 4 = 0, NULL, string(id div 8)) AS geo"
+    rows = cramped.range(32_000).selectExpr(
+        "id AS row_id", geo, "int(id % 4 * 2) AS time_period", "1D AS obs_value"
+    )
+    audit = quality.audit_series(rows, ["geo"]).withColumn("task", F.spark_partition_id())
+    found = audit.toPandas()
+    assert found.groupby("task").size().max() < 120
+    figures = found.value_counts(["n_rows", "n_repeated_rows", "n_years", "n_gap_years"])
+    assert figures.to_dict() == {(6, 3, 3, 2): 4000, (8000, 7999, 1, 0): 1}
