@@ -33,6 +33,9 @@ CONTEMPT = """
     garbage clown fool freak creep
 """.split()
 
+# Text measured at a time. The working arrays take some twenty times as much, and a worker keeps it.
+MEASURED_BYTES = 512 * 1024
+
 # Even a short text has some word this often.
 _CHANCE_REPEATS = 3
 

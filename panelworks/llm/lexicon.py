@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelworks.llm.frames import bounded_sample, id_and_text, map_slices, stage
 from panelworks.llm.kernels.words import split_words, window_hashes
-from panelworks.llm.labellers import bare_vocabulary
+from panelworks.llm.labellers import MEASURED_BYTES, bare_vocabulary
 
 
 def mine_lexicon(
@@ -40,7 +40,8 @@ def mine_lexicon(
     flags = labels.select("doc_id", (F.col(flag) == 1).cast("int").alias("flagged")).dropna()
     flags = bounded_sample(flags.distinct(), max_labelled_docs)
     labelled = id_and_text(docs).join(F.broadcast(flags), "doc_id").select("flagged", "text")
-    uses = map_slices(labelled, contexts, "word string, context int, flagged int").distinct()
+    schema = "word string, context int, flagged int"
+    uses = map_slices(labelled, contexts, schema, slice_bytes=MEASURED_BYTES).distinct()
     counts = uses.groupBy("word").agg(F.sum("flagged").alias("hits"), F.count("*").alias("uses"))
     counts = stage(counts, "lexicon")
 

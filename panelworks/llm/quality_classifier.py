@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from panelworks.llm import frames
 from panelworks.llm.kernels import logistic, ragged
 from panelworks.llm.kernels.logistic import SparseRows, Sums
-from panelworks.llm.kernels.words import hash_strings
+from panelworks.llm.kernels.words import hash_strings, slices
 from panelworks.llm.label_model import LabelModel, fit_label_model
-from panelworks.llm.labellers import ABUSE, JUNK, Labeller, Surface, measure
+from panelworks.llm.labellers import ABUSE, JUNK, MEASURED_BYTES, Labeller, Surface, measure
 from panelworks.workspace import concurrently
 
 Flaws = Mapping[str, Sequence[Labeller]]
@@ -34,7 +34,8 @@ BANDS_PER_MEASURE, FIRST_WORD_FEATURE, N_FEATURES = 40, 1 << 10, 1 << 15
 SHARD_BYTES = 6 * 1024 * 1024
 FITTING_TASKS = 32
 
-_CELLS = {"rows": np.int32, "columns": np.int32, "values": np.float64}
+# Every pass of the fit reads all cells, so a run with one row and value stores these only once.
+_CELLS = {"rows": np.int32, "values": np.float64, "lengths": np.int32, "columns": np.uint16}
 _N_SUMS = 1 + 2 * N_FEATURES + FIRST_WORD_FEATURE**2
 
 
@@ -68,15 +69,20 @@ def fit_quality_classifier(
     texts = frames.id_and_text(docs)
     label_models = _fit_label_models(texts, flaws, abusive_words)
 
-    def examples(shard: pa.Table) -> dict:
-        surface = measure(shard["text"].combine_chunks(), abusive_words)
-        cells = _features(surface)._asdict()
-        columns = {name: cells[name].astype(dtype) for name, dtype in _CELLS.items()}
+    def described(texts: pa.Array, first_row: int) -> dict[str, np.ndarray]:
+        surface = measure(texts, abusive_words)
+        columns = _in_runs(_features(surface))
+        columns["rows"] += first_row
         for name, labellers in flaws.items():
             votes = _votes(surface, labellers)
             beliefs = label_models[name].posterior(votes)
             columns[f"{name}_labels"] = np.where(votes.any(axis=1), beliefs, np.nan)
-        return {name: [column.tobytes()] for name, column in columns.items()}
+        return columns
+
+    def examples(shard: pa.Table) -> dict:
+        texts = shard["text"].combine_chunks()
+        parts = [described(texts[part], part.start) for part in slices(texts, MEASURED_BYTES)]
+        return {name: [b"".join(part[name] for part in parts)] for name in parts[0]}
 
     sample = frames.stage(frames.bounded_sample(texts, max_training_docs), "sample")
     n_bytes = sample.select(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -114,7 +120,7 @@ def classify_quality(
         return scores | {"kept": sound & (surface.n_words > 0)}
 
     schema = "".join(f"{name}_score double, " for name in classifier.scorers) + "kept boolean"
-    return frames.annotate(docs, score, schema, frames.text_or_empty())
+    return frames.annotate(docs, score, schema, frames.text_or_empty(), slice_bytes=MEASURED_BYTES)
 
 
 def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
@@ -122,8 +128,10 @@ def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, dtypes = np.zeros(_N_SUMS), [*_CELLS.values(), np.float64]
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            *cells, labels = map(np.frombuffer, shard.values(), dtypes)
+        for shard in (row for batch in batches for row in zip(*batch.columns)):
+            buffers = [value.as_buffer() for value in shard]
+            rows, values, lengths, columns, labels = map(np.frombuffer, buffers, dtypes)
+            cells = rows.astype(int).repeat(lengths), columns.astype(int), values.repeat(lengths)
             features = SparseRows(*cells, (len(labels), N_FEATURES))
             total += logistic.shard_sums(features, labels, weights, FIRST_WORD_FEATURE).flat()
         places = np.flatnonzero(total).astype(np.int32)
@@ -135,6 +143,13 @@ def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
     return Sums.from_flat(np.bincount(places, sums, _N_SUMS), N_FEATURES, FIRST_WORD_FEATURE)
 
 
+def _in_runs(features: SparseRows) -> dict[str, np.ndarray]:
+    rows, columns, values, _ = features
+    starts = np.flatnonzero(ragged.run_starts(rows, values))
+    cells = rows[starts], values[starts], np.diff(starts, append=len(rows)), columns
+    return {name: own.astype(dtype) for own, (name, dtype) in zip(cells, _CELLS.items())}
+
+
 def _votes(surface: Surface, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.column_stack([labeller.vote(surface) for labeller in labellers])
 
@@ -152,7 +167,7 @@ def _fit_label_models(
         return rows
 
     schema = "flaw string, votes array<int>, n long"
-    tallies = frames.map_slices(texts.select("text"), tally, schema)
+    tallies = frames.map_slices(texts.select("text"), tally, schema, slice_bytes=MEASURED_BYTES)
     totals = sorted(tallies.groupBy("flaw", "votes").agg(F.sum("n").alias("n")).collect())
 
     def fit(name: str) -> LabelModel:

@@ -8,6 +8,7 @@ from panelworks.llm import jobs, quality_classifier, quality_rules
 from panelworks.llm.kernels import logistic
 from panelworks.llm.kernels.signals import jensen_shannon
 from panelworks.llm.label_model import fit_label_model
+from panelworks.llm.labellers import Labeller
 from panelworks.llm.lexicon import mine_lexicon
 from panelworks.llm.quality_classifier import classify_quality, fit_quality_classifier
 from tests.llm.corpus import Writer, by_id, documents
@@ -66,6 +67,18 @@ def test_the_weights_do_not_depend_on_the_shards(spark, monkeypatch):
         np.testing.assert_allclose(scorer.weights, whole.scorers[name].weights, atol=1e-6)
 
 
+def test_a_large_shard_is_measured_a_little_at_a_time(spark):
+    class Fussy(Labeller):
+        def vote(self, surface):
+            assert surface.n_words.sum() < 150_000
+            return Labeller.vote(self, surface)
+
+    docs = documents(spark, [Writer(3).prose(2000)] * 150)
+    flaws = {"junk": [Fussy("digits", flawed=(0.3, 1))]}
+    scored = classify_quality(docs, fit_quality_classifier(docs, flaws=flaws))
+    assert scored.where("kept").count() == 150
+
+
 def test_the_fit_reaches_the_weights_of_plain_newton_steps(monkeypatch):
     monkeypatch.setattr(logistic, "TOLERANCE", 1e-12)
     chance = np.random.default_rng(5)
