@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelworks.kernels.splits import all_bin_edges
 from panelworks.models import evaluation
 from panelworks.models.estimators import Model, fit
 from panelworks.models.pruning import prune
@@ -140,3 +141,23 @@ def test_oversampling_grows_a_class_of_two_but_not_a_class_of_one(spark):
         ("pair", 60, 60, 61),
         ("single", 1, 62, 62),
     ]
+
+
+@pytest.mark.parametrize("spec", [REGRESSION_TREE, DIRECTION_TREE], ids=["mse", "gini"])
+def test_a_tree_on_many_rows_is_fitted_on_their_cells(spark, tmp_path, spec):
+    spec = replace(spec, features=("a", "b", "c"), max_depth=4)
+    rows = planted(spark, 600, seed=1, noise=2).withColumn("a", F.col("a") ** 2 - 3)
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4096))))
+    plain, by_cell = grow_tree(spec, rows), grow_tree(spec, many)
+    assert by_cell.model.edges and not plain.model.edges
+    rules = "node_path", "split_feature", "threshold"
+    assert rows_of(by_cell.nodes, *rules) == rows_of(plain.nodes, *rules)
+    by_cell.save(str(tmp_path))
+    models = Model.load(spark, str(tmp_path)), plain.model
+    found, expected = (rows_of(x.score(rows), *spec.features, spec.prediction) for x in models)
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected])
+
+
+def test_a_frequent_value_costs_a_tree_no_bins():
+    edges = all_bin_edges(np.r_[np.zeros(500), 1:501], max_bins=32)
+    assert len(set(edges)) == 31 and edges[0] == 0.5
