@@ -11,8 +11,11 @@ from panelworks import settings
 from panelworks.functions.direction import LABELS
 from panelworks.kernels import parcels
 from panelworks.kernels.arrays import lists
+from panelworks.kernels.bag_sums import BagSums
 from panelworks.kernels.bags import Lottery
 from panelworks.kernels.nodes import LEAF, Router
+from panelworks.kernels.parcels import DrawnRows
+from panelworks.kernels.splits import SplitRule
 from panelworks.models import forestry, layout
 from panelworks.models.estimators import Model, fit
 from panelworks.models.forests import CROWN, Voters
@@ -261,3 +264,37 @@ def test_deep_trees_with_bins_need_no_list_of_their_draws(spark, monkeypatch, sp
     model = fit(spec, train)
     assert described(model) == expected
     assert_scores_are_the_trees_mean(model, spark.createDataFrame(noisy_rows(200, seed=1)))
+
+
+@pytest.mark.parametrize("n_targets", [2, 3, 1000])
+@pytest.mark.parametrize("name", ["costs", "weighted calls"])
+def test_shallow_forests_need_no_pass_per_level(spark, monkeypatch, name, n_targets):
+    spec, rows = replace(SPECS[name], n_trees=13, categories=()).with_limits(7, 4), noisy_rows(300)
+    rows["target_cost"] = (10 * rows.target_cost).round() % n_targets / 10
+    monkeypatch.setattr(layout, "_PARCEL_PAIRS", 13 * 110)
+    laid_out = Layout.arrange(spec, spark.createDataFrame(rows))
+    samples, tallied, passes = laid_out.samples(range(3)), forestry.tallied_cuts, []
+    monkeypatch.setattr(forestry, "tallied_cuts", lambda *x: passes.append(x[0]) or tallied(*x))
+    found = forestry.grow_shallow(laid_out, samples)
+    assert not any(own is laid_out for own in passes)
+    monkeypatch.setattr(forestry, "HELD_SUM_BYTES", 0)
+    assert [x.table for x in found] == [x.table for x in forestry.grow_shallow(laid_out, samples)]
+
+
+def test_sums_by_cell_equal_those_of_the_draws_however_full_a_cell_is():
+    chance, rule = np.random.default_rng(2), SplitRule((), 1.0, (False,), (np.arange(40.0),), 1, 5)
+    cells = np.r_[np.zeros(300, int), np.ones(300, int), chance.integers(2, 40, size=100)]
+    labels = np.where(cells == 1, 7, chance.integers(-1, 2, size=700))
+    times, total = chance.poisson(size=(700, 4)), BagSums(rule, 4, 10**6)
+    for task in np.split(chance.permutation(700), 2):
+        sums = BagSums(rule, 4, 10**6)
+        for own in np.split(task, 2):
+            running = np.pad(times[own], ((1, 0), (0, 0))).cumsum(axis=0).astype(np.uint8)
+            sums.count(DrawnRows(1.0 * cells[own, None], labels[own], np.arange(176), running))
+        for bundle in sums.bundles(0):
+            total.add(bundle.to_pylist()[0])
+    assert sorted(total.keys) == sorted(set(cells))
+    for place, tree in np.ndindex(len(total.keys), 4):
+        drawn = labels.repeat(times[:, tree] * (cells == total.keys[place]))
+        found = tuple(x[place, tree] for x in (total.draws, total.totals, total.mixed))
+        assert found == (len(drawn), drawn.sum(), len(set(drawn)) > 1)
