@@ -298,3 +298,13 @@ def test_sums_by_cell_equal_those_of_the_draws_however_full_a_cell_is():
         drawn = labels.repeat(times[:, tree] * (cells == total.keys[place]))
         found = tuple(x[place, tree] for x in (total.draws, total.totals, total.mixed))
         assert found == (len(drawn), drawn.sum(), len(set(drawn)) > 1)
+
+
+def test_a_cell_is_not_scored_again_in_a_later_batch(spark, monkeypatch):
+    model = fit(COSTS, spark.createDataFrame(noisy_rows(240)))
+    voters, routed, leaves = Voters(model.spec, model.fitted.table), [], Router.leaves
+    values = noisy_rows(600, seed=1)[list(FEATURES)].to_numpy()
+    expected = [Voters(model.spec, model.fitted.table).outcomes(x[None])[0] for x in values[::-9]]
+    voters.outcomes(values)
+    monkeypatch.setattr(Router, "leaves", lambda *x: routed.append(len(x[1])) or leaves(*x))
+    assert np.array_equal(voters.outcomes(values[::-9]), expected) and not routed
