@@ -308,3 +308,14 @@ def test_a_fit_that_has_not_settled_is_an_error(spark):
 def test_fewer_distinct_points_than_clusters(spark):
     clustered = kmeans.kmeans(table_of(spark, [[1.0], [1.0], [3.0]]), 1, k=4)
     assert rows_of(clustered, "id", "cluster") == [(0, 0), (1, 0), (2, 1)]
+
+
+def test_crowded_nearby_cells_are_searched_without_a_row_per_visit(spark, monkeypatch):
+    monkeypatch.setattr("panelworks.operators.blocks.MAX_CELLS", 12)
+    points, met, meet = np.random.default_rng(16).normal(size=(900, 20)), [], PointBlocks.meet
+    monkeypatch.setattr(PointBlocks, "meet", lambda *x: met.append(x[0]) or meet(*x))
+    blocks = build_blocks(table_of(with_block_points(spark, 8), points), 20)
+    found = [distance for (distance,) in rows_of(neighbours.nearest_points(blocks, 5), "distance")]
+    expected = np.sort(np.sort(brute_force.distances(points))[:, :5], axis=None)
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
+    assert not any(own is blocks for own in met)
