@@ -308,3 +308,23 @@ def test_a_cell_is_not_scored_again_in_a_later_batch(spark, monkeypatch):
     voters.outcomes(values)
     monkeypatch.setattr(Router, "leaves", lambda *x: routed.append(len(x[1])) or leaves(*x))
     assert np.array_equal(voters.outcomes(values[::-9]), expected) and not routed
+
+
+def test_the_training_rows_are_read_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame(noisy_rows(33_000))
+    laid_out = Layout.arrange(COSTS, rows.mapInArrow(counted, rows.schema))
+    assert (laid_out.n_rows, laid_out.n_buckets, n_read.value) == (33_000, 2, 33_000)
+
+
+@pytest.mark.parametrize("seed", [0, 42, 2**40])
+def test_a_trees_draws_follow_from_the_seed(seed):
+    draws = np.random.default_rng([seed, 0, 2, 1]).integers(50, size=50)
+    times = Lottery(50, seed).times_drawn(7, 31, n_trees=3)
+    assert np.array_equal(times[:, 2], np.bincount(draws, minlength=50)[7:31])
