@@ -17,7 +17,7 @@ from panelworks.kernels.nodes import LEAF, Router
 from panelworks.kernels.parcels import DrawnRows
 from panelworks.kernels.splits import SplitRule
 from panelworks.models import forestry, layout
-from panelworks.models.estimators import Model, fit
+from panelworks.models.estimators import Model, fit, fit_laid_out
 from panelworks.models.forests import CROWN, Voters
 from panelworks.models.layout import Layout
 from panelworks.models.refits import Resamples
@@ -328,3 +328,11 @@ def test_a_trees_draws_follow_from_the_seed(seed):
     draws = np.random.default_rng([seed, 0, 2, 1]).integers(50, size=50)
     times = Lottery(50, seed).times_drawn(7, 31, n_trees=3)
     assert np.array_equal(times[:, 2], np.bincount(draws, minlength=50)[7:31])
+
+
+def test_forests_of_several_sizes_share_one_layout(spark):
+    train = spark.createDataFrame(noisy_rows(240))
+    laid_out = Layout.arrange(COSTS, train)
+    assert laid_out.resized(3, 2).parcels() is laid_out.parcels()
+    direct = fit(replace(COSTS, n_trees=5, max_depth=2), train)
+    assert fit_laid_out(laid_out.resized(5, 2)).fitted.table == direct.fitted.table
