@@ -36,7 +36,8 @@ FITTING_TASKS = 32
 
 # Every pass of the fit reads all cells, so a run with one row and value stores these only once.
 _CELLS = {"rows": np.int32, "values": np.float64, "lengths": np.int32, "columns": np.uint16}
-_N_SUMS = 1 + 2 * N_FEATURES + FIRST_WORD_FEATURE**2
+_FIRST_BLOCK_SUM = 1 + 2 * N_FEATURES
+_N_SUMS = _FIRST_BLOCK_SUM + FIRST_WORD_FEATURE**2
 
 
 class Scorer(NamedTuple):
@@ -124,7 +125,10 @@ def classify_quality(
 
 
 def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
-    """One pass over the shards. Each task returns the sums of its own that are not zero."""
+    """One pass over the shards. Each task returns the sums of its own that are not zero.
+
+    The curvature's block ends with the last feature that occurs, as the rest of it is all zero.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, dtypes = np.zeros(_N_SUMS), [*_CELLS.values(), np.float64]
@@ -137,10 +141,15 @@ def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
         places = np.flatnonzero(total).astype(np.int32)
         yield pa.record_batch({"places": [places.tobytes()], "sums": [total[places].tobytes()]})
 
-    parts = shards.mapInArrow(add, "places binary, sums binary").toArrow()
-    places, _ = ragged.from_binary(parts["places"], np.int32)
-    sums, _ = ragged.from_binary(parts["sums"], np.float64)
-    return Sums.from_flat(np.bincount(places, sums, _N_SUMS), N_FEATURES, FIRST_WORD_FEATURE)
+    parts = shards.mapInArrow(add, "places binary, sums binary").collect()
+    places = [np.frombuffer(part.places, np.int32) for part in parts]
+    last = max((int(own.max(initial=0)) for own in places), default=0)
+    n_leading = max(last - _FIRST_BLOCK_SUM, 0) // FIRST_WORD_FEATURE + 1
+    total = np.zeros(_FIRST_BLOCK_SUM + n_leading**2)
+    for own, part in zip(places, parts):
+        block_row = np.maximum(own - _FIRST_BLOCK_SUM, 0) // FIRST_WORD_FEATURE
+        total[own - block_row * (FIRST_WORD_FEATURE - n_leading)] += np.frombuffer(part.sums)
+    return Sums.from_flat(total, N_FEATURES, n_leading)
 
 
 def _in_runs(features: SparseRows) -> dict[str, np.ndarray]:

@@ -67,6 +67,19 @@ def test_the_weights_do_not_depend_on_the_shards(spark, monkeypatch):
         np.testing.assert_allclose(scorer.weights, whole.scorers[name].weights, atol=1e-6)
 
 
+def test_the_fit_holds_the_curvature_of_only_the_measures_in_use(spark, monkeypatch):
+    train, summed, sizes = planted(spark, seed=9, n_each=1), quality_classifier._summed, []
+
+    def measured(shards, weights):
+        sums = summed(shards, weights)
+        sizes.append(sums.flat().nbytes)
+        return sums
+
+    monkeypatch.setattr(quality_classifier, "_summed", measured)
+    fit_quality_classifier(train, SLURS)
+    assert max(sizes) < 3 * 2**20
+
+
 def test_a_large_shard_is_measured_a_little_at_a_time(spark):
     class Fussy(Labeller):
         def vote(self, surface):
