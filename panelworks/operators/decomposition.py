@@ -1,7 +1,7 @@
 """Bias and variance of a model, from the predictions of its refits (Domingos 2000).
 
 A case is whatever the ``case`` columns identify, together with its actual value. Each case may
-have any number of predictions.
+have any number of predictions. With a ``weight`` column, it counts as that many equal cases.
 """
 
 from collections.abc import Sequence
@@ -13,19 +13,28 @@ from panelworks.functions.numeric import snap
 
 
 def _over_cases(cases: DataFrame, by: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    weight = F.col("_weight")
+
+    def mean(figure: Column) -> Column:
+        return F.sum(figure * weight) / F.sum(F.when(figure.isNotNull(), weight))
+
     return cases.groupBy(*by).agg(
-        F.count("*").alias("n_cases"),
-        F.sum("_predictions").alias("n_predictions"),
-        *[snap(F.avg(figure)).alias(name) for name, figure in figures.items()],
+        F.coalesce(F.sum(weight), F.lit(0)).alias("n_cases"),
+        F.sum(F.col("_predictions") * weight).alias("n_predictions"),
+        *[snap(mean(figure)).alias(name) for name, figure in figures.items()],
     )
 
 
+def _weight(name: str | None) -> Column:
+    return (F.col(name) if name else F.lit(1)).cast("long").alias("_weight")
+
+
 def squared_error_decomposition(
-    predictions: DataFrame, by: Sequence[str], case: Sequence[str]
+    predictions: DataFrame, by: Sequence[str], case: Sequence[str], weight: str | None = None
 ) -> DataFrame:
     """Split the squared error of ``predicted`` against ``actual`` into bias_sq + pred_variance."""
     error = F.col("predicted") - F.col("actual")
-    cases = predictions.groupBy(*by, *case, "actual").agg(
+    cases = predictions.groupBy(*by, *case, "actual", _weight(weight)).agg(
         F.count("*").alias("_predictions"),
         F.avg(error * error).alias("loss"),
         (F.avg(error) ** 2).alias("bias_sq"),
@@ -35,18 +44,18 @@ def squared_error_decomposition(
 
 
 def error_rate_decomposition(
-    predictions: DataFrame, by: Sequence[str], case: Sequence[str]
+    predictions: DataFrame, by: Sequence[str], case: Sequence[str], weight: str | None = None
 ) -> DataFrame:
     """Split the error rate of ``pred_label`` against ``true_label``.
 
     A case's main prediction is its most frequent one, the first by code point on ties. ``bias``
     is the share of wrong main predictions, ``pred_variance`` that of predictions unlike the main.
     """
-    votes = predictions.groupBy(*by, *case, "true_label", "pred_label").agg(
+    votes = predictions.groupBy(*by, *case, "true_label", "pred_label", _weight(weight)).agg(
         F.count("*").alias("votes")
     )
     wrong = F.when(F.col("pred_label") != F.col("true_label"), F.col("votes")).otherwise(0)
-    cases = votes.groupBy(*by, *case, "true_label").agg(
+    cases = votes.groupBy(*by, *case, "true_label", "_weight").agg(
         F.sum("votes").alias("_predictions"),
         F.sum(wrong).alias("n_wrong"),
         F.max("votes").alias("n_main"),
