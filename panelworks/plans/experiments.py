@@ -12,17 +12,17 @@ from panelworks.models.estimators import Model, fit
 from panelworks.models.evaluation import as_records, evaluate
 from panelworks.models.specs import DIRECTION_FOREST, FOREST_DEPTH, FULL_DEPTH, REGRESSION_FOREST
 from panelworks.operators import kmeans, metrics
-from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET
+from panelworks.operators.features import LABEL, MODEL_FEATURES, TARGET, build_features
 from panelworks.operators.matrix import build_matrix
 from panelworks.operators.pca import fit_pca
 from panelworks.operators.selection import PANEL_COLUMNS, temporal_split, with_split_name
-from panelworks.operators.skew import attach, union_all
+from panelworks.operators.skew import Groups, attach, union_all
 from panelworks.plans.forests import FORESTS, PREDICTION_COLUMNS
 from panelworks.plans.trees import ROW_IDENTITY
-from panelworks.rules import LAST_TRAINING_YEAR
+from panelworks.rules import LAST_TRAINING_YEAR, Rules
 from panelworks.sources.outputs import Outputs
 from panelworks.study import N_COMPONENTS, Study
-from panelworks.workspace import concurrently, materialize
+from panelworks.workspace import concurrently, materialize, materialize_as_table
 
 NO_CLUSTER = -1
 
@@ -34,10 +34,10 @@ def _rate_forests(scored: DataFrame, by: Sequence[str]) -> list[dict]:
     return as_records(errors.join(metrics.classifier_metrics(counts, by).drop("n_rows"), list(by)))
 
 
-def _training_clusters(study: Study) -> kmeans.KMeansSweep:
+def _training_clusters(panel: Groups, rules: Rules) -> kmeans.KMeansSweep:
     """The best clustering of the areas by their training years, so that no test year leaks in."""
-    early = study.panel.map(lambda rows: temporal_split(rows)[0])
-    matrix = build_matrix(early, study.rules.precision)
+    early = panel.map(lambda rows: temporal_split(rows)[0])
+    matrix = build_matrix(early, rules.precision)
     axes = fit_pca(matrix.profiles, len(matrix.years), N_COMPONENTS)
     return kmeans.sweep_k(matrix.profiles.withColumn("vector", axes.project()), N_COMPONENTS)
 
@@ -50,8 +50,9 @@ def cluster_feature_study(
     Writes the table ``clustered_features`` and reports the test metrics of both variants.
     """
     study, outputs = Study.open(spark, data_dir), Outputs(spark, out_dir)
-    sweep = _training_clusters(study)
-    labelled = attach(study.features, sweep.clustered.select("geo", "cluster"), ["geo"], "left")
+    panel = study.panel.map(materialize_as_table)
+    sweep, features = _training_clusters(panel, study.rules), build_features(panel, study.rules)
+    labelled = attach(features, sweep.clustered.select("geo", "cluster"), ["geo"], "left")
     rows = outputs.table("clustered_features", labelled.fillna({"cluster": NO_CLUSTER}))
     train, test = temporal_split(rows.withColumn("cluster_code", F.col("cluster") - NO_CLUSTER))
     category = ("cluster_code", (sweep.best.k if sweep.best else 1) - NO_CLUSTER)
