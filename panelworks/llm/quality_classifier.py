@@ -34,6 +34,9 @@ BANDS_PER_MEASURE, FIRST_WORD_FEATURE, N_FEATURES = 40, 1 << 10, 1 << 15
 SHARD_BYTES = 6 * 1024 * 1024
 FITTING_TASKS = 32
 
+# The sums of a pass are added up in stripes of this many, by this many tasks.
+_STRIPE_SUMS, _MERGING_TASKS = 1 << 14, 4
+
 # Every pass of the fit reads all cells, so a run with one row and value stores these only once.
 _CELLS = {"rows": np.int32, "values": np.float64, "lengths": np.int32, "columns": np.uint16}
 _FIRST_BLOCK_SUM = 1 + 2 * N_FEATURES
@@ -125,8 +128,9 @@ def classify_quality(
 
 
 def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
-    """One pass over the shards. Each task returns the sums of its own that are not zero.
+    """One pass over the shards. The tasks' sums are added up by stripe before they are collected.
 
+    So the driver gets each sum that is not zero once, in small rows, however many tasks there are.
     The curvature's block ends with the last feature that occurs, as the rest of it is all zero.
     """
 
@@ -139,9 +143,25 @@ def _summed(shards: DataFrame, weights: np.ndarray) -> Sums:
             features = SparseRows(*cells, (len(labels), N_FEATURES))
             total += logistic.shard_sums(features, labels, weights, FIRST_WORD_FEATURE).flat()
         places = np.flatnonzero(total).astype(np.int32)
-        yield pa.record_batch({"places": [places.tobytes()], "sums": [total[places].tobytes()]})
-
-    parts = shards.mapInArrow(add, "places binary, sums binary").collect()
+        stripes, starts = np.unique(places // _STRIPE_SUMS, return_index=True)
+        by_stripe = np.split(places, starts)[1:]
+        packed = [x.tobytes() for x in by_stripe], [total[x].tobytes() for x in by_stripe]
+        if by_stripe:
+            yield pa.record_batch([stripes, *packed], ["stripe", "places", "sums"])
+
+    def merge(stripe: pa.Table) -> dict:
+        first, total = stripe["stripe"][0].as_py() * _STRIPE_SUMS, np.zeros(_STRIPE_SUMS)
+        for part in stripe.sort_by("task").to_pylist():
+            total[np.frombuffer(part["places"], np.int32) - first] += np.frombuffer(part["sums"])
+        places = np.flatnonzero(total).astype(np.int32)
+        return {"places": [(first + places).tobytes()], "sums": [total[places].tobytes()]}
+
+    schema = "places binary, sums binary"
+    by_task = shards.mapInArrow(add, f"stripe int, {schema}")
+    by_task = by_task.withColumn("task", F.spark_partition_id())
+    stripes = by_task.repartitionById(_MERGING_TASKS, "stripe")
+    with frames.releasing_shuffles(shards.sparkSession):
+        parts = frames.map_groups(stripes, ["stripe"], merge, schema).collect()
     places = [np.frombuffer(part.places, np.int32) for part in parts]
     last = max((int(own.max(initial=0)) for own in places), default=0)
     n_leading = max(last - _FIRST_BLOCK_SUM, 0) // FIRST_WORD_FEATURE + 1
